@@ -1,0 +1,47 @@
+"""Running totals per group that include an exact distinct count.
+
+A set per group would grow without bound in a single state row. Instead, each member of a group is
+remembered under a key of its own, and the group's row, whose member is null, counts the new ones.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from footfall.streaming.job import Batch
+from footfall.streaming.memory import Memory
+
+
+def tally_keys(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
+    """The keys that ``tally`` needs recalled: each row's member and each row's group."""
+    return rows.select(*group, F.explode(F.array(member, F.lit(None))).alias(member))
+
+
+def tally(
+    rows: DataFrame, recalled: DataFrame, memory: Memory, distinct: str, batch: Batch
+) -> tuple[DataFrame, DataFrame]:
+    """Notes of what ``rows`` add to each group, and notes of the members not seen before.
+
+    The last column of the memory's key is the member. ``rows`` have one row per hit, and ``distinct``
+    names the value that counts a group's members.
+    """
+    *group, member = memory.key
+    values = [name for name in memory.folds if name in rows.columns]
+    folded = [memory.folds[name](name).alias(name) for name in values]
+    known = recalled.where(F.col(member).isNotNull()).select(*memory.key, F.lit(True).alias("known"))
+    members = batch.cached(
+        rows.select(*memory.key, *values, F.lit(1).alias("hits"))
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy(*memory.key)
+        .agg(F.sum("hits").alias("hits"), *folded, F.bool_or("known").isNull().alias("is_new"))
+        .where(F.col("hits").isNotNull())
+    )
+    added = (
+        members.groupBy(*group)
+        .agg(F.sum("hits").alias("hits"), *folded, F.count_if("is_new").alias(distinct))
+        .withColumn(member, F.lit(None).cast("string"))
+    )
+    return added, members.where("is_new").select(*memory.key, "hits")
