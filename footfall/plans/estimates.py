@@ -9,7 +9,7 @@ from footfall.operators import sketches
 from footfall.operators.history import valid_hits
 from footfall.operators.sessions import session_totals
 from footfall.sinks import layouts, new_table
-from footfall.sources.history import read_hits
+from footfall.sources.history import read_hits, read_stored
 from footfall.sources.tables import read_table
 
 
@@ -43,12 +43,12 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_new_id_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a Bloom filter of the known visitors and addresses, and screen those of the messages against it."""
     id_filter = new_table(spark, "id-filter", layouts.ID_FILTER)
-    known_ids.build_id_filter(read_table(spark, data_dir, "hit_history"), id_filter)
+    known_ids.build_id_filter(read_stored(spark, data_dir), id_filter)
     return known_ids.screen_messages(read_table(spark, data_dir, "hit_messages"), id_filter)
 
 
 def session_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all hits of a repeatable tenth of the sessions, and return those sessions."""
     sample = new_table(spark, "sample", layouts.HISTORY)
-    store.draw_sample(read_table(spark, data_dir, "hit_history"), sample)
+    store.draw_sample(read_stored(spark, data_dir), sample)
     return session_totals(valid_hits(sample.read())).select("ssid", "hits", "pages", "duration_ms")

@@ -8,6 +8,7 @@ from footfall.jobs import kpis, store, traffic
 from footfall.jobs.traffic import TrafficTables
 from footfall.plans import sql
 from footfall.sinks import layouts, new_table
+from footfall.sources.history import read_stored
 from footfall.sources.tables import read_table
 from footfall.streaming.replay import crash_and_resume, queue_of, replay
 from footfall.streaming.traffic import TrafficFacts, delivery_audit
@@ -20,7 +21,7 @@ def _empty_tables(spark: SparkSession) -> TrafficTables:
 
 def _tables_with_history(spark: SparkSession, data_dir: str) -> TrafficTables:
     tables = _empty_tables(spark)
-    store.import_rows(read_table(spark, data_dir, "hit_history"), tables.history)
+    store.import_rows(read_stored(spark, data_dir), tables.history)
     return tables
 
 
@@ -63,7 +64,7 @@ ARCHIVE_FACTS_SQL = f"WITH {sql.MESSAGE_HITS}, {sql.facts()} SELECT msg_id, {sql
 def traffic_facts_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, made anew from the hit store."""
     table = new_table(spark, "facts", layouts.FACTS_BY_ROW_KEY)
-    traffic.rebuild(read_table(spark, data_dir, "hit_history"), table)
+    traffic.rebuild(read_stored(spark, data_dir), table)
     return table.read()
 
 

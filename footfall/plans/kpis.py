@@ -9,7 +9,7 @@ from footfall.jobs import kpis
 from footfall.operators.kpi_windows import window_edge_bias
 from footfall.plans import sql
 from footfall.sinks import layouts, new_table
-from footfall.sources.history import read_hits
+from footfall.sources.history import read_hits, read_stored
 from footfall.sources.tables import read_table
 
 AS_OF = "2024-03-08 20:00:00"
@@ -18,7 +18,7 @@ AS_OF = "2024-03-08 20:00:00"
 def session_kpi_job(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF) -> DataFrame:
     """The KPI table after one run of the scheduled job."""
     table = new_table(spark, "kpis", layouts.KPIS)
-    kpis.publish(read_table(spark, data_dir, "hit_history"), table, as_of)
+    kpis.publish(read_stored(spark, data_dir), table, as_of)
     return table.read()
 
 
@@ -33,7 +33,7 @@ SELECT epoch_ms(stime_ms) AS stime, {sql.KPIS} FROM sessions GROUP BY stime_ms""
 def session_kpi_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI table with a row for each start of the scheduler, from the hits stored by then."""
     table = new_table(spark, "kpis", layouts.RUN_KPIS)
-    kpis.catch_up(read_table(spark, data_dir, "hit_history"), read_table(spark, data_dir, "kpi_runs"), table)
+    kpis.catch_up(read_stored(spark, data_dir), read_table(spark, data_dir, "kpi_runs"), table)
     return table.read()
 
 
@@ -47,7 +47,7 @@ SELECT run_id, epoch_ms(stime_ms) AS stime, {sql.KPIS} FROM sessions GROUP BY AL
 
 def kpi_late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the runs as they first saw their windows, correct them for late hits, and return the corrections."""
-    history, schedule = read_table(spark, data_dir, "hit_history"), read_table(spark, data_dir, "kpi_runs")
+    history, schedule = read_stored(spark, data_dir), read_table(spark, data_dir, "kpi_runs")
     table = new_table(spark, "kpis", layouts.RUN_KPIS)
     kpis.catch_up(history, schedule, table)
     return kpis.restate(history, schedule, table)
@@ -65,7 +65,7 @@ FROM sessions GROUP BY ALL HAVING sum(late) > 0"""
 def session_kpis_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI table, backfilled for every hour of the history."""
     table = new_table(spark, "kpis", layouts.WINDOW_KPIS)
-    kpis.backfill(read_table(spark, data_dir, "hit_history"), table)
+    kpis.backfill(read_stored(spark, data_dir), table)
     return table.read()
 
 

@@ -10,6 +10,7 @@ from footfall.operators import cells, history, requests
 from footfall.operators.kpi_windows import KPI_WINDOW_MS
 from footfall.plans import sql
 from footfall.sinks import layouts, new_table
+from footfall.sources.history import read_stored
 from footfall.sources.tables import CELLS, read_table
 
 SCAN_END = "2024-03-08 20:00:00"
@@ -23,7 +24,7 @@ def history_range_scan(
     spark: SparkSession, data_dir: str, end_time: Instant = SCAN_END, key_pattern: str = WELL_FORMED_KEY
 ) -> DataFrame:
     """Stored rows from the start of the half-day up to ``end_time`` whose key matches the pattern."""
-    return history.range_scan(read_table(spark, data_dir, "hit_history"), end_time, key_pattern)
+    return history.range_scan(read_stored(spark, data_dir), end_time, key_pattern)
 
 
 RANGE_SCAN_SQL = f"""
@@ -38,7 +39,7 @@ def history_window_scan(
     """File the stored hits by date, and read a trailing window back from only the dates it touches."""
     table = new_table(spark, "history", layouts.HISTORY)
     set_aside = new_table(spark, "unusable-rows", layouts.UNUSABLE_HISTORY)
-    store.import_hits(read_table(spark, data_dir, "hit_history"), table, set_aside)
+    store.import_hits(read_stored(spark, data_dir), table, set_aside)
     return history.trailing_window(table.read(), as_of, length_ms).select("row_key", "hit_date", *CELLS)
 
 
@@ -50,7 +51,7 @@ WHERE sstime >= {epoch_ms(WINDOW_END) - sql.WINDOW} AND sstime < {epoch_ms(WINDO
 
 def history_column_lookup(spark: SparkSession, data_dir: str, column: str = "cip", value: str = GATEWAY) -> DataFrame:
     """All stored rows in which one cell has the given value."""
-    return history.column_lookup(read_table(spark, data_dir, "hit_history"), column, value)
+    return history.column_lookup(read_stored(spark, data_dir), column, value)
 
 
 COLUMN_LOOKUP_SQL = f"SELECT row_key, {sql.CELLS} FROM hit_history WHERE cip = '{GATEWAY}'"
@@ -58,7 +59,7 @@ COLUMN_LOOKUP_SQL = f"SELECT row_key, {sql.CELLS} FROM hit_history WHERE cip = '
 
 def history_scan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, whether its visitor or session was seen earlier in the half-day."""
-    return requests.answer_scans(read_table(spark, data_dir, "scan_requests"), read_table(spark, data_dir, "hit_history"))
+    return requests.answer_scans(read_table(spark, data_dir, "scan_requests"), read_stored(spark, data_dir))
 
 
 SCAN_ANSWERS_SQL = f"""
@@ -82,7 +83,7 @@ FROM scan_requests LEFT JOIN answers USING (request_id)"""
 def history_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, whether its value has ever been stored in that cell."""
     asked = read_table(spark, data_dir, "lookup_requests")
-    return requests.answer_lookups(asked, read_table(spark, data_dir, "hit_history"))
+    return requests.answer_lookups(asked, read_stored(spark, data_dir))
 
 
 LOOKUP_ANSWERS_SQL = f"""
@@ -106,14 +107,14 @@ def history_decode_puts(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_merge_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the pending writes are upserted, each row with the ``outcome`` of the merge."""
     table = new_table(spark, "history", layouts.HISTORY)
-    store.import_rows(read_table(spark, data_dir, "hit_history"), table)
+    store.import_rows(read_stored(spark, data_dir), table)
     outcomes = store.merge_puts(read_table(spark, data_dir, "history_puts"), table).select("row_key", "outcome")
     return table.read().drop("hit_date").join(outcomes, "row_key", "left").fillna({"outcome": "unchanged"})
 
 
 def history_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the store without copies, and return each kept row's key with the size of its group."""
-    kept = store.drop_resends(read_table(spark, data_dir, "hit_history"), new_table(spark, "history", layouts.HISTORY))
+    kept = store.drop_resends(read_stored(spark, data_dir), new_table(spark, "history", layouts.HISTORY))
     return kept.select("row_key", "stored_at", "copies")
 
 
@@ -125,7 +126,7 @@ FROM hit_history h QUALIFY row_number() OVER (PARTITION BY {sql.CELLS} ORDER BY
 def history_expiry(spark: SparkSession, data_dir: str, cutoff: Instant = EXPIRY_CUTOFF) -> DataFrame:
     """Rewrite the store without rows from before ``cutoff``, and return the ids that are remembered instead."""
     kept, expired_ids = new_table(spark, "history", layouts.HISTORY), new_table(spark, "expired", layouts.EXPIRED_IDS)
-    store.expire(read_table(spark, data_dir, "hit_history"), cutoff, kept, expired_ids)
+    store.expire(read_stored(spark, data_dir), cutoff, kept, expired_ids)
     return expired_ids.read()
 
 
@@ -141,7 +142,7 @@ WHERE id_value IS NOT NULL GROUP BY ALL"""
 def first_seen_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry of visitors and addresses, built from the store and then brought up to date from the messages."""
     registry = new_table(spark, "registry", layouts.REGISTRY)
-    known_ids.build_registry(read_table(spark, data_dir, "hit_history"), registry)
+    known_ids.build_registry(read_stored(spark, data_dir), registry)
     known_ids.merge_into_registry(read_table(spark, data_dir, "hit_messages"), registry)
     return registry.read().drop("last_msg_id")
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import visitors
 from footfall.plans import sql
-from footfall.sources.history import read_hits
-from footfall.sources.tables import read_table
+from footfall.sources.history import read_hits, read_stored
 
 
 def rolling_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +85,7 @@ FROM rates GROUP BY uvid HAVING max(rate) >= 10"""
 
 def visitor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor ids grouped by the addresses they share, as cleared cookies and second devices split one person."""
-    return visitors.identity_clusters(read_table(spark, data_dir, "hit_history"))
+    return visitors.identity_clusters(read_stored(spark, data_dir))
 
 
 IDENTITY_CLUSTERS_SQL = """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.history import valid_hits
 from footfall.sinks import FolderTable, layouts
-from footfall.sources.tables import read_parquet, read_table
+from footfall.sources.tables import read_parquet, table_path
 
 
 def read_history(spark: SparkSession, location: str) -> DataFrame:
@@ -15,6 +15,11 @@ def read_history(spark: SparkSession, location: str) -> DataFrame:
     return table.read() if table.exists() else read_parquet(spark, location, "hit_history")
 
 
+def read_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of the ``hit_history`` table in a data folder."""
+    return read_history(spark, table_path(data_dir, "hit_history"))
+
+
 def read_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable hits of the ``hit_history`` table in a data folder."""
-    return valid_hits(read_table(spark, data_dir, "hit_history"))
+    """The usable hits among those rows."""
+    return valid_hits(read_stored(spark, data_dir))

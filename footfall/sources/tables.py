@@ -29,6 +29,11 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder holds the input table ``name``."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table from a folder that holds it as ``<name>.parquet``."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
+    """Read an input table from a data folder."""
+    return read_parquet(spark, table_path(data_dir, name), name)
