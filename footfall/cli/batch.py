@@ -105,7 +105,7 @@ def load_logs(spark: SparkSession, args: Namespace) -> None:
     """Load daily folders of text logs into the history, and report what each added."""
     lines = read_log_files(spark, args.logs, args.dates)
     quarantine = FolderTable(spark, args.quarantine, layouts.LOG_QUARANTINE)
-    o.deliver(load_lines(lines, o.history_table(spark, args), quarantine), args)
+    o.deliver(load_lines(lines, o.history_table(spark, args), quarantine, min(args.dates, default=None)), args)
 
 
 @o.command(o.required("--puts", "Parquet file or folder of pending cell writes"), o.HISTORY_TABLE)

@@ -19,7 +19,7 @@ from footfall.streaming.replay import drain
 from footfall.streaming.sessions import SessionTable, SlidingKpis
 from footfall.streaming.sightings import FirstSightings, NewIdsWithExpiry
 from footfall.streaming.traffic import HourlyTraffic, TrafficFacts
-from footfall.streaming.visits import VisitTable
+from footfall.streaming.visits import FinishedVisits, VisitTable
 
 
 def _source(parser: ArgumentParser) -> None:
@@ -38,6 +38,11 @@ STREAM = o.options(
 )
 FOLDER = o.required("--table", "folder of the output table")
 FOLDER_OR_SQL = o.output_table("--table", "the output table")
+PAUSE = o.option("--pause-minutes", "longest pause in a visit (default: %(default)s)", type=int, default=30)
+
+
+def _wait(default: str) -> o.Option:
+    return o.option("--wait", "time allowed for late hits (default: %(default)s)", default=default)
 
 
 def _run(job: LiveJob, spark: SparkSession, args: Namespace) -> None:
@@ -80,12 +85,19 @@ def live_sessions(spark: SparkSession, args: Namespace) -> None:
     _run(SessionTable(FolderTable(spark, args.table, SessionTable.layout)), spark, args)
 
 
-@o.command(STREAM, FOLDER, o.option("--pause-minutes", "longest pause in a visit (default: 30)", type=int, default=30))
+@o.command(STREAM, FOLDER, PAUSE)
 def live_visits(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of visits current, cut at pauses."""
     _run(VisitTable(FolderTable(spark, args.table, VisitTable.layout), args.pause_minutes * MINUTE_MS), spark, args)
 
 
+@o.command(STREAM, FOLDER_OR_SQL, PAUSE, _wait(FinishedVisits.wait))
+def live_finished_visits(spark: SparkSession, args: Namespace) -> None:
+    """Append each visit once it is over, then forget it."""
+    table = open_table(spark, args.table, FinishedVisits.layout, args.jdbc_options)
+    _run(FinishedVisits(table, args.pause_minutes * MINUTE_MS, args.wait), spark, args)
+
+
 @o.command(STREAM, FOLDER, o.RULES)
 def live_first_sightings(spark: SparkSession, args: Namespace) -> None:
     """Append an event for each first appearance of a visitor, session or address."""
@@ -123,10 +135,11 @@ def live_rate_alerts(spark: SparkSession, args: Namespace) -> None:
     _run(AddressRateAlerts(FolderTable(spark, args.table, AddressRateAlerts.layout), args.limit), spark, args)
 
 
-@o.command(STREAM, FOLDER_OR_SQL, o.option("--wait", "time allowed for late hits (default: 2 days)", default="2 days"))
+@o.command(STREAM, FOLDER_OR_SQL, _wait(ClosedHalfDays.wait))
 def live_closed_half_days(spark: SparkSession, args: Namespace) -> None:
     """Publish each half-day's exact totals once, then forget it."""
-    _run(ClosedHalfDays(open_table(spark, args.table, ClosedHalfDays.layout, args.jdbc_options), args.wait), spark, args)
+    table = open_table(spark, args.table, ClosedHalfDays.layout, args.jdbc_options)
+    _run(ClosedHalfDays(table, args.wait), spark, args)
 
 
 @o.command(STREAM, FOLDER_OR_SQL)
@@ -142,6 +155,7 @@ COMMANDS = (
     live_kpis,
     live_sessions,
     live_visits,
+    live_finished_visits,
     live_first_sightings,
     live_new_ids,
     live_drop_resends,

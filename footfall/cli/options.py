@@ -73,7 +73,7 @@ FACTS = output_table("--facts", "the fact table")
 TRAFFIC_TABLES = options(FACTS, HISTORY_TABLE, QUARANTINE, option("--expired-ids", "folder that `expire` fills"))
 RULES = options(
     option("--zone", "time zone of the periods (default: %(default)s)", default="UTC"),
-    option("--period-hours", "visitors count again after this (default: %(default)s)", type=int, choices=(12, 24), default=12),
+    option("--period-hours", "visitors count again after this (default: 12)", type=int, choices=(12, 24), default=12),
     option("--any-ids", "let hits with malformed ids mark a visitor or session as seen", action="store_true"),
 )
 WINDOW = option("--hours", "length of the KPI window (default: 5)", dest="length_ms", type=hours, default=KPI_WINDOW_MS)

@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-import inspect
 from argparse import Namespace
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from footfall.cli import options as o
 from footfall.functions.clock import epoch_ms
 from footfall.operators.history import column_lookup, range_scan
-from footfall.plans import estimates, facts, feed, kpis, live, navigation, predictions, sessions, store, traffic, visitors
+from footfall.operators.repairs import mended_lines
+from footfall.operators.traffic import rollup
+from footfall.plans.catalog import PLANS
+from footfall.sinks import layouts, open_table
 from footfall.sources.history import read_history
-from footfall.sources.tables import CELLS
-
-PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: plan
-    for module in (estimates, facts, feed, kpis, live, navigation, predictions, sessions, store, traffic, visitors)
-    for name, plan in inspect.getmembers(module, inspect.isfunction)
-    if plan.__module__ == module.__name__ and not name.startswith("_")
-}
+from footfall.sources.tables import CELLS, read_parquet
+from footfall.streaming.traffic import delivery_audit
 
 
 @o.command(
@@ -34,12 +30,37 @@ def scan(spark: SparkSession, args: Namespace) -> None:
     o.deliver(range_scan(read_history(spark, args.history), args.end_time, args.pattern), args)
 
 
-@o.command(o.STORED_HITS, o.required("--column", "cell to test", choices=CELLS), o.required("--value", "exact text"), o.OUTPUT)
+@o.command(
+    o.STORED_HITS,
+    o.required("--column", "cell to test", choices=CELLS),
+    o.required("--value", "exact text"),
+    o.OUTPUT,
+)
 def lookup(spark: SparkSession, args: Namespace) -> None:
     """Fetch all stored rows in which one cell has a given value."""
     o.deliver(column_lookup(read_history(spark, args.history), args.column, args.value), args)
 
 
+@o.command(o.FACTS, o.OUTPUT)
+def traffic_totals(spark: SparkSession, args: Namespace) -> None:
+    """Sum a fact table by hour, day and month."""
+    facts = open_table(spark, args.facts, layouts.FACTS, args.jdbc_options).read()
+    o.deliver(rollup(facts, F.unix_millis("date")), args)
+
+
+@o.command(o.MESSAGES, o.TRAFFIC_TABLES, o.OUTPUT)
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """List the messages that did not reach the fact, history and quarantine tables exactly once."""
+    counts = delivery_audit(read_parquet(spark, args.messages, "hit_messages"), o.traffic_tables(spark, args))
+    o.deliver(counts.where("fact_rows <> history_rows OR fact_rows + quarantine_rows <> 1"), args)
+
+
+@o.command(o.QUARANTINE, o.OUTPUT)
+def mend(spark: SparkSession, args: Namespace) -> None:
+    """List the quarantined lines that can be mended, in the form in which to send them again."""
+    o.deliver(mended_lines(o.quarantine_table(spark, args).read()), args)
+
+
 @o.command(
     o.option("name", "one of: %(choices)s", choices=sorted(PLANS), metavar="name"),
     o.required("--data", "folder of the input tables, each as <table>.parquet"),
@@ -50,4 +71,4 @@ def report(spark: SparkSession, args: Namespace) -> None:
     o.deliver(PLANS[args.name](spark, args.data), args)
 
 
-COMMANDS = (scan, lookup, report)
+COMMANDS = (scan, lookup, traffic_totals, audit, mend, report)

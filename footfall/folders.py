@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,49 +16,81 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def _child(self, name: str):
-        return self._to_path(f"{self.path}/{name}")
+        return self._path.suffix(f"/{name}")
+
+    def is_mounted(self) -> bool:
+        """Whether the folder is on a local disk or a network mount, and not behind HDFS or an object store."""
+        return self._fs.getUri().getScheme() == "file"
 
     def exists(self) -> bool:
-        return self._fs.exists(self._to_path(self.path))
+        return self._fs.exists(self._path)
 
     def create(self) -> None:
-        self._fs.mkdirs(self._to_path(self.path))
+        self._fs.mkdirs(self._path)
+
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
+
+    def count(self, pattern: str) -> int:
+        """How many paths below the folder match a glob pattern."""
+        return len(self._fs.globStatus(self._child(pattern)) or [])
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted last path parts of all that matches a glob pattern below the folder."""
+        """The sorted last parts of those paths."""
         return sorted(match.getPath().getName() for match in self._fs.globStatus(self._child(pattern)) or [])
 
     def set_modified(self, name: str, ms: int) -> None:
-        self._fs.setTimes(self._child(name), ms, -1)
+        """Set a file's modification time. Object stores ignore the request, which is an error here."""
+        file = self._child(name)
+        self._fs.setTimes(file, ms, -1)
+        if self._fs.getFileStatus(file).getModificationTime() != ms:
+            raise OSError(f"the storage of {self.path} does not let modification times be set")
+
+    def rename(self, old: str, new: str) -> None:
+        """Rename one child to a name that must still be free."""
+        if self._fs.exists(self._child(new)) or not self._fs.rename(self._child(old), self._child(new)):
+            raise OSError(f"could not publish {self.path}/{new}; is another job writing there?")
+
+    @contextmanager
+    def temporary(self) -> Iterator[OwnFolder]:
+        """A new subfolder that Spark's readers skip, removed again when the block ends."""
+        folder = OwnFolder(self, f"_work-{uuid.uuid4().hex}")
+        try:
+            yield folder
+        finally:
+            folder.remove()
 
-    def publish(self, rows: DataFrame, load: str, partition_by: Sequence[str] = ()) -> bool:
-        """Write ``rows`` as Parquet into the subfolder ``load=<load>``, whole or not at all.
+    def publish(self, rows: DataFrame, load: str, partition_by: Sequence[str] = ()) -> OwnFolder | None:
+        """Write ``rows`` as Parquet into the new subfolder ``load=<load>``, whole or not at all, and return it.
 
-        The files are written to a hidden staging folder and appear by one rename. Without rows, or if
-        the subfolder is there already, nothing appears and the result is false.
+        The files are written out of sight and appear by one rename. Without rows, or if the subfolder is
+        there already, nothing is written and nothing returned.
         """
         name = f"load={load}"
         if self._fs.exists(self._child(name)):
-            return False
-        staging = f"_staging-{uuid.uuid4().hex}"
-        try:
-            writer = rows.withColumn("load", F.lit(load)).write.partitionBy("load", *partition_by)
-            writer.parquet(f"{self.path}/{staging}")
-            if not self._fs.exists(self._child(f"{staging}/{name}")):
-                return False
-            self.rename(f"{staging}/{name}", name)
-            return True
-        finally:
-            self._fs.delete(self._child(staging), True)
+            return None
+        with self.temporary() as staging:
+            rows.withColumn("load", F.lit(load)).write.partitionBy("load", *partition_by).parquet(staging.path)
+            if not self._fs.exists(self._child(f"{staging.name}/{name}")):
+                return None
+            self.rename(f"{staging.name}/{name}", name)
+        return OwnFolder(self, name)
 
-    def rename(self, old: str, new: str) -> None:
-        """Rename one child to a name that must still be free."""
-        if self._fs.exists(self._child(new)) or not self._fs.rename(self._child(old), self._child(new)):
-            raise OSError(f"could not publish {self.path}/{new}; is another job writing there?")
+
+class OwnFolder(Folder):
+    """A subfolder that this very run made, and so the only kind of folder that the library ever removes."""
+
+    def __init__(self, parent: Folder, name: str):
+        super().__init__(parent.spark, f"{parent.path}/{name}")
+        self.name = name
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)

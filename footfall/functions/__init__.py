@@ -1 +1 @@
-"""Column expressions for times and ids."""
+"""Column expressions for times, windows, ids, pages and browsers."""

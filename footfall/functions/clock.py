@@ -82,11 +82,3 @@ def calendar_periods(ms: Column | str) -> Column:
         for grain, start in starts.items()
     ]
     return F.inline(F.array(*periods))
-
-
-def window_ends(ms: Column | str, length_ms: int, slide_ms: int) -> Column:
-    """The ends of all windows ``[end - length_ms, end)`` that hold ``ms``; one ends every ``slide_ms``."""
-    if slide_ms <= 0 or length_ms <= 0 or length_ms % slide_ms:
-        raise ValueError("the window length must be a positive multiple of the slide")
-    start = floor_to(ms, slide_ms)
-    return F.array(*[start + offset for offset in range(slide_ms, length_ms + 1, slide_ms)])

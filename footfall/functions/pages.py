@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,3 +26,14 @@ def host(url: Column | str) -> Column:
 def query_string(url: Column | str) -> Column:
     """All after the ``?`` of an address, or empty text; it names the campaign or the search."""
     return F.regexp_extract(url, r"\?([^#]*)", 1)
+
+
+def query_parameter(url: Column | str, name: str) -> Column:
+    """The decoded value of one parameter of an address, or null if it is absent or empty."""
+    raw = F.regexp_extract(url, rf"^[^#]*?[?&]{re.escape(name)}=([^&#]*)", 1)
+    return F.nullif(F.coalesce(F.try_url_decode(raw), raw), F.lit(""))
+
+
+def site_of(url: Column | str) -> Column:
+    """The host of an address, such that a site's desktop and mobile hosts are the same."""
+    return F.regexp_replace(F.lower(host(url)), r"^(www|m)\.", "")

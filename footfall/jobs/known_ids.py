@@ -38,7 +38,7 @@ def merge_into_registry(messages: DataFrame, registry: FolderTable) -> None:
     merged_up_to = known.agg(F.max("last_msg_id")).first()[0]
     fresh = messages if merged_up_to is None else messages.where(F.col("msg_id") > merged_up_to)
     sighted = (
-        _ids(parse_hits(fresh), "msg_id", "received_at")
+        _ids(parse_hits(fresh, ["received_at", *LASTING_IDS]), "msg_id", "received_at")
         .groupBy(_ID)
         .agg(
             F.min("received_at").alias("first_now"),
@@ -66,4 +66,5 @@ def build_id_filter(history: DataFrame, id_filter: FolderTable) -> None:
 
 def screen_messages(messages: DataFrame, id_filter: FolderTable) -> DataFrame:
     """The messages' visitors and addresses with their ``hits``; only the ``maybe_known`` need a real lookup."""
-    return screen(_ids(parse_hits(messages)).groupBy(_ID).agg(F.count("*").alias("hits")), id_filter.read())
+    sighted = _ids(parse_hits(messages, LASTING_IDS)).groupBy(_ID).agg(F.count("*").alias("hits"))
+    return screen(sighted, _ID, id_filter.read())

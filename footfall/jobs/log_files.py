@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,19 +20,21 @@ from footfall.workspace import written
 _COPIES_PER_TASK = 10_000
 
 
-def load_lines(lines: DataFrame, history: FolderTable, quarantine: FolderTable) -> DataFrame:
+def load_lines(lines: DataFrame, history: FolderTable, quarantine: FolderTable, since: date | None = None) -> DataFrame:
     """Store the hits among ``lines`` and quarantine the rest. Returns what was added, by folder and hit date.
 
     A line has no id, so its row key is made of its folder, its content and its number among equal hits.
     Loading a folder again therefore adds only what it has gained, however its files are cut or named.
+    If no folder is from before ``since``, saying so spares comparing with all older rows.
     """
     split = split_lines(lines)
     malformed = rejected(split).groupBy("log_date", "file", "reason", "line").agg(F.count("*").alias("copies"))
     hits = _numbered_copies(accepted(split)).withColumn("logged_at", _start_of("log_date"))
     rows = history_rows(hits, _key_suffix(), stored_at="logged_at")
+    among = None if since is None else F.col("stored_at") >= _start_of(F.lit(since))
 
     def store() -> DataFrame:
-        added = written(history.missing(rows), "added-rows")
+        added = written(history.missing(rows, among), "added-rows")
         history.append(added)
         return added
 
@@ -53,7 +57,7 @@ def _numbered_copies(hits: DataFrame) -> DataFrame:
     return few.unionByName(many).withColumn("copy_no", F.explode(F.sequence("first_no", last_no)))
 
 
-def _start_of(day: str) -> Column:
+def _start_of(day: Column | str) -> Column:
     return F.timestamp_millis(F.unix_date(day).cast("bigint") * DAY_MS)
 
 

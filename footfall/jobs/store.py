@@ -47,11 +47,9 @@ def merge_puts(puts: DataFrame, history: FolderTable) -> DataFrame:
     return touched
 
 
-def drop_resends(rows: DataFrame, target: FolderTable) -> DataFrame:
-    """Fill ``target`` with one row of each group of copies. Returns the kept rows with their ``copies``."""
-    kept = written(without_resends(rows), "kept-rows")
-    target.replace(with_hit_date(kept))
-    return kept
+def drop_resends(rows: DataFrame, target: FolderTable) -> None:
+    """Fill ``target`` with one row of each group of copies, and with their number if it has a column ``copies``."""
+    target.replace(with_hit_date(without_resends(rows)))
 
 
 def expire(rows: DataFrame, cutoff: Instant, target: FolderTable, expired_ids: FolderTable) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import date_of
 from footfall.functions.ids import time_or_null
+from footfall.operators.bloom import narrowed
 from footfall.operators.flags import (
     FOR_EVER,
     HALF_DAYS,
@@ -21,11 +22,10 @@ from footfall.operators.flags import (
     traffic_facts,
 )
 from footfall.operators.history import STORE_ORDER, history_rows, valid_hits
-from footfall.operators.joins import narrowed
-from footfall.operators.parsing import accepted, rejected, split_lines
+from footfall.operators.parsing import accepted, rejected, split_lines, without_hit_lines
 from footfall.session import side_by_side
 from footfall.sinks import FolderTable, Table, layouts
-from footfall.workspace import written
+from footfall.workspace import scratch_space
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class TrafficTables:
     def stored_sightings(self, rules: CountingRules, near: DataFrame | None = None) -> DataFrame:
         """What the stored rows leave in the memory. Periods are read only around the dates of the hits ``near``."""
         stored = self.history.read().withColumn("sstime", time_or_null("sstime"))
-        recent = stored if near is None else narrowed(stored, _dates_around(near, rules))
+        recent = stored if near is None else _filed_near(stored, near, rules)
         seen = recent.select(sightings(PER_PERIOD, rules)).unionByName(stored.select(sightings(FOR_EVER)))
         if self.expired_ids is None:
             return seen
@@ -59,27 +59,27 @@ class TrafficTables:
         return seen.unionByName(self.expired_ids.read().select(ids).select(sightings(FOR_EVER)))
 
 
-def _dates_around(hits: DataFrame, rules: CountingRules) -> DataFrame:
-    """The UTC dates that the hits' periods can reach into, in any time zone."""
+def _filed_near(stored: DataFrame, hits: DataFrame, rules: CountingRules) -> DataFrame:
+    """The stored rows of those UTC dates that the hits' periods can reach into, in any time zone.
+
+    Times of 13 digits span under 116,000 dates, which bounds the broadcast. Spark uses it to open only
+    those dates' folders.
+    """
     reach, day = rules.period_hours // 24 + 1, F.col("day")
     days = hits.select(date_of("sstime").alias("day")).distinct()
-    return days.select(F.explode(F.sequence(F.date_sub(day, reach), F.date_add(day, reach))).alias("hit_date"))
-
-
-def _split_once(messages: DataFrame) -> DataFrame:
-    """Each message once, parsed and saved, as several steps read it. Only malformed lines keep their text."""
-    split = split_lines(messages).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-    return written(split.distinct(), "parsed-messages")
+    dates = days.select(F.explode(F.sequence(F.date_sub(day, reach), F.date_add(day, reach))).alias("hit_date"))
+    return stored.join(F.broadcast(dates), "hit_date", "left_semi")
 
 
 def backfill(messages: DataFrame, facts: Table, quarantine: FolderTable, rules: CountingRules = HALF_DAYS) -> None:
     """Replace the facts by those of a whole archive, as the live job would find them from an empty store."""
-    split = _split_once(messages)
-    side_by_side(
-        messages.sparkSession,
-        lambda: facts.replace(traffic_facts(accepted(split), ["msg_id"], rules=rules)),
-        lambda: quarantine.append_missing(rejected(split)),
-    )
+    with scratch_space(messages.sparkSession) as saved:
+        split = saved(without_hit_lines(split_lines(messages)).drop("url", "urlname", "sscount").distinct(), "split")
+        side_by_side(
+            messages.sparkSession,
+            lambda: facts.replace(traffic_facts(accepted(split), ["msg_id"], rules=rules)),
+            lambda: quarantine.append_missing(rejected(split)),
+        )
 
 
 def load(messages: DataFrame, tables: TrafficTables, rules: CountingRules = HALF_DAYS) -> None:
@@ -88,16 +88,24 @@ def load(messages: DataFrame, tables: TrafficTables, rules: CountingRules = HALF
     Loads may overlap or be repeated. Hits are stored only after their facts, so that a load which failed
     in between never finds a hit in the store that it has yet to judge.
     """
-    split = _split_once(messages)
-    hits = accepted(split)
-    asked = hits.select(sightings(rules=rules)).select(*MEMORY_KEY)
-    memory = written(memory_of(narrowed(tables.stored_sightings(rules, near=hits), asked)), "memory")
-    side_by_side(
-        messages.sparkSession,
-        lambda: tables.facts.append_missing(traffic_facts(hits, ["msg_id"], memory, rules)),
-        lambda: tables.quarantine.append_missing(rejected(split)),
-    )
-    tables.history.append_missing(history_rows(hits))
+    with scratch_space(messages.sparkSession) as saved:
+        split = saved(without_hit_lines(split_lines(messages)).distinct(), "split")
+        first_id, first_arrival = split.agg(F.min("msg_id"), F.unix_micros(F.min("received_at"))).first()
+        if first_id is None:
+            return
+        # Only rows this recent can be left from an earlier try at the same messages.
+        has_recent_id = F.col("msg_id") >= first_id
+        is_recently_stored = F.col("stored_at") >= F.timestamp_micros(F.lit(first_arrival))
+
+        hits = accepted(split)
+        asked = hits.select(sightings(rules=rules)).select(*MEMORY_KEY)
+        memory = saved(memory_of(narrowed(tables.stored_sightings(rules, near=hits), asked)), "memory")
+        side_by_side(
+            messages.sparkSession,
+            lambda: tables.facts.append_missing(traffic_facts(hits, ["msg_id"], memory, rules), has_recent_id),
+            lambda: tables.quarantine.append_missing(rejected(split), has_recent_id),
+        )
+        tables.history.append_missing(history_rows(hits), is_recently_stored)
 
 
 def rebuild(history: DataFrame, facts: Table, rules: CountingRules = HALF_DAYS) -> None:

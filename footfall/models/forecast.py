@@ -45,4 +45,5 @@ def _usual(value: Column, season: Column) -> Column:
     """The mean within a season, leaving out its highest and lowest value if there are more than two."""
     same_season = Window.partitionBy(season)
     count, total, low, high = (of(value).over(same_season) for of in (F.count, F.sum, F.min, F.max))
-    return F.when(count > 2, F.greatest(total - low - high, F.lit(0)) / (count - 2)).otherwise(F.try_divide(total, count))
+    without_extremes = F.greatest(total - low - high, F.lit(0)) / (count - 2)
+    return F.when(count > 2, without_extremes).otherwise(F.try_divide(total, count))

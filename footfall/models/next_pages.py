@@ -31,7 +31,8 @@ def suggest_next_pages(hits: DataFrame, cutoff: Instant, choices: int = 3) -> Da
     every_page = moves.where(F.col("weight") == 0).select("src", "section")
 
     # One spare for each list, as a page cannot be suggested for itself.
-    favourites = moves.groupBy("dst").agg(F.sum("weight").alias("weight")).orderBy(F.desc("weight"), "dst").take(choices + 1)
+    popularity = moves.groupBy("dst").agg(F.sum("weight").alias("weight"))
+    favourites = popularity.orderBy(F.desc("weight"), "dst").take(choices + 1)
     from_site = every_page.select(
         "src", F.posexplode(F.lit([row.dst for row in favourites]).cast("array<string>")).alias("place", "dst")
     ).select("src", "dst", (_SITE_WEIGHT / (F.col("place") + 1)).alias("score"))

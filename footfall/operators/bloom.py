@@ -1,48 +1,74 @@
-"""A Bloom filter of ids, kept as a table so that it can be larger than any one machine.
+"""Bloom filters, kept as tables so that they can be larger than any one machine.
 
-Each id sets a few bits in one 64-bit word. Building is a grouped ``bit_or``, and screening is a join on
-the word's number, which is a hash and so never hot.
+Each key sets a few bits in one 64-bit word. Building is a grouped ``bit_or``, and testing is a join on
+the word's number. Only words with a bit set have a row, so a filter of few keys is small at any width.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 16 bits an id, five of them set: about one unknown id in 200 passes as known.
-_IDS_PER_WORD = 4
+from footfall.session import BROADCAST_BYTES, setting
+
+# 16 bits a key, five of them set: about one unknown key in 200 passes as known.
+_KEYS_PER_WORD = 4
 _BITS_SET = 5
 
+# What a word and its number take in a broadcast.
+_BYTES_PER_WORD = 32
+
 
-def _word_no(words: int) -> Column:
-    return F.pmod(F.xxhash64("id_kind", "id_value"), F.lit(words))
+def _word_no(key: Sequence[str], words: int) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(words))
 
 
-def _mask() -> Column:
-    # A shift uses the low six bits of its distance, so each bit takes the next six of one hash.
-    bits = [
-        f"shiftleft(1L, int(shiftright(xxhash64(id_value, id_kind, 1), {6 * bit}) & 63))" for bit in range(_BITS_SET)
-    ]
+def _mask(key: Sequence[str]) -> Column:
+    # Each bit's place takes the next six bits of a second hash.
+    second_hash = f"xxhash64({', '.join(f'`{name}`' for name in key)}, 1)"
+    bits = [f"shiftleft(1L, int(shiftright({second_hash}, {6 * bit}) & 63))" for bit in range(_BITS_SET)]
     return F.expr(" | ".join(bits))
 
 
-def bloom_filter(ids: DataFrame) -> DataFrame:
-    """The filter of rows ``(id_kind, id_value)``: each used ``word_no`` with its ``bits``, and the size in ``words``."""
-    distinct_ids = ids.agg(F.approx_count_distinct(F.xxhash64("id_kind", "id_value"))).first()[0]
-    words = distinct_ids // _IDS_PER_WORD + 1
-    return (
-        ids.groupBy(_word_no(words).alias("word_no"))
-        .agg(F.bit_or(_mask()).alias("bits"))
-        .withColumn("words", F.lit(words))
-    )
+def _has_all_bits(key: Sequence[str]) -> Column:
+    return _mask(key).bitwiseAND(F.bitwise_not("bits")) == 0
+
 
+def _used_words(keys: DataFrame, words: int) -> DataFrame:
+    key = keys.columns
+    return keys.groupBy(_word_no(key, words).alias("word_no")).agg(F.bit_or(_mask(key)).alias("bits"))
 
-def screen(ids: DataFrame, stored_filter: DataFrame) -> DataFrame:
-    """Add ``maybe_known`` to distinct ids: false only for those that are certainly not in the filter."""
-    size = stored_filter.select("words").first()
-    has_all_bits = F.col("bits").bitwiseAND(_mask()) == _mask()
+
+def bloom_filter(keys: DataFrame) -> DataFrame:
+    """A filter sized for the rows of ``keys``: each used ``word_no`` with its ``bits``, and the width in ``words``."""
+    distinct_keys = keys.agg(F.approx_count_distinct(F.xxhash64(*keys.columns))).first()[0]
+    words = distinct_keys // _KEYS_PER_WORD + 1
+    return _used_words(keys, words).withColumn("words", F.lit(words))
+
+
+def screen(rows: DataFrame, key: Sequence[str], stored_filter: DataFrame) -> DataFrame:
+    """Add ``maybe_known`` to rows of distinct keys: false only for those that are certainly not in the filter."""
+    width = stored_filter.select("words").first()
     return (
-        ids.withColumn("word_no", _word_no(size.words if size else 1))
+        rows.withColumn("word_no", _word_no(key, width.words if width else 1))
         .join(stored_filter, "word_no", "left")
-        .select(*ids.columns, F.coalesce(has_all_bits, F.lit(False)).alias("maybe_known"))
+        .select(*rows.columns, F.coalesce(_has_all_bits(key), F.lit(False)).alias("maybe_known"))
     )
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop, before any shuffle, most of the rows that match no row of ``wanted`` in its columns.
+
+    This only saves work for an exact join that follows: every matching row stays, and so may others. The
+    filter's width is fixed by the broadcast limit, so it fits however large ``wanted`` is, and just lets
+    more rows through as it fills up.
+    """
+    words = setting(rows.sparkSession, BROADCAST_BYTES) // _BYTES_PER_WORD
+    if words < 1:
+        return rows
+    key, types = wanted.columns, dict(rows.dtypes)
+    # Equal numbers of different types would hash differently.
+    used = _used_words(wanted.select([F.col(name).cast(types[name]) for name in key]), words)
+    return rows.join(F.broadcast(used), (_word_no(key, words) == F.col("word_no")) & _has_all_bits(key), "left_semi")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import narrowed
+from footfall.operators.bloom import narrowed
 from footfall.sources.tables import CELLS
 
 # The store's column family, and its qualifier for each of our columns.

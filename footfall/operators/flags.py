@@ -32,7 +32,8 @@ MEASURES = ("pv", *FLAGS)
 # The column whose value each flag is about.
 ID_COLUMNS = {"uv": "uvid", "vv": "ssid", "newip": "cip", "newcust": "uvid"}
 
-MEMORY_KEY = ("metric", "id_value", "since_ms")
+# The id comes first, as sorts are fastest when their first column tells most rows apart.
+MEMORY_KEY = ("id_value", "metric", "since_ms")
 
 
 @dataclass(frozen=True)
@@ -81,12 +82,17 @@ def memory_of(seen: DataFrame) -> DataFrame:
 
 
 def measure_parts(
-    hits: DataFrame, arrival: Sequence[str], memory: DataFrame | None = None, rules: CountingRules = HALF_DAYS
+    hits: DataFrame,
+    arrival: Sequence[str],
+    memory: DataFrame | None = None,
+    rules: CountingRules = HALF_DAYS,
+    at_most: int | None = None,
 ) -> DataFrame:
     """One to four rows per hit whose measures add up to the hit's own.
 
     Reports can sum these directly and so skip the shuffle that brings a hit's flags together.
-    ``arrival`` names the columns that order and identify hits; ``memory`` is what came before all of them.
+    ``arrival`` names the columns that order and identify hits, ``memory`` is what came before all of them,
+    and ``at_most`` is a bound on their number, if one is known.
     """
 
     def seen(flags: Sequence[str]) -> DataFrame:
@@ -97,37 +103,39 @@ def measure_parts(
         return rows.unionByName(memory.where(F.col("metric").isin(*flags)), allowMissingColumns=True)
 
     per_period = (
-        in_order(seen(PER_PERIOD), MEMORY_KEY, arrival)
+        in_order(seen(PER_PERIOD), MEMORY_KEY, arrival, at_most)
         .with_earlier("min", oldest="seen_ms")
-        .rows.withColumn("counts", F.coalesce(F.col("oldest") >= F.col("sstime"), F.lit(True)))
-        .select(*arrival, "sstime", "metric", "counts")
+        .rows.selectExpr(*arrival, "sstime", "metric", "oldest IS NULL OR oldest >= sstime AS counts")
     )
     for_ever = (
         seen(FOR_EVER)
         .groupBy("id_value", "metric")
         .agg(F.min(F.struct(*arrival, "sstime")).alias("first"))
-        .select("first.*", "metric", F.lit(True).alias("counts"))
+        .selectExpr("first.*", "metric", "true AS counts")
     )
     # Every hit has exactly one "uv" row, which also carries its page view.
-    carries_pv = F.col("metric") == "uv"
     return (
         per_period.unionByName(for_ever)
-        .where(F.col("sstime").isNotNull() & (carries_pv | F.col("counts")))
-        .select(
+        .where("sstime IS NOT NULL AND (metric = 'uv' OR counts)")
+        .selectExpr(
             *arrival,
             "sstime",
-            carries_pv.cast("int").alias("pv"),
-            *[((F.col("metric") == flag) & F.col("counts")).cast("int").alias(flag) for flag in FLAGS],
+            "int(metric = 'uv') AS pv",
+            *[f"int(metric = '{flag}' AND counts) AS {flag}" for flag in FLAGS],
         )
     )
 
 
 def traffic_facts(
-    hits: DataFrame, arrival: Sequence[str], memory: DataFrame | None = None, rules: CountingRules = HALF_DAYS
+    hits: DataFrame,
+    arrival: Sequence[str],
+    memory: DataFrame | None = None,
+    rules: CountingRules = HALF_DAYS,
+    at_most: int | None = None,
 ) -> DataFrame:
     """One row per hit: its ``arrival`` columns, its time as ``date`` and the five measures."""
     return (
-        measure_parts(hits, arrival, memory, rules)
+        measure_parts(hits, arrival, memory, rules, at_most)
         .groupBy(*arrival, F.timestamp_millis("sstime").alias("date"))
         .agg(*[F.max(name).alias(name) for name in MEASURES])
     )

@@ -7,11 +7,11 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import lookup
+from footfall.operators.joins import lookup, measure
 from footfall.session import MIN_PIECE_ROWS, setting
 from footfall.workspace import checkpointed, written
 
-# This many steps run as one Spark query, which shuffles the edges only once for all of them.
+# This many PageRank steps run as one Spark query, which shuffles the edges only once for all of them.
 _STEPS_PER_CHECKPOINT = 8
 
 
@@ -45,14 +45,12 @@ class _Graph:
         self.size, most_parts = self.nodes.agg(F.count("*"), F.max("parts")).first()
         self._has_hubs = (most_parts or 1) > 1
 
-    def step(self, values: DataFrame, *aggregates: Column, along: Column | None = None) -> DataFrame:
-        """Send each node's row along its edges (those that satisfy ``along``) and aggregate what arrives."""
+    def step(self, values: DataFrame, *aggregates: Column) -> DataFrame:
+        """Send each node's row along its edges and aggregate what arrives."""
         sent, keys = values.withColumnRenamed("node", "src"), ["src"]
         if self._has_hubs:
             sent, keys = sent.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))), ["src", "part"]
         arrived = self.edges.join(sent.drop("parts").hint("shuffle_hash"), keys)
-        if along is not None:
-            arrived = arrived.where(along)
         return arrived.groupBy(F.col("dst").alias("node")).agg(_own("parts").alias("parts"), *aggregates)
 
 
@@ -72,11 +70,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         raise ValueError("damping must be at least 0 and below 1")
     graph = _Graph(nodes, edges)
     scores, jump, total = graph.nodes.withColumn("score", F.lit(1.0)), 1 - damping, 1.0
+    for_checking = [_own("score").alias("before"), _own("is_dead_end").alias("stuck")]
     while graph.size:
         score = (F.sum(F.col("score") * F.col("share")) * damping + jump).alias("score")
         for _ in range(_STEPS_PER_CHECKPOINT - 1):
             scores = graph.step(scores, score)
-        last = checkpointed(graph.step(scores, score, _own("score").alias("before"), _own("is_dead_end").alias("stuck")))
+        last = checkpointed(graph.step(scores, score, *for_checking))
         excess = F.col("before") - F.col("score") + jump
         low, high, total, stuck = last.agg(
             F.min(excess), F.max(excess), F.sum("score"), F.sum(F.col("score") * F.col("stuck").cast("int"))
@@ -89,18 +88,20 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 
 
 def distances(nodes: DataFrame, edges: DataFrame, start: str) -> DataFrame:
-    """The fewest directed edges from ``start`` to each ``node``, by breadth-first search; null if there is no way."""
-    graph = _Graph(nodes, edges)
-    known = graph.nodes.withColumn("distance", F.when(F.col("node") == start, 0))
-    nearest = F.min(F.col("distance") + (~F.col("stays")).cast("int")).alias("distance")
-    depth = farthest = 0
-    while farthest == depth:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            known = graph.step(known, nearest, along=F.col("stays") | (F.col("distance") == depth))
-            depth += 1
-        known = checkpointed(known)
-        farthest = known.agg(F.max("distance")).first()[0]
-    return known.select("node", "distance")
+    """The fewest directed edges from ``start`` to each ``node``; null if there is no way.
+
+    A breadth-first search: each step follows the edges of only those nodes that the step before found.
+    """
+    nodes, edges = checkpointed(nodes), checkpointed(edges.select("src", "dst"))
+    found = nodes.where(F.col("node") == start).withColumn("distance", F.lit(0))
+    for depth in itertools.count():
+        frontier = measure(found.where(F.col("distance") == depth).withColumnRenamed("node", "src"))
+        if not frontier.count:
+            break
+        reached = lookup(edges, frontier, ["src"], spread_by=["dst"], how="inner")
+        candidates = found.unionByName(reached.selectExpr("dst AS node", "distance + 1 AS distance"))
+        found = written(candidates.groupBy("node").agg(F.min("distance").alias("distance")), "reached-nodes")
+    return nodes.join(found, "node", "left")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -113,24 +114,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for seed in itertools.count():
         edges = written(_both_ways(edges), "contracted-edges")
-        if merges and edges.isEmpty():
-            break
         own, other = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("src", "dst"))
-        merge = checkpointed(edges.groupBy("src").agg(F.min(F.least(own, other))["node"].alias("root")))
-        merges.append(merge)
+        merge = measure(checkpointed(edges.groupBy("src").agg(F.min(F.least(own, other))["node"].alias("root"))))
+        if not merge.count:
+            break
+        merges.append(merge.rows)
         # Twice: rename one end, and turn the edge around.
         edges = edges.where(F.col("src") < F.col("dst"))
         for _ in range(2):
-            edges = lookup(edges, merge, ["src"], spread_by=["dst"]).selectExpr("dst AS src", "root AS dst").distinct()
+            edges = lookup(edges, merge, ["src"], spread_by=["dst"]).selectExpr("dst AS src", "root AS dst")
 
-    roots = merges.pop()
-    for merge in reversed(merges):
-        later = roots.selectExpr("src AS root", "root AS final")
-        roots = lookup(merge, later, ["root"], spread_by=["src"]).select("src", F.coalesce("final", "root").alias("root"))
+    roots = merges.pop() if merges else merge.rows
+    for earlier in reversed(merges):
+        followed = lookup(earlier, roots.selectExpr("src AS root", "root AS final"), ["root"], spread_by=["src"])
+        roots = followed.select("src", F.coalesce("final", "root").alias("root"))
     components = roots.groupBy("root").agg(F.min("src").alias("component"), F.count("*").alias("size"))
     return lookup(roots, components, ["root"], spread_by=["src"]).selectExpr("src AS node", "component", "size")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    turned = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return edges.where(F.col("src") != F.col("dst")).select(F.inline(F.array(F.struct("src", "dst"), turned))).distinct()
+    directions = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return edges.where(F.col("src") != F.col("dst")).select(F.inline(directions)).distinct()

@@ -101,8 +101,9 @@ def first_hits(hits: DataFrame, key: str, *columns: str) -> DataFrame:
 
 def without_resends(history: DataFrame) -> DataFrame:
     """Of rows that are equal in all seven cells, the one stored first, with the number of ``copies``."""
+    # The hash changes no group. It comes first so that sorting hardly ever has to compare the texts.
     return (
-        history.groupBy("uvid", *[cell for cell in CELLS if cell != "uvid"])
+        history.groupBy(F.xxhash64(*CELLS), *CELLS)
         .agg(F.min(F.struct(*STORE_ORDER)).alias("kept"), F.count("*").alias("copies"))
         .select("kept.row_key", *CELLS, "kept.stored_at", "copies")
     )

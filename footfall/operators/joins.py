@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,43 +14,39 @@ from footfall.workspace import checkpointed
 _BYTES_PER_VALUE = 16
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows``, which should be materialized, against ``spark.footfall.broadcastBytes``."""
+@dataclass(frozen=True)
+class Measured:
+    """Materialized rows, their number, and whether they are within ``spark.footfall.broadcastBytes``."""
+
+    rows: DataFrame
+    count: int
+    fits_broadcast: bool
+
+
+def measure(rows: DataFrame) -> Measured:
+    """Count the rows and bytes of something materialized."""
     size = F.lit(_BYTES_PER_VALUE * len(rows.columns)).cast("bigint")
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
             size += F.coalesce(F.octet_length(name), F.lit(0))
         elif kind.startswith("array"):
             size += F.coalesce(F.array_size(name), F.lit(0)).cast("bigint") * _BYTES_PER_VALUE
-    return (rows.agg(F.sum(size)).first()[0] or 0) <= setting(rows.sparkSession, BROADCAST_BYTES)
+    count, total_size = rows.agg(F.count("*"), F.sum(size)).first()
+    return Measured(rows, count, (total_size or 0) <= setting(rows.sparkSession, BROADCAST_BYTES))
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join ``rows`` (``left`` or ``inner``) with a table of one row per key: by broadcast if it fits, else salted."""
-    table = checkpointed(table)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_lookup(rows, table, keys, spread_by, how)
-
-
-def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """A shuffle join that spreads the rows of each key over tasks by the hash of ``spread_by``.
+    """Join ``rows`` (``left`` or ``inner``) with a table of few rows per key: by broadcast if it fits, else salted.
 
-    A table row is copied only to the salts that its key's rows have, so quiet keys are not multiplied.
+    The salted join spreads the rows of each key over tasks by the hash of ``spread_by``. A table row is
+    copied only to the salts that its key's rows have, so quiet keys are not multiplied.
     """
+    if not isinstance(table, Measured):
+        table = measure(checkpointed(table))
+    if table.fits_broadcast:
+        return rows.join(F.broadcast(table.rows), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(rows.sparkSession))))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    copies = salted.select(*keys, "_salt").distinct().join(table.rows, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop, before any shuffle, the rows that match no row of ``wanted`` in its columns.
-
-    This only saves work for a join that follows. If ``wanted`` is too large to broadcast, all rows stay.
-    """
-    wanted = checkpointed(wanted.distinct())
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if fits_broadcast(wanted) else rows

@@ -1,8 +1,8 @@
 """Session KPIs over many overlapping windows at once.
 
 A window is ``[stime - length, stime)`` by the hits' own time, and a session counts with the part of it
-that lies inside. A hit is in several windows, but it is shuffled only once: rows carry the list of their
-windows and fan out after they have reached the task of their session.
+that lies inside. A hit is in several windows, but is not shuffled once for each: rows carry the range
+of their windows' numbers, ``first_no`` to ``last_no``, and fan out only after they have been combined.
 """
 
 from __future__ import annotations
@@ -12,131 +12,82 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR_MS, floor_to, window_ends
-from footfall.operators.joins import lookup
+from footfall.functions.clock import DAY_MS, HOUR_MS, floor_to
+from footfall.functions.windows import each_window, each_window_in, each_word, sliding_end, sliding_range, window_bits
+from footfall.operators.joins import lookup, measure
+from footfall.operators.ordered import with_place
 from footfall.operators.sessions import is_bounce
+from footfall.workspace import checkpointed
 
 KPI_WINDOW_MS = 5 * HOUR_MS
 
 
-def _sessions_by_window(hits: DataFrame, ends: Column, sums: Sequence[str] = ()) -> DataFrame:
-    """One row per session and window. Hits with equal ``slice`` share their windows, which ``ends`` lists.
+def _sessions_by_window(hits: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
+    """One row per session and ``window_no``.
 
-    A session has at most one row per slice when it is brought together, however many hits it has.
+    A session has at most one row per range of windows when it is brought together, however many hits it has.
     """
     totals = [F.sum(name).alias(name) for name in ("hits", *sums)]
     bounds = [F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")]
     return (
         hits.withColumns({"hits": F.lit(1), "start_ms": F.col("sstime"), "end_ms": F.col("sstime")})
-        .groupBy("ssid", "slice")
+        .groupBy("ssid", "first_no", "last_no")
         .agg(*totals, *bounds)
         .repartition("ssid")
-        .withColumn("stime_ms", F.explode(ends))
-        .groupBy("ssid", "stime_ms")
+        .select("*", each_window())
+        .groupBy("ssid", "window_no")
         .agg(*totals, *bounds)
         .withColumn("duration_ms", F.col("end_ms") - F.col("start_ms"))
     )
 
 
-def _kpis_by_window(hits: DataFrame, ends: Column, sums: Sequence[str] = ()) -> DataFrame:
-    """Per window: ``stime_ms``, ``hits``, the ``sums``, ``sessions`` and the three KPIs."""
-    sessions = (
-        _sessions_by_window(hits, ends, sums)
-        .groupBy("stime_ms")
+def _pages_by_window(hits: DataFrame) -> DataFrame:
+    """Rows of ``window_no`` and ``pages`` that add up to each window's distinct pairs of session and page.
+
+    Mean depth needs only that sum, so the pages of one session never have to meet in one task.
+    """
+    return (
+        hits.select("*", each_word())
+        .groupBy("ssid", "urlname", "word_no")
+        .agg(F.bit_or(window_bits()).alias("windows"))
+        .groupBy("word_no", "windows")
+        .agg(F.count("*").alias("pages"))
+        .select(each_window_in("windows"), "pages")
+    )
+
+
+def _kpis_by_window(hits: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
+    """Per ``window_no``: the ``sums``, ``sessions`` and the three KPIs."""
+    return (
+        _sessions_by_window(hits, sums)
+        .unionByName(_pages_by_window(hits), allowMissingColumns=True)
+        .groupBy("window_no")
         .agg(
-            *[F.sum(name).alias(name) for name in ("hits", *sums)],
-            F.count("*").alias("sessions"),
+            *[F.sum(name).alias(name) for name in sums],
+            F.count("hits").alias("sessions"),
             F.avg(is_bounce()).alias("br"),
             F.avg("duration_ms").alias("avgtime"),
+            (F.sum("pages") / F.count("hits")).alias("avgdeep"),
         )
     )
-    # Mean depth needs only the number of session-page pairs, so a session's pages never have to meet.
-    pages = (
-        hits.select("ssid", "urlname", "slice")
-        .distinct()
-        .repartition("ssid", "urlname")
-        .select("ssid", "urlname", F.explode(ends).alias("stime_ms"))
-        .distinct()
-        .groupBy("stime_ms")
-        .agg(F.count("*").alias("pages"))
-    )
-    return sessions.join(pages, "stime_ms").withColumn("avgdeep", F.col("pages") / F.col("sessions")).drop("pages")
 
 
 def sliding_kpis(hits: DataFrame, length_ms: int = KPI_WINDOW_MS, slide_ms: int = HOUR_MS) -> DataFrame:
     """The KPIs of every window with a hit, one ending each ``slide_ms``."""
-    sliced = hits.withColumn("slice", floor_to("sstime", slide_ms))
-    return _kpis_by_window(sliced, window_ends("slice", length_ms, slide_ms)).select(
-        F.timestamp_millis("stime_ms").alias("stime"), "sessions", "br", "avgtime", "avgdeep"
-    )
-
-
-def started_runs(schedule: DataFrame) -> DataFrame:
-    """The ``run_id`` and ``stime_ms`` of the scheduler's runs that did start."""
-    return schedule.where(F.col("fired_at").isNotNull()).select("run_id", F.unix_millis("fired_at").alias("stime_ms"))
-
-
-def run_kpis(
-    hits: DataFrame,
-    runs: DataFrame,
-    length_ms: int = KPI_WINDOW_MS,
-    with_late_hits: bool = False,
-    sums: Sequence[str] = (),
-) -> DataFrame:
-    """For each started run that sees a hit: ``stime``, ``hits``, the ``sums``, ``sessions`` and the KPIs.
-
-    A run sees the hits of its window that were stored before it started or, ``with_late_hits``, all of
-    them. The range join is a lookup by hour of the few start times whose windows touch that hour.
-    """
-    stime = F.col("stime_ms")
-    hours = F.sequence(floor_to(stime - length_ms, HOUR_MS), floor_to(stime - 1, HOUR_MS), F.lit(HOUR_MS))
-    starts_by_hour = (
-        runs.select("stime_ms", F.explode(hours).alias("hour_ms"))
-        .groupBy("hour_ms")
-        .agg(F.sort_array(F.collect_set("stime_ms")).alias("starts"))
-    )
-    seen_after = F.col("sstime") if with_late_hits else F.greatest("sstime", F.unix_millis("stored_at"))
-    seen = (
-        lookup(
-            hits.withColumn("hour_ms", floor_to("sstime", HOUR_MS)),
-            starts_by_hour,
-            ["hour_ms"],
-            spread_by=["row_key"],
-            how="inner",
-        )
-        .withColumn("slice", F.filter("starts", lambda at: (at > seen_after) & (at <= F.col("sstime") + length_ms)))
-        .drop("starts")
-    )
-    return (
-        runs.join(_kpis_by_window(seen, F.col("slice"), sums), "stime_ms")
-        .withColumn("stime", F.timestamp_millis("stime_ms"))
-        .drop("stime_ms")
-    )
-
-
-def restated_kpis(hits: DataFrame, runs: DataFrame, length_ms: int = KPI_WINDOW_MS) -> DataFrame:
-    """The runs whose windows got hits after they had started: their ``late_hits`` and whole-window KPIs."""
-    first_seen = run_kpis(hits, runs, length_ms).select("run_id", F.col("hits").alias("seen_hits"))
-    return (
-        run_kpis(hits, runs, length_ms, with_late_hits=True)
-        .join(first_seen, "run_id", "left")
-        .withColumn("late_hits", F.col("hits") - F.coalesce("seen_hits", F.lit(0)))
-        .where(F.col("late_hits") > 0)
-        .select("run_id", "stime", "late_hits", "br", "avgtime", "avgdeep")
-    )
+    windows = _kpis_by_window(hits.withColumns(sliding_range(F.col("sstime"), length_ms, slide_ms)))
+    return windows.select(sliding_end(slide_ms).alias("stime"), "sessions", "br", "avgtime", "avgdeep")
 
 
 def window_edge_bias(hits: DataFrame, length_ms: int = KPI_WINDOW_MS, slide_ms: int = HOUR_MS) -> DataFrame:
     """Each window's bounce rate and session time next to what they would be if its sessions were not cut."""
-    sliced = hits.withColumn("slice", floor_to("sstime", slide_ms))
     session = Window.partitionBy("ssid")
     whole_duration = F.max("end_ms").over(session) - F.min("start_ms").over(session)
     # A hit outside the window always makes the session longer than its part inside.
     is_cut = F.col("whole_duration_ms") > F.col("duration_ms")
     return (
-        _sessions_by_window(sliced, window_ends("slice", length_ms, slide_ms))
+        _sessions_by_window(hits.withColumns(sliding_range(F.col("sstime"), length_ms, slide_ms)))
         .withColumn("whole_duration_ms", whole_duration)
-        .groupBy(F.timestamp_millis("stime_ms").alias("stime"))
+        .groupBy(sliding_end(slide_ms).alias("stime"))
         .agg(
             F.count("*").alias("sessions"),
             F.count_if(is_cut).alias("cut_sessions"),
@@ -146,3 +97,70 @@ def window_edge_bias(hits: DataFrame, length_ms: int = KPI_WINDOW_MS, slide_ms:
             F.avg("whole_duration_ms").alias("whole_avgtime"),
         )
     )
+
+
+def started_runs(schedule: DataFrame) -> DataFrame:
+    """The ``run_id`` and ``stime_ms`` of the scheduler's runs that did start."""
+    return schedule.where(F.col("fired_at").isNotNull()).select("run_id", F.unix_millis("fired_at").alias("stime_ms"))
+
+
+class _RunWindows:
+    """The windows of a scheduler's runs, which end at irregular times, numbered in order within each day.
+
+    Finding a hit's windows is a range join. It is done as a lookup, by the hit's hour, of the few start
+    times whose windows touch that hour.
+    """
+
+    def __init__(self, runs: DataFrame, length_ms: int):
+        stime = F.col("stime_ms")
+        place_in_day = F.dense_rank().over(Window.partitionBy("day_ms").orderBy(stime)) - 1
+        days = runs.withColumn("day_ms", floor_to(stime, DAY_MS))
+        self._runs = days.withColumn("window_no", F.col("day_ms") + place_in_day)
+        hours = F.sequence(floor_to(stime - length_ms, HOUR_MS), floor_to(stime - 1, HOUR_MS), F.lit(HOUR_MS))
+        starts = checkpointed(
+            self._runs.withColumn("hour_ms", F.explode(hours))
+            .groupBy("day_ms", "hour_ms")
+            .agg(F.min("window_no").alias("base_no"), F.sort_array(F.collect_set(stime)).alias("starts"))
+            .drop("day_ms")
+        )
+        self._starts = measure(starts)
+        self._most_starts = starts.agg(F.max(F.size("starts"))).first()[0] or 0
+
+    def ending(self, hits: DataFrame, after: Column, until: Column) -> DataFrame:
+        """Each hit with the range of the windows that end in ``(after, until]``, once for each day they end on."""
+        hours = hits.withColumn("hour_ms", floor_to("sstime", HOUR_MS))
+        rows = lookup(hours, self._starts, ["hour_ms"], spread_by=["row_key"], how="inner")
+        for name, time in (("too_early", after), ("reached", until)):
+            rows = with_place(rows, name, time, among="starts", longest=self._most_starts)
+        base, too_early, reached = F.col("base_no"), F.col("too_early"), F.col("reached")
+        numbers = F.struct((base + too_early).alias("first_no"), (base + reached - 1).alias("last_no"))
+        # A generator and not a filter, into which the optimizer would copy both searches many times over.
+        return rows.select(*hits.columns, F.inline(F.when(too_early < reached, F.array(numbers))))
+
+    def for_each_run(self, windows: DataFrame) -> DataFrame:
+        """Rows by ``window_no`` as rows by ``run_id`` and ``stime``."""
+        runs = self._runs.select("run_id", F.timestamp_millis("stime_ms").alias("stime"), "window_no")
+        return runs.join(windows, "window_no").drop("window_no")
+
+
+def run_kpis(hits: DataFrame, runs: DataFrame, length_ms: int = KPI_WINDOW_MS, sums: Sequence[str] = ()) -> DataFrame:
+    """For each started run that sees a hit: ``stime``, the ``sums``, ``sessions`` and the KPIs.
+
+    A run sees the hits of its window that were stored before it started.
+    """
+    windows, time = _RunWindows(runs, length_ms), F.col("sstime")
+    seen = windows.ending(hits, after=F.greatest(time, F.unix_millis("stored_at")), until=time + length_ms)
+    return windows.for_each_run(_kpis_by_window(seen, sums))
+
+
+def restated_kpis(hits: DataFrame, runs: DataFrame, length_ms: int = KPI_WINDOW_MS) -> DataFrame:
+    """The runs whose windows got hits after they had started: their ``late_hits`` and whole-window KPIs."""
+    windows, time = _RunWindows(runs, length_ms), F.col("sstime")
+    late = (
+        windows.ending(hits, after=time, until=F.least(time + length_ms, F.unix_millis("stored_at")))
+        .select(each_window())
+        .groupBy("window_no")
+        .agg(F.count("*").alias("late_hits"))
+    )
+    whole = _kpis_by_window(windows.ending(hits, after=time, until=time + length_ms))
+    return windows.for_each_run(late.join(whole.drop("sessions"), "window_no"))

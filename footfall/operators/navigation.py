@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.history import TIME_ORDER
-from footfall.operators.joins import lookup
+from footfall.operators.joins import lookup, measure
 from footfall.operators.ordered import OrderedGroups, in_order
 from footfall.workspace import checkpointed
 
@@ -85,7 +85,9 @@ def funnel(hits: DataFrame, steps: Sequence[str]) -> DataFrame:
     """
     if not steps:
         raise ValueError("a funnel needs at least one page")
-    sessions = _sessions_in_order(hits.where(F.col("urlname").isin(*steps)))
+    # Saved first, since a hot session has these hits read again for every step.
+    on_steps = checkpointed(hits.where(F.col("urlname").isin(*steps)).select("ssid", "urlname", *TIME_ORDER))
+    sessions = _sessions_in_order(on_steps)
     completes = [F.col("urlname") == steps[0]]
     for done, page in enumerate(steps[1:], start=1):
         sessions = sessions.with_earlier("max", **{f"past_step_{done}": completes[-1]})
@@ -136,8 +138,8 @@ def top_paths(hits: DataFrame, count: int = 100, short_chars: int = _SHORT_PATH_
     all_sessions, long_sessions = outlines.agg(F.count("*"), F.count_if(is_long)).first()
     alike = outlines.groupBy("path", "chars").agg(F.count("*").alias("sessions"))
     paths = alike.where(~is_long).drop("chars")
-    if long_sessions:
-        contenders = _contenders(alike, is_long, count).select("path", "chars")
+    contenders = measure(checkpointed(_contenders(alike, is_long, count).drop("sessions"))) if long_sessions else None
+    if contenders and contenders.count:
         their_sessions = lookup(outlines.where(is_long), contenders, ["path", "chars"], ["ssid"], "inner")
         paths = paths.unionByName(
             lookup(steps, their_sessions.select("ssid"), ["ssid"], ["offset"], "inner")

@@ -33,17 +33,34 @@ def _add(left: Column, right: Column) -> Column:
 _RUNNING = {"min": (F.min, F.least), "max": (F.max, F.greatest), "sum": (F.sum, _add)}
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None) -> OrderedGroups:
     """Group ``rows`` by ``keys`` and order each group by ``order``, ascending with nulls first.
 
     ``order`` must tell the rows of a group apart. This samples ``rows`` at once and, where a group is
-    hot, reads them once more for each calculation, so give it a scan or something materialized.
+    hot, reads them once more for each calculation, so give it a scan or something materialized. A caller
+    who knows that no group has over ``at_most`` rows saves small inputs the sampling.
     """
     keys, order = list(keys), list(order)
-    cuts = _cut_points(rows, keys, order)
+    is_small = at_most is not None and at_most <= setting(rows.sparkSession, MIN_PIECE_ROWS)
+    cuts = None if is_small else _cut_points(rows, keys, order)
     if cuts is None:
         return OrderedGroups(rows, keys, order, is_split=False)
-    return OrderedGroups(_with_piece(rows, keys, order, cuts), keys, order, is_split=True)
+    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+    marked = rows.join(F.broadcast(cuts), keys, "left").withColumn("_is_hot", F.col("_cuts").isNotNull())
+    pieces = with_place(marked, "_piece", F.struct(*order), among="_cuts", longest=most_cuts).drop("_cuts")
+    return OrderedGroups(pieces, keys, order, is_split=True)
+
+
+def with_place(rows: DataFrame, name: str, value: Column, among: str, longest: int) -> DataFrame:
+    """Add how many elements of the sorted array ``among``, of at most ``longest``, are not above ``value``.
+
+    This is a binary search, unrolled so that it stays in generated code, which an array filter would leave.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(longest.bit_length())):
+        further = F.col(name) + (1 << bit)
+        rows = rows.withColumn(name, F.when(F.get(among, further - 1) <= value, further).otherwise(F.col(name)))
+    return rows
 
 
 @dataclass(frozen=True)
@@ -57,7 +74,7 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop("_piece")
+        return self._rows.drop("_piece", "_is_hot")
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep only some rows; later calculations do not see the others."""
@@ -99,15 +116,18 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """Apply a window function within the pieces, apply it across their summaries, and combine the two."""
         piece = [*self.keys, "_piece"] if self.is_split else self.keys
-        within = Window.partitionBy(piece).orderBy(self.order)
-        rows = self._rows.withColumns({name: over_window(value, within) for name, value in values.items()})
+        within = Window.partitionBy(*piece, "_is_hot") if self.is_split else Window.partitionBy(piece)
+        rows = self._rows.withColumns(
+            {name: over_window(value, within.orderBy(self.order)) for name, value in values.items()}
+        )
         if not self.is_split:
             return replace(self, _rows=rows)
 
+        # As "_is_hot" partitions the windows, this filter passes through earlier calculations to the scan.
         across = Window.partitionBy(self.keys).orderBy("_piece")
         carried = {name: f"_carried_{name}" for name in values}
         carries = checkpointed(
-            self._rows.where(F.col("_piece").isNotNull())
+            self._rows.where("_is_hot")
             .groupBy(piece)
             .agg(*[of_piece(value).alias(name) for name, value in values.items()])
             .select(*piece, *[over_window(name, across).alias(carried[name]) for name in values])
@@ -123,33 +143,23 @@ class OrderedGroups:
 def _cut_points(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame | None:
     """One row per hot group with its sorted ``_cuts``, or None if every group fits one piece."""
     spark = rows.sparkSession
-    fraction = min(1.0, _SAMPLES_PER_PIECE / setting(spark, MIN_PIECE_ROWS))
-    places = rows.select(*keys, F.struct(*order).alias("_place"))
-    sampled, largest = places.sample(fraction, seed=1).groupBy(keys).count().agg(F.sum("count"), F.max("count")).first()
-    if not sampled:
-        return None
-    pieces = min(MAX_CUTS, _PIECES_PER_TASK * shuffle_width(spark))
-    piece_rows = max(setting(spark, MIN_PIECE_ROWS), int(sampled / fraction / pieces))
-    if largest / fraction <= piece_rows:
-        return None
-
-    stride = min(_SAMPLES_PER_PIECE, piece_rows)
-    return checkpointed(
-        places.sample(stride / piece_rows, seed=2)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(keys).orderBy("_place")))
-        .where(F.col("_rank") % stride == 0)
-        .groupBy(keys)
-        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
-    )
-
-
-def _with_piece(rows: DataFrame, keys: list[str], order: list[str], cuts: DataFrame) -> DataFrame:
-    """Add ``_piece``, the number of cuts at or before the row; null in groups without cuts."""
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
-    rows = rows.join(F.broadcast(cuts), keys, "left").withColumn("_piece", F.when(F.col("_cuts").isNotNull(), 0))
-    # A binary search, unrolled so that it stays in generated code.
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col("_piece") + (1 << bit)
-        is_past = F.get("_cuts", further - 1) <= F.struct(*order)
-        rows = rows.withColumn("_piece", F.when(is_past, further).otherwise(F.col("_piece")))
-    return rows.drop("_cuts")
+    min_piece_rows = setting(spark, MIN_PIECE_ROWS)
+    fraction = min(1.0, _SAMPLES_PER_PIECE / min_piece_rows)
+    sample = rows.sample(fraction, seed=1).select(*keys, F.struct(*order).alias("_place")).persist()
+    try:
+        sampled, largest = sample.groupBy(keys).count().agg(F.sum("count"), F.max("count")).first()
+        pieces = min(MAX_CUTS, _PIECES_PER_TASK * shuffle_width(spark))
+        piece_rows = max(min_piece_rows, int((sampled or 0) / fraction / pieces))
+        if (largest or 0) / fraction <= piece_rows:
+            return None
+        # Thinned out to a fixed number of rows per piece, the sample is small at any size of the input.
+        stride = min(_SAMPLES_PER_PIECE, piece_rows)
+        return checkpointed(
+            sample.sample(min(1.0, stride / piece_rows / fraction), seed=2)
+            .withColumn("_rank", F.row_number().over(Window.partitionBy(keys).orderBy("_place")))
+            .where(F.col("_rank") % stride == 0)
+            .groupBy(keys)
+            .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+        )
+    finally:
+        sample.unpersist()

@@ -6,21 +6,27 @@ joined by ``_``. In both, empty parts at the end do not count. Text is kept exac
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.ids import is_time
+from footfall.sources.tables import CELLS
 
 # The line format: where the fields stand, counted from 0, and the pieces of the session field.
 URL_FIELD, URLNAME_FIELD, UVID_FIELD, SESSION_FIELD, CIP_FIELD = 0, 1, 13, 14, 15
 SSID_PIECE, SSCOUNT_PIECE, SSTIME_PIECE = 0, 1, 2
 
+# Fields that the store does not keep, but that reports on the lines themselves can ask for.
+DETAIL_FIELDS = {"title": 2, "screen": 4, "language": 6, "referrer": 11, "user_agent": 12}
+
 # Why a line is no hit, in the order of the tests.
 REASONS = ("too_few_fields", "bad_session_field", "bad_time")
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Add the seven cells of each ``line`` and a ``reason``, which is null if the line is a hit.
+def split_lines(lines: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """Add the seven cells of each ``line``, any of its ``details``, and a ``reason``, which is null for a hit.
 
     No line raises an error. The cells of a line with a reason mean nothing.
     """
@@ -42,6 +48,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
             "sscount": F.get(pieces, SSCOUNT_PIECE),
             "sstime": time.try_cast("bigint"),
             "cip": F.substring_index(line_end, "|", 1),
+            **{name: F.get(fields, DETAIL_FIELDS[name]) for name in details},
             "reason": F.when(_has_no_part(line_end, "|"), too_few_fields)
             .when(_has_no_part(session_end, "_"), bad_session_field)
             .when(~is_time(time), bad_time),
@@ -63,12 +70,18 @@ def rejected(split: DataFrame) -> DataFrame:
     return split.where(F.col("reason").isNotNull())
 
 
-def parse_hits(messages: DataFrame) -> DataFrame:
-    """One row per well-formed message: ``msg_id``, ``received_at`` and the seven cells.
+def without_hit_lines(split: DataFrame) -> DataFrame:
+    """Blank the ``line`` of every hit, whose cells say all that is kept of it, to halve what is shuffled."""
+    return split.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
+
+def parse_hits(messages: DataFrame, columns: Sequence[str] = ("received_at", *CELLS)) -> DataFrame:
+    """One row per well-formed message, with its ``msg_id`` and the given columns.
 
-    Redeliveries are dropped after parsing, so that only the columns in use are shuffled.
+    Redeliveries are dropped after parsing, so that only those columns are shuffled.
     """
-    return accepted(split_lines(messages)).drop("line").dropDuplicates(["msg_id"])
+    details = [name for name in columns if name in DETAIL_FIELDS]
+    return accepted(split_lines(messages, details)).select("msg_id", *columns).distinct()
 
 
 def malformed_lines(messages: DataFrame) -> DataFrame:

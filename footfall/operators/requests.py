@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import half_day_start
 from footfall.functions.ids import time_or_null
+from footfall.operators.bloom import narrowed
 from footfall.operators.cells import QUALIFIERS
 from footfall.operators.flags import ID_COLUMNS, MEMORY_KEY, PER_PERIOD, sightings
-from footfall.operators.joins import lookup, narrowed
+from footfall.operators.joins import lookup
 from footfall.operators.ordered import in_order
 from footfall.workspace import checkpointed
 

@@ -96,8 +96,8 @@ def depth_distribution(hits: DataFrame) -> DataFrame:
     # n hits can show at most sqrt(2n) different depths, so one task can order them.
     deeper = Window.orderBy(F.desc("depth"))
     everything = deeper.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share = F.sum("count").over(deeper) / F.sum("count").over(everything)
-    return depths.select("depth", F.col("count").alias("sessions"), share.alias("share_at_least"), "median_ms", "p90_ms")
+    share = (F.sum("count").over(deeper) / F.sum("count").over(everything)).alias("share_at_least")
+    return depths.select("depth", F.col("count").alias("sessions"), share, "median_ms", "p90_ms")
 
 
 def shared_sessions(hits: DataFrame) -> DataFrame:
@@ -127,7 +127,8 @@ def peak_concurrency(hits: DataFrame) -> DataFrame:
     def change(at_ms: Column, step: int) -> Column:
         return F.struct(at_ms.alias("at_ms"), F.lit(step).alias("step"))
 
-    edges = session_totals(hits).select(F.inline(F.array(change(F.col("start_ms"), 1), change(F.col("end_ms") + 1, -1))))
+    opening, closing = change(F.col("start_ms"), 1), change(F.col("end_ms") + 1, -1)
+    edges = session_totals(hits).select(F.inline(F.array(opening, closing)))
     busy_hours = hits.select(floor_to("sstime", HOUR_MS).alias("at_ms"), F.lit(0).alias("step"))
     earlier_hours = Window.orderBy("hour_ms").rowsBetween(Window.unboundedPreceding, -1)
     return (

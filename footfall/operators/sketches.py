@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR_MS, calendar_periods, date_of, floor_to, window_ends
+from footfall.functions.clock import HOUR_MS, calendar_periods, date_of, floor_to
 from footfall.functions.ids import each_id
+from footfall.functions.windows import each_window, sliding_end, sliding_range
 from footfall.operators.kpi_windows import KPI_WINDOW_MS
 from footfall.operators.sessions import session_totals
 
@@ -63,14 +64,15 @@ def weekly_reach(summaries: DataFrame) -> DataFrame:
 def sliding_depth(hits: DataFrame, length_ms: int = KPI_WINDOW_MS, slide_ms: int = HOUR_MS) -> DataFrame:
     """Estimated sessions and mean depth of each sliding window, without a row per session."""
     return (
-        hits.groupBy(floor_to("sstime", slide_ms).alias("slice"))
+        hits.withColumns(sliding_range(F.col("sstime"), length_ms, slide_ms))
+        .groupBy("first_no", "last_no")
         .agg(
             F.count("*").alias("pv"),
             distinct_sketch("ssid").alias("sessions"),
             distinct_sketch("ssid", "urlname").alias("session_pages"),
         )
-        .withColumn("stime_ms", F.explode(window_ends("slice", length_ms, slide_ms)))
-        .groupBy(F.timestamp_millis("stime_ms").alias("stime"))
+        .select("*", each_window())
+        .groupBy(sliding_end(slide_ms).alias("stime"))
         .agg(F.sum("pv").alias("pv"), _merged_estimate("sessions"), _merged_estimate("session_pages"))
         .withColumn("avgdeep", F.col("session_pages") / F.col("sessions"))
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import MINUTE_MS, date_of, floor_to
+from footfall.functions.clock import MINUTE_MS, date_of, floor_to, hour_of_day
 from footfall.functions.ids import is_visitor_id
 from footfall.operators.graphs import connected_components
 from footfall.operators.history import first_hits
@@ -148,6 +148,29 @@ def bursts(hits: DataFrame, min_rate: int = 10, window_ms: int = MINUTE_MS) -> D
     )
 
 
+def robot_split(hits: DataFrame, max_hours_awake: int = 20) -> DataFrame:
+    """Each date's page views and KPIs, of sessions cut at midnight, apart for ``robots`` and ``people``.
+
+    A robot is a visitor who ever had a burst, or hits in over ``max_hours_awake`` hours of one date.
+    Malformed visitor ids stand for many people at once, so they are never taken for robots.
+    """
+    dated = hits.withColumn("hit_date", date_of("sstime"))
+    identified = dated.where(is_visitor_id("uvid"))
+    sleepless = (
+        identified.withColumn("hour", hour_of_day("sstime"))
+        .groupBy("uvid", "hit_date")
+        .agg(F.expr("bit_count(bit_or(shiftleft(1, hour)))").alias("hours_awake"))
+        .where(F.col("hours_awake") > max_hours_awake)
+    )
+    robots = bursts(identified).select("uvid").union(sleepless.select("uvid")).distinct()
+    labelled = lookup(dated, robots.withColumn("audience", F.lit("robots")), ["uvid"], spread_by=["row_key"])
+    return (
+        session_totals(labelled.fillna({"audience": "people"}), within=["hit_date", "audience"])
+        .groupBy("hit_date", "audience")
+        .agg(F.sum("hits").alias("pv"), *kpis())
+    )
+
+
 def identity_clusters(history: DataFrame, max_visitors_per_address: int = 10) -> DataFrame:
     """Group well-formed visitor ids that a chain of shared addresses ties together.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import store
-from footfall.operators import feed, parsing
+from footfall.operators import feed, parsing, repairs
 from footfall.plans import sql
 from footfall.sinks import layouts, new_table
 from footfall.sources.history import read_hits
@@ -14,7 +14,7 @@ from footfall.sources.tables import CELLS, read_table
 
 def parse_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well-formed message as a typed hit."""
-    return parsing.parse_hits(read_table(spark, data_dir, "hit_messages")).select("msg_id", *CELLS)
+    return parsing.parse_hits(read_table(spark, data_dir, "hit_messages"), CELLS)
 
 
 PARSED_HITS_SQL = f"WITH {sql.MESSAGE_HITS} SELECT msg_id, {sql.CELLS} FROM hits"
@@ -32,6 +32,35 @@ WITH {sql.MESSAGE_HITS}
 SELECT msg_id, {sql.utc("received_at")} AS received_at, reason, line FROM lines WHERE reason IS NOT NULL"""
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The malformed lines that can be mended without guessing, ready to be sent again."""
+    return repairs.mended_lines(parsing.malformed_lines(read_table(spark, data_dir, "hit_messages")))
+
+
+MENDED_LINES_SQL = f"""
+WITH {sql.MESSAGE_HITS},
+broken AS (
+    SELECT msg_id, reason, line, p[3] AS t, len(f) AS filled, string_split(line, '|') AS f,
+           string_split(split_part(line, '|', 15), '_') AS p
+    FROM lines WHERE reason IS NOT NULL),
+times AS (
+    SELECT *, unnest(
+        CASE WHEN regexp_full_match(t, '[0-9]{{10}}') THEN {{'repair': 'time_in_seconds', 'ms': t || '000'}}
+             WHEN regexp_full_match(t, '[0-9]{{16}}') THEN ('time_in_microseconds', t[:13])
+             WHEN regexp_full_match(t, ' *[0-9]{{13}} *') THEN ('padded_time', trim(t)) END)
+    FROM broken WHERE reason = 'bad_time')
+SELECT msg_id, reason, repair,
+       array_to_string(f[:14] || [array_to_string(p[:2] || [ms] || p[4:], '_')] || f[16:], '|') AS line
+FROM times WHERE ms IS NOT NULL
+UNION ALL
+SELECT msg_id, reason, 'missing_address', rtrim(line, '|') || '|unknown'
+FROM broken WHERE filled = 15 AND regexp_full_match(t, '[0-9]{{13}}')
+UNION ALL
+SELECT msg_id, reason, 'separator_in_title', array_to_string(f[:2] || [f[3] || '/' || f[4]] || f[5:], '|')
+FROM broken ANTI JOIN (SELECT msg_id FROM times WHERE ms IS NOT NULL) USING (msg_id)
+WHERE filled > 16 AND regexp_full_match(split_part(f[16], '_', 3), '[0-9]{{13}}')"""
+
+
 def feed_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redeliveries, malformed lines and odd ids per hour of arrival."""
     return feed.hourly_quality(read_table(spark, data_dir, "hit_messages"))

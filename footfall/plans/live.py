@@ -16,7 +16,7 @@ from footfall.streaming.replay import replay
 from footfall.streaming.sessions import SessionTable, SlidingKpis
 from footfall.streaming.sightings import FirstSightings, NewIdsWithExpiry, clock_setback
 from footfall.streaming.traffic import HourlyTraffic
-from footfall.streaming.visits import VisitTable
+from footfall.streaming.visits import FinishedVisits, VisitTable
 
 
 def _final_table(spark: SparkSession, data_dir: str, job_type: type, **parameters: object) -> DataFrame:
@@ -96,6 +96,11 @@ SELECT uvid, epoch_ms(min(sstime)) AS start_time, epoch_ms(max(sstime)) AS end_t
 FROM visited GROUP BY uvid, visit_no"""
 
 
+def stream_finished_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit once, five hours after it ended: the form of the visit table whose state stays bounded."""
+    return _final_table(spark, data_dir, FinishedVisits)
+
+
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct line that is a hit, once."""
     return _final_table(spark, data_dir, ResendFilter).select("msg_id", "received_at", "uvid", "ssid", "sstime")

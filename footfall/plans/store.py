@@ -114,8 +114,9 @@ def history_merge_puts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the store without copies, and return each kept row's key with the size of its group."""
-    kept = store.drop_resends(read_stored(spark, data_dir), new_table(spark, "history", layouts.HISTORY))
-    return kept.select("row_key", "stored_at", "copies")
+    kept = new_table(spark, "history", layouts.HISTORY_WITH_COPIES)
+    store.drop_resends(read_stored(spark, data_dir), kept)
+    return kept.read().select("row_key", "stored_at", "copies")
 
 
 KEPT_ROWS_SQL = f"""

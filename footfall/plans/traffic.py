@@ -111,7 +111,8 @@ WITH {sql.STORED_HITS},
 counts AS (SELECT sstime // {sql.HOUR} AS hour_no, count(*) AS pv FROM hits GROUP BY 1),
 hours AS (
     SELECT hour_no, coalesce(pv, 0) AS pv
-    FROM (SELECT DISTINCT hour_no // 24 * 24 + unnest(range(24)) AS hour_no FROM counts) LEFT JOIN counts USING (hour_no)),
+    FROM (SELECT DISTINCT hour_no // 24 * 24 + unnest(range(24)) AS hour_no FROM counts)
+    LEFT JOIN counts USING (hour_no)),
 judged AS (
     SELECT h.hour_no, h.pv, median(e.pv)::BIGINT AS baseline
     FROM (SELECT *, hour_no - 24 * unnest(range(1, 8)) AS earlier FROM hours) h JOIN hours e ON e.hour_no = h.earlier

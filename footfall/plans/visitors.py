@@ -83,6 +83,24 @@ SELECT uvid, max(rate) AS peak_rate, epoch_ms(first(sstime ORDER BY rate DESC, s
 FROM rates GROUP BY uvid HAVING max(rate) >= 10"""
 
 
+def robot_traffic_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily page views and session KPIs of people and of robots, to show how far robots bend the site's figures."""
+    return visitors.robot_split(read_hits(spark, data_dir))
+
+
+ROBOT_SPLIT_SQL = f"""
+WITH {sql.STORED_HITS},
+suspects AS (
+    SELECT uvid FROM ({BURSTS_SQL})
+    UNION
+    SELECT uvid FROM hits GROUP BY uvid, hit_date HAVING count(DISTINCT sstime // {sql.HOUR}) > 20),
+sessions AS (
+    SELECT hit_date, ssid, {sql.SESSION_TOTALS},
+           if(regexp_full_match(uvid, '[0-9]{{20}}') AND uvid IN (FROM suspects), 'robots', 'people') AS audience
+    FROM hits GROUP BY ALL)
+SELECT hit_date, audience, sum(hits)::BIGINT AS pv, count(*) AS sessions, {sql.KPIS} FROM sessions GROUP BY ALL"""
+
+
 def visitor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor ids grouped by the addresses they share, as cleared cookies and second devices split one person."""
     return visitors.identity_clusters(read_stored(spark, data_dir))

@@ -21,7 +21,10 @@ def build_session(app_name: str, master: str | None = None, conf: Mapping[str, s
     settings = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # A live job builds and compiles the same plans every few seconds, and may checkpoint in each batch.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         **(conf or {}),
     }

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from footfall.folders import Folder
 from footfall.sinks.layouts import Layout
-from footfall.workspace import written
 
-# Upserts are folded into a new version when this many have piled up, which keeps reads cheap.
+# Each time this many upserts have piled up, they are folded into a new version if they outweigh the rest of
+# the table. That keeps reads cheap, and a large table is not rewritten for the sake of a few small changes.
 MAX_PENDING_CHANGES = 500
 
 
@@ -48,8 +48,7 @@ class FolderTable:
         values = [name for name in self.layout.columns if name not in key]
         latest = (
             changes.groupBy(key)
-            .agg(F.max_by(F.struct(*values, "deleted"), "change_no").alias("latest"))
-            .select(*key, "latest.*")
+            .agg(*[F.max_by(name, "change_no").alias(name) for name in (*values, "deleted")])
             .where(~F.col("deleted"))
             .drop("deleted")
         )
@@ -60,31 +59,34 @@ class FolderTable:
         if not self._has_load(load):
             self._publish(self._current() / "rows", self.layout.conform(rows), load)
 
-    def append_missing(self, rows: DataFrame) -> None:
-        """Add those of the rows whose keys are not in the table yet."""
-        self.append(self.missing(rows))
+    def append_missing(self, rows: DataFrame, among: Column | None = None) -> None:
+        """Add those of the rows that are ``missing``."""
+        self.append(self.missing(rows, among))
 
-    def missing(self, rows: DataFrame) -> DataFrame:
-        """Those of the rows whose keys are not in the table. Reads only the key range that they span."""
-        if not self.exists():
-            return rows
+    def missing(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
+        """Those of the rows whose keys are not in the table yet.
+
+        ``among`` is a condition that any stored row with one of those keys would meet. It lets the scan skip
+        most of a large table, and usually proves that there is nothing to compare with at all.
+        """
         key = list(self.layout.key)
-        rows = written(rows, "candidate-rows")
-        return rows.join(self.read().where(_within_range_of(rows, key[0])).select(key), key, "left_anti")
+        stored = (self.read() if among is None else self.read().where(among)).select(key)
+        return rows if stored.isEmpty() else rows.join(stored, key, "left_anti")
 
     def upsert(self, rows: DataFrame, load: str | None = None, delete: DataFrame | None = None) -> None:
         """Insert or replace rows by key and, in the same step, take out the other keys given in ``delete``."""
         if self._has_load(load):
             return
-        pending = len((self._current() / "changes").names("load=*"))
-        if pending >= MAX_PENDING_CHANGES:
+        current = self._current()
+        pending = current.count("changes/load=*")
+        if pending and pending % MAX_PENDING_CHANGES == 0 and (current / "changes").size() > (current / "rows").size():
             self.compact()
-            pending = 0
+            current, pending = self._current(), 0
         changes = self.layout.conform(rows).withColumn("deleted", F.lit(False))
         if delete is not None:
             gone = delete.select(*self.layout.key, F.lit(True).alias("deleted"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._publish(self._current() / "changes", changes.withColumn("change_no", F.lit(pending).cast("bigint")), load)
+        self._publish(current / "changes", changes.withColumn("change_no", F.lit(pending).cast("bigint")), load)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -104,7 +106,7 @@ class FolderTable:
         return self.root / _version_name(max(self._versions(), default=1))
 
     def _has_load(self, load: str | None) -> bool:
-        return load is not None and bool(self.root.names(f"version=*/*/load={load}"))
+        return load is not None and self.root.count(f"version=*/*/load={load}") > 0
 
     def _scan(self, folder: Folder) -> DataFrame:
         if not folder.exists():
@@ -120,13 +122,5 @@ class FolderTable:
         folder.publish(rows, load or uuid.uuid4().hex, partition_by)
 
 
-def _within_range_of(rows: DataFrame, name: str) -> Column:
-    if dict(rows.dtypes)[name] == "timestamp":
-        # As numbers: Python would hand timestamps back in local time, which is ambiguous once a year.
-        bounds = rows.agg(F.unix_micros(F.min(name)), F.unix_micros(F.max(name))).first()
-        return F.col(name).between(*[F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds])
-    return F.col(name).between(*[F.lit(bound) for bound in rows.agg(F.min(name), F.max(name)).first()])
-
-
 def _version_name(number: int) -> str:
     return f"version={number:06d}"

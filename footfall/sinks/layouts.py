@@ -36,6 +36,7 @@ class Layout:
 
 
 HISTORY = Layout(f"{SCHEMAS['hit_history']}, hit_date date", key=("row_key",), partition_by=("hit_date",))
+HISTORY_WITH_COPIES = Layout(f"{HISTORY.schema}, copies bigint", HISTORY.key, HISTORY.partition_by)
 UNUSABLE_HISTORY = Layout(SCHEMAS["hit_history"], key=("row_key",))
 
 QUARANTINE = Layout("msg_id bigint, received_at timestamp, reason string, line string", key=("msg_id",))

@@ -13,7 +13,8 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from footfall.sinks.layouts import Layout
 
@@ -48,8 +49,8 @@ class SqlTable:
         """Add rows. Keys already make this repeatable, so the name of the load is not needed."""
         self.append_missing(rows)
 
-    def append_missing(self, rows: DataFrame) -> None:
-        """Add those of the rows whose keys are not in the table yet."""
+    def append_missing(self, rows: DataFrame, among: Column | None = None) -> None:
+        """Add those of the rows whose keys are not in the table yet. The key's index does the work of ``among``."""
         with self._staged(rows) as staging:
             absent = f"NOT EXISTS (SELECT 1 FROM {self.name} WHERE {self._same_key(staging)})"
             self._transaction(f"{self._insert_from(staging)} WHERE {absent}")
@@ -68,9 +69,18 @@ class SqlTable:
             self._transaction(f"DELETE FROM {self.name}", self._insert_from(staging))
 
     def _create(self) -> None:
-        if not self._created:
-            self._write(self.layout.no_rows(self.spark), self.name, "ignore")
-            self._created = True
+        """Make the table, with a unique index so that no write has to scan it. One that exists is left as it is."""
+        if self._created:
+            return
+        try:
+            self._write(self.layout.no_rows(self.spark), self.name, "errorifexists")
+        except AnalysisException as error:
+            if "already exists" not in str(error):
+                raise
+        else:
+            key = ", ".join(self._dialect.quoteIdentifier(name) for name in self.layout.key)
+            self._transaction(f"CREATE UNIQUE INDEX {self.name.replace('.', '_')}_key ON {self.name} ({key})")
+        self._created = True
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:

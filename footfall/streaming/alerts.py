@@ -4,62 +4,63 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import MINUTE_MS, floor_to
-from footfall.operators.parsing import accepted
 from footfall.sinks import FolderTable, Layout
-from footfall.streaming.job import Batch
-from footfall.streaming.memory import Memory, Outcome, RememberingJob
-from footfall.streaming.tallies import tally, tally_keys
+from footfall.sources.queue import Queue
+from footfall.streaming.job import Batch, LiveJob, bundle, delivered_hits, unbundle
+from footfall.streaming.memory import Memory
 
-_ADDRESS_MINUTE = ["cip", "minute_start"]
+_ADDRESS_MINUTE = ("cip", "minute_start")
 
 
 @dataclass
-class AddressRateAlerts(RememberingJob):
+class AddressRateAlerts(LiveJob):
     """Raises an alert as soon as an address has ``limit`` hits in one clock minute, and keeps its counts current.
 
-    ``trigger_msg_id`` is the message that reached the limit.
+    ``trigger_msg_id`` is the message that reached the limit. A gateway's set of visitors would not fit one
+    state row, so each visitor has a row of their own, and the row without a visitor holds the counts.
     """
 
     table: FolderTable
     limit: int = 10
 
     layout = Layout(
-        "cip string, minute_start timestamp, hits bigint, visitors bigint, trigger_msg_id bigint",
-        key=tuple(_ADDRESS_MINUTE),
+        "cip string, minute_start timestamp, hits bigint, visitors bigint, trigger_msg_id bigint", key=_ADDRESS_MINUTE
     )
-    memory = Memory(
-        f"{layout.schema}, uvid string",
-        [*_ADDRESS_MINUTE, "uvid"],
-        {"hits": F.sum, "visitors": F.sum, "trigger_msg_id": F.min},
-    )
-
-    def questions(self, hits: DataFrame) -> DataFrame:
-        return tally_keys(_with_minute(hits), _ADDRESS_MINUTE, "uvid")
 
-    def process(self, messages: DataFrame, recalled: DataFrame, batch: Batch) -> Outcome:
-        hits = _with_minute(accepted(messages))
-        minutes = recalled.where(F.col("uvid").isNull())
-        counts, new_visitors = tally(hits, recalled, self.memory, "visitors", batch)
-        added = batch.cached(counts.unionByName(self._triggers(hits, minutes), allowMissingColumns=True))
-        alerts = self.memory.after(minutes, added).where(F.col("hits") >= self.limit)
-        notes = added.unionByName(new_visitors, allowMissingColumns=True)
-        return Outcome(notes, [lambda: self.table.upsert(alerts, batch.name)])
+    def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
+        counts = dict.fromkeys(["hits", "visitors", "trigger_msg_id"], F.max)
+        self._memory = Memory(spark, checkpoint, [*_ADDRESS_MINUTE, "uvid"], noted=counts)
+        minute_start = F.timestamp_millis(floor_to("sstime", MINUTE_MS))
+        hits = delivered_hits(spark, queue).withColumn("minute_start", minute_start)
+        keys = hits.selectExpr(*_ADDRESS_MINUTE, "explode(array(uvid, NULL)) AS uvid")
+        return bundle(queue.once(hits.select("msg_id", *_ADDRESS_MINUTE)), self._memory.aggregate(keys))
 
-    def _triggers(self, hits: DataFrame, minutes: DataFrame) -> DataFrame:
-        """The hits that reach the limit. Spark applies the bound on the place before it shuffles a hot address."""
-        place = F.row_number().over(Window.partitionBy(_ADDRESS_MINUTE).orderBy("msg_id"))
-        return (
-            hits.select(*_ADDRESS_MINUTE, "msg_id", place.alias("place"))
-            .where(F.col("place") <= self.limit)
-            .join(minutes.select(*_ADDRESS_MINUTE, "hits"), _ADDRESS_MINUTE, "left")
-            .where(F.coalesce("hits", F.lit(0)) + F.col("place") == self.limit)
-            .select(*_ADDRESS_MINUTE, F.col("msg_id").alias("trigger_msg_id"))
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        hits, touched = unbundle(rows)
+        hits_before = F.coalesce(F.max("hits"), F.lit(0))
+        new_visitors = F.count_if(F.col("uvid").isNotNull() & F.col("times_before").isNull())
+        reaches_limit = F.get(F.sort_array(F.collect_list("early_id")), (self.limit - hits_before - 1).cast("int"))
+        minutes = batch.cached(
+            touched.unionByName(hits, allowMissingColumns=True)
+            .unionByName(self._earliest(hits), allowMissingColumns=True)
+            .groupBy(*_ADDRESS_MINUTE)
+            .agg(
+                (hits_before + F.count("msg_id")).alias("hits"),
+                (F.coalesce(F.max("visitors"), F.lit(0)) + new_visitors).alias("visitors"),
+                F.coalesce(F.max("trigger_msg_id"), reaches_limit).alias("trigger_msg_id"),
+            )
+        )
+        batch.run(
+            lambda: self.table.upsert(minutes.where(F.col("hits") >= self.limit), batch.name),
+            lambda: self._memory.save(touched, batch, minutes),
         )
 
-
-def _with_minute(hits: DataFrame) -> DataFrame:
-    return hits.withColumn("minute_start", F.timestamp_millis(floor_to("sstime", MINUTE_MS)))
+    def _earliest(self, hits: DataFrame) -> DataFrame:
+        """The only hits that can be the one to reach the limit. Spark picks them before it shuffles a hot address."""
+        place = F.row_number().over(Window.partitionBy(*_ADDRESS_MINUTE).orderBy("msg_id"))
+        numbered = hits.select(*_ADDRESS_MINUTE, F.col("msg_id").alias("early_id"), place.alias("place"))
+        return numbered.where(F.col("place") <= self.limit).drop("place")

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import half_day_start
 from footfall.functions.ids import each_id
-from footfall.operators.parsing import accepted, split_lines
 from footfall.operators.sketches import DISTINCT_COUNTS, distinct_sketch
 from footfall.sinks import Layout, Table
 from footfall.sources.queue import Queue
-from footfall.streaming.ingest import is_from_future
-from footfall.streaming.job import Batch, LiveJob
+from footfall.streaming.ingest import with_event_time
+from footfall.streaming.job import Batch, LiveJob, delivered_hits
 
 _TOTALS = Layout("half_day timestamp, pv bigint, visitors bigint, sessions bigint, ips bigint", key=("half_day",))
 _IDS = list(DISTINCT_COUNTS.values())
@@ -24,8 +23,7 @@ _IDS = list(DISTINCT_COUNTS.values())
 class ClosedHalfDays(LiveJob):
     """Publishes a half-day's exact totals once, when hit time is ``wait`` past its end, and then forgets it.
 
-    Hits of a half-day that is already published are dropped. Hits from clocks in the future count for
-    their own half-day but do not move time, or one of them could close every open half-day at once.
+    Hits of a half-day that is already published are dropped.
     """
 
     table: Table
@@ -36,11 +34,10 @@ class ClosedHalfDays(LiveJob):
     emits_on_watermark = True
 
     def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
-        hits = accepted(split_lines(queue.deliveries(spark))).withColumn("time", F.timestamp_millis("sstime"))
-        timed = hits.where(~is_from_future()).withWatermark("time", self.wait).unionByName(hits.where(is_from_future()))
         kind = F.col("id_kind")
         return (
-            timed.select("msg_id", F.window("time", "12 hours"), *_IDS)
+            with_event_time(delivered_hits(spark, queue), self.wait)
+            .select("msg_id", F.window("time", "12 hours"), *_IDS)
             .dropDuplicates(["msg_id", "window"])
             .select("window", each_id(_IDS))
             .groupBy("window", "id_kind", "id_value")
@@ -66,7 +63,7 @@ class EstimatedHalfDays(LiveJob):
     layout = _TOTALS
 
     def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
-        hits = queue.once(accepted(split_lines(queue.deliveries(spark))).select("msg_id", "sstime", *_IDS))
+        hits = queue.once(delivered_hits(spark, queue).select("msg_id", "sstime", *_IDS))
         estimates = [F.hll_sketch_estimate(distinct_sketch(ids)).alias(name) for name, ids in DISTINCT_COUNTS.items()]
         half_day = F.timestamp_millis(half_day_start("sstime")).alias("half_day")
         return hits.groupBy(half_day).agg(F.count("*").alias("pv"), *estimates)

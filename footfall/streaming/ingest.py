@@ -11,12 +11,11 @@ from footfall.functions.clock import MINUTE_MS
 from footfall.operators.history import history_rows
 from footfall.operators.kpi_windows import KPI_WINDOW_MS
 from footfall.operators.ordered import in_order
-from footfall.operators.parsing import accepted, rejected, split_lines
-from footfall.session import side_by_side
+from footfall.operators.parsing import accepted, rejected, split_lines, without_hit_lines
 from footfall.sinks import FolderTable, Layout
 from footfall.sources.queue import Queue
-from footfall.streaming.job import Batch, LiveJob
-from footfall.streaming.memory import Memory, Outcome, RememberingJob
+from footfall.streaming.job import Batch, LiveJob, bundle, delivered_hits, unbundle
+from footfall.streaming.memory import Memory, first_appearances
 
 # A browser's clock may run this far ahead of the queue's before its hits count as from the future.
 MAX_CLOCK_LEAD_MS = 10 * MINUTE_MS
@@ -32,6 +31,16 @@ def is_from_future(max_lead_ms: int = MAX_CLOCK_LEAD_MS) -> Column:
     return F.col("sstime") > F.unix_millis("received_at") + max_lead_ms
 
 
+def with_event_time(hits: DataFrame, wait: str) -> DataFrame:
+    """Add the hits' own ``time``, with a watermark ``wait`` behind the newest believable one.
+
+    Hits from clocks in the future stay in the stream but do not move the watermark, or a single one of
+    them could close everything that is still open.
+    """
+    timed = hits.withColumn("time", F.timestamp_millis("sstime"))
+    return timed.where(~is_from_future()).withWatermark("time", wait).unionByName(timed.where(is_from_future()))
+
+
 @dataclass
 class HistoryIngest(LiveJob):
     """Feeds the hit store: one row per hit, filed under the hit's own date. Other lines go to quarantine."""
@@ -42,18 +51,17 @@ class HistoryIngest(LiveJob):
     output_mode = "append"
 
     def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
-        return split_lines(queue.once(queue.deliveries(spark)))
+        return queue.once(without_hit_lines(split_lines(queue.deliveries(spark))))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        side_by_side(
-            batch.spark,
+        batch.run(
             lambda: self.history.append(history_rows(accepted(rows)), batch.name),
             lambda: self.quarantine.append(rejected(rows), batch.name),
         )
 
 
 @dataclass
-class ResendFilter(RememberingJob):
+class ResendFilter(LiveJob):
     """Passes on the first hit of each distinct line, however far apart its copies come.
 
     Lines are remembered by the SHA-256 of their whole text.
@@ -62,23 +70,19 @@ class ResendFilter(RememberingJob):
     table: FolderTable
 
     layout = Layout(_HIT, key=("msg_id",))
-    memory = Memory("digest binary, msg_id bigint", ["digest"], {"msg_id": F.min})
-
-    def questions(self, hits: DataFrame) -> DataFrame:
-        return self._digests(hits).select("digest")
 
-    def process(self, messages: DataFrame, recalled: DataFrame, batch: Batch) -> Outcome:
-        hits = accepted(messages)
-        firsts = batch.cached(self.memory.fold(self._digests(hits)).join(recalled, "digest", "left_anti"))
-        return Outcome(firsts, [lambda: self.table.append(hits.join(firsts, "msg_id", "left_semi"), batch.name)])
+    def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
+        hits = delivered_hits(spark, queue)
+        digests = hits.select("msg_id", F.unhex(F.sha2("line", 256)).alias("digest"))
+        return bundle(hits.drop("line"), first_appearances(digests, ["digest"], F.min("msg_id").alias("msg_id")))
 
-    @staticmethod
-    def _digests(hits: DataFrame) -> DataFrame:
-        return hits.select(F.unhex(F.sha2("line", 256)).alias("digest"), "msg_id")
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        hits, new_lines = unbundle(rows)
+        self.table.append(hits.dropDuplicates(["msg_id"]).join(new_lines, "msg_id", "left_semi"), batch.name)
 
 
 @dataclass
-class LateHitRouter(RememberingJob):
+class LateHitRouter(LiveJob):
     """Sends hits ``on_time`` to one table, and ``late`` or ``future`` ones to another.
 
     A hit is late if it is over ``max_delay_ms`` older than ``mark_ms``, the newest believable time among
@@ -92,28 +96,30 @@ class LateHitRouter(RememberingJob):
     max_lead_ms: int = MAX_CLOCK_LEAD_MS
 
     layout = Layout(f"{_HIT}, mark_ms bigint, route string", key=("msg_id",))
-    memory = Memory("feed int, believed_ms bigint", ["feed"], {"believed_ms": F.max})
-
-    def questions(self, hits: DataFrame) -> DataFrame:
-        return hits.select(F.lit(0).alias("feed"))
 
-    def process(self, messages: DataFrame, recalled: DataFrame, batch: Batch) -> Outcome:
+    def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
+        self._memory = Memory(spark, checkpoint, ["feed"], tracked={"newest": F.max("believed_ms")})
         believed = F.when(~is_from_future(self.max_lead_ms), F.col("sstime"))
-        hits = accepted(messages).drop("line").withColumns({"feed": F.lit(0), "believed_ms": believed})
+        hits = delivered_hits(spark, queue).drop("line").withColumns({"feed": F.lit(0), "believed_ms": believed})
+        return bundle(queue.once(hits), self._memory.aggregate(hits.select("feed", "believed_ms")))
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        hits, touched = unbundle(rows)
+        earlier = touched.selectExpr("feed", "newest_before AS believed_ms")
         route = (
             F.when(F.col("believed_ms").isNull(), "future")
             .when(F.col("sstime") < F.col("mark_ms") - self.max_delay_ms, "late")
             .otherwise("on_time")
         )
         routed = batch.cached(
-            in_order(hits.unionByName(recalled, allowMissingColumns=True), ["feed"], ["msg_id"])
+            in_order(hits.unionByName(earlier, allowMissingColumns=True), ["feed"], ["msg_id"], batch.messages)
             .with_earlier("max", mark_ms="believed_ms")
             .rows.where(F.col("msg_id").isNotNull())
             .withColumn("route", route)
         )
         is_on_time = F.col("route") == "on_time"
-        writes = [
+        batch.run(
             lambda: self.on_time.append(routed.where(is_on_time), batch.name),
             lambda: self.diverted.append(routed.where(~is_on_time), batch.name),
-        ]
-        return Outcome(self.memory.fold(hits), writes)
+            lambda: self._memory.save(touched, batch),
+        )

@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.session import defaults
+from footfall.folders import Folder
+from footfall.operators.parsing import accepted, split_lines
+from footfall.session import defaults, side_by_side
 from footfall.sources.queue import Queue
 
 DEFAULT_INTERVAL = "3 seconds"
 
+# The subfolder of a job's checkpoint that holds Spark's own offsets and state.
+PROGRESS_FOLDER = "progress"
+
+# A batch has one partition per state store. Small batches get fewer, or starting tasks would take most of the time.
+_MIN_ROWS_PER_TASK = 15_000
+
 _ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,6 +31,28 @@ _ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
 
+# On a mounted file system, Spark's default way to commit a checkpoint file starts several processes each time.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+def delivered_hits(spark: SparkSession, queue: Queue) -> DataFrame:
+    """The stream of well-formed lines with their cells, redeliveries included."""
+    return accepted(split_lines(queue.deliveries(spark)))
+
+
+def bundle(messages: DataFrame, state: DataFrame) -> DataFrame:
+    """One stream that brings each batch's messages along with the state rows that they touched."""
+    return messages.unionByName(state.select(F.struct("*").alias("state")), allowMissingColumns=True)
+
+
+def unbundle(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The messages and the state rows in a batch of such a stream."""
+    return rows.where("msg_id IS NOT NULL").drop("state"), rows.where("msg_id IS NULL").select("state.*")
+
 
 class Batch:
     """One micro-batch. Its ``name`` is the same when Spark delivers it again, so tables can refuse the repeat."""
@@ -30,19 +62,31 @@ class Batch:
         self.number = number
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId").replace("-", "")
         self.name = f"batch_{query_id}_{number:010d}"
+        self.size = self.messages = 0
         self._cached: list[DataFrame] = []
 
+    def take(self, stream_rows: DataFrame) -> DataFrame:
+        """Compute the stream's rows, which updates its state, count them, and cache them for the writes.
+
+        They also move into the caller's session, as the stream's own has adaptive execution off.
+        """
+        # The generator changes no row. It hides the sort order of an aggregation, which Spark 4.1 fails to cache.
+        stream_rows = stream_rows.selectExpr("inline(array(struct(*)))")
+        stream_rows.createOrReplaceGlobalTempView(self.name)
+        rows = self.spark.table(f"{self.spark.conf.get('spark.sql.globalTempDatabase')}.{self.name}")
+        self.spark.catalog.dropGlobalTempView(self.name)
+        messages = "count(msg_id)" if "msg_id" in rows.columns else "0"
+        self.size, self.messages = self.cached(stream_rows).selectExpr("count(*)", messages).first()
+        return rows.coalesce(max(1, math.ceil(self.size / _MIN_ROWS_PER_TASK)))
+
     def cached(self, rows: DataFrame) -> DataFrame:
         """Cache rows until the batch ends."""
         self._cached.append(rows.persist())
         return rows
 
-    def adopt(self, rows: DataFrame) -> DataFrame:
-        """Move the stream's rows into the caller's session, as the stream's own has adaptive execution off."""
-        rows.createOrReplaceGlobalTempView(self.name)
-        adopted = self.spark.table(f"{self.spark.conf.get('spark.sql.globalTempDatabase')}.{self.name}")
-        self.spark.catalog.dropGlobalTempView(self.name)
-        return self.cached(adopted)
+    def run(self, *writes: Callable[[], None]) -> None:
+        """Do the batch's writes side by side."""
+        side_by_side(self.spark, *writes)
 
     def close(self) -> None:
         for rows in reversed(self._cached):
@@ -57,6 +101,9 @@ class LiveJob(ABC):
     # Whether a watermark can release rows, so that a batch must run even when no message has come.
     emits_on_watermark = False
 
+    # Spark settings that this job's plan needs, unless the session sets them itself.
+    settings: Mapping[str, str] = {}
+
     @abstractmethod
     def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
         """The streaming DataFrame whose batches go to ``write``."""
@@ -81,9 +128,8 @@ class LiveJob(ABC):
         def handle(stream_rows: DataFrame, number: int) -> None:
             batch = Batch(spark, number)
             try:
-                rows = batch.adopt(stream_rows)
-                # Counting fills the cache, so the state is updated once, even if every write is skipped.
-                if rows.count():
+                rows = batch.take(stream_rows)
+                if batch.size:
                     self.write(rows, batch)
                 if before_commit:
                     before_commit(batch)
@@ -92,9 +138,11 @@ class LiveJob(ABC):
 
         writer = self.plan(spark, queue, checkpoint).writeStream.outputMode(self.output_mode).foreachBatch(handle)
         settings = {
+            **self.settings,
             **_ROCKSDB_STATE,
+            **(_PLAIN_RENAMES if Folder(spark, checkpoint).is_mounted() else {}),
             "spark.sql.streaming.noDataMicroBatches.enabled": str(self.emits_on_watermark).lower(),
             "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         }
         with defaults(spark, settings):
-            return writer.trigger(processingTime=interval).start(checkpointLocation=f"{checkpoint}/progress")
+            return writer.trigger(processingTime=interval).start(checkpointLocation=f"{checkpoint}/{PROGRESS_FOLDER}")

@@ -1,119 +1,112 @@
-"""Live jobs that judge each batch against what came before it.
-
-A streaming aggregation gives a key's state only *after* a batch, and a per-key Python function would send
-all hits of a hot key to one task. These jobs need the state *before* the batch, so they close a loop:
-
-    queue --- keys that the batch asks about ---+
-                                                +--> aggregation in the state store --> recalled values
-    notes folder --- notes of earlier batches --+                                            |
-         ^                                                                                   v
-         +------------------------- notes <------- batch code (plain DataFrame operators) <-- messages
-
-Only notes change the state, and a batch's notes are read by the next batch. The work per batch thus grows
-with the batch and not with the past, everything stays in the JVM, and keys are combined before they are
-shuffled. Spark's own log records which notes each batch read, so a repeated batch recalls the same values.
-The loop needs the folder to be listed anew for every batch, which rules out the ``availableNow`` trigger.
+"""Streaming aggregations that also tell what was there before each batch.
+
+A streaming aggregation gives a key's value only *after* a batch. To say which hit came first, or by how
+much a total grew, a job needs the value *before* it too. A per-key Python function could keep that, but
+it would get all hits of a hot key in one task. So each batch writes down the values it was shown, and
+these notes stream back into the same aggregation::
+
+    queue --- observations ---+
+                              +--> groupBy(key) in the state store --> touched keys, before and after
+    notes folder -------------+                                                |
+         ^                                                                     v
+         +------------------------------- notes <------------------------ batch code --> tables
+
+The work per batch grows with the batch and not with the past, all of it stays in the JVM, and a hot key
+is combined before it is shuffled. Spark's own log records which notes each batch read, so a repeated
+batch is shown the same values. The folder must be listed anew for every batch, which rules out the
+``availableNow`` trigger.
 """
 
 from __future__ import annotations
 
-from abc import abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from footfall.folders import Folder
-from footfall.operators.parsing import accepted, split_lines
-from footfall.session import side_by_side
-from footfall.sources.queue import Queue
-from footfall.streaming.job import Batch, LiveJob
+from footfall.folders import Folder, OwnFolder
+from footfall.streaming.job import PROGRESS_FOLDER, Batch
 
 
-@dataclass(frozen=True)
-class Memory:
-    """The schema of a job's notes, their key, and for each other column the aggregate that folds it."""
-
-    schema: str
-    key: Sequence[str]
-    folds: Mapping[str, Callable[[str], Column]]
+def first_appearances(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each key once, in the batch that first has it, with aggregates over its rows in that batch.
 
-    def aggregates(self) -> list[Column]:
-        return [fold(name).alias(name) for name, fold in self.folds.items()]
+    This needs no notes. It is an aggregation and not ``dropDuplicates``, which would shuffle every row of
+    a hot key to one task. In a stream the current time is that of the batch, also when it is repeated.
+    """
+    is_first = (F.min("batch_time") == F.max("batch_time")).alias("is_first")
+    timed = stream.withColumn("batch_time", F.current_timestamp())
+    return timed.groupBy(*key).agg(is_first, *aggregates).where("is_first").drop("is_first")
 
-    def fold(self, notes: DataFrame) -> DataFrame:
-        """One row per key."""
-        return notes.groupBy(*self.key).agg(*self.aggregates())
 
-    def after(self, recalled: DataFrame, notes: DataFrame) -> DataFrame:
-        """The values that the keys of ``notes`` will have once these are folded in."""
+class Memory:
+    """A job's keyed state. For each key that a batch touches, the batch is shown these whole numbers:
+
+    ``times``, ``times_before``    how often the key has been observed, with and without the batch;
+    ``<name>``, ``<name>_before``  the same for each ``tracked`` aggregate over the observations;
+    ``<name>``                     each ``noted`` value: what earlier batches saved, folded by its function.
+
+    All values from before the batch are null for a new key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        checkpoint: str,
+        key: Sequence[str],
+        tracked: Mapping[str, Column] | None = None,
+        noted: Mapping[str, Callable[[str], Column]] | None = None,
+    ):
+        self._key = list(key)
+        self._tracked = {"times": F.count("is_observed"), **(tracked or {})}
+        self._noted = dict(noted or {})
+        self._notes = Folder(spark, f"{checkpoint}/notes")
+        self._saved_in_this_run: dict[int, OwnFolder] = {}
+        self.is_blank = not Folder(spark, f"{checkpoint}/{PROGRESS_FOLDER}").exists()
+
+    def seed(self, known: DataFrame) -> None:
+        """Give a blank memory its first ``noted`` values."""
+        self._notes.publish(self._as_notes(known), "seed")
+
+    def aggregate(self, observations: DataFrame, *totals: Column, expiry: tuple[str, str] | None = None) -> DataFrame:
+        """The stream of touched keys. ``totals`` are further aggregates, whose earlier values are not needed.
+
+        With ``expiry``, a time column of the key and a watermark delay, old keys are forgotten.
+        """
+        self._notes.create()
+        values = [*[f"{name}_before" for name in self._tracked], *self._noted]
+        fields = [*observations.select(self._key).schema, *[StructField(name, LongType()) for name in values]]
+        notes = self._notes.spark.readStream.schema(StructType(fields))
+        # The outer generator makes all columns nullable. Else the state's schema would depend on whether the
+        # first batch has notes, and Spark would refuse to resume.
+        observed = observations.selectExpr("inline_outer(array(struct(*, true AS is_observed)))")
+        entries = notes.parquet(self._notes.path, recursiveFileLookup=True)
+        entries = entries.unionByName(observed, allowMissingColumns=True)
         return (
-            notes.withColumn("noted", F.lit(True))
-            .unionByName(recalled, allowMissingColumns=True)
-            .groupBy(*self.key)
-            .agg(*self.aggregates(), F.bool_or("noted").alias("noted"))
-            .where("noted")
-            .drop("noted")
+            (entries.withWatermark(*expiry) if expiry else entries)
+            .groupBy(self._key)
+            .agg(
+                *totals,
+                *[aggregate.alias(name) for name, aggregate in self._tracked.items()],
+                *[F.max_by(f"{name}_before", "times_before").alias(f"{name}_before") for name in self._tracked],
+                *[fold(name).alias(name) for name, fold in self._noted.items()],
+            )
+            .where("times > coalesce(times_before, 0)")
         )
 
-
-@dataclass(frozen=True)
-class Outcome:
-    """What a batch leaves behind: notes for later batches, and writes, which run side by side."""
-
-    notes: DataFrame
-    writes: Sequence[Callable[[], None]]
-
-
-class RememberingJob(LiveJob):
-    """A live job with a keyed memory of earlier batches."""
-
-    memory: Memory
-
-    @abstractmethod
-    def questions(self, hits: DataFrame) -> DataFrame:
-        """The keys that these hits need recalled; repeats do no harm."""
-
-    @abstractmethod
-    def process(self, messages: DataFrame, recalled: DataFrame, batch: Batch) -> Outcome:
-        """Handle new, split messages. ``recalled`` has every asked key that was ever noted, and maybe others."""
-
-    def first_notes(self) -> DataFrame | None:
-        """What the job knows before its first batch."""
-        return None
-
-    def new_messages(self, queue: Queue, deliveries: DataFrame) -> DataFrame:
-        """The deliveries, each message once."""
-        return queue.once(deliveries)
-
-    def with_expiry(self, entries: DataFrame) -> DataFrame:
-        """A job that forgets puts a watermark on a key column here."""
-        return entries
-
-    def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
-        self._notes = Folder(spark, f"{checkpoint}/notes")
-        if not Folder(spark, f"{checkpoint}/progress").exists():
-            self._notes.create()
-            if (known := self.first_notes()) is not None:
-                self._notes.publish(known, "first")
-        notes = spark.readStream.schema(self.memory.schema).parquet(self._notes.path, recursiveFileLookup=True)
-        self._note_fields = notes.schema.fields
-
-        deliveries = queue.deliveries(spark)
-        asked = self.questions(accepted(split_lines(deliveries)))
-        # The outer generator makes the keys nullable. Else the state's schema would depend on whether the
-        # first batch has notes, and Spark would refuse to resume.
-        entries = notes.unionByName(asked.select(F.inline_outer(F.array(F.struct("*")))), allowMissingColumns=True)
-        recalled = self.memory.fold(self.with_expiry(entries)).dropna(how="all", subset=list(self.memory.folds))
-        messages = split_lines(self.new_messages(queue, deliveries))
-        return messages.unionByName(recalled.select(F.struct("*").alias("recalled")), allowMissingColumns=True)
-
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        messages = rows.where(F.col("msg_id").isNotNull()).drop("recalled")
-        if messages.isEmpty():
-            return
-        outcome = self.process(messages, rows.where(F.col("msg_id").isNull()).select("recalled.*"), batch)
-        noted = [field for field in self._note_fields if field.name in outcome.notes.columns]
-        notes = outcome.notes.select([F.col(field.name).cast(field.dataType) for field in noted])
-        side_by_side(batch.spark, lambda: self._notes.publish(notes, batch.name), *outcome.writes)
+    def save(self, touched: DataFrame, batch: Batch, noted: DataFrame | None = None) -> None:
+        """Write the batch's notes. Every batch must do so, with the rows it was shown and any values to note."""
+        notes = touched.selectExpr(*self._key, *[f"bigint({name}) AS {name}_before" for name in self._tracked])
+        if noted is not None:
+            notes = notes.unionByName(self._as_notes(noted), allowMissingColumns=True)
+        if saved := self._notes.publish(notes, batch.name):
+            self._saved_in_this_run[batch.number] = saved
+        # Notes are read by the next batch, so they are in the state for good once the one after that runs.
+        for number in [number for number in self._saved_in_this_run if number <= batch.number - 2]:
+            self._saved_in_this_run.pop(number).remove()
+
+    def _as_notes(self, rows: DataFrame) -> DataFrame:
+        """Key columns that the rows lack are left to be null."""
+        key = [name for name in self._key if name in rows.columns]
+        return rows.selectExpr(*key, *[f"bigint({name}) AS {name}" for name in self._noted])

@@ -23,10 +23,12 @@ _MAX_MESSAGES_PER_FILE = 500_000
 def queue_of(archive: DataFrame, min_batches: int = 3) -> FolderQueue:
     """Lay an archive out as a queue in ``msg_id`` order. A large archive takes more batches, not larger ones."""
     spark, messages = archive.sparkSession, archive.count()
-    files_per_batch = max(1, min(spark.sparkContext.defaultParallelism, messages // min_batches // _MIN_MESSAGES_PER_FILE))
+    worthwhile_files = messages // min_batches // _MIN_MESSAGES_PER_FILE
+    files_per_batch = max(1, min(spark.sparkContext.defaultParallelism, worthwhile_files))
     batches = max(min_batches, math.ceil(messages / files_per_batch / _MAX_MESSAGES_PER_FILE))
     folder = Folder(spark, new_folder(spark, "queue"))
-    archive.repartitionByRange(batches * files_per_batch, "msg_id").write.option("maxRecordsPerFile", 0).parquet(folder.path)
+    ranges = archive.repartitionByRange(batches * files_per_batch, "msg_id")
+    ranges.write.option("maxRecordsPerFile", 0).parquet(folder.path)
 
     # Files are numbered in the order of their ranges, but the stream takes them by modification time.
     files = sorted(folder.names("part-*"), key=lambda name: int(name.split("-")[1]))

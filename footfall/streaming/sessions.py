@@ -1,24 +1,35 @@
-"""Live tables of sessions and of their KPIs. Sessions never close, so no hit is too late."""
+"""Live tables of sessions and of their KPIs. Sessions never close, so no hit is too late.
+
+The set of a session's pages could outgrow a state row, so each page of a session has a row of its own.
+Rows for a whole session have no page in their key.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR_MS, window_ends
+from footfall.functions.clock import HOUR_MS
+from footfall.functions.windows import each_window, each_window_in, sliding_end, sliding_range, window_bits
 from footfall.operators.kpi_windows import KPI_WINDOW_MS
-from footfall.operators.parsing import accepted
 from footfall.operators.sessions import is_bounce
 from footfall.sinks import FolderTable, Layout, Table, layouts
-from footfall.streaming.job import Batch
-from footfall.streaming.memory import Memory, Outcome, RememberingJob
-from footfall.streaming.tallies import tally, tally_keys
+from footfall.sources.queue import Queue
+from footfall.streaming.job import Batch, LiveJob, delivered_hits
+from footfall.streaming.memory import Memory
+
+# What a window's KPIs are made of. All of these only ever grow.
+_WINDOW_SUMS = ("sessions", "longer_sessions", "total_ms", "pages")
+
+
+def _page_views(spark: SparkSession, queue: Queue) -> DataFrame:
+    return queue.once(delivered_hits(spark, queue).select("msg_id", "ssid", "urlname", "sstime"))
 
 
 @dataclass
-class SessionTable(RememberingJob):
+class SessionTable(LiveJob):
     """Keeps a table with the current state of every session; each batch upserts the sessions it touched."""
 
     table: FolderTable
@@ -28,40 +39,38 @@ class SessionTable(RememberingJob):
         "landing_page string, exit_page string, bounce int",
         key=("ssid",),
     )
-    memory = Memory(
-        "ssid string, urlname string, hits bigint, pages bigint, "
-        "first struct<sstime: bigint, msg_id: bigint, urlname: string>, "
-        "last struct<sstime: bigint, msg_id: bigint, urlname: string>",
-        ["ssid", "urlname"],
-        {"hits": F.sum, "pages": F.sum, "first": F.min, "last": F.max},
-    )
 
-    def questions(self, hits: DataFrame) -> DataFrame:
-        return tally_keys(hits, ["ssid"], "urlname")
-
-    def process(self, messages: DataFrame, recalled: DataFrame, batch: Batch) -> Outcome:
-        hit = F.struct("sstime", "msg_id", "urlname")
-        hits = accepted(messages).withColumns({"first": hit, "last": hit})
-        added, new_pages = tally(hits, recalled, self.memory, "pages", batch)
-        sessions = self.memory.after(recalled.where(F.col("urlname").isNull()), added).withColumns(
-            {
-                "start_time": F.timestamp_millis("first.sstime"),
-                "end_time": F.timestamp_millis("last.sstime"),
-                "landing_page": F.col("first.urlname"),
-                "exit_page": F.col("last.urlname"),
-                "bounce": is_bounce(),
-            }
+    def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
+        self._memory = Memory(spark, checkpoint, ["ssid", "page"], noted={"pages": F.sum})
+        levels = "stack(2, urlname, NULL, NULL, struct(sstime, msg_id, urlname)) AS (page, hit)"
+        observations = _page_views(spark, queue).selectExpr("ssid", levels)
+        return self._memory.aggregate(observations, F.min("hit").alias("first"), F.max("hit").alias("last"))
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        is_new_page = F.col("page").isNotNull() & F.col("times_before").isNull()
+        sessions = (
+            rows.groupBy("ssid")
+            .agg(
+                F.max("times").alias("hits"),
+                (F.coalesce(F.max("pages"), F.lit(0)) + F.count_if(is_new_page)).alias("pages"),
+                F.timestamp_millis(F.max("first.sstime")).alias("start_time"),
+                F.timestamp_millis(F.max("last.sstime")).alias("end_time"),
+                F.max("first.urlname").alias("landing_page"),
+                F.max("last.urlname").alias("exit_page"),
+            )
+            .withColumn("bounce", is_bounce())
         )
-        notes = added.unionByName(new_pages, allowMissingColumns=True)
-        return Outcome(notes, [lambda: self.table.upsert(sessions, batch.name)])
+        added_pages = rows.where(is_new_page).selectExpr("ssid", "1 AS pages")
+        batch.run(lambda: self.table.upsert(sessions, batch.name), lambda: self._memory.save(rows, batch, added_pages))
 
 
 @dataclass
-class SlidingKpis(RememberingJob):
+class SlidingKpis(LiveJob):
     """Keeps the KPIs of every sliding window current, in place of the scheduled batch job.
 
-    The memory has three levels: a page of a session in a window, the session in the window, and the window.
-    A batch changes a window's sums by what it changed in its sessions, so it never reads a whole window.
+    The state has three levels: a session's page with the bits of the windows it is in, a session within
+    a window, and the window itself. A batch adds to a window's sums what it changed on the two lower
+    levels, so it never reads a whole window.
     """
 
     table: Table
@@ -69,60 +78,50 @@ class SlidingKpis(RememberingJob):
     slide_ms: int = HOUR_MS
 
     layout = layouts.WINDOW_KPIS
-    memory = Memory(
-        "stime_ms bigint, ssid string, urlname string, hits bigint, pages bigint, start_ms bigint, end_ms bigint, "
-        "sessions bigint, bounces bigint, duration_ms bigint",
-        ["stime_ms", "ssid", "urlname"],
-        {
-            "start_ms": F.min,
-            "end_ms": F.max,
-            **dict.fromkeys(["hits", "pages", "sessions", "bounces", "duration_ms"], F.sum),
-        },
-    )
 
-    def questions(self, hits: DataFrame) -> DataFrame:
-        rows = self._in_windows(hits)
-        sessions = tally_keys(rows, ["stime_ms", "ssid"], "urlname")
-        return sessions.unionByName(rows.select("stime_ms"), allowMissingColumns=True)
-
-    def process(self, messages: DataFrame, recalled: DataFrame, batch: Batch) -> Outcome:
-        hits = self._in_windows(accepted(messages)).withColumns({"start_ms": F.col("sstime"), "end_ms": F.col("sstime")})
-        added, new_pages = tally(hits, recalled, self.memory, "pages", batch)
-        added = batch.cached(added)
-        changes = batch.cached(_window_changes(added, recalled))
-        windows = self.memory.after(recalled.where(F.col("ssid").isNull()), changes).withColumns(
-            {
-                "stime": F.timestamp_millis("stime_ms"),
-                "br": F.col("bounces") / F.col("sessions"),
-                "avgtime": F.col("duration_ms") / F.col("sessions"),
-                "avgdeep": F.col("pages") / F.col("sessions"),
-            }
+    def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
+        tracked = {"windows": F.bit_or("bit"), "duration_ms": F.max("sstime") - F.min("sstime")}
+        sums = dict.fromkeys(_WINDOW_SUMS, F.max)
+        self._memory = Memory(spark, checkpoint, ["session", "page", "number"], tracked, sums)
+        levels = """
+            stack(3, ssid, urlname, word_no,
+                     ssid, NULL,    window_no,
+                     NULL, NULL,    window_no) AS (session, page, number)"""
+        return self._memory.aggregate(
+            _page_views(spark, queue)
+            .withColumns(sliding_range(F.col("sstime"), self.length_ms, self.slide_ms))
+            .select("*", each_window())
+            .withColumn("word_no", F.shiftright("window_no", 6))
+            .select(F.expr(levels), "sstime", window_bits("window_no", "window_no").alias("bit"))
         )
-        notes = added.unionByName(new_pages, allowMissingColumns=True).unionByName(changes, allowMissingColumns=True)
-        return Outcome(notes, [lambda: self.table.upsert(windows, batch.name)])
 
-    def _in_windows(self, hits: DataFrame) -> DataFrame:
-        return hits.withColumn("stime_ms", F.explode(window_ends("sstime", self.length_ms, self.slide_ms)))
-
-
-def _window_changes(added: DataFrame, recalled: DataFrame) -> DataFrame:
-    """By how much each window's sums change when its sessions grow by ``added``."""
-    before = recalled.where(F.col("ssid").isNotNull() & F.col("urlname").isNull()).select(
-        "stime_ms", "ssid", F.struct("hits", "start_ms", "end_ms").alias("before")
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        sums = batch.cached(_window_sums(rows))
+        kpis = sums.withColumn("stime", sliding_end(self.slide_ms)).selectExpr(
+            "stime",
+            "sessions",
+            "(sessions - longer_sessions) / sessions AS br",
+            "total_ms / sessions AS avgtime",
+            "pages / sessions AS avgdeep",
+        )
+        noted = sums.withColumnRenamed("window_no", "number")
+        batch.run(lambda: self.table.upsert(kpis, batch.name), lambda: self._memory.save(rows, batch, noted))
+
+
+def _window_sums(touched: DataFrame) -> DataFrame:
+    """Each touched window's sums so far, plus what its sessions and their pages have gained in the batch."""
+    so_far = touched.where("session IS NULL").selectExpr("number AS window_no", *_WINDOW_SUMS)
+    from_sessions = touched.where("session IS NOT NULL AND page IS NULL").selectExpr(
+        "number AS window_no",
+        "int(times_before IS NULL) AS sessions",
+        "int(times > 1 AND coalesce(times_before, 0) <= 1) AS longer_sessions",
+        "duration_ms - coalesce(duration_ms_before, 0) AS total_ms",
     )
-
-    def change(now: Column, earlier: Column) -> Column:
-        return F.sum(now - F.coalesce(earlier, F.lit(0)))
-
-    is_new = F.col("before").isNull()
-    duration = F.greatest("end_ms", "before.end_ms") - F.least("start_ms", "before.start_ms")
+    newly_in = each_window_in("windows & ~coalesce(windows_before, 0)", word_no="number")
+    from_pages = touched.where("page IS NOT NULL").select(newly_in, F.lit(1).alias("pages"))
     return (
-        added.join(before, ["stime_ms", "ssid"], "left")
-        .groupBy("stime_ms")
-        .agg(
-            F.count_if(is_new).alias("sessions"),
-            F.sum("pages").alias("pages"),
-            change(F.when(is_new, is_bounce()).otherwise(0), is_bounce("before.hits")).alias("bounces"),
-            change(duration, F.col("before.end_ms") - F.col("before.start_ms")).alias("duration_ms"),
-        )
+        so_far.unionByName(from_sessions, allowMissingColumns=True)
+        .unionByName(from_pages, allowMissingColumns=True)
+        .groupBy("window_no")
+        .agg(*[F.sum(name).alias(name) for name in _WINDOW_SUMS])
     )

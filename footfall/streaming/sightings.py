@@ -13,11 +13,12 @@ from footfall.functions.ids import each_id
 from footfall.operators.flags import FOR_EVER, HALF_DAYS, ID_COLUMNS, MEMORY_KEY, CountingRules, sightings
 from footfall.operators.history import LASTING_IDS
 from footfall.operators.ordered import in_order
-from footfall.operators.parsing import accepted, split_lines
 from footfall.sinks import FolderTable, Layout, Table
 from footfall.sources.queue import Queue
-from footfall.streaming.job import Batch, LiveJob
-from footfall.streaming.memory import Memory, Outcome, RememberingJob
+from footfall.streaming.job import Batch, LiveJob, bundle, delivered_hits, unbundle
+from footfall.streaming.memory import Memory, first_appearances
+
+_ID = ["id_value", "id_kind"]
 
 
 def _micros(span: timedelta) -> int:
@@ -42,23 +43,14 @@ class FirstSightings(LiveJob):
     layout = Layout("metric string, id_value string, since_ms bigint", key=MEMORY_KEY)
 
     def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
-        # An aggregation, not dropDuplicates, which would shuffle every hit of a hot id to one task. In a
-        # stream the current time is that of the batch, and a repeated batch gets the same one again.
-        batch_time = F.current_timestamp()
-        return (
-            accepted(split_lines(queue.deliveries(spark)))
-            .select(sightings(rules=self.rules), batch_time.alias("batch_time"))
-            .groupBy(*MEMORY_KEY)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
-            .where("is_first")
-        )
+        return first_appearances(delivered_hits(spark, queue).select(sightings(rules=self.rules)), MEMORY_KEY)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         self.table.append(rows, batch.name)
 
 
 @dataclass
-class NewIdsWithExpiry(RememberingJob):
+class NewIdsWithExpiry(LiveJob):
     """Flags hits whose visitor or address has not arrived for longer than ``span``, in bounded memory.
 
     Time is ``received_at``. It is divided into eras of one span, an id's last arrival is remembered per
@@ -71,49 +63,46 @@ class NewIdsWithExpiry(RememberingJob):
     clock_slack: timedelta = timedelta(hours=1)
 
     layout = Layout("msg_id bigint, newcust int, newip int", key=("msg_id",))
-    memory = Memory(
-        "id_kind string, id_value string, era timestamp, arrived_us bigint",
-        ["id_kind", "id_value", "era"],
-        {"arrived_us": F.max},
-    )
 
     def __post_init__(self) -> None:
         if self.span <= timedelta(0):
             raise ValueError("the span must be positive")
 
-    def new_messages(self, queue: Queue, deliveries: DataFrame) -> DataFrame:
+    def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
+        hits = delivered_hits(spark, queue).select("msg_id", "received_at", *LASTING_IDS)
         # A query has one watermark, so redeliveries must be told by the same clock that ends the eras.
-        timed = deliveries.withWatermark("received_at", _watermark_delay(self.clock_slack))
-        return timed.dropDuplicates(["msg_id", "received_at"])
-
-    def with_expiry(self, entries: DataFrame) -> DataFrame:
-        return entries.withWatermark("era", _watermark_delay(2 * (self.span + self.clock_slack)))
-
-    def questions(self, hits: DataFrame) -> DataFrame:
-        span, arrived = _micros(self.span), F.col("arrived_us")
-        eras = F.sequence(self._era(arrived - span), self._era(arrived + _micros(self.clock_slack)), F.lit(span))
-        asked = self._arrivals(hits).withColumn("era", F.explode(eras))
-        return asked.select("id_kind", "id_value", F.timestamp_micros("era").alias("era"))
+        timed = hits.withWatermark("received_at", _watermark_delay(self.clock_slack))
+
+        # An arrival is recorded in its own era, and asks about every era that could hold a recent one.
+        span, slack, arrived = _micros(self.span), _micros(self.clock_slack), F.col("arrived_us")
+        eras = F.sequence(floor_to(arrived - span, span), floor_to(arrived + slack, span), F.lit(span))
+        recorded = F.when(F.col("era_us") == floor_to(arrived, span), arrived)
+        observations = (
+            _arrivals(hits)
+            .withColumn("era_us", F.explode(eras))
+            .select(*_ID, F.timestamp_micros("era_us").alias("era"), recorded.alias("arrived_us"))
+        )
+        self._memory = Memory(spark, checkpoint, [*_ID, "era"], tracked={"last": F.max("arrived_us")})
+        expiry = ("era", _watermark_delay(2 * (self.span + self.clock_slack)))
+        touched = self._memory.aggregate(observations, expiry=expiry)
+        return bundle(timed.dropDuplicates(["msg_id", "received_at"]), touched)
 
-    def process(self, messages: DataFrame, recalled: DataFrame, batch: Batch) -> Outcome:
-        arrivals = self._arrivals(accepted(messages))
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        hits, touched = unbundle(rows)
+        earlier = touched.selectExpr(*_ID, "last_before AS arrived_us").dropna()
         is_new = F.coalesce(F.col("last_us") < F.col("arrived_us") - _micros(self.span), F.lit(True))
         flags = (
-            in_order(arrivals.unionByName(recalled, allowMissingColumns=True), ["id_kind", "id_value"], ["msg_id"])
+            in_order(_arrivals(hits).unionByName(earlier, allowMissingColumns=True), _ID, ["msg_id"], batch.messages)
             .with_earlier("max", last_us="arrived_us")
             .rows.where(F.col("msg_id").isNotNull())
             .groupBy("msg_id")
             .agg(*[F.bool_or(is_new & (F.col("id_kind") == ID_COLUMNS[flag])).alias(flag) for flag in FOR_EVER])
         )
-        notes = self.memory.fold(arrivals.withColumn("era", F.timestamp_micros(self._era(F.col("arrived_us")))))
-        return Outcome(notes, [lambda: self.table.append(flags, batch.name)])
+        batch.run(lambda: self.table.append(flags, batch.name), lambda: self._memory.save(touched, batch))
 
-    def _era(self, time_us: Column) -> Column:
-        return floor_to(time_us, _micros(self.span))
 
-    @staticmethod
-    def _arrivals(hits: DataFrame) -> DataFrame:
-        return hits.select("msg_id", each_id(LASTING_IDS), F.unix_micros("received_at").alias("arrived_us"))
+def _arrivals(hits: DataFrame) -> DataFrame:
+    return hits.select("msg_id", each_id(LASTING_IDS), F.unix_micros("received_at").alias("arrived_us"))
 
 
 def clock_setback(messages: DataFrame) -> timedelta:

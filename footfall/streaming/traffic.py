@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR_MS, floor_to
@@ -22,83 +22,88 @@ from footfall.operators.flags import (
     traffic_facts,
 )
 from footfall.operators.history import history_rows
-from footfall.operators.parsing import accepted, rejected
+from footfall.operators.parsing import accepted, rejected, split_lines, without_hit_lines
 from footfall.operators.traffic import hourly_totals
 from footfall.sinks import Layout, Table
-from footfall.streaming.job import Batch
-from footfall.streaming.memory import Memory, Outcome, RememberingJob
+from footfall.sources.queue import Queue
+from footfall.streaming.job import Batch, LiveJob, bundle, delivered_hits, unbundle
+from footfall.streaming.memory import Memory
 
-_SIGHTING = "metric string, id_value string, since_ms bigint, seen_ms bigint"
-_TOTALS = ", ".join(f"{name} bigint" for name in MEASURES)
 
-
-def _news(hits: DataFrame, recalled: DataFrame, rules: CountingRules) -> DataFrame:
-    """The sightings that change the memory: new keys, and times older than the remembered one."""
-    known = recalled.select(*MEMORY_KEY, F.col("seen_ms").alias("known_ms"))
-    return (
-        hits.select(sightings(rules=rules))
-        .unionByName(known, allowMissingColumns=True)
-        .groupBy(*MEMORY_KEY)
-        .agg(F.min("seen_ms").alias("seen_ms"), F.min("known_ms").alias("known_ms"))
-        .where(F.col("seen_ms") < F.coalesce("known_ms", F.col("seen_ms") + 1))
-    )
+def _seen_earlier(touched: DataFrame, oldest: Column) -> DataFrame:
+    return touched.select(*MEMORY_KEY, oldest.alias("seen_ms")).where("seen_ms IS NOT NULL")
 
 
 @dataclass
-class TrafficFacts(RememberingJob):
+class TrafficFacts(LiveJob):
     """The main job: a fact and a history row for each hit, and a quarantine row for each other message.
 
     Hits are judged against the history as it is at the job's first start, and against all earlier messages.
+    The history is read only then; from there on the state holds the oldest time of each id and period.
     """
 
     tables: TrafficTables
     rules: CountingRules = HALF_DAYS
 
-    memory = Memory(_SIGHTING, MEMORY_KEY, {"seen_ms": F.min})
-
-    def first_notes(self) -> DataFrame:
-        return memory_of(self.tables.stored_sightings(self.rules))
+    def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
+        self._memory = Memory(spark, checkpoint, MEMORY_KEY, {"oldest": F.min("seen_ms")}, {"oldest_stored": F.min})
+        if self._memory.is_blank:
+            stored = memory_of(self.tables.stored_sightings(self.rules))
+            self._memory.seed(stored.withColumnRenamed("seen_ms", "oldest_stored"))
+        split = split_lines(queue.deliveries(spark))
+        seen = accepted(split).select(sightings(rules=self.rules))
+        return bundle(queue.once(without_hit_lines(split)), self._memory.aggregate(seen))
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        messages, touched = unbundle(rows)
+        hits, tables = accepted(messages), self.tables
 
-    def questions(self, hits: DataFrame) -> DataFrame:
-        return hits.select(sightings(rules=self.rules)).select(*MEMORY_KEY)
+        def write_facts() -> None:
+            earlier = _seen_earlier(touched, F.least("oldest_before", "oldest_stored"))
+            tables.facts.append(traffic_facts(hits, ["msg_id"], earlier, self.rules, batch.messages), batch.name)
 
-    def process(self, messages: DataFrame, recalled: DataFrame, batch: Batch) -> Outcome:
-        hits, tables = accepted(messages), self.tables
-        writes = [
-            lambda: tables.facts.append(traffic_facts(hits, ["msg_id"], recalled, self.rules), batch.name),
+        batch.run(
+            write_facts,
             lambda: tables.history.append(history_rows(hits), batch.name),
             lambda: tables.quarantine.append(rejected(messages), batch.name),
-        ]
-        return Outcome(_news(hits, recalled, self.rules), writes)
+            lambda: self._memory.save(touched, batch),
+        )
 
 
 @dataclass
-class HourlyTraffic(RememberingJob):
-    """Keeps a table of hourly totals current. A late hit corrects its own hour, however old."""
+class HourlyTraffic(LiveJob):
+    """Keeps a table of hourly totals current. A late hit corrects its own hour, however old.
+
+    An hour's totals are remembered next to the sightings, under the metric ``hour``.
+    """
 
     table: Table
     rules: CountingRules = HALF_DAYS
 
-    layout = Layout(f"hour_start timestamp, {_TOTALS}", key=("hour_start",))
-    memory = Memory(f"{_SIGHTING}, {_TOTALS}", MEMORY_KEY, {"seen_ms": F.min, **dict.fromkeys(MEASURES, F.sum)})
-
-    def questions(self, hits: DataFrame) -> DataFrame:
-        hours = self._keyed(hits.select(floor_to("sstime", HOUR_MS).alias("hour_ms")))
-        return hits.select(sightings(rules=self.rules)).select(*MEMORY_KEY).unionByName(hours)
-
-    def process(self, messages: DataFrame, recalled: DataFrame, batch: Batch) -> Outcome:
-        hits = accepted(messages)
-        parts = measure_parts(hits, ["msg_id"], recalled.drop(*MEASURES), self.rules)
-        added = batch.cached(self._keyed(hourly_totals(parts)))
-        totals = self.memory.after(recalled.where(F.col("metric") == "hour"), added)
-        notes = _news(hits, recalled, self.rules).unionByName(added, allowMissingColumns=True)
-        hours = totals.withColumn("hour_start", F.timestamp_millis("since_ms"))
-        return Outcome(notes, [lambda: self.table.upsert(hours, batch.name)])
-
-    @staticmethod
-    def _keyed(hours: DataFrame) -> DataFrame:
-        """An hour's totals are remembered next to the sightings, under a metric of their own."""
-        return hours.withColumnRenamed("hour_ms", "since_ms").withColumns({"metric": F.lit("hour"), "id_value": F.lit("")})
+    layout = Layout("hour_start timestamp, " + ", ".join(f"{name} bigint" for name in MEASURES), key=("hour_start",))
+
+    def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
+        totals = dict.fromkeys(MEASURES, F.max)
+        self._memory = Memory(spark, checkpoint, MEMORY_KEY, {"oldest": F.min("seen_ms")}, totals)
+        hits = delivered_hits(spark, queue).select("msg_id", "sstime", "uvid", "ssid", "cip")
+        hours = hits.select(*_hour_key(floor_to("sstime", HOUR_MS)))
+        seen = hits.select(sightings(rules=self.rules)).unionByName(hours, allowMissingColumns=True)
+        return bundle(queue.once(hits), self._memory.aggregate(seen))
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        hits, touched = unbundle(rows)
+        earlier = _seen_earlier(touched, F.col("oldest_before"))
+        added = measure_parts(hits, ["msg_id"], earlier, self.rules, batch.messages)
+        so_far = touched.where("pv IS NOT NULL").selectExpr("since_ms AS sstime", *MEASURES)
+        totals = batch.cached(hourly_totals(so_far.unionByName(added.drop("msg_id"))))
+        batch.run(
+            lambda: self.table.upsert(totals.withColumn("hour_start", F.timestamp_millis("hour_ms")), batch.name),
+            lambda: self._memory.save(touched, batch, totals.select(*_hour_key(F.col("hour_ms")), *MEASURES)),
+        )
+
+
+def _hour_key(hour_ms: Column) -> list[Column]:
+    return [F.lit("").alias("id_value"), F.lit("hour").alias("metric"), hour_ms.alias("since_ms")]
 
 
 def delivery_audit(messages: DataFrame, tables: TrafficTables) -> DataFrame:

@@ -1,65 +1,108 @@
-"""A live table of visits: each visitor's hits, cut at long pauses."""
+"""Live tables of visits: each visitor's hits, cut at long pauses."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import floor_to
-from footfall.operators.parsing import accepted
-from footfall.operators.visits import MAX_PAUSE_MS, stretches, with_visit_no
-from footfall.sinks import FolderTable, Layout
-from footfall.streaming.job import Batch
-from footfall.streaming.memory import Memory, Outcome, RememberingJob
+from footfall.operators.visits import MAX_PAUSE_MS, with_visit_no
+from footfall.sinks import FolderTable, Layout, Table
+from footfall.sources.queue import Queue
+from footfall.streaming.ingest import with_event_time
+from footfall.streaming.job import Batch, LiveJob, delivered_hits
+from footfall.streaming.memory import Memory
+
+_VISITS = Layout("uvid string, start_time timestamp, end_time timestamp, hits bigint", key=("uvid", "start_time"))
+
+# A visit only ever grows, so these folds always give its current state.
+_VISIT = {"start_ms": F.min, "end_ms": F.max, "hits": F.max}
 
 
 @dataclass
-class VisitTable(RememberingJob):
+class FinishedVisits(LiveJob):
+    """Appends each visit once, when hit time is ``wait`` past the pause that ends it, and then forgets it.
+
+    Hits that are further behind than that are dropped, so the state holds only the last few hours.
+    """
+
+    table: Table
+    max_pause_ms: int = MAX_PAUSE_MS
+    wait: str = "5 hours"
+
+    layout = _VISITS
+    output_mode = "append"
+    emits_on_watermark = True
+    # Without this, Spark would send every single hit of a hot visitor to one task.
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+    def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
+        return (
+            with_event_time(delivered_hits(spark, queue), self.wait)
+            .select("msg_id", "time", "uvid", "sstime")
+            .dropDuplicates(["msg_id", "time"])
+            .groupBy("uvid", F.session_window("time", f"{self.max_pause_ms} milliseconds"))
+            .agg(
+                F.timestamp_millis(F.min("sstime")).alias("start_time"),
+                F.timestamp_millis(F.max("sstime")).alias("end_time"),
+                F.count("*").alias("hits"),
+            )
+        )
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        self.table.append(rows, batch.name)
+
+
+@dataclass
+class VisitTable(LiveJob):
     """Keeps every visit current. A late hit can extend a visit at either end, or join two into one.
 
-    Time is cut into slots as long as the longest pause, so no slot can touch two visits of one visitor.
-    Each slot remembers the visit that touches it; as visits only grow, the one with most hits is current.
-    A hit then has to ask only about its own slot and the two beside it.
+    Unlike ``FinishedVisits``, this shows open visits and drops no hit, at the price of state that only grows.
+    Time is cut into slots as long as the longest pause, so no slot can touch two visits of a visitor.
+    Each slot remembers the visit that touches it, and a hit asks about its own slot and the two beside it.
     """
 
     table: FolderTable
     max_pause_ms: int = MAX_PAUSE_MS
 
-    layout = Layout("uvid string, start_time timestamp, end_time timestamp, hits bigint", key=("uvid", "start_time"))
-    memory = Memory(
-        "uvid string, slot_ms bigint, visit struct<hits: bigint, start_ms: bigint, end_ms: bigint>",
-        ["uvid", "slot_ms"],
-        {"visit": F.max},
-    )
-
-    def questions(self, hits: DataFrame) -> DataFrame:
-        time = F.col("sstime")
-        return hits.select("uvid", self._each_slot(time - self.max_pause_ms, time + self.max_pause_ms))
+    layout = _VISITS
 
-    def process(self, messages: DataFrame, recalled: DataFrame, batch: Batch) -> Outcome:
-        new = stretches(accepted(messages), self.max_pause_ms).drop("slot_ms").withColumn("is_new", F.lit(True))
-        old = recalled.select("uvid", "visit.*").distinct().withColumn("is_new", F.lit(False))
-        visit = Window.partitionBy("uvid", "visit_no")
-        parts = batch.cached(
-            with_visit_no(new.unionByName(old), self.max_pause_ms)
-            .withColumns({"grew": F.bool_or("is_new").over(visit), "visit_start_ms": F.min("start_ms").over(visit)})
-            .where("grew")
+    def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
+        self._memory = Memory(spark, checkpoint, ["uvid", "slot_ms"], {"slot_hits": F.count("own_ms")}, _VISIT)
+        time, pause = F.col("sstime"), self.max_pause_ms
+        observations = (
+            queue.once(delivered_hits(spark, queue).select("msg_id", "uvid", "sstime"))
+            .select("*", self._each_slot(time - pause, time + pause))
+            .select("uvid", "slot_ms", F.when(F.col("slot_ms") == floor_to(time, pause), time).alias("own_ms"))
         )
+        return self._memory.aggregate(observations, F.min("own_ms").alias("first_ms"), F.max("own_ms").alias("last_ms"))
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        parts = batch.cached(self._parts_of_grown_visits(rows))
         visits = parts.groupBy("uvid", F.col("visit_start_ms").alias("start_ms")).agg(
             F.max("end_ms").alias("end_ms"), F.sum("hits").alias("hits")
         )
         absorbed = parts.where(~F.col("is_new") & (F.col("start_ms") != F.col("visit_start_ms")))
-
         times = {"start_time": F.timestamp_millis("start_ms"), "end_time": F.timestamp_millis("end_ms")}
-        notes = visits.select(
-            "uvid",
-            self._each_slot(F.col("start_ms"), F.col("end_ms")),
-            F.struct("hits", "start_ms", "end_ms").alias("visit"),
+        in_each_slot = visits.select("*", self._each_slot(F.col("start_ms"), F.col("end_ms")))
+        batch.run(
+            lambda: self.table.upsert(visits.withColumns(times), batch.name, delete=absorbed.withColumns(times)),
+            lambda: self._memory.save(rows, batch, in_each_slot),
         )
-        return Outcome(
-            notes, [lambda: self.table.upsert(visits.withColumns(times), batch.name, delete=absorbed.withColumns(times))]
+
+    def _parts_of_grown_visits(self, slots: DataFrame) -> DataFrame:
+        """The slots with new hits and the known visits that they join, each with its ``visit_start_ms``."""
+        added_hits = "slot_hits - coalesce(slot_hits_before, 0) AS hits"
+        new = slots.selectExpr("uvid", "first_ms AS start_ms", "last_ms AS end_ms", added_hits, "true AS is_new")
+        known = slots.selectExpr("uvid", *_VISIT, "false AS is_new")
+        spans = new.unionByName(known).where("hits > 0").repartition("uvid").distinct()
+        visit = Window.partitionBy("uvid", "visit_no")
+        return (
+            with_visit_no(spans, self.max_pause_ms)
+            .withColumns({"grew": F.bool_or("is_new").over(visit), "visit_start_ms": F.min("start_ms").over(visit)})
+            .where("grew")
         )
 
     def _each_slot(self, first_ms: Column, last_ms: Column) -> Column:

@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("OFF")
     session.sparkContext.setSystemProperty("derby.stream.error.file", str(scratch / "derby.log"))
     if session.conf.get(CHECKPOINT_DIR, None) is None:
-        session.conf.set(CHECKPOINT_DIR, str(scratch / "shared"))
+        session.sparkContext.setCheckpointDir(str(scratch / "shared"))
     yield session
     session.stop()
 

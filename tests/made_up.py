@@ -152,11 +152,13 @@ def awkward_messages(seed: int = 1, count: int = 400) -> list[dict]:
         cells = _awkward_hit(dice)
         good = line(**cells)
         oddities = [None, "", "|" * 20, good + "||", good + "|more", good.rpartition("|")[0] + "|", good[:40]]
-        oddities += [line(**{**cells, "sstime": text}) for text in ("", "_", "abc", "+170000000000", cells["sstime"] + "_x")]
+        odd_times = ["", "_", "abc", "+170000000000", cells["sstime"] + "_x"]
+        oddities += [line(**{**cells, "sstime": text}) for text in odd_times]
         text = dice.choice(oddities) if dice.random() < 0.15 else good
         delay = dice.choice([0, 1, 7 * DAY_MS, 7 * DAY_MS + 1, -10 * MINUTE_MS, -10 * MINUTE_MS - 1, HOUR_MS])
         believable = min(max(int(cells["sstime"]), epoch_ms("2024-02-26")), epoch_ms("2024-03-20"))
-        rows.append({"msg_id": msg_id, "received_at": (believable + delay) * 1000 + dice.choice([0, 0, 999]), "line": text})
+        received_us = (believable + delay) * 1000 + dice.choice([0, 0, 999])
+        rows.append({"msg_id": msg_id, "received_at": received_us, "line": text})
     return rows
 
 

@@ -6,7 +6,8 @@ import pytest
 
 from footfall.cli import build_parser, main
 from footfall.cli.live import COMMANDS as LIVE_COMMANDS
-from footfall.plans import facts, kpis, store
+from footfall.plans import facts, kpis, live, store
+from footfall.plans.feed import MENDED_LINES_SQL
 from footfall.sinks import FolderTable, layouts, open_table
 from tests.compare import assert_matches_sql, rows_of
 from tests.made_up import Feed, at, line, message
@@ -16,8 +17,10 @@ from tests.test_sinks import derby_table
 @pytest.fixture
 def run(spark):
     def run_command(*words, **options):
-        flags = [[f"--{name.replace('_', '-')}", *([] if value is True else [str(value)])] for name, value in options.items()]
-        main([*words, *[word for flag in flags for word in flag]], spark)
+        for name, value in options.items():
+            flag = f"--{name.replace('_', '-')}"
+            words += (flag,) if value is True else (flag, str(value))
+        main(words, spark)
 
     return run_command
 
@@ -71,12 +74,31 @@ def test_the_batch_traffic_commands(spark, run, tiny_dir, tmp_path):
     run("backfill-traffic", facts=tmp_path / "backfilled", **archive)
     run("load-traffic", facts=tmp_path / "loaded", history=tmp_path / "history", **archive)
     for name in ("backfilled", "loaded"):
-        assert_matches_sql(FolderTable(spark, str(tmp_path / name), layouts.FACTS).read(), facts.ARCHIVE_FACTS_SQL, tiny_dir)
+        table = FolderTable(spark, str(tmp_path / name), layouts.FACTS)
+        assert_matches_sql(table.read(), facts.ARCHIVE_FACTS_SQL, tiny_dir)
     run("rebuild-traffic", facts=tmp_path / "rebuilt", history=f"{tiny_dir}/hit_history.parquet")
     rebuilt = FolderTable(spark, str(tmp_path / "rebuilt"), layouts.FACTS_BY_ROW_KEY)
     assert_matches_sql(rebuilt.read(), facts.STORED_FACTS_SQL, tiny_dir)
 
 
+def test_the_commands_that_look_at_the_traffic_tables(spark, run, tiny_dir, tmp_path):
+    tables = {name: tmp_path / name for name in ("facts", "history", "quarantine")}
+    archive = f"{tiny_dir}/hit_messages.parquet"
+
+    def output_of(command, name, **options):
+        run(command, output=tmp_path / name, **options)
+        return spark.read.parquet(str(tmp_path / name))
+
+    all_messages = spark.read.parquet(archive).distinct().count()
+    assert output_of("audit", "before", messages=archive, **tables).count() == all_messages
+    run("load-traffic", messages=archive, **tables)
+    assert output_of("audit", "after", messages=archive, **tables).count() == 0
+
+    hours = output_of("traffic-totals", "totals", facts=tables["facts"]).where("grain = 'hour'").drop("grain")
+    assert_matches_sql(hours.withColumnRenamed("period_start", "hour_start"), live.HOURLY_TRAFFIC_SQL, tiny_dir)
+    assert_matches_sql(output_of("mend", "mended", quarantine=tables["quarantine"]), MENDED_LINES_SQL, tiny_dir)
+
+
 def test_the_store_commands(spark, run, tiny_dir, tmp_path):
     history = tmp_path / "history"
     table = FolderTable(spark, str(history), layouts.HISTORY)
@@ -109,9 +131,12 @@ def test_the_store_commands(spark, run, tiny_dir, tmp_path):
 def test_each_live_command_writes_its_table(run, tmp_path, name):
     feed, table, other = Feed(tmp_path / "queue"), tmp_path / "table", tmp_path / "other"
     feed.send([*[message(n, line(at(0)), at(0)) for n in range(10)], message(10, line(at(9000)), at(9000))])
-    outputs = {"live-ingest": {"history": table, "quarantine": other}, "live-route-late": {"table": table, "diverted": other}}
-    stream = {"queue": feed.folder, "checkpoint": tmp_path / "checkpoint", "interval": "0 seconds", "until_drained": True}
-    run(name, **stream, **outputs.get(name, {"table": table}))
+    outputs = {
+        "live-ingest": {"history": table, "quarantine": other},
+        "live-route-late": {"table": table, "diverted": other},
+    }
+    stream = {"queue": feed.folder, "checkpoint": tmp_path / "checkpoint", "interval": "0 seconds"}
+    run(name, until_drained=True, **stream, **outputs.get(name, {"table": table}))
     assert list(table.rglob("*.parquet"))
 
 

@@ -20,7 +20,8 @@ WITH {sql.MESSAGE_HITS} SELECT epoch_ms(sstime // {sql.HALF_DAY} * {sql.HALF_DAY
 def assert_close_counts(result, query, data_dir, exact_columns):
     """The first columns are equal; the others are at least 1 and within 5%, or 3, of the truth."""
     estimated, true = (
-        {row[:exact_columns]: row[exact_columns:] for row in rows_of(rows)} for rows in (result, run_sql(query, data_dir))
+        {row[:exact_columns]: row[exact_columns:] for row in rows_of(rows)}
+        for rows in (result, run_sql(query, data_dir))
     )
     assert estimated.keys() == true.keys()
     for key, counts in true.items():
@@ -56,7 +57,8 @@ def test_live_unique_counts(spark, medium_dir):
 def test_closed_half_days_hold_nearly_all_their_hits(spark, small_dir):
     published = {row[0]: row[1:] for row in rows_of(live.stream_closed_half_days(spark, small_dir))}
     true = {row[0]: row[1:] for row in rows_of(run_sql(HALF_DAY_COUNTS_SQL, small_dir))}
-    newest = run_sql(f"WITH {sql.MESSAGE_HITS} SELECT max(sstime) FROM hits WHERE sstime <= stored_ms + 600000", small_dir)
+    query = f"WITH {sql.MESSAGE_HITS} SELECT max(sstime) FROM hits WHERE sstime <= stored_ms + 600000"
+    newest = run_sql(query, small_dir)
     closed = [start for start in true if start + 5 * sql.HALF_DAY <= rows_of(newest)[0][0]]
     assert set(published) <= set(closed) and max(published) == max(closed)
     assert all(got <= count for start in published for got, count in zip(published[start], true[start]))

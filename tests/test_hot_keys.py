@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import fits_broadcast, lookup, narrowed
+from footfall.operators.bloom import narrowed
+from footfall.operators.joins import lookup, measure
 from footfall.operators.ordered import in_order
 from footfall.operators.quantiles import exact_percentiles
 from footfall.session import BROADCAST_BYTES
@@ -83,8 +84,8 @@ def test_a_lookup_too_large_to_broadcast_spreads_its_hot_key(spark, as_if_huge):
 
 def test_the_broadcast_check_counts_bytes_and_not_rows(spark):
     with settings(spark, {BROADCAST_BYTES: "10000"}):
-        assert fits_broadcast(spark.range(100))
-        assert not fits_broadcast(spark.range(2).select(F.repeat(F.lit("x"), 6000).alias("text")))
+        assert measure(spark.range(100)).fits_broadcast
+        assert not measure(spark.range(2).select(F.repeat(F.lit("x"), 6000).alias("text"))).fits_broadcast
 
 
 def test_narrowing_keeps_all_rows_when_it_cannot_broadcast(spark, rows):
@@ -94,10 +95,18 @@ def test_narrowing_keeps_all_rows_when_it_cannot_broadcast(spark, rows):
         assert narrowed(rows, wanted).count() == rows.count()
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "most_kept"), [("32", 100_000), ("8000", 2_000)])
+def test_narrowing_loses_no_match_however_full_its_filter_is(spark, broadcast_bytes, most_kept):
+    wanted = spark.range(0, 100_000, 100).select(F.col("id").cast("int"))
+    with settings(spark, {BROADCAST_BYTES: broadcast_bytes}):
+        kept, matches = narrowed(spark.range(100_000), wanted).selectExpr("count(*)", "count_if(id % 100 = 0)").first()
+    assert matches == 1_000 and kept <= most_kept
+
+
 def test_exact_percentiles_are_the_values_at_their_places(spark):
     dice = random.Random(5)
-    groups = {size: [dice.choice([0, dice.randrange(-(10**7), 10**7)]) for _ in range(size)] for size in (1, 2, 10, 999)}
-    values = spark.createDataFrame([(n, value) for n, group in groups.items() for value in group], "n int, value bigint")
+    groups = {n: [dice.choice([0, dice.randrange(-(10**7), 10**7)]) for _ in range(n)] for n in (1, 2, 10, 999)}
+    values = spark.createDataFrame([(n, value) for n in groups for value in groups[n]], "n int, value bigint")
     percents = {"p1": 1, "p50": 50, "p90": 90, "p100": 100}
-    expected = [(n, n, *[sorted(group)[-(-n * p // 100) - 1] for p in percents.values()]) for n, group in groups.items()]
+    expected = [(n, n, *[sorted(groups[n])[-(-n * p // 100) - 1] for p in percents.values()]) for n in groups]
     assert_rows(exact_percentiles(values, ["n"], "value", percents), expected)

@@ -16,11 +16,12 @@ from footfall.sources.tables import CELLS, read_table
 from footfall.streaming.alerts import AddressRateAlerts
 from footfall.streaming.half_days import ClosedHalfDays, EstimatedHalfDays
 from footfall.streaming.ingest import HistoryIngest, LateHitRouter, ResendFilter
+from footfall.streaming.job import Batch
 from footfall.streaming.replay import NO_PAUSE, crash_and_resume, drain, queue_of
 from footfall.streaming.sessions import SessionTable, SlidingKpis
 from footfall.streaming.sightings import FirstSightings, NewIdsWithExpiry, clock_setback
 from footfall.streaming.traffic import HourlyTraffic, TrafficFacts
-from footfall.streaming.visits import VisitTable
+from footfall.streaming.visits import FinishedVisits, VisitTable
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.made_up import MIDNIGHT, Feed, at, awkward_messages, line, message, messages, session, visitor
 from tests.test_estimates import HALF_DAY_COUNTS_SQL, assert_close_counts
@@ -140,6 +141,39 @@ def test_a_failed_write_stops_the_job_and_the_restart_fills_the_gap(spark, stage
     assert tables.history.read().count() == 2
 
 
+def test_a_batch_whose_cache_is_lost_is_computed_again_alike(stage, monkeypatch):
+    def take_and_lose(batch, stream_rows, take=Batch.take):
+        take(batch, stream_rows)
+        batch.close()
+        return take(batch, stream_rows)
+
+    monkeypatch.setattr(Batch, "take", take_and_lose)
+    table = stage.table(SessionTable.layout)
+    stage.run(SessionTable(table), *[[message(n, line(at(n), urlname=page))] for n, page in enumerate("aba")])
+    assert_rows(table.read().select("hits", "pages"), [(3, 2)])
+
+
+def test_notes_do_not_pile_up_and_a_restart_misses_none(stage):
+    table = stage.table(SessionTable.layout)
+    batches = [[message(n, line(at(n), urlname=page))] for n, page in enumerate("abcdae")]
+    stage.run(SessionTable(table), *batches[:4])
+    assert len(list((stage.folder / "checkpoint" / "notes").iterdir())) == 2
+    stage.run(SessionTable(table), *batches[4:])
+    assert_rows(table.read().select("hits", "pages", "landing_page", "exit_page"), [(6, 5, "a", "e")])
+
+
+def test_a_finished_visit_is_published_once_and_a_wrong_clock_finishes_none(stage):
+    def sent(msg_id, minute, received_minute=None):
+        return message(msg_id, line(at(minute)), at(received_minute or minute))
+
+    table = stage.table(FinishedVisits.layout)
+    stage.run(FinishedVisits(table), [sent(1, 10), sent(2, 70), sent(3, 101), sent(4, 90_000, received_minute=102)])
+    assert_rows(table.read(), [])
+    bridge, too_late = sent(5, 40, received_minute=200), sent(7, 85, received_minute=600)
+    stage.run(FinishedVisits(table), [sent(2, 70), bridge, sent(6, 500)], [sent(6, 500)], [too_late])
+    assert_rows(table.read(), [(visitor(1), at(10), at(70), 3), (visitor(1), at(101), at(101), 1)])
+
+
 def test_a_late_hit_joins_two_visits_and_leaves_no_old_row(stage):
     table = stage.table(VisitTable.layout)
     stage.run(VisitTable(table), messages(*[line(at(minute)) for minute in (10, 40, 70, 130, 160, 191)]))
@@ -162,7 +196,8 @@ def test_a_half_day_is_published_once_and_then_forgotten(stage):
 
     table = stage.table(ClosedHalfDays.layout)
     wrong_clock, fast_clock = sent(3, 400, received_days=0.3), sent(4, 0.6, received_days=0.3)
-    stage.run(ClosedHalfDays(table), [sent(1, 0.1), sent(2, 0.2, ssid=session(2)), wrong_clock, fast_clock, sent(5, 2.4)])
+    morning = [sent(1, 0.1), sent(2, 0.2, ssid=session(2))]
+    stage.run(ClosedHalfDays(table), [*morning, wrong_clock, fast_clock, sent(5, 2.4)])
     assert_rows(table.read(), [])
 
     stage.run(ClosedHalfDays(table), [sent(1, 0.1), sent(6, 0.01, 2.5, uvid=visitor(2)), sent(7, 2.6)])
@@ -191,7 +226,8 @@ def test_a_replayed_archive_comes_in_queue_order(spark, medium_dir, tmp_path):
     def note_span(rows, _):
         spans.append(rows.selectExpr("min(msg_id)", "max(msg_id)", "count(*)").first())
 
-    drain(queue_of(archive).deliveries(spark).writeStream.foreachBatch(note_span).start(checkpointLocation=str(tmp_path)))
+    deliveries = queue_of(archive).deliveries(spark)
+    drain(deliveries.writeStream.foreachBatch(note_span).start(checkpointLocation=str(tmp_path)))
     assert len(spans) == 3 and sum(count for *_, count in spans) == archive.count()
     assert all(before[1] < after[0] for before, after in zip(spans, spans[1:]))
 

@@ -27,7 +27,8 @@ class Site:
         path.write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
 
     def load(self, *dates):
-        return log_files.load_lines(read_log_files(self.spark, str(self.logs), dates), self.history, self.quarantine)
+        lines = read_log_files(self.spark, str(self.logs), dates)
+        return log_files.load_lines(lines, self.history, self.quarantine, since=min(dates, default=None))
 
 
 @pytest.fixture

@@ -24,7 +24,8 @@ from tests.made_up import MIDNIGHT, stored, visitor, walk
 CUTOFF = epoch_ms(predictions.HITS_CUTOFF)
 
 BOUNCES_SQL = f"""
-WITH {sql.STORED_HITS} SELECT ssid, (count(*) = 1)::INT AS bounce FROM hits GROUP BY ssid HAVING min(sstime) >= {CUTOFF}"""
+WITH {sql.STORED_HITS}
+SELECT ssid, (count(*) = 1)::INT AS bounce FROM hits GROUP BY ssid HAVING min(sstime) >= {CUTOFF}"""
 
 RETURNS_SQL = f"""
 WITH {sql.STORED_HITS}

@@ -3,6 +3,7 @@
 import random
 
 from footfall.operators.parsing import malformed_lines, parse_hits, split_lines
+from footfall.operators.repairs import mended_lines
 from footfall.sources.queue import kafka_messages
 from footfall.sources.tables import CELLS
 from tests.compare import assert_rows
@@ -48,6 +49,20 @@ def test_a_redelivery_counts_once_and_a_resend_twice(spark):
     assert_rows(malformed_lines(queue).select("msg_id", "line"), [(3, "?")])
 
 
+def test_only_unambiguous_faults_are_mended(spark):
+    good = line(MIDNIGHT)
+    mendable = [
+        (line(MIDNIGHT // 1000), "time_in_seconds", good),
+        (line(MIDNIGHT * 1000 + 999), "time_in_microseconds", good),
+        (line(f" {MIDNIGHT} _more"), "padded_time", line(f"{MIDNIGHT}_more")),
+        (line(MIDNIGHT, cip="||"), "missing_address", line(MIDNIGHT, cip="unknown")),
+        (good.replace("|x|", "|Tea | Shop|", 1), "separator_in_title", good.replace("|x|", "|Tea / Shop|", 1)),
+    ]
+    hopeless = [None, "", good[:40], line("NaN"), line(MIDNIGHT // 1000, cip="")]
+    queue = frame(spark, "hit_messages", messages(*[text for text, *_ in mendable], *hopeless, good))
+    assert_rows(mended_lines(malformed_lines(queue)).select("repair", "line"), [row[1:] for row in mendable])
+
+
 def _plain_parse(text):
     fields = text.rstrip("|").split("|")
     pieces = fields[14].rstrip("_").split("_") if len(fields) >= 16 else []

@@ -1,9 +1,12 @@
 """Every plan against the SQL that stands next to it, on real-looking, awkward and empty tables."""
 
+import re
+from pathlib import Path
+
 import pytest
 
-from footfall.cli.reports import PLANS
-from footfall.plans import facts, feed, kpis, live, navigation, sessions, store, traffic, visitors
+from footfall.plans import acquisition, facts, feed, kpis, live, navigation, sessions, store, traffic, visitors
+from footfall.plans.catalog import PLANS
 from tests.compare import assert_matches_sql
 
 BATCH = [
@@ -12,6 +15,7 @@ BATCH = [
     (facts.traffic_facts_rebuild, facts.STORED_FACTS_SQL),
     (feed.parse_hits, feed.PARSED_HITS_SQL),
     (feed.quarantine_lines, feed.MALFORMED_LINES_SQL),
+    (feed.quarantine_repair, feed.MENDED_LINES_SQL),
     (feed.feed_quality_hourly, feed.FEED_QUALITY_SQL),
     (feed.arrival_delay_report, feed.ARRIVAL_DELAYS_SQL),
     (kpis.session_kpi_job, kpis.KPIS_AS_OF_SQL),
@@ -45,11 +49,16 @@ BATCH = [
     (visitors.visitor_profiles, visitors.VISITOR_PROFILES_SQL),
     (visitors.client_ip_profiles, visitors.ADDRESS_PROFILES_SQL),
     (visitors.burst_visitors, visitors.BURSTS_SQL),
+    (visitors.robot_traffic_split, visitors.ROBOT_SPLIT_SQL),
     (visitors.visitor_identity_clusters, visitors.IDENTITY_CLUSTERS_SQL),
     (navigation.page_exits_and_dwell, navigation.EXITS_AND_DWELL_SQL),
     (navigation.page_transitions, navigation.TRANSITIONS_SQL),
     (navigation.top_session_paths, navigation.TOP_PATHS_SQL),
     (navigation.page_funnel, navigation.FUNNEL_SQL),
+    (acquisition.channel_kpis, acquisition.CHANNEL_KPIS_SQL),
+    (acquisition.audience_kpi_cube, acquisition.AUDIENCE_CUBE_SQL),
+    (acquisition.campaign_attribution, acquisition.ATTRIBUTED_ORDERS_SQL),
+    (acquisition.site_search_terms, acquisition.SEARCH_TERMS_SQL),
 ]
 
 LIVE = [
@@ -87,3 +96,8 @@ def test_matches_its_sql_with_hot_keys_split_and_nothing_broadcast(spark, awkwar
 def test_runs_on_empty_tables(spark, empty_dir, name):
     rows_without_input = {"page_funnel": 4, "hourly_traffic_forecast": 168}
     assert len(PLANS[name](spark, empty_dir).collect()) == rows_without_input.get(name, 0)
+
+
+def test_every_plan_is_documented():
+    listed = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parents[1] / "docs" / "plans.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(PLANS)

@@ -42,7 +42,8 @@ def test_a_window_opens_only_its_dates_and_pushes_its_bounds_down(spark, tiny_di
 
 def test_scans_and_lookups_reach_the_parquet_reader(spark, tiny_dir, plan_of):
     history = read_stored(spark, tiny_dir)
-    assert "LessThan(row_key,1709928000000)" in details(plan_of(range_scan(history, 1709928000000, "")), "PushedFilters")
+    scan = plan_of(range_scan(history, 1709928000000, ""))
+    assert "LessThan(row_key,1709928000000)" in details(scan, "PushedFilters")
     assert "EqualTo(cip,x)" in details(plan_of(column_lookup(history, "cip", "x")), "PushedFilters")
 
 

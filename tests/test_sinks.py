@@ -72,7 +72,7 @@ def test_a_table_can_be_replaced_by_rows_read_from_itself(spark, table):
 def test_a_write_that_fails_midway_raises_and_leaves_no_trace(spark, table, write):
     table.append(rows(spark, (0, 0)))
     day = F.when(F.col("id") == 99, F.raise_error("the disk is full")).otherwise(1)
-    failing = spark.range(1, 100, numPartitions=4).select("id", day.alias("day"), F.timestamp_millis("id").alias("date"))
+    failing = spark.range(1, 100, numPartitions=4).withColumns({"day": day, "date": F.timestamp_millis("id")})
     with pytest.raises(Exception, match="the disk is full"):
         getattr(table, write)(failing)
     assert_rows(content(table), [(0, 0)])
@@ -93,6 +93,15 @@ def test_piled_up_changes_are_folded_and_their_names_stay_known(spark, files, tm
     assert (tmp_path / "table" / "version=000002").exists()
 
 
+def test_a_large_table_is_not_rewritten_for_a_few_small_changes(spark, files, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder, "MAX_PENDING_CHANGES", 1)
+    files.append(rows(spark, *[(number, 1) for number in range(5000)]))
+    for day in (2, 3):
+        files.upsert(rows(spark, (0, day)))
+    assert_rows(content(files).where("id = 0"), [(0, 3)])
+    assert not (tmp_path / "table" / "version=000002").exists()
+
+
 def test_replacing_removes_no_file_and_disturbs_no_reader(spark, files, tmp_path):
     files.append(rows(spark, (1, 1)))
     (tmp_path / "table" / "notes.txt").write_text("someone else's")
@@ -108,6 +117,13 @@ def test_rows_that_a_retried_task_sent_twice_reach_a_sql_table_once(spark):
     assert_rows(content(table), [(1, 1)])
 
 
+def test_a_new_sql_table_refuses_two_rows_with_one_key(spark):
+    table = open_table(spark, derby_table(), LAYOUT)
+    with pytest.raises(Exception, match="unique"):
+        table.replace(rows(spark, (1, 1), (1, 2)))
+    assert_rows(content(table), [])
+
+
 @pytest.mark.parametrize("location", ["jdbc:derby:memory:x", "jdbc:derby:memory:x#facts; DROP TABLE facts"])
 def test_a_sql_location_needs_a_plain_table_name(spark, location):
     with pytest.raises(ValueError):

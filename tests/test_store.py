@@ -26,14 +26,15 @@ def put(put_id, row_key, minutes, *cells):
 
 def read_rows(data_dir, name, time_column):
     table = pq.read_table(f"{data_dir}/{name}.parquet")
-    times = table[time_column].cast("int64").to_pylist()
-    return [{**row, time_column: micros / 1000 if micros % 1000 else micros // 1000} for row, micros in zip(table.to_pylist(), times)]
+    times = [us / 1000 if us % 1000 else us // 1000 for us in table[time_column].cast("int64").to_pylist()]
+    return [{**row, time_column: ms} for row, ms in zip(table.to_pylist(), times)]
 
 
 def replayed_puts(data_dir):
     """Apply the writes one by one, oldest first: ``{row key: {column: (time, text)}}``."""
     columns, rows = {qualifier: column for column, qualifier in QUALIFIERS.items()}, {}
-    for write in sorted(read_rows(data_dir, "history_puts", "written_at"), key=lambda w: (w["written_at"], w["put_id"])):
+    writes = read_rows(data_dir, "history_puts", "written_at")
+    for write in sorted(writes, key=lambda w: (w["written_at"], w["put_id"])):
         for cell in filter(None, write["cells"] or []):
             if cell["col_family"] == "cf1" and cell["qualifier"] in columns and cell["cell_value"] is not None:
                 version = (write["written_at"], cell["cell_value"].decode(errors="replace"))
@@ -80,7 +81,8 @@ def test_versions_are_ranked_by_time_then_write_then_position(spark):
 def test_merging_twice_changes_nothing_and_refiles_a_changed_time(spark, history):
     store.import_rows(frame(spark, "hit_history", [stored(at(5), row_key="k", url=None)]), history)
     next_day = str(at(1500)).encode()
-    puts = frame(spark, "history_puts", [put(1, "k", 4, ("url", b"gap"), ("cip", b"stale")), put(2, "k", 6, ("sstime", next_day))])
+    writes = [put(1, "k", 4, ("url", b"gap"), ("cip", b"stale")), put(2, "k", 6, ("sstime", next_day))]
+    puts = frame(spark, "history_puts", writes)
     for outcome in ("updated", "unchanged"):
         assert_rows(store.merge_puts(puts, history).select("outcome"), [(outcome,)])
         assert_rows(history.read().select("url", "cip", "stored_at"), [("gap", "192.0.2.1", at(6))])
@@ -117,10 +119,12 @@ def test_quarantining_again_adds_no_row(spark, tmp_path):
 
 
 def test_dropping_resends_from_its_own_output_drops_nothing(spark, history):
+    counted = FolderTable(spark, history.root.path, layouts.HISTORY_WITH_COPIES)
     rows = [stored(at(0), at(2), "a", url=None), stored(at(0), at(1), "b", url=None), stored(at(0), at(3), "c", url="")]
     store.import_rows(frame(spark, "hit_history", rows), history)
-    assert_rows(store.drop_resends(history.read(), history).select("row_key", "copies"), [("b", 2), ("c", 1)])
-    assert_rows(store.drop_resends(history.read(), history).select("row_key", "copies"), [("b", 1), ("c", 1)])
+    for expected in ([("b", 2), ("c", 1)], [("b", 1), ("c", 1)]):
+        store.drop_resends(history.read(), counted)
+        assert_rows(counted.read().select("row_key", "copies"), expected)
     assert_rows(history.read().drop("hit_date"), rows_of(frame(spark, "hit_history", rows[1:])))
 
 

@@ -2,12 +2,14 @@
 
 import pytest
 
+from footfall.folders import Folder
 from footfall.jobs import store, traffic
 from footfall.jobs.traffic import TrafficTables
 from footfall.operators.flags import FLAGS, CountingRules
 from footfall.plans.facts import FACTS_AFTER_HISTORY_SQL
 from footfall.sinks import FolderTable, layouts
 from footfall.sources.tables import read_table
+from footfall.workspace import shared_folder
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.made_up import at, frame, line, messages, session, stored, visitor
 
@@ -36,7 +38,7 @@ def test_overlapping_and_repeated_loads_equal_one_load(spark, awkward_dir, table
 
 
 def test_a_load_that_failed_after_its_facts_can_be_run_again(spark, tables, monkeypatch):
-    def fail(rows):
+    def fail(rows, among):
         raise OSError("the store is down")
 
     queue = frame(spark, "hit_messages", messages(line(at(1)), line(at(2))))
@@ -48,6 +50,14 @@ def test_a_load_that_failed_after_its_facts_can_be_run_again(spark, tables, monk
     assert tables.history.read().count() == 2
 
 
+def test_a_load_removes_its_own_intermediates_and_nothing_else(spark, tables):
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.names("*")
+    traffic.load(frame(spark, "hit_messages", messages(line(at(1)))), tables)
+    assert shared.names("*") == before
+    assert tables.facts.read().count() == 1
+
+
 def test_unusable_and_expired_rows_still_make_their_ids_known(spark, tables):
     old = [stored("0", stored_ms=at(0)), stored(at(-9000), uvid=visitor(2), cip="192.0.2.2")]
     store.import_rows(frame(spark, "hit_history", old), tables.history)
@@ -64,8 +74,8 @@ def test_a_local_period_reaches_back_into_the_previous_utc_date(spark, tables):
 
 
 def test_a_backfill_replaces_the_facts_and_does_not_double_the_quarantine(spark, tables):
-    traffic.backfill(frame(spark, "hit_messages", messages("?", line(at(1)), line(at(2)))), tables.facts, tables.quarantine)
-    traffic.backfill(frame(spark, "hit_messages", messages("?", line(at(1)))), tables.facts, tables.quarantine)
+    for archive in (messages("?", line(at(1)), line(at(2))), messages("?", line(at(1)))):
+        traffic.backfill(frame(spark, "hit_messages", archive), tables.facts, tables.quarantine)
     assert_rows(tables.facts.read(), [(2, at(1), 1, 1, 1, 1, 1)])
     assert tables.quarantine.read().count() == 1
 
