@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,14 @@ from footfall.folders import Folder
 from footfall.operators.parsing import accepted, split_lines
 from footfall.session import defaults, side_by_side
 from footfall.sources.queue import Queue
+from footfall.workspace import scratch_space
 
 DEFAULT_INTERVAL = "3 seconds"
 
 # The subfolder of a job's checkpoint that holds Spark's own offsets and state.
 PROGRESS_FOLDER = "progress"
 
-# A batch has one partition per state store. Small batches get fewer, or starting tasks would take most of the time.
+# Small batches are read by few tasks, as starting one per core would take longer than the work itself.
 _MIN_ROWS_PER_TASK = 15_000
 
 _ROCKSDB_STATE = {
@@ -29,6 +31,8 @@ _ROCKSDB_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Keeping count of the state's rows costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # On a mounted file system, Spark's default way to commit a checkpoint file starts several processes each time.
@@ -55,7 +59,10 @@ def unbundle(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 class Batch:
-    """One micro-batch. Its ``name`` is the same when Spark delivers it again, so tables can refuse the repeat."""
+    """One micro-batch, for use in a ``with`` block.
+
+    Its ``name`` is the same when Spark delivers it again, so tables can refuse the repeat.
+    """
 
     def __init__(self, spark: SparkSession, number: int):
         self.spark = spark
@@ -63,35 +70,34 @@ class Batch:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId").replace("-", "")
         self.name = f"batch_{query_id}_{number:010d}"
         self.size = self.messages = 0
-        self._cached: list[DataFrame] = []
+        self._cleanup = ExitStack()
+
+    def __enter__(self) -> Batch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._cleanup.close()
 
     def take(self, stream_rows: DataFrame) -> DataFrame:
-        """Compute the stream's rows, which updates its state, count them, and cache them for the writes.
+        """Compute the stream's rows, save them in the shared folder until the batch ends, and count them.
 
-        They also move into the caller's session, as the stream's own has adaptive execution off.
+        The state is thus updated once, however many writes read the rows and whichever executor is lost.
+        They are read back in the caller's session, since the stream's own has adaptive execution off.
         """
-        # The generator changes no row. It hides the sort order of an aggregation, which Spark 4.1 fails to cache.
-        stream_rows = stream_rows.selectExpr("inline(array(struct(*)))")
-        stream_rows.createOrReplaceGlobalTempView(self.name)
-        rows = self.spark.table(f"{self.spark.conf.get('spark.sql.globalTempDatabase')}.{self.name}")
-        self.spark.catalog.dropGlobalTempView(self.name)
+        rows = self._cleanup.enter_context(scratch_space(self.spark))(stream_rows, self.name)
         messages = "count(msg_id)" if "msg_id" in rows.columns else "0"
-        self.size, self.messages = self.cached(stream_rows).selectExpr("count(*)", messages).first()
+        self.size, self.messages = rows.selectExpr("count(*)", messages).first()
         return rows.coalesce(max(1, math.ceil(self.size / _MIN_ROWS_PER_TASK)))
 
     def cached(self, rows: DataFrame) -> DataFrame:
         """Cache rows until the batch ends."""
-        self._cached.append(rows.persist())
+        self._cleanup.callback(rows.persist().unpersist)
         return rows
 
     def run(self, *writes: Callable[[], None]) -> None:
         """Do the batch's writes side by side."""
         side_by_side(self.spark, *writes)
 
-    def close(self) -> None:
-        for rows in reversed(self._cached):
-            rows.unpersist()
-
 
 class LiveJob(ABC):
     """A streaming plan, and a step that writes each of its micro-batches."""
@@ -126,15 +132,12 @@ class LiveJob(ABC):
         """
 
         def handle(stream_rows: DataFrame, number: int) -> None:
-            batch = Batch(spark, number)
-            try:
+            with Batch(spark, number) as batch:
                 rows = batch.take(stream_rows)
                 if batch.size:
                     self.write(rows, batch)
                 if before_commit:
                     before_commit(batch)
-            finally:
-                batch.close()
 
         writer = self.plan(spark, queue, checkpoint).writeStream.outputMode(self.output_mode).foreachBatch(handle)
         settings = {

@@ -40,16 +40,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def written(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: compressed, and of a size that the optimizer knows."""
-    return _through_parquet(rows, new_folder(rows.sparkSession, purpose))
+    return _through_parquet(rows.sparkSession, rows, new_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Gives a function like ``written`` for a job's large intermediates, which are removed when the block ends."""
     with Folder(spark, shared_folder(spark)).temporary() as folder:
-        yield lambda rows, name: _through_parquet(rows, f"{folder.path}/{name}")
+        yield lambda rows, name: _through_parquet(spark, rows, f"{folder.path}/{name}")
 
 
-def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
+def _through_parquet(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

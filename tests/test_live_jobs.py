@@ -16,13 +16,13 @@ from footfall.sources.tables import CELLS, read_table
 from footfall.streaming.alerts import AddressRateAlerts
 from footfall.streaming.half_days import ClosedHalfDays, EstimatedHalfDays
 from footfall.streaming.ingest import HistoryIngest, LateHitRouter, ResendFilter
-from footfall.streaming.job import Batch
 from footfall.streaming.replay import NO_PAUSE, crash_and_resume, drain, queue_of
 from footfall.streaming.sessions import SessionTable, SlidingKpis
 from footfall.streaming.sightings import FirstSightings, NewIdsWithExpiry, clock_setback
 from footfall.streaming.traffic import HourlyTraffic, TrafficFacts
 from footfall.streaming.visits import FinishedVisits, VisitTable
 from tests.compare import assert_matches_sql, assert_rows, run_sql
+from tests.conftest import settings
 from tests.made_up import MIDNIGHT, Feed, at, awkward_messages, line, message, messages, session, visitor
 from tests.test_estimates import HALF_DAY_COUNTS_SQL, assert_close_counts
 from tests.test_sinks import derby_table
@@ -141,16 +141,11 @@ def test_a_failed_write_stops_the_job_and_the_restart_fills_the_gap(spark, stage
     assert tables.history.read().count() == 2
 
 
-def test_a_batch_whose_cache_is_lost_is_computed_again_alike(stage, monkeypatch):
-    def take_and_lose(batch, stream_rows, take=Batch.take):
-        take(batch, stream_rows)
-        batch.close()
-        return take(batch, stream_rows)
-
-    monkeypatch.setattr(Batch, "take", take_and_lose)
-    table = stage.table(SessionTable.layout)
-    stage.run(SessionTable(table), *[[message(n, line(at(n), urlname=page))] for n, page in enumerate("aba")])
-    assert_rows(table.read().select("hits", "pages"), [(3, 2)])
+def test_the_state_is_updated_once_however_often_a_batch_is_read(stage):
+    job = SlidingKpis(stage.table(SlidingKpis.layout))
+    query = stage.run(job, *[[message(n, line(at(n)))] for n in range(2)])
+    # One page, and the session and the window for each of five windows.
+    assert [progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress[:2]] == [11, 11]
 
 
 def test_notes_do_not_pile_up_and_a_restart_misses_none(stage):
@@ -214,7 +209,8 @@ def test_expiring_ids_are_renewed_by_each_hit_and_leave_the_state(stage):
     table = stage.table(NewIdsWithExpiry.layout)
     crowd = [sent(-number, 0, number) for number in range(200)]
     batches = [crowd, [sent(1, DAY_MS)], [sent(2, 2 * DAY_MS), sent(3, 3 * DAY_MS + 1)], [sent(4, 9 * DAY_MS)]]
-    query = stage.run(NewIdsWithExpiry(table, span=timedelta(days=1)), *batches)
+    with settings(stage.spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+        query = stage.run(NewIdsWithExpiry(table, span=timedelta(days=1)), *batches)
     assert_rows(table.read().where("msg_id >= 0"), [(0, 1, 1), (1, 0, 0), (2, 0, 0), (3, 1, 1), (4, 1, 1)])
     state_rows = [sum(part.numRowsTotal for part in progress.stateOperators) for progress in query.recentProgress]
     assert state_rows[0] > 400 and state_rows[len(batches)] < 20
