@@ -12,7 +12,7 @@ from footfall.functions.clock import epoch_ms
 from footfall.operators.history import column_lookup, range_scan
 from footfall.operators.repairs import mended_lines
 from footfall.operators.traffic import rollup
-from footfall.plans.catalog import PLANS
+from footfall.plans.catalog import PLANS, plan_parameters
 from footfall.sinks import layouts, open_table
 from footfall.sources.history import read_history
 from footfall.sources.tables import CELLS, read_parquet
@@ -64,11 +64,12 @@ def mend(spark: SparkSession, args: Namespace) -> None:
 @o.command(
     o.option("name", "one of: %(choices)s", choices=sorted(PLANS), metavar="name"),
     o.required("--data", "folder of the input tables, each as <table>.parquet"),
+    o.option("--set", "the plan's parameters, such as zone=Europe/Paris", nargs="+", metavar="NAME=VALUE", default=()),
     o.OUTPUT,
 )
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made plans over a folder of tables."""
-    o.deliver(PLANS[args.name](spark, args.data), args)
+    o.deliver(PLANS[args.name](spark, args.data, **plan_parameters(args.name, args.set)), args)
 
 
 COMMANDS = (scan, lookup, traffic_totals, audit, mend, report)

@@ -74,6 +74,11 @@ def wall_clock(ms: Column | str, zone: str) -> Column:
     return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ms), zone))
 
 
+def as_event_time(micros: Column) -> Column:
+    """Any number of microseconds as a time for a watermark, shifted since watermarks drop all up to 1970."""
+    return F.timestamp_micros(micros + (1 << 62))
+
+
 def calendar_periods(ms: Column | str) -> Column:
     """A generator of ``(grain, period_start)`` for the hour, the day and the month that hold ``ms``."""
     starts = {"hour": floor_to(ms, HOUR_MS), "day": floor_to(ms, DAY_MS), "month": month_start(ms)}

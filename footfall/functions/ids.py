@@ -30,7 +30,13 @@ def is_session_id(text: Column | str) -> Column:
 
 def is_time(text: Column | str) -> Column:
     """Whether the text is epoch milliseconds, and not seconds, microseconds or something else."""
-    return _is_digits(text, TIME_DIGITS)
+    # Every scan runs this. A text this short of a number this large is all digits, which spares the pattern.
+    text = F.col(text) if isinstance(text, str) else text
+    return (
+        F.when(F.octet_length(text) != TIME_DIGITS, False)
+        .when(text.try_cast("bigint") >= 10 ** (TIME_DIGITS - 1), True)
+        .otherwise(_is_digits(text, TIME_DIGITS))
+    )
 
 
 def time_or_null(column: str) -> Column:

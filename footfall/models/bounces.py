@@ -12,7 +12,7 @@ from footfall.functions.pages import host, page_kind, page_section, query_string
 from footfall.models.classify import with_probability
 from footfall.operators.history import TIME_ORDER
 from footfall.operators.sessions import is_bounce
-from footfall.workspace import written
+from footfall.workspace import checkpointed, written
 
 _HASHED_FEATURES = 1 << 12
 
@@ -43,8 +43,10 @@ def predict_bounces(hits: DataFrame, cutoff: Instant) -> DataFrame:
         .drop("url", "urlname", "sscount"),
         "bounce-features",
     )
+    # Sessions that landed alike are one weighted example, so the many passes of fitting do not read them all.
+    examples = checkpointed(sessions.where(is_past).groupBy(*features, "label").count())
     # Unscaled, the penalty pulls rare sections and campaigns towards no effect and leaves common ones be.
-    learner = LogisticRegression(regParam=1e-4, standardization=False, maxIter=40, tol=1e-4)
+    learner = LogisticRegression(weightCol="count", regParam=1e-4, standardization=False, maxIter=40, tol=1e-4)
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
-    scored = with_probability(sessions.where(~is_past), "p_bounce", sessions.where(is_past), hasher, learner)
+    scored = with_probability(sessions.where(~is_past), "p_bounce", examples, hasher, learner)
     return scored.select("ssid", "bounce", "p_bounce")

@@ -19,6 +19,6 @@ def with_probability(
     total, positive = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positive in (0, total):
         return rows.withColumn(name, F.lit((positive + 1) / (total + 2)))
-    model = learner.fit(features.transform(examples).select("features", "label"))
+    model = learner.fit(features.transform(examples))
     scored = model.transform(features.transform(rows))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))

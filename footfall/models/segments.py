@@ -30,8 +30,9 @@ def segment_visitors(hits: DataFrame, segments: int = 5) -> DataFrame:
     # Many visitors, such as all who came once and bounced, share their point; each is fitted once, with a weight.
     points = written(visitors.groupBy(point.alias("point")).count(), "visitor-points")
     points = points.select(array_to_vector("point").alias("features"), "count")
-    learners = [KMeans(k=segments, weightCol="count", maxIter=50, tol=1e-2, seed=seed) for seed in range(_STARTS)]
-    fits = [partial(learner.fit, points) for learner in learners]
+    # Spark's block solver fails when there are fewer distinct points than segments.
+    k_means = partial(KMeans, k=segments, weightCol="count", maxIter=50, tol=1e-2, solver="row")
+    fits = [partial(k_means(seed=seed).fit, points) for seed in range(_STARTS)]
     best = min(side_by_side(hits.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
     assigned = best.transform(visitors.withColumn("features", array_to_vector(point)))
     return assigned.select(*visitors.columns, F.col("prediction").alias("segment"))

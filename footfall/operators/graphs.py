@@ -100,7 +100,7 @@ def distances(nodes: DataFrame, edges: DataFrame, start: str) -> DataFrame:
             break
         reached = lookup(edges, frontier, ["src"], spread_by=["dst"], how="inner")
         candidates = found.unionByName(reached.selectExpr("dst AS node", "distance + 1 AS distance"))
-        found = written(candidates.groupBy("node").agg(F.min("distance").alias("distance")), "reached-nodes")
+        found = checkpointed(candidates.groupBy("node").agg(F.min("distance").alias("distance")))
     return nodes.join(found, "node", "left")
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,3 +31,19 @@ PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, plan in inspect.getmembers(module, inspect.isfunction)
     if plan.__module__ == module.__name__ and not name.startswith("_")
 }
+
+# How to read a parameter from text, by the type of its default.
+_READERS = {str: str, int: int, tuple: lambda text: text.split(","), timedelta: lambda days: timedelta(float(days))}
+
+
+def plan_parameters(name: str, assignments: Sequence[str]) -> dict[str, object]:
+    """A plan's keyword arguments from texts ``parameter=value``. Lists go by commas, and spans are in days."""
+    parameters = list(inspect.signature(PLANS[name]).parameters.values())[2:]
+    readers = {parameter.name: _READERS[type(parameter.default)] for parameter in parameters}
+    arguments = {}
+    for assignment in assignments:
+        parameter, equals, text = assignment.partition("=")
+        if not equals or parameter not in readers:
+            raise ValueError(f"cannot set {assignment!r}; {name} takes {', '.join(readers) or 'no parameters'}")
+        arguments[parameter] = readers[parameter](text)
+    return arguments

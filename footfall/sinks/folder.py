@@ -13,6 +13,7 @@ takes one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,8 @@ from footfall.sinks.layouts import Layout
 # the table. That keeps reads cheap, and a large table is not rewritten for the sake of a few small changes.
 MAX_PENDING_CHANGES = 500
 
+log = logging.getLogger(__name__)
+
 
 class FolderTable:
     """A table in a folder. A write that names its ``load`` happens at most once, however often it is tried."""
@@ -90,9 +93,11 @@ class FolderTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        self._publish(self.root / draft / "rows", self.layout.conform(rows), None)
-        self.root.rename(draft, _version_name(max(self._versions(), default=0) + 1))
+        with self.root.temporary() as draft:
+            self._publish(draft / "rows", self.layout.conform(rows), None)
+            version = _version_name(max(self._versions(), default=0) + 1)
+            self.root.rename(draft.name, version)
+        log.info("%s is now at %s", self.root.path, version)
 
     def compact(self) -> None:
         """Rewrite many small loads and pending upserts as one load of large files."""
@@ -119,7 +124,8 @@ class FolderTable:
         if partition_by:
             # Rebalancing gives few files per partition and splits a hot one; sorted keys let scans skip pages.
             rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *self.layout.key)
-        folder.publish(rows, load or uuid.uuid4().hex, partition_by)
+        if published := folder.publish(rows, load or uuid.uuid4().hex, partition_by):
+            log.info("wrote %s", published.path)
 
 
 def _version_name(number: int) -> str:

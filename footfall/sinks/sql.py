@@ -8,6 +8,7 @@ Spark's class path.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping
@@ -23,6 +24,8 @@ _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", re.ASCII)
 # Databases neither compare nor index Spark's default type for text, so text keys get a length.
 _TEXT_KEY_TYPE = "VARCHAR(512)"
 
+log = logging.getLogger(__name__)
+
 
 class SqlTable:
     """A table in a SQL database, made on first use. Writes go by key, so repeating one changes nothing."""
@@ -117,9 +120,10 @@ class SqlTable:
             connection.setAutoCommit(False)
             try:
                 with closing(connection.createStatement()) as runner:
-                    for statement in statements:
-                        runner.executeUpdate(statement)
+                    changed_rows = sum(runner.executeUpdate(statement) for statement in statements)
                 connection.commit()
             except BaseException:
                 connection.rollback()
                 raise
+        if changed_rows:
+            log.info("changed %d rows of %s", changed_rows, self.name)

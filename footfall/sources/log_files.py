@@ -8,10 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.folders import Folder
+
 
 def read_log_files(spark: SparkSession, root: str, dates: Sequence[date] = ()) -> DataFrame:
     """Each ``line`` with its ``log_date`` and ``file``, from the given days' folders or else from all."""
-    lines = spark.read.schema("value string, log_date date").text(root)
-    if dates:
-        lines = lines.where(F.col("log_date").isin(*dates))
-    return lines.select("log_date", F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    logs = Folder(spark, root)
+    if not logs.exists():
+        raise FileNotFoundError(f"there is no log folder {root}")
+    days = [name for day in sorted(set(dates)) or ["*"] for name in logs.names(f"log_date={day}")]
+    lines = spark.read.option("basePath", logs.path).text([f"{logs.path}/{name}" for name in days])
+    # Without a single file, Spark finds no column in the folder names.
+    log_date = F.col("log_date") if "log_date" in lines.columns else F.lit(None)
+    file = F.col("_metadata.file_path").alias("file")
+    return lines.select(log_date.cast("date").alias("log_date"), file, F.col("value").alias("line"))

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import as_event_time
 from footfall.sources.tables import SCHEMAS
 
 # A Kafka message id is its offset followed by this many bits of its partition.
@@ -31,11 +32,10 @@ class FolderQueue:
         """Drop redeliveries, however late they come, while keeping only the latest batches' ids in state.
 
         The place in the queue serves as the watermark's clock: a message below the places of earlier
-        batches has been delivered before. The shift maps any id, even a negative one, to a valid time.
+        batches has been delivered before. A quarter of the id is used, which is a valid time for any id.
         """
-        place = F.timestamp_micros(F.shiftright("msg_id", 2) + (1 << 62))
         return (
-            deliveries.withColumn("place", place)
+            deliveries.withColumn("place", as_event_time(F.shiftright("msg_id", 2)))
             .withWatermark("place", "1 millisecond")
             .dropDuplicates(["msg_id", "place"])
             .drop("place")

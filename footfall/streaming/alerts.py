@@ -44,7 +44,7 @@ class AddressRateAlerts(LiveJob):
         hits_before = F.coalesce(F.max("hits"), F.lit(0))
         new_visitors = F.count_if(F.col("uvid").isNotNull() & F.col("times_before").isNull())
         reaches_limit = F.get(F.sort_array(F.collect_list("early_id")), (self.limit - hits_before - 1).cast("int"))
-        minutes = batch.cached(
+        minutes = batch.saved(
             touched.unionByName(hits, allowMissingColumns=True)
             .unionByName(self._earliest(hits), allowMissingColumns=True)
             .groupBy(*_ADDRESS_MINUTE)

@@ -111,7 +111,7 @@ class LateHitRouter(LiveJob):
             .when(F.col("sstime") < F.col("mark_ms") - self.max_delay_ms, "late")
             .otherwise("on_time")
         )
-        routed = batch.cached(
+        routed = batch.saved(
             in_order(hits.unionByName(earlier, allowMissingColumns=True), ["feed"], ["msg_id"], batch.messages)
             .with_earlier("max", mark_ms="believed_ms")
             .rows.where(F.col("msg_id").isNotNull())

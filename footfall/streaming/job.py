@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import math
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
@@ -42,6 +44,8 @@ _PLAIN_RENAMES = {
     ),
 }
 
+log = logging.getLogger(__name__)
+
 
 def delivered_hits(spark: SparkSession, queue: Queue) -> DataFrame:
     """The stream of well-formed lines with their cells, redeliveries included."""
@@ -79,20 +83,19 @@ class Batch:
         self._cleanup.close()
 
     def take(self, stream_rows: DataFrame) -> DataFrame:
-        """Compute the stream's rows, save them in the shared folder until the batch ends, and count them.
+        """Compute, save and count the stream's rows.
 
         The state is thus updated once, however many writes read the rows and whichever executor is lost.
         They are read back in the caller's session, since the stream's own has adaptive execution off.
         """
-        rows = self._cleanup.enter_context(scratch_space(self.spark))(stream_rows, self.name)
+        rows = self.saved(stream_rows)
         messages = "count(msg_id)" if "msg_id" in rows.columns else "0"
         self.size, self.messages = rows.selectExpr("count(*)", messages).first()
         return rows.coalesce(max(1, math.ceil(self.size / _MIN_ROWS_PER_TASK)))
 
-    def cached(self, rows: DataFrame) -> DataFrame:
-        """Cache rows until the batch ends."""
-        self._cleanup.callback(rows.persist().unpersist)
-        return rows
+    def saved(self, rows: DataFrame) -> DataFrame:
+        """Compute rows now and keep them in the shared folder until the batch ends."""
+        return self._cleanup.enter_context(scratch_space(self.spark))(rows, self.name)
 
     def run(self, *writes: Callable[[], None]) -> None:
         """Do the batch's writes side by side."""
@@ -132,12 +135,15 @@ class LiveJob(ABC):
         """
 
         def handle(stream_rows: DataFrame, number: int) -> None:
+            started = time.monotonic()
             with Batch(spark, number) as batch:
                 rows = batch.take(stream_rows)
                 if batch.size:
                     self.write(rows, batch)
                 if before_commit:
                     before_commit(batch)
+            seconds = time.monotonic() - started
+            log.info("%s handled batch %d, of %d rows, in %.1f s", type(self).__name__, number, batch.size, seconds)
 
         writer = self.plan(spark, queue, checkpoint).writeStream.outputMode(self.output_mode).foreachBatch(handle)
         settings = {

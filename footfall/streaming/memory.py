@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from footfall.folders import Folder, OwnFolder
+from footfall.functions.clock import as_event_time
 from footfall.streaming.job import PROGRESS_FOLDER, Batch
 
 
@@ -72,7 +73,7 @@ class Memory:
     def aggregate(self, observations: DataFrame, *totals: Column, expiry: tuple[str, str] | None = None) -> DataFrame:
         """The stream of touched keys. ``totals`` are further aggregates, whose earlier values are not needed.
 
-        With ``expiry``, a time column of the key and a watermark delay, old keys are forgotten.
+        With ``expiry``, a column of the key in microseconds and a watermark delay, old keys are forgotten.
         """
         self._notes.create()
         values = [*[f"{name}_before" for name in self._tracked], *self._noted]
@@ -83,9 +84,13 @@ class Memory:
         observed = observations.selectExpr("inline_outer(array(struct(*, true AS is_observed)))")
         entries = notes.parquet(self._notes.path, recursiveFileLookup=True)
         entries = entries.unionByName(observed, allowMissingColumns=True)
+        key = self._key
+        if expiry:
+            micros, delay = expiry
+            entries = entries.withColumn("key_time", as_event_time(F.col(micros))).withWatermark("key_time", delay)
+            key = [*key, "key_time"]
         return (
-            (entries.withWatermark(*expiry) if expiry else entries)
-            .groupBy(self._key)
+            entries.groupBy(key)
             .agg(
                 *totals,
                 *[aggregate.alias(name) for name, aggregate in self._tracked.items()],
@@ -93,6 +98,7 @@ class Memory:
                 *[fold(name).alias(name) for name, fold in self._noted.items()],
             )
             .where("times > coalesce(times_before, 0)")
+            .drop("key_time")
         )
 
     def save(self, touched: DataFrame, batch: Batch, noted: DataFrame | None = None) -> None:

@@ -96,7 +96,7 @@ class SlidingKpis(LiveJob):
         )
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        sums = batch.cached(_window_sums(rows))
+        sums = batch.saved(_window_sums(rows))
         kpis = sums.withColumn("stime", sliding_end(self.slide_ms)).selectExpr(
             "stime",
             "sessions",

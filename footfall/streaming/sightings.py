@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import floor_to
+from footfall.functions.clock import as_event_time, floor_to
 from footfall.functions.ids import each_id
 from footfall.operators.flags import FOR_EVER, HALF_DAYS, ID_COLUMNS, MEMORY_KEY, CountingRules, sightings
 from footfall.operators.history import LASTING_IDS
@@ -53,9 +53,9 @@ class FirstSightings(LiveJob):
 class NewIdsWithExpiry(LiveJob):
     """Flags hits whose visitor or address has not arrived for longer than ``span``, in bounded memory.
 
-    Time is ``received_at``. It is divided into eras of one span, an id's last arrival is remembered per
-    era, and a watermark drops the eras that no hit can ask about any more. ``clock_slack`` is how far
-    ``received_at`` may fall back along the queue; ``clock_setback`` measures it.
+    Time is ``received_at``. ``clock_slack`` is how far it may fall back along the queue, which
+    ``clock_setback`` measures. Time is divided into eras as long as span and slack together, an id's last
+    arrival is remembered per era, and a watermark drops the eras that no hit can ask about any more.
     """
 
     table: Table
@@ -69,23 +69,29 @@ class NewIdsWithExpiry(LiveJob):
             raise ValueError("the span must be positive")
 
     def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
-        hits = delivered_hits(spark, queue).select("msg_id", "received_at", *LASTING_IDS)
+        span, slack, arrived = _micros(self.span), _micros(self.clock_slack), F.col("arrived_us")
+        hits = delivered_hits(spark, queue).selectExpr("msg_id", *LASTING_IDS, "unix_micros(received_at) AS arrived_us")
+
         # A query has one watermark, so redeliveries must be told by the same clock that ends the eras.
-        timed = hits.withWatermark("received_at", _watermark_delay(self.clock_slack))
+        once = (
+            hits.withColumn("time", as_event_time(arrived))
+            .withWatermark("time", _watermark_delay(self.clock_slack))
+            .dropDuplicates(["msg_id", "time"])
+            .drop("time")
+        )
 
-        # An arrival is recorded in its own era, and asks about every era that could hold a recent one.
-        span, slack, arrived = _micros(self.span), _micros(self.clock_slack), F.col("arrived_us")
-        eras = F.sequence(floor_to(arrived - span, span), floor_to(arrived + slack, span), F.lit(span))
-        recorded = F.when(F.col("era_us") == floor_to(arrived, span), arrived)
+        # An arrival asks about the two eras that could hold a recent one, and is recorded in its own.
+        era_us = span + slack
+        first_era = floor_to(arrived - span, era_us)
+        recorded = F.when(F.col("era") == floor_to(arrived, era_us), arrived)
         observations = (
             _arrivals(hits)
-            .withColumn("era_us", F.explode(eras))
-            .select(*_ID, F.timestamp_micros("era_us").alias("era"), recorded.alias("arrived_us"))
+            .withColumn("era", F.explode(F.array(first_era, first_era + era_us)))
+            .select(*_ID, "era", recorded.alias("arrived_us"))
         )
         self._memory = Memory(spark, checkpoint, [*_ID, "era"], tracked={"last": F.max("arrived_us")})
-        expiry = ("era", _watermark_delay(2 * (self.span + self.clock_slack)))
-        touched = self._memory.aggregate(observations, expiry=expiry)
-        return bundle(timed.dropDuplicates(["msg_id", "received_at"]), touched)
+        expiry = ("era", _watermark_delay(2 * self.span + 3 * self.clock_slack))
+        return bundle(once, self._memory.aggregate(observations, expiry=expiry))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         hits, touched = unbundle(rows)
@@ -102,7 +108,7 @@ class NewIdsWithExpiry(LiveJob):
 
 
 def _arrivals(hits: DataFrame) -> DataFrame:
-    return hits.select("msg_id", each_id(LASTING_IDS), F.unix_micros("received_at").alias("arrived_us"))
+    return hits.select("msg_id", each_id(LASTING_IDS), "arrived_us")
 
 
 def clock_setback(messages: DataFrame) -> timedelta:

@@ -95,7 +95,7 @@ class HourlyTraffic(LiveJob):
         earlier = _seen_earlier(touched, F.col("oldest_before"))
         added = measure_parts(hits, ["msg_id"], earlier, self.rules, batch.messages)
         so_far = touched.where("pv IS NOT NULL").selectExpr("since_ms AS sstime", *MEASURES)
-        totals = batch.cached(hourly_totals(so_far.unionByName(added.drop("msg_id"))))
+        totals = batch.saved(hourly_totals(so_far.unionByName(added.drop("msg_id"))))
         batch.run(
             lambda: self.table.upsert(totals.withColumn("hour_start", F.timestamp_millis("hour_ms")), batch.name),
             lambda: self._memory.save(touched, batch, totals.select(*_hour_key(F.col("hour_ms")), *MEASURES)),

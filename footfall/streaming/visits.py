@@ -80,11 +80,9 @@ class VisitTable(LiveJob):
         return self._memory.aggregate(observations, F.min("own_ms").alias("first_ms"), F.max("own_ms").alias("last_ms"))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        parts = batch.cached(self._parts_of_grown_visits(rows))
-        visits = parts.groupBy("uvid", F.col("visit_start_ms").alias("start_ms")).agg(
-            F.max("end_ms").alias("end_ms"), F.sum("hits").alias("hits")
-        )
-        absorbed = parts.where(~F.col("is_new") & (F.col("start_ms") != F.col("visit_start_ms")))
+        parts = batch.saved(self._parts_of_grown_visits(rows))
+        visits = parts.where("is_first").select("uvid", "visit.*")
+        absorbed = parts.where(~F.col("is_new") & (F.col("start_ms") != F.col("visit.start_ms")))
         times = {"start_time": F.timestamp_millis("start_ms"), "end_time": F.timestamp_millis("end_ms")}
         in_each_slot = visits.select("*", self._each_slot(F.col("start_ms"), F.col("end_ms")))
         batch.run(
@@ -93,15 +91,22 @@ class VisitTable(LiveJob):
         )
 
     def _parts_of_grown_visits(self, slots: DataFrame) -> DataFrame:
-        """The slots with new hits and the known visits that they join, each with its ``visit_start_ms``."""
+        """The slots with new hits and the known visits that they join, each with the whole ``visit`` it is now in."""
         added_hits = "slot_hits - coalesce(slot_hits_before, 0) AS hits"
         new = slots.selectExpr("uvid", "first_ms AS start_ms", "last_ms AS end_ms", added_hits, "true AS is_new")
         known = slots.selectExpr("uvid", *_VISIT, "false AS is_new")
         spans = new.unionByName(known).where("hits > 0").repartition("uvid").distinct()
         visit = Window.partitionBy("uvid", "visit_no")
+        totals = {"start_ms": F.min, "end_ms": F.max, "hits": F.sum}
         return (
             with_visit_no(spans, self.max_pause_ms)
-            .withColumns({"grew": F.bool_or("is_new").over(visit), "visit_start_ms": F.min("start_ms").over(visit)})
+            .withColumns(
+                {
+                    "visit": F.struct(*[total(name).over(visit).alias(name) for name, total in totals.items()]),
+                    "grew": F.bool_or("is_new").over(visit),
+                    "is_first": F.row_number().over(visit.orderBy("start_ms")) == 1,
+                }
+            )
             .where("grew")
         )
 

@@ -9,6 +9,9 @@ from footfall.session import BROADCAST_BYTES, MIN_PIECE_ROWS, build_session
 from footfall.workspace import CHECKPOINT_DIR
 from tests import made_up
 
+# Makes small inputs take the paths of huge ones: hot groups are split and no lookup table is broadcast.
+AS_IF_HUGE = {MIN_PIECE_ROWS: "8", BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -77,6 +80,5 @@ def settings(spark, values):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small inputs take the paths of huge ones: hot groups are split and no lookup table is broadcast."""
-    with settings(spark, {MIN_PIECE_ROWS: "8", BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_HUGE):
         yield

@@ -1,12 +1,14 @@
 """The command line, run the way a team would set up and operate a site."""
 
 import json
+from datetime import timedelta
 
 import pytest
 
 from footfall.cli import build_parser, main
 from footfall.cli.live import COMMANDS as LIVE_COMMANDS
 from footfall.plans import facts, kpis, live, store
+from footfall.plans.catalog import PLANS, plan_parameters
 from footfall.plans.feed import MENDED_LINES_SQL
 from footfall.sinks import FolderTable, layouts, open_table
 from tests.compare import assert_matches_sql, rows_of
@@ -146,6 +148,20 @@ def test_a_live_job_takes_a_batch_every_three_seconds_until_it_is_stopped():
     assert (args.interval, args.until_drained) == ("3 seconds", False)
 
 
+def test_a_report_takes_its_parameters_from_the_command_line(spark, run, tiny_dir, tmp_path):
+    run("report", "page_funnel", data=tiny_dir, set="steps=/cart,/index", output=tmp_path / "funnel")
+    steps = spark.read.parquet(str(tmp_path / "funnel")).select("step_no", "urlname")
+    assert rows_of(steps) == [(1, "/cart"), (2, "/index")]
+
+
+def test_parameters_are_read_like_their_defaults():
+    assert all(plan_parameters(name, []) == {} for name in PLANS)
+    assert plan_parameters("history_window_scan", ["as_of=2024-03-01", "length_ms=5"])["length_ms"] == 5
+    assert plan_parameters("stream_new_ids_with_expiry", ["span=0.5"]) == {"span": timedelta(hours=12)}
+    with pytest.raises(ValueError, match="takes zone"):
+        plan_parameters("traffic_by_local_period", ["timezone=UTC"])
+
+
 def test_an_unknown_column_is_refused(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args("lookup --history h --column agent --value x".split())

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from footfall.functions.clock import DAY_MS, HALF_DAY_MS
+from footfall.functions.clock import DAY_MS, HALF_DAY_MS, epoch_ms
 from footfall.jobs import store
 from footfall.jobs.traffic import TrafficTables
 from footfall.operators.flags import FLAGS
@@ -23,7 +23,7 @@ from footfall.streaming.traffic import HourlyTraffic, TrafficFacts
 from footfall.streaming.visits import FinishedVisits, VisitTable
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.conftest import settings
-from tests.made_up import MIDNIGHT, Feed, at, awkward_messages, line, message, messages, session, visitor
+from tests.made_up import MIDNIGHT, Feed, at, awkward_messages, line, message, messages, session, visitor, write_tables
 from tests.test_estimates import HALF_DAY_COUNTS_SQL, assert_close_counts
 from tests.test_sinks import derby_table
 
@@ -216,6 +216,13 @@ def test_expiring_ids_are_renewed_by_each_hit_and_leave_the_state(stage):
     assert state_rows[0] > 400 and state_rows[len(batches)] < 20
 
 
+def test_arrival_times_that_are_centuries_off_change_no_expiring_flag(spark, tmp_path):
+    times = ["2024-01-01", "1969-12-31", "2024-01-09", "2400-01-01", "1969-12-30", "2024-03-01", "1970-01-01"] * 2
+    rows = [message(n, line(at(0), cip=str(n % 3)), epoch_ms(time)) for n, time in enumerate(times)]
+    data_dir = write_tables(tmp_path, hit_messages=rows)
+    assert_matches_sql(live.stream_new_ids_with_expiry(spark, data_dir), live.NEW_WITHIN_A_WEEK_SQL, data_dir)
+
+
 def test_a_replayed_archive_comes_in_queue_order(spark, medium_dir, tmp_path):
     archive, spans = read_table(spark, medium_dir, "hit_messages"), []
 

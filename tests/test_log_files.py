@@ -61,3 +61,10 @@ def test_a_flood_of_one_line_is_stored_whole(site, monkeypatch):
     site.log(JAN_2, "a.log", *[line(at(1))] * 95, *[line(at(2))] * 10)
     site.load()
     assert site.history.read().count() == site.history.read().select("row_key").distinct().count() == 105
+
+
+def test_a_day_without_logs_adds_nothing_but_a_wrong_root_is_an_error(site):
+    with pytest.raises(FileNotFoundError):
+        site.load()
+    site.log(JAN_2, "a.log", line(at(1)))
+    assert_rows(site.load(JAN_3), [])

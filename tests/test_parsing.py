@@ -28,6 +28,10 @@ def test_each_fault_gets_its_reason(spark):
         (line(f" {MIDNIGHT}"), "bad_time"),
         (line(f"{MIDNIGHT}\n"), "bad_time"),
         (line("１" * 13), "bad_time"),
+        (line("170000000000."), "bad_time"),
+        (line("1.7000000e+12"), "bad_time"),
+        (line("-170000000000"), "bad_time"),
+        (line("0000000000005"), None),
         (good, None),
         (good + "|||", None),
         (line(MIDNIGHT, cip="|extra"), None),

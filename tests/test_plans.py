@@ -1,6 +1,7 @@
 """Every plan against the SQL that stands next to it, on real-looking, awkward and empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from footfall.plans import acquisition, facts, feed, kpis, live, navigation, sessions, store, traffic, visitors
 from footfall.plans.catalog import PLANS
 from tests.compare import assert_matches_sql
+from tests.conftest import AS_IF_HUGE
 
 BATCH = [
     (facts.traffic_facts_backfill, facts.ARCHIVE_FACTS_SQL),
@@ -77,25 +79,50 @@ LIVE = [
     (live.stream_ip_rate_alerts, live.RATE_ALERTS_SQL),
 ]
 
+SQL = {plan.__name__: query for plan, query in BATCH + LIVE}
 
-def each(pairs):
-    return pytest.mark.parametrize(("plan", "query"), pairs, ids=[plan.__name__ for plan, _ in pairs])
 
+@pytest.fixture(scope="module")
+def runs(request, spark, small_dir, awkward_dir, empty_dir):
+    """Starts the plans of all selected tests, a few at a time, since one small plan leaves most cores idle."""
+    setups = {"small": (small_dir, {}), "awkward": (awkward_dir, AS_IF_HUGE), "empty": (empty_dir, {})}
 
-@each(BATCH + LIVE)
-def test_matches_its_sql(spark, small_dir, plan, query):
-    assert_matches_sql(plan(spark, small_dir), query, small_dir)
+    def run(name, tables):
+        session, (data_dir, settings) = spark.newSession(), setups[tables]
+        for setting in settings.items():
+            session.conf.set(*setting)
+        return PLANS[name](session, data_dir).toArrow()
 
+    cases = [item.callspec.params["result"] for item in request.session.items if "result" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
-@each(BATCH)
-def test_matches_its_sql_with_hot_keys_split_and_nothing_broadcast(spark, awkward_dir, as_if_huge, plan, query):
-    assert_matches_sql(plan(spark, awkward_dir), query, awkward_dir)
 
+@pytest.fixture
+def result(request, runs):
+    return runs[request.param].result()
 
-@pytest.mark.parametrize("name", sorted(PLANS))
-def test_runs_on_empty_tables(spark, empty_dir, name):
+
+def each(names, tables):
+    cases = [pytest.param(name, (name, tables), id=name) for name in names]
+    return pytest.mark.parametrize(("name", "result"), cases, indirect=["result"])
+
+
+@each(SQL, "small")
+def test_matches_its_sql(small_dir, name, result):
+    assert_matches_sql(result, SQL[name], small_dir)
+
+
+@each([plan.__name__ for plan, _ in BATCH], "awkward")
+def test_matches_its_sql_with_hot_keys_split_and_nothing_broadcast(awkward_dir, name, result):
+    assert_matches_sql(result, SQL[name], awkward_dir)
+
+
+@each(sorted(PLANS), "empty")
+def test_runs_on_empty_tables(name, result):
     rows_without_input = {"page_funnel": 4, "hourly_traffic_forecast": 168}
-    assert len(PLANS[name](spark, empty_dir).collect()) == rows_without_input.get(name, 0)
+    assert result.num_rows == rows_without_input.get(name, 0)
 
 
 def test_every_plan_is_documented():
