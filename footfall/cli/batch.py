@@ -19,14 +19,6 @@ from footfall.sources.tables import read_parquet
 KPI_TABLE = o.output_table("--kpis", "the KPI table")
 SCHEDULE = o.required("--runs", "Parquet file or folder of the scheduler's runs")
 
-_COMPACTABLE = {
-    "history": layouts.HISTORY,
-    "facts": layouts.FACTS,
-    "quarantine": layouts.QUARANTINE,
-    "kpis": layouts.KPIS,
-    "registry": layouts.REGISTRY,
-}
-
 
 @o.command(o.STORED_HITS, KPI_TABLE, o.WINDOW, o.option("--as-of", f"{o.INSTANT} (default: now)", type=epoch_ms))
 def session_kpis(spark: SparkSession, args: Namespace) -> None:
@@ -147,10 +139,10 @@ def update_registry(spark: SparkSession, args: Namespace) -> None:
         known_ids.merge_into_registry(read_parquet(spark, args.messages, "hit_messages"), registry)
 
 
-@o.command(o.option("kind", "which table it is", choices=list(_COMPACTABLE)), o.required("--table", "its folder"))
+@o.command(o.required("--table", "folder of any table that a job has written"))
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Start a new version of a table in few large files. Stop its writer first."""
-    FolderTable(spark, args.table, _COMPACTABLE[args.kind]).compact()
+    FolderTable.recognize(spark, args.table, layouts.ALL).compact()
 
 
 COMMANDS = (

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,18 @@ class FolderTable:
         self.layout = layout
         self.root = Folder(spark, path)
 
+    @classmethod
+    def recognize(cls, spark: SparkSession, path: str, candidates: Iterable[Layout]) -> FolderTable:
+        """Open an existing table with the one of the layouts that has just the columns of its files."""
+        root = Folder(spark, path)
+        for version in root.names("version=*")[-1:]:
+            part = "rows" if root.count(f"{version}/rows/load=*") else "changes"
+            columns = set(spark.read.parquet(f"{root.path}/{version}/{part}").columns)
+            for layout in candidates:
+                if set(layout.columns) == columns - {"load", "change_no", "deleted"}:
+                    return cls(spark, path, layout)
+        raise ValueError(f"{path} holds no table of a known layout")
+
     def exists(self) -> bool:
         return bool(self._versions())
 

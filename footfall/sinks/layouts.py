@@ -1,4 +1,4 @@
-"""Columns and keys of the tables that the batch jobs and the live traffic job share."""
+"""Columns and keys of all tables that the jobs write."""
 
 from __future__ import annotations
 
@@ -35,26 +35,51 @@ class Layout:
         return spark.range(1).selectExpr(*nulls).where("false")
 
 
+_FACT = "date timestamp, pv int, uv int, vv int, newip int, newcust int"
+_FACT_SUMS = "pv bigint, uv bigint, vv bigint, newip bigint, newcust bigint"
+_KPI = "br double, avgtime double, avgdeep double"
+_HIT = (
+    "msg_id bigint, received_at timestamp, url string, urlname string, uvid string, ssid string, "
+    "sscount string, sstime bigint, cip string"
+)
+
+# Hits, and lines that are none.
 HISTORY = Layout(f"{SCHEMAS['hit_history']}, hit_date date", key=("row_key",), partition_by=("hit_date",))
 HISTORY_WITH_COPIES = Layout(f"{HISTORY.schema}, copies bigint", HISTORY.key, HISTORY.partition_by)
 UNUSABLE_HISTORY = Layout(SCHEMAS["hit_history"], key=("row_key",))
-
+HITS = Layout(_HIT, key=("msg_id",))
+ROUTED_HITS = Layout(f"{_HIT}, mark_ms bigint, route string", key=("msg_id",))
 QUARANTINE = Layout("msg_id bigint, received_at timestamp, reason string, line string", key=("msg_id",))
 LOG_QUARANTINE = Layout("log_date date, file string, reason string, line string, copies bigint", key=("file", "line"))
 
-_FACT = "date timestamp, pv int, uv int, vv int, newip int, newcust int"
+# Traffic.
 FACTS = Layout(f"msg_id bigint, {_FACT}", key=("msg_id",))
 FACTS_BY_ROW_KEY = Layout(f"row_key string, {_FACT}", key=("row_key",))
+HOURLY_TRAFFIC = Layout(f"hour_start timestamp, {_FACT_SUMS}", key=("hour_start",))
+HALF_DAY_TOTALS = Layout(
+    "half_day timestamp, pv bigint, visitors bigint, sessions bigint, ips bigint", key=("half_day",)
+)
+PAGE_SUMMARIES = Layout("urlname string, hit_date date, pv bigint, visitors binary", key=("hit_date", "urlname"))
+RATE_ALERTS = Layout(
+    "cip string, minute_start timestamp, hits bigint, visitors bigint, trigger_msg_id bigint",
+    key=("cip", "minute_start"),
+)
 
-_KPI = "br double, avgtime double, avgdeep double"
-KPIS = Layout(f"stime timestamp, {_KPI}", key=("stime",))
-RUN_KPIS = Layout(f"run_id bigint, stime timestamp, {_KPI}", key=("run_id",))
-RUN_REPORTS = Layout(
-    f"run_id bigint, stime timestamp, pv bigint, uv bigint, vv bigint, newip bigint, newcust bigint, {_KPI}",
-    key=("run_id",),
+# Sessions and their KPIs.
+SESSIONS = Layout(
+    "ssid string, hits bigint, pages bigint, start_time timestamp, end_time timestamp, "
+    "landing_page string, exit_page string, bounce int",
+    key=("ssid",),
 )
+VISITS = Layout("uvid string, start_time timestamp, end_time timestamp, hits bigint", key=("uvid", "start_time"))
+KPIS = Layout(f"stime timestamp, {_KPI}", key=("stime",))
 WINDOW_KPIS = Layout(f"stime timestamp, sessions bigint, {_KPI}", key=("stime",))
+RUN_KPIS = Layout(f"run_id bigint, stime timestamp, {_KPI}", key=("run_id",))
+RUN_REPORTS = Layout(f"run_id bigint, stime timestamp, {_FACT_SUMS}, {_KPI}", key=("run_id",))
 
+# Which visitors and addresses are known.
+FIRST_SIGHTINGS = Layout("metric string, id_value string, since_ms bigint", key=("id_value", "metric", "since_ms"))
+NEW_ID_FLAGS = Layout("msg_id bigint, newcust int, newip int", key=("msg_id",))
 EXPIRED_IDS = Layout("id_kind string, id_value string, hits bigint, last_stored timestamp", key=("id_kind", "id_value"))
 REGISTRY = Layout(
     "id_kind string, id_value string, first_seen timestamp, last_seen timestamp, hits bigint, is_new int, "
@@ -63,4 +88,4 @@ REGISTRY = Layout(
 )
 ID_FILTER = Layout("word_no bigint, bits bigint, words bigint", key=("word_no",))
 
-PAGE_SUMMARIES = Layout("urlname string, hit_date date, pv bigint, visitors binary", key=("hit_date", "urlname"))
+ALL = tuple(value for value in list(globals().values()) if isinstance(value, Layout))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import MINUTE_MS, floor_to
-from footfall.sinks import FolderTable, Layout
+from footfall.sinks import FolderTable, layouts
 from footfall.sources.queue import Queue
 from footfall.streaming.job import Batch, LiveJob, bundle, delivered_hits, unbundle
 from footfall.streaming.memory import Memory
@@ -27,9 +27,7 @@ class AddressRateAlerts(LiveJob):
     table: FolderTable
     limit: int = 10
 
-    layout = Layout(
-        "cip string, minute_start timestamp, hits bigint, visitors bigint, trigger_msg_id bigint", key=_ADDRESS_MINUTE
-    )
+    layout = layouts.RATE_ALERTS
 
     def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
         counts = dict.fromkeys(["hits", "visitors", "trigger_msg_id"], F.max)

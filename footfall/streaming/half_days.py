@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import half_day_start
 from footfall.functions.ids import each_id
 from footfall.operators.sketches import DISTINCT_COUNTS, distinct_sketch
-from footfall.sinks import Layout, Table
+from footfall.sinks import Table, layouts
 from footfall.sources.queue import Queue
 from footfall.streaming.ingest import with_event_time
 from footfall.streaming.job import Batch, LiveJob, delivered_hits
 
-_TOTALS = Layout("half_day timestamp, pv bigint, visitors bigint, sessions bigint, ips bigint", key=("half_day",))
 _IDS = list(DISTINCT_COUNTS.values())
 
 
@@ -29,7 +28,7 @@ class ClosedHalfDays(LiveJob):
     table: Table
     wait: str = "2 days"
 
-    layout = _TOTALS
+    layout = layouts.HALF_DAY_TOTALS
     output_mode = "append"
     emits_on_watermark = True
 
@@ -60,7 +59,7 @@ class EstimatedHalfDays(LiveJob):
 
     table: Table
 
-    layout = _TOTALS
+    layout = layouts.HALF_DAY_TOTALS
 
     def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
         hits = queue.once(delivered_hits(spark, queue).select("msg_id", "sstime", *_IDS))

@@ -12,7 +12,7 @@ from footfall.operators.history import history_rows
 from footfall.operators.kpi_windows import KPI_WINDOW_MS
 from footfall.operators.ordered import in_order
 from footfall.operators.parsing import accepted, rejected, split_lines, without_hit_lines
-from footfall.sinks import FolderTable, Layout
+from footfall.sinks import FolderTable, layouts
 from footfall.sources.queue import Queue
 from footfall.streaming.job import Batch, LiveJob, bundle, delivered_hits, unbundle
 from footfall.streaming.memory import Memory, first_appearances
@@ -20,11 +20,6 @@ from footfall.streaming.memory import Memory, first_appearances
 # A browser's clock may run this far ahead of the queue's before its hits count as from the future.
 MAX_CLOCK_LEAD_MS = 10 * MINUTE_MS
 
-_HIT = (
-    "msg_id bigint, received_at timestamp, url string, urlname string, uvid string, ssid string, "
-    "sscount string, sstime bigint, cip string"
-)
-
 
 def is_from_future(max_lead_ms: int = MAX_CLOCK_LEAD_MS) -> Column:
     """Whether a hit claims a time too long after its arrival to be believed."""
@@ -69,7 +64,7 @@ class ResendFilter(LiveJob):
 
     table: FolderTable
 
-    layout = Layout(_HIT, key=("msg_id",))
+    layout = layouts.HITS
 
     def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
         hits = delivered_hits(spark, queue)
@@ -95,7 +90,7 @@ class LateHitRouter(LiveJob):
     max_delay_ms: int = KPI_WINDOW_MS
     max_lead_ms: int = MAX_CLOCK_LEAD_MS
 
-    layout = Layout(f"{_HIT}, mark_ms bigint, route string", key=("msg_id",))
+    layout = layouts.ROUTED_HITS
 
     def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
         self._memory = Memory(spark, checkpoint, ["feed"], tracked={"newest": F.max("believed_ms")})

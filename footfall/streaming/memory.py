@@ -67,8 +67,9 @@ class Memory:
         self.is_blank = not Folder(spark, f"{checkpoint}/{PROGRESS_FOLDER}").exists()
 
     def seed(self, known: DataFrame) -> None:
-        """Give a blank memory its first ``noted`` values."""
-        self._notes.publish(self._as_notes(known), "seed")
+        """Give a blank memory its first ``noted`` values, as the notes of a batch before the first."""
+        if saved := self._notes.publish(self._as_notes(known), "seed"):
+            self._saved_in_this_run[-1] = saved
 
     def aggregate(self, observations: DataFrame, *totals: Column, expiry: tuple[str, str] | None = None) -> DataFrame:
         """The stream of touched keys. ``totals`` are further aggregates, whose earlier values are not needed.

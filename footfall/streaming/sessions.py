@@ -15,7 +15,7 @@ from footfall.functions.clock import HOUR_MS
 from footfall.functions.windows import each_window, each_window_in, sliding_end, sliding_range, window_bits
 from footfall.operators.kpi_windows import KPI_WINDOW_MS
 from footfall.operators.sessions import is_bounce
-from footfall.sinks import FolderTable, Layout, Table, layouts
+from footfall.sinks import FolderTable, Table, layouts
 from footfall.sources.queue import Queue
 from footfall.streaming.job import Batch, LiveJob, delivered_hits
 from footfall.streaming.memory import Memory
@@ -34,11 +34,7 @@ class SessionTable(LiveJob):
 
     table: FolderTable
 
-    layout = Layout(
-        "ssid string, hits bigint, pages bigint, start_time timestamp, end_time timestamp, "
-        "landing_page string, exit_page string, bounce int",
-        key=("ssid",),
-    )
+    layout = layouts.SESSIONS
 
     def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
         self._memory = Memory(spark, checkpoint, ["ssid", "page"], noted={"pages": F.sum})

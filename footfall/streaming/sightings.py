@@ -13,7 +13,7 @@ from footfall.functions.ids import each_id
 from footfall.operators.flags import FOR_EVER, HALF_DAYS, ID_COLUMNS, MEMORY_KEY, CountingRules, sightings
 from footfall.operators.history import LASTING_IDS
 from footfall.operators.ordered import in_order
-from footfall.sinks import FolderTable, Layout, Table
+from footfall.sinks import FolderTable, Table, layouts
 from footfall.sources.queue import Queue
 from footfall.streaming.job import Batch, LiveJob, bundle, delivered_hits, unbundle
 from footfall.streaming.memory import Memory, first_appearances
@@ -40,7 +40,7 @@ class FirstSightings(LiveJob):
     table: FolderTable
     rules: CountingRules = HALF_DAYS
 
-    layout = Layout("metric string, id_value string, since_ms bigint", key=MEMORY_KEY)
+    layout = layouts.FIRST_SIGHTINGS
 
     def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
         return first_appearances(delivered_hits(spark, queue).select(sightings(rules=self.rules)), MEMORY_KEY)
@@ -62,7 +62,7 @@ class NewIdsWithExpiry(LiveJob):
     span: timedelta = timedelta(days=7)
     clock_slack: timedelta = timedelta(hours=1)
 
-    layout = Layout("msg_id bigint, newcust int, newip int", key=("msg_id",))
+    layout = layouts.NEW_ID_FLAGS
 
     def __post_init__(self) -> None:
         if self.span <= timedelta(0):

@@ -24,7 +24,7 @@ from footfall.operators.flags import (
 from footfall.operators.history import history_rows
 from footfall.operators.parsing import accepted, rejected, split_lines, without_hit_lines
 from footfall.operators.traffic import hourly_totals
-from footfall.sinks import Layout, Table
+from footfall.sinks import Table, layouts
 from footfall.sources.queue import Queue
 from footfall.streaming.job import Batch, LiveJob, bundle, delivered_hits, unbundle
 from footfall.streaming.memory import Memory
@@ -80,7 +80,7 @@ class HourlyTraffic(LiveJob):
     table: Table
     rules: CountingRules = HALF_DAYS
 
-    layout = Layout("hour_start timestamp, " + ", ".join(f"{name} bigint" for name in MEASURES), key=("hour_start",))
+    layout = layouts.HOURLY_TRAFFIC
 
     def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
         totals = dict.fromkeys(MEASURES, F.max)

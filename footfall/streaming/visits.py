@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import floor_to
 from footfall.operators.visits import MAX_PAUSE_MS, with_visit_no
-from footfall.sinks import FolderTable, Layout, Table
+from footfall.sinks import FolderTable, Table, layouts
 from footfall.sources.queue import Queue
 from footfall.streaming.ingest import with_event_time
 from footfall.streaming.job import Batch, LiveJob, delivered_hits
 from footfall.streaming.memory import Memory
 
-_VISITS = Layout("uvid string, start_time timestamp, end_time timestamp, hits bigint", key=("uvid", "start_time"))
-
 # A visit only ever grows, so these folds always give its current state.
 _VISIT = {"start_ms": F.min, "end_ms": F.max, "hits": F.max}
 
@@ -32,7 +30,7 @@ class FinishedVisits(LiveJob):
     max_pause_ms: int = MAX_PAUSE_MS
     wait: str = "5 hours"
 
-    layout = _VISITS
+    layout = layouts.VISITS
     output_mode = "append"
     emits_on_watermark = True
     # Without this, Spark would send every single hit of a hot visitor to one task.
@@ -67,7 +65,7 @@ class VisitTable(LiveJob):
     table: FolderTable
     max_pause_ms: int = MAX_PAUSE_MS
 
-    layout = _VISITS
+    layout = layouts.VISITS
 
     def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
         self._memory = Memory(spark, checkpoint, ["uvid", "slot_ms"], {"slot_hits": F.count("own_ms")}, _VISIT)

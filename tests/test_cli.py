@@ -47,13 +47,24 @@ def test_from_an_export_through_the_live_job_to_reports(spark, run, tiny_dir, tm
 
     table = FolderTable(spark, str(history), layouts.HISTORY)
     before = rows_of(table.read())
-    run("compact", "history", table=history)
+    run("compact", table=history)
     assert rows_of(table.read()) == before
 
     run("report", "daily_site_report", data=tmp_path, output=tmp_path / "daily")
     assert spark.read.parquet(str(tmp_path / "daily")).where("hit_date IN ('2024-02-20', '2024-03-27')").count() == 2
 
 
+def test_compacting_tells_tables_apart_by_their_columns(spark, run, tmp_path):
+    assert len({frozenset(layout.columns) for layout in layouts.ALL}) == len(layouts.ALL)
+    flags = FolderTable(spark, str(tmp_path / "flags"), layouts.NEW_ID_FLAGS)
+    for value in (0, 1):
+        flags.upsert(spark.createDataFrame([(7, value, value)], flags.layout.schema))
+    run("compact", table=tmp_path / "flags")
+    assert rows_of(spark.read.parquet(str(tmp_path / "flags/version=000002/rows")).drop("load")) == [(7, 1, 1)]
+    with pytest.raises(ValueError, match="no table"):
+        run("compact", table=tmp_path)
+
+
 def test_the_kpi_commands(spark, run, tiny_dir, tmp_path):
     history, runs = f"{tiny_dir}/hit_history.parquet", f"{tiny_dir}/kpi_runs.parquet"
 

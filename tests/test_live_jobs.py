@@ -12,6 +12,7 @@ from footfall.jobs.traffic import TrafficTables
 from footfall.operators.flags import FLAGS
 from footfall.plans import facts, feed, live
 from footfall.sinks import FolderTable, layouts, open_table
+from footfall.sources.queue import KafkaQueue, kafka_messages
 from footfall.sources.tables import CELLS, read_table
 from footfall.streaming.alerts import AddressRateAlerts
 from footfall.streaming.half_days import ClosedHalfDays, EstimatedHalfDays
@@ -127,6 +128,19 @@ def test_the_traffic_job_remembers_across_clean_stops(spark, stage):
     assert_rows(tables.facts.read().select("msg_id", *FLAGS), expected)
 
 
+def test_across_kafka_partitions_the_earlier_batch_counts_as_earlier(spark, stage, monkeypatch):
+    # No broker here: the queue folder stands in for a topic, with ids made up as 100 * offset + partition.
+    records = stage.feed.queue.deliveries(spark).selectExpr(
+        "int(msg_id % 100) AS partition", "msg_id div 100 AS offset", "received_at AS timestamp", "binary(line) value"
+    )
+    monkeypatch.setattr(KafkaQueue, "deliveries", lambda *_: kafka_messages(records))
+    stage.feed.send([message(900, line(at(10)))])
+    stage.feed.send([message(101, line(at(20))), message(201, line(at(5)))])
+    tables = TrafficTables.under(spark, str(stage.folder))
+    drain(TrafficFacts(tables).start(spark, KafkaQueue("broker.example:9092", "hits"), stage.checkpoint, NO_PAUSE))
+    assert_rows(tables.facts.read().select("date", "uv", "newcust"), [(at(10), 1, 1), (at(20), 0, 0), (at(5), 1, 0)])
+
+
 def test_a_failed_write_stops_the_job_and_the_restart_fills_the_gap(spark, stage, monkeypatch):
     def fail(rows, load):
         raise OSError("the database is down")
