@@ -37,12 +37,8 @@ _ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# On a mounted file system, Spark's default way to commit a checkpoint file starts several processes each time.
-_PLAIN_RENAMES = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
+# On a mounted file system, Hadoop already keeps a checksum beside every file.
+_NO_SECOND_CHECKSUM = {"spark.sql.streaming.checkpoint.fileChecksum.enabled": "false"}
 
 log = logging.getLogger(__name__)
 
@@ -149,7 +145,7 @@ class LiveJob(ABC):
         settings = {
             **self.settings,
             **_ROCKSDB_STATE,
-            **(_PLAIN_RENAMES if Folder(spark, checkpoint).is_mounted() else {}),
+            **(_NO_SECOND_CHECKSUM if Folder(spark, checkpoint).is_mounted() else {}),
             "spark.sql.streaming.noDataMicroBatches.enabled": str(self.emits_on_watermark).lower(),
             "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         }
