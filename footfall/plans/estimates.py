@@ -14,41 +14,62 @@ from footfall.sources.tables import read_table
 
 
 def approx_unique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated visitors, sessions and addresses per hour, day and month."""
+    """Estimated visitors, sessions and addresses per hour, day and month.
+
+    Needs no shuffle of ids, and is typically within one percent. Page views are exact.
+    """
     return sketches.unique_counts(read_hits(spark, data_dir))
 
 
 def approx_page_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a visitor sketch per page and day, and estimate each page's weekly reach from those."""
+    """Store a visitor sketch per page and day, and estimate each page's weekly reach from those.
+
+    Daily counts cannot be added up, since visitors return; sketches can, without reading the hits again.
+    """
     summaries = new_table(spark, "page-summaries", layouts.PAGE_SUMMARIES)
     summaries.replace(sketches.page_day_summaries(read_hits(spark, data_dir)))
     return sketches.weekly_reach(summaries.read())
 
 
 def approx_session_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated sessions and mean depth for every five-hour window."""
+    """Estimated sessions and mean depth for every five-hour window.
+
+    A cheap stand-in for the exact backfill when only depth is wanted: it keeps no row per session.
+    """
     return sketches.sliding_depth(read_hits(spark, data_dir))
 
 
 def approx_session_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of session time per day."""
+    """The estimated median and tail of session time per day.
+
+    A few endless sessions own the mean; the median tells what a usual session is like.
+    """
     return sketches.session_time_quantiles(read_hits(spark, data_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses, visitors, sessions and pages with about a hundredth of all hits or more."""
+    """The addresses, visitors, sessions and pages with about a hundredth of all hits or more.
+
+    Finds the gateways, probes and blank cookies that distort reports, in one pass and little memory.
+    """
     return sketches.heavy_hitters(read_hits(spark, data_dir))
 
 
 def approx_new_id_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a Bloom filter of the known visitors and addresses, and screen those of the messages against it."""
+    """Store a Bloom filter of the known visitors and addresses, and screen those of the messages against it.
+
+    An id that fails the screen is certainly new, so only the others need a lookup in the store.
+    """
     id_filter = new_table(spark, "id-filter", layouts.ID_FILTER)
     known_ids.build_id_filter(read_stored(spark, data_dir), id_filter)
     return known_ids.screen_messages(read_table(spark, data_dir, "hit_messages"), id_filter)
 
 
 def session_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all hits of a repeatable tenth of the sessions, and return those sessions."""
+    """Store all hits of a repeatable tenth of the sessions, and return those sessions.
+
+    For trying out reports quickly. Sessions are kept whole, as sampling single hits would bend every KPI.
+    """
     sample = new_table(spark, "sample", layouts.HISTORY)
     store.draw_sample(read_stored(spark, data_dir), sample)
     return session_totals(valid_hits(sample.read())).select("ssid", "hits", "pages", "duration_ms")

@@ -26,14 +26,22 @@ def _tables_with_history(spark: SparkSession, data_dir: str) -> TrafficTables:
 
 
 def traffic_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the messages through the live job, on top of the stored hits, and return the fact table."""
+    """Run the messages through the live job, on top of the stored hits, and return the fact table.
+
+    This is the production path: lines are parsed, flagged, stored and quarantined batch by batch. Each hit
+    gets one row of 0/1 measures, so that any later report is a plain sum.
+    """
     tables = _tables_with_history(spark, data_dir)
     replay(TrafficFacts(tables), read_table(spark, data_dir, "hit_messages"))
     return tables.facts.read()
 
 
 def traffic_facts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the messages in one batch, on top of the stored hits, and return the fact table."""
+    """Load the messages in one batch, on top of the stored hits, and return the fact table.
+
+    For sites that load on a schedule, or to work off a backlog. The facts equal those of the live job, and
+    the new hits are added to the history.
+    """
     tables = _tables_with_history(spark, data_dir)
     traffic.load(read_table(spark, data_dir, "hit_messages"), tables)
     return tables.facts.read()
@@ -52,7 +60,11 @@ SELECT msg_id, {sql.FACT_COLUMNS} FROM facts"""
 
 
 def traffic_facts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts of the whole message archive, computed in one batch as from an empty store."""
+    """The facts of the whole message archive, computed in one batch as from an empty store.
+
+    For a first installation, or after the counting rules have changed. The fact table is replaced; the
+    history is not touched.
+    """
     tables = _empty_tables(spark)
     traffic.backfill(read_table(spark, data_dir, "hit_messages"), tables.facts, tables.quarantine)
     return tables.facts.read()
@@ -62,7 +74,11 @@ ARCHIVE_FACTS_SQL = f"WITH {sql.MESSAGE_HITS}, {sql.facts()} SELECT msg_id, {sql
 
 
 def traffic_facts_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table, made anew from the hit store."""
+    """The fact table, made anew from the hit store.
+
+    The way back when facts were lost or doubled and the messages are gone. Hits count in the order in which
+    they were stored, and are keyed by their row key.
+    """
     table = new_table(spark, "facts", layouts.FACTS_BY_ROW_KEY)
     traffic.rebuild(read_stored(spark, data_dir), table)
     return table.read()
@@ -72,7 +88,11 @@ STORED_FACTS_SQL = f"WITH {sql.STORED_HITS}, {sql.facts()} SELECT row_key, {sql.
 
 
 def traffic_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crash the live job midway, resume it, and count each message's rows in its three tables."""
+    """Crash the live job midway, resume it, and count each message's rows in its three tables.
+
+    A rehearsal of recovery: the job dies with a batch written but not committed, so Spark delivers it twice.
+    Each hit must still have one fact and one history row, and each other message one quarantine row.
+    """
     messages, tables = read_table(spark, data_dir, "hit_messages"), _empty_tables(spark)
     crash_and_resume(TrafficFacts(tables), spark, queue_of(messages), new_folder(spark, "checkpoint"))
     return delivery_audit(messages, tables)
@@ -86,7 +106,11 @@ FROM lines LEFT JOIN facts USING (msg_id)"""
 
 
 def ingest_to_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both jobs in a row: stream the messages into empty tables, then report on each scheduled run from those."""
+    """Both jobs in a row: stream the messages into empty tables, then report on each scheduled run from those.
+
+    Shows the whole chain working together. One row per run that saw a hit, with the summed measures and the
+    KPIs of its five hours.
+    """
     tables, reports = _empty_tables(spark), new_table(spark, "run-reports", layouts.RUN_REPORTS)
     replay(TrafficFacts(tables), read_table(spark, data_dir, "hit_messages"))
     kpis.catch_up(tables.history.read(), read_table(spark, data_dir, "kpi_runs"), reports, facts=tables.facts.read())

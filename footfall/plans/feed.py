@@ -13,7 +13,11 @@ from footfall.sources.tables import CELLS, read_table
 
 
 def parse_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each well-formed message as a typed hit."""
+    """Each well-formed message as a typed hit.
+
+    The first step of every job on the queue. A redelivered message counts once; a line that was sent twice is
+    two hits.
+    """
     return parsing.parse_hits(read_table(spark, data_dir, "hit_messages"), CELLS)
 
 
@@ -21,7 +25,11 @@ PARSED_HITS_SQL = f"WITH {sql.MESSAGE_HITS} SELECT msg_id, {sql.CELLS} FROM hits
 
 
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table: each malformed message with the reason."""
+    """The quarantine table: each malformed message with the reason.
+
+    A bad line must neither stop a job nor vanish. It is kept untouched, so that it can be mended and sent
+    again.
+    """
     table = new_table(spark, "quarantine", layouts.QUARANTINE)
     store.quarantine_malformed(read_table(spark, data_dir, "hit_messages"), table)
     return table.read()
@@ -33,7 +41,11 @@ SELECT msg_id, {sql.utc("received_at")} AS received_at, reason, line FROM lines
 
 
 def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The malformed lines that can be mended without guessing, ready to be sent again."""
+    """The malformed lines that can be mended without guessing, ready to be sent again.
+
+    One row per mended message, with its fault and the repair. Lines that were cut off or have no time stay in
+    quarantine.
+    """
     return repairs.mended_lines(parsing.malformed_lines(read_table(spark, data_dir, "hit_messages")))
 
 
@@ -62,7 +74,10 @@ WHERE filled > 16 AND regexp_full_match(split_part(f[16], '_', 3), '[0-9]{{13}}'
 
 
 def feed_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Redeliveries, malformed lines and odd ids per hour of arrival."""
+    """Redeliveries, malformed lines and odd ids per hour of arrival.
+
+    A broken tracking script or collector shows here before it shows in the traffic figures.
+    """
     return feed.hourly_quality(read_table(spark, data_dir, "hit_messages"))
 
 
@@ -81,7 +96,10 @@ GROUP BY 1"""
 
 
 def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late and how far out of order hits were stored, day by day."""
+    """How late and how far out of order hits were stored, day by day.
+
+    The percentiles say how long a report or a watermark has to wait to see nearly all of its hits.
+    """
     return feed.arrival_delays(read_hits(spark, data_dir))
 
 

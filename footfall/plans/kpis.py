@@ -16,7 +16,11 @@ AS_OF = "2024-03-08 20:00:00"
 
 
 def session_kpi_job(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF) -> DataFrame:
-    """The KPI table after one run of the scheduled job."""
+    """The KPI table after one run of the scheduled job.
+
+    Tells how engaged visitors were in the five hours before ``as_of``. One row, or none if the window has no
+    hit.
+    """
     table = new_table(spark, "kpis", layouts.KPIS)
     kpis.publish(read_stored(spark, data_dir), table, as_of)
     return table.read()
@@ -31,7 +35,10 @@ SELECT epoch_ms(stime_ms) AS stime, {sql.KPIS} FROM sessions GROUP BY stime_ms""
 
 
 def session_kpi_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The KPI table with a row for each start of the scheduler, from the hits stored by then."""
+    """The KPI table with a row for each start of the scheduler, from the hits stored by then.
+
+    Fills in runs that were missed, with just the figures that they would have published at the time.
+    """
     table = new_table(spark, "kpis", layouts.RUN_KPIS)
     kpis.catch_up(read_stored(spark, data_dir), read_table(spark, data_dir, "kpi_runs"), table)
     return table.read()
@@ -46,7 +53,11 @@ SELECT run_id, epoch_ms(stime_ms) AS stime, {sql.KPIS} FROM sessions GROUP BY AL
 
 
 def kpi_late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the runs as they first saw their windows, correct them for late hits, and return the corrections."""
+    """Publish the runs as they first saw their windows, correct them for late hits, and return the corrections.
+
+    A run cannot count hits that are still on their way. One row per run that missed any, with their number
+    and the KPIs of the complete window.
+    """
     history, schedule = read_stored(spark, data_dir), read_table(spark, data_dir, "kpi_runs")
     table = new_table(spark, "kpis", layouts.RUN_KPIS)
     kpis.catch_up(history, schedule, table)
@@ -63,7 +74,11 @@ FROM sessions GROUP BY ALL HAVING sum(late) > 0"""
 
 
 def session_kpis_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The KPI table, backfilled for every hour of the history."""
+    """The KPI table, backfilled for every hour of the history.
+
+    Gives a gapless series for charts in one pass, where running the scheduled job for each hour would read
+    every hit five times.
+    """
     table = new_table(spark, "kpis", layouts.WINDOW_KPIS)
     kpis.backfill(read_stored(spark, data_dir), table)
     return table.read()
@@ -73,7 +88,11 @@ SLIDING_KPIS_SQL = f"WITH {sql.STORED_HITS}, {sql.SLIDING_WINDOWS} {sql.SLIDING_
 
 
 def kpi_window_edge_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much the windows' edges, by cutting sessions, raise the bounce rate and shorten the session time."""
+    """How much the windows' edges, by cutting sessions, raise the bounce rate and shorten the session time.
+
+    A session that enters a window with its last hit looks like a bounce. One row per hourly window, with both
+    views side by side.
+    """
     return window_edge_bias(read_hits(spark, data_dir))
 
 

@@ -27,7 +27,11 @@ def _final_table(spark: SparkSession, data_dir: str, job_type: type, **parameter
 
 
 def history_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hit store, fed from the queue alone."""
+    """The hit store, fed from the queue alone.
+
+    For sites that need the hits but no live facts. The message id ends each row key, so equal hits never
+    overwrite each other.
+    """
     history = new_table(spark, "history", layouts.HISTORY)
     job = HistoryIngest(history, new_table(spark, "quarantine", layouts.QUARANTINE))
     replay(job, read_table(spark, data_dir, "hit_messages"))
@@ -42,7 +46,10 @@ FROM hits"""
 
 
 def stream_first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One event for each first appearance: of a visitor or session in a half-day, of a visitor or address ever."""
+    """One event for each first appearance: of a visitor or session in a half-day, of a visitor or address ever.
+
+    Counting these events gives exact distinct counts in any tool that can count rows.
+    """
     return _final_table(spark, data_dir, FirstSightings)
 
 
@@ -55,7 +62,10 @@ UNION SELECT 'newip', cip, 0 FROM hits"""
 
 
 def stream_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly traffic totals, corrected as late hits arrive."""
+    """Hourly traffic totals, corrected as late hits arrive.
+
+    The table for a live dashboard: one row per hour with the sums of the five measures.
+    """
     return _final_table(spark, data_dir, HourlyTraffic)
 
 
@@ -65,7 +75,11 @@ SELECT date_trunc('hour', epoch_ms(sstime)) AS hour_start, {sql.MEASURE_SUMS} FR
 
 
 def stream_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state of every session."""
+    """The current state of every session.
+
+    One row per session id, with its hits, depth, times, and first and last page, for looking at sessions
+    while they run.
+    """
     return _final_table(spark, data_dir, SessionTable)
 
 
@@ -78,7 +92,11 @@ FROM hits GROUP BY ssid"""
 
 
 def stream_session_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-hour session KPIs of every hour, kept current straight from the queue."""
+    """The five-hour session KPIs of every hour, kept current straight from the queue.
+
+    Replaces the scheduled job where its hourly delay is too long. Late hits correct their own windows, so
+    nothing needs restating.
+    """
     return _final_table(spark, data_dir, SlidingKpis)
 
 
@@ -86,7 +104,10 @@ LIVE_KPIS_SQL = f"WITH {sql.MESSAGE_HITS}, {sql.SLIDING_WINDOWS} {sql.SLIDING_KP
 
 
 def stream_inactivity_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visits formed by pauses, joined where a late hit bridges two."""
+    """Visits formed by pauses, joined where a late hit bridges two.
+
+    One row per visit, open ones included, for sites whose session ids cannot be trusted.
+    """
     return _final_table(spark, data_dir, VisitTable)
 
 
@@ -102,7 +123,11 @@ def stream_finished_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct line that is a hit, once."""
+    """Each distinct line that is a hit, once.
+
+    Spares later jobs both the queue's redeliveries and the browser's resends. The copy that arrived first is
+    passed on.
+    """
     return _final_table(spark, data_dir, ResendFilter).select("msg_id", "received_at", "uvid", "ssid", "sstime")
 
 
@@ -113,7 +138,10 @@ FROM hits QUALIFY msg_id = min(msg_id) OVER (PARTITION BY line)"""
 
 
 def stream_late_hit_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hit with its route: on time, too late for a KPI window, or from a clock in the future."""
+    """Each hit with its route: on time, too late for a KPI window, or from a clock in the future.
+
+    Keeps hits that would disturb published figures out of the main table, without losing them.
+    """
     on_time, diverted = (new_table(spark, name, LateHitRouter.layout) for name in ("on-time", "diverted"))
     replay(LateHitRouter(on_time, diverted), read_table(spark, data_dir, "hit_messages"))
     return on_time.read().unionByName(diverted.read()).select("msg_id", "sstime", "mark_ms", "route")
@@ -131,7 +159,11 @@ FROM marked"""
 
 
 def stream_new_ids_with_expiry(spark: SparkSession, data_dir: str, span: timedelta = timedelta(days=7)) -> DataFrame:
-    """For each hit, whether its visitor and its address are new within the last ``span``."""
+    """For each hit, whether its visitor and its address are new within the last ``span``.
+
+    The form of ``newcust`` and ``newip`` whose state stays bounded: an id that stays away for longer is
+    forgotten, and new again.
+    """
     slack = clock_setback(read_table(spark, data_dir, "hit_messages"))
     return _final_table(spark, data_dir, NewIdsWithExpiry, span=span, clock_slack=slack)
 
@@ -148,7 +180,11 @@ FROM arrivals h"""
 
 
 def stream_ip_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for each client address and minute with ten hits or more."""
+    """An alert for each client address and minute with ten hits or more.
+
+    Points at scrapers and floods while they last. The number of visitors tells a busy gateway from a single
+    client.
+    """
     return _final_table(spark, data_dir, AddressRateAlerts)
 
 
@@ -160,10 +196,17 @@ FROM hits GROUP BY 1, 2 HAVING count(*) >= 10"""
 
 
 def stream_closed_half_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals of the half-days that ended over two days before the newest believable hit."""
+    """The totals of the half-days that ended over two days before the newest believable hit.
+
+    For readers who need final figures that never change. Hits that come after their half-day was published
+    are dropped.
+    """
     return _final_table(spark, data_dir, ClosedHalfDays)
 
 
 def stream_approx_unique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated visitors, sessions and addresses per half-day."""
+    """Estimated visitors, sessions and addresses per half-day.
+
+    The state is three small sketches per half-day, however many ids there are. Page views are exact.
+    """
     return _final_table(spark, data_dir, EstimatedHalfDays)

@@ -21,7 +21,10 @@ steps AS (
 
 
 def page_exits_and_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often sessions end on each page, and how long visitors stay on it."""
+    """How often sessions end on each page, and how long visitors stay on it.
+
+    Finds the pages on which the site loses people. A session's last hit has no measurable stay.
+    """
     return navigation.exits_and_dwell(read_hits(spark, data_dir))
 
 
@@ -33,7 +36,10 @@ FROM steps GROUP BY urlname"""
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moves from page to page, with their probabilities."""
+    """The moves from page to page, with their probabilities.
+
+    The site as visitors walk it, reloads included. Probabilities add up to 1 for each page that is left.
+    """
     return navigation.transitions(read_hits(spark, data_dir))
 
 
@@ -45,7 +51,10 @@ FROM steps WHERE next_page IS NOT NULL GROUP BY urlname, next_page"""
 
 
 def top_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most common whole routes through the site."""
+    """The hundred most common whole routes through the site.
+
+    Shows the journeys worth designing for. Reloads are left out, and no route is shortened.
+    """
     return navigation.top_paths(read_hits(spark, data_dir))
 
 
@@ -60,7 +69,10 @@ FROM paths GROUP BY path QUALIFY path_rank <= 100"""
 
 
 def page_funnel(spark: SparkSession, data_dir: str, steps: Sequence[str] = PURCHASE_STEPS) -> DataFrame:
-    """How many sessions pass the given pages in order; by default, from the home page to a purchase."""
+    """How many sessions pass the given pages in order; by default, from the home page to a purchase.
+
+    One row per step, whose ``conversion`` shows where sessions drop out.
+    """
     return navigation.funnel(read_hits(spark, data_dir), steps)
 
 
@@ -80,12 +92,18 @@ FROM (SELECT *, (SELECT count(DISTINCT ssid) FROM reached r WHERE r.step_no = w.
 
 
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's PageRank over the moves that visitors made."""
+    """Each page's PageRank over the moves that visitors made.
+
+    Unlike views, this also rewards pages that important pages lead to. Scores add up to 1.
+    """
     hits = read_hits(spark, data_dir)
     return graphs.page_rank(navigation.pages(hits), navigation.links(hits)).withColumnRenamed("node", "urlname")
 
 
 def page_click_distance(spark: SparkSession, data_dir: str, start: str = HOME_PAGE) -> DataFrame:
-    """How many clicks each page lies from the start page, along moves that visitors made."""
+    """How many clicks each page lies from the start page, along moves that visitors made.
+
+    Finds pages that are buried deep, and those, with a null distance, that nobody reached from there.
+    """
     hits = read_hits(spark, data_dir)
     return graphs.distances(navigation.pages(hits), navigation.links(hits), start).withColumnRenamed("node", "urlname")

@@ -19,30 +19,49 @@ VERDICTS_CUTOFF = "2024-03-27 00:00:00"
 
 
 def bounce_prediction(spark: SparkSession, data_dir: str, cutoff: Instant = HITS_CUTOFF) -> DataFrame:
-    """The chance that a session bounces, told from its first hit."""
+    """The chance that a session bounces, told from its first hit.
+
+    Lets the site step in while the visitor is still there. One row per session that began after the cutoff.
+    """
     return predict_bounces(read_hits(spark, data_dir), cutoff)
 
 
 def visitor_return_prediction(spark: SparkSession, data_dir: str, cutoff: Instant = HITS_CUTOFF) -> DataFrame:
-    """The chance that a visitor comes back within a week."""
+    """The chance that a visitor comes back within a week.
+
+    Tells whom a reminder might win back. One row per visitor seen before the cutoff.
+    """
     return predict_returns(read_hits(spark, data_dir), cutoff)
 
 
 def hourly_traffic_forecast(spark: SparkSession, data_dir: str, cutoff: Instant = HITS_CUTOFF) -> DataFrame:
-    """The page views and visitors of each hour of the week after the cutoff."""
+    """The page views and visitors of each hour of the week after the cutoff.
+
+    For planning capacity and maintenance hours. Each forecast stands next to the actual count.
+    """
     return forecast_week(read_hits(spark, data_dir), cutoff)
 
 
 def robot_visitor_scoring(spark: SparkSession, data_dir: str, cutoff: Instant = VERDICTS_CUTOFF) -> DataFrame:
-    """The chance that a visitor is a robot."""
+    """The chance that a visitor is a robot.
+
+    Carries the verdicts on a few visitors over to all, so that reports can leave robots out.
+    """
     return score_robots(read_hits(spark, data_dir), read_table(spark, data_dir, "visitor_labels"), cutoff)
 
 
 def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visitors in five groups of like behaviour."""
+    """Visitors in five groups of like behaviour.
+
+    Groups by number of sessions and session KPIs, which tells one-time bouncers from regulars and deep
+    readers.
+    """
     return segment_visitors(read_hits(spark, data_dir))
 
 
 def next_page_suggestions(spark: SparkSession, data_dir: str, cutoff: Instant = HITS_CUTOFF) -> DataFrame:
-    """The three likeliest next pages for every page."""
+    """The three likeliest next pages for every page.
+
+    For links and prefetching. Rarely seen pages borrow the habits of their section.
+    """
     return suggest_next_pages(read_hits(spark, data_dir), cutoff)

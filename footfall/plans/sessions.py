@@ -16,7 +16,10 @@ sessions AS (
 
 
 def session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's hits, depth, duration and bounce."""
+    """Each session's hits, depth, duration and bounce.
+
+    The table behind the KPIs, for finding the sessions that explain an odd average.
+    """
     return sessions.session_stats(read_hits(spark, data_dir))
 
 
@@ -28,7 +31,10 @@ FROM sessions"""
 
 
 def landing_page_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session KPIs by landing page."""
+    """The session KPIs by landing page.
+
+    Shows which entry pages lose their visitors at once.
+    """
     return sessions.kpis_by_landing_page(read_hits(spark, data_dir))
 
 
@@ -38,7 +44,11 @@ SELECT landing_page, count(*) AS sessions, {sql.KPIS} FROM sessions GROUP BY lan
 
 
 def new_vs_returning_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session KPIs of new and of returning visitors, day by day."""
+    """The session KPIs of new and of returning visitors, day by day.
+
+    A wave of newcomers moves the site's averages without anyone behaving differently; this keeps the two
+    apart.
+    """
     return sessions.kpis_by_visitor_type(read_hits(spark, data_dir))
 
 
@@ -51,7 +61,10 @@ FROM sessions GROUP BY 1, 2"""
 
 
 def session_depth_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions by depth, with exact percentiles of their duration."""
+    """Sessions by depth, with exact percentiles of their duration.
+
+    Means hide that most sessions are short and a few endless. One row per number of distinct pages.
+    """
     return sessions.depth_distribution(read_hits(spark, data_dir))
 
 
@@ -65,7 +78,10 @@ FROM sessions GROUP BY pages"""
 
 
 def shared_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Session ids that several visitors use, and which the KPIs therefore take for one session."""
+    """Session ids that several visitors use, and which the KPIs therefore take for one session.
+
+    One row per such id, with the session time and the bounces that its visitors would have had apart.
+    """
     return sessions.shared_sessions(read_hits(spark, data_dir))
 
 
@@ -78,7 +94,10 @@ FROM sessions s JOIN own USING (ssid) GROUP BY ALL HAVING count(*) > 1"""
 
 
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most sessions open at once in each hour."""
+    """The most sessions open at once in each hour.
+
+    What the site must be sized for. A session is open from its first hit to its last.
+    """
     return sessions.peak_concurrency(read_hits(spark, data_dir))
 
 
@@ -94,7 +113,11 @@ FROM loads GROUP BY 1"""
 
 
 def sessionize_by_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each visitor's visits, cut at pauses of more than 30 minutes."""
+    """Each visitor's visits, cut at pauses of more than 30 minutes.
+
+    A second view of sessions that does not rely on the browser's ids; ``session_ids`` shows where the two
+    disagree.
+    """
     return visits.visits(read_hits(spark, data_dir))
 
 

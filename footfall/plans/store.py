@@ -23,7 +23,11 @@ EXPIRY_CUTOFF = "2024-03-04 00:00:00"
 def history_range_scan(
     spark: SparkSession, data_dir: str, end_time: Instant = SCAN_END, key_pattern: str = WELL_FORMED_KEY
 ) -> DataFrame:
-    """Stored rows from the start of the half-day up to ``end_time`` whose key matches the pattern."""
+    """Stored rows from the start of the half-day up to ``end_time`` whose key matches the pattern.
+
+    For looking into one visitor's or session's recent hits by hand; keys begin with the time, so little is
+    read.
+    """
     return history.range_scan(read_stored(spark, data_dir), end_time, key_pattern)
 
 
@@ -36,7 +40,11 @@ WHERE row_key >= ({epoch_ms(SCAN_END)} // {sql.HALF_DAY} * {sql.HALF_DAY})::VARC
 def history_window_scan(
     spark: SparkSession, data_dir: str, as_of: Instant = WINDOW_END, length_ms: int = KPI_WINDOW_MS
 ) -> DataFrame:
-    """File the stored hits by date, and read a trailing window back from only the dates it touches."""
+    """File the stored hits by date, and read a trailing window back from only the dates it touches.
+
+    This is how the KPI job reads its five hours from a store of years. Rows that are no usable hits are set
+    aside.
+    """
     table = new_table(spark, "history", layouts.HISTORY)
     set_aside = new_table(spark, "unusable-rows", layouts.UNUSABLE_HISTORY)
     store.import_hits(read_stored(spark, data_dir), table, set_aside)
@@ -50,7 +58,11 @@ WHERE sstime >= {epoch_ms(WINDOW_END) - sql.WINDOW} AND sstime < {epoch_ms(WINDO
 
 
 def history_column_lookup(spark: SparkSession, data_dir: str, column: str = "cip", value: str = GATEWAY) -> DataFrame:
-    """All stored rows in which one cell has the given value."""
+    """All stored rows in which one cell has the given value.
+
+    For tracing an address or a visitor through all time. Text must match exactly, and an unknown column is an
+    error.
+    """
     return history.column_lookup(read_stored(spark, data_dir), column, value)
 
 
@@ -58,7 +70,11 @@ COLUMN_LOOKUP_SQL = f"SELECT row_key, {sql.CELLS} FROM hit_history WHERE cip = '
 
 
 def history_scan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each request, whether its visitor or session was seen earlier in the half-day."""
+    """For each request, whether its visitor or session was seen earlier in the half-day.
+
+    Answers a whole table of questions in one pass over the store. Invalid requests keep their row, with null
+    answers.
+    """
     return requests.answer_scans(read_table(spark, data_dir, "scan_requests"), read_stored(spark, data_dir))
 
 
@@ -81,7 +97,10 @@ FROM scan_requests LEFT JOIN answers USING (request_id)"""
 
 
 def history_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each request, whether its value has ever been stored in that cell."""
+    """For each request, whether its value has ever been stored in that cell.
+
+    One pass serves all requests, each with its number of matches and when the first and last were stored.
+    """
     asked = read_table(spark, data_dir, "lookup_requests")
     return requests.answer_lookups(asked, read_stored(spark, data_dir))
 
@@ -100,12 +119,20 @@ FROM lookup_requests LEFT JOIN answers USING (lookup_id)"""
 
 
 def history_decode_puts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pending writes, decoded into one row per key."""
+    """The pending writes, decoded into one row per key.
+
+    Turns an export of a wide-column store, which is lists of versioned bytes, into rows. Each cell comes from
+    its newest write.
+    """
     return cells.decode_puts(read_table(spark, data_dir, "history_puts"))
 
 
 def history_merge_puts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store after the pending writes are upserted, each row with the ``outcome`` of the merge."""
+    """The store after the pending writes are upserted, each row with the ``outcome`` of the merge.
+
+    Applies corrections cell by cell without rewriting the table. A write fills gaps, but never replaces a
+    newer value.
+    """
     table = new_table(spark, "history", layouts.HISTORY)
     store.import_rows(read_stored(spark, data_dir), table)
     outcomes = store.merge_puts(read_table(spark, data_dir, "history_puts"), table).select("row_key", "outcome")
@@ -113,7 +140,11 @@ def history_merge_puts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the store without copies, and return each kept row's key with the size of its group."""
+    """Rewrite the store without copies, and return each kept row's key with the size of its group.
+
+    Browsers and retries store one hit under several keys, which inflates page views and hides bounces. The
+    row stored first is kept.
+    """
     kept = new_table(spark, "history", layouts.HISTORY_WITH_COPIES)
     store.drop_resends(read_stored(spark, data_dir), kept)
     return kept.read().select("row_key", "stored_at", "copies")
@@ -125,7 +156,11 @@ FROM hit_history h QUALIFY row_number() OVER (PARTITION BY {sql.CELLS} ORDER BY
 
 
 def history_expiry(spark: SparkSession, data_dir: str, cutoff: Instant = EXPIRY_CUTOFF) -> DataFrame:
-    """Rewrite the store without rows from before ``cutoff``, and return the ids that are remembered instead."""
+    """Rewrite the store without rows from before ``cutoff``, and return the ids that are remembered instead.
+
+    Keeps the store at a fixed age. Visitors and addresses that occur only in old rows are saved, so that they
+    do not count as new when they return.
+    """
     kept, expired_ids = new_table(spark, "history", layouts.HISTORY), new_table(spark, "expired", layouts.EXPIRED_IDS)
     store.expire(read_stored(spark, data_dir), cutoff, kept, expired_ids)
     return expired_ids.read()
@@ -141,7 +176,10 @@ WHERE id_value IS NOT NULL GROUP BY ALL"""
 
 
 def first_seen_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry of visitors and addresses, built from the store and then brought up to date from the messages."""
+    """The registry of visitors and addresses, built from the store and then brought up to date from the messages.
+
+    One row per id with its first and last sighting answers whether it is new without a scan of the store.
+    """
     registry = new_table(spark, "registry", layouts.REGISTRY)
     known_ids.build_registry(read_stored(spark, data_dir), registry)
     known_ids.merge_into_registry(read_table(spark, data_dir, "hit_messages"), registry)

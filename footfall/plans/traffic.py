@@ -14,7 +14,10 @@ SITE_ZONE = "America/New_York"
 
 
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five traffic measures by hour, day and month."""
+    """The five traffic measures by hour, day and month.
+
+    The site's standard traffic report. Hours add up to days and days to months.
+    """
     return traffic.rollup(measure_parts(read_hits(spark, data_dir), STORE_ORDER))
 
 
@@ -25,7 +28,10 @@ FROM (SELECT *, unnest(['hour', 'day', 'month']) AS grain FROM facts) GROUP BY A
 
 
 def traffic_by_local_period(spark: SparkSession, data_dir: str, zone: str = SITE_ZONE) -> DataFrame:
-    """Page views, unique visitors and visits per half-day and day of the site's own time zone."""
+    """Page views, unique visitors and visits per half-day and day of the site's own time zone.
+
+    A site's day is not UTC's. Periods follow the wall clock, also on the days when it changes.
+    """
     return traffic.by_local_period(read_hits(spark, data_dir), zone)
 
 
@@ -52,7 +58,11 @@ FROM older GROUP BY ALL"""
 
 
 def unique_visitor_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each half-day's summed ``uv`` is above its true number of visitors."""
+    """Why each half-day's summed ``uv`` is above its true number of visitors.
+
+    Explains the gap to anyone who compares the two: it is made of late hits, tied times and malformed session
+    ids.
+    """
     return traffic.uv_overcount(read_hits(spark, data_dir))
 
 
@@ -74,7 +84,11 @@ FROM causes GROUP BY half_day_ms"""
 
 
 def daily_site_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per day: traffic counts next to session KPIs."""
+    """One line per day: traffic counts next to session KPIs.
+
+    The summary for the morning mail. Visitors, sessions and addresses are exact distinct counts, and sessions
+    are cut at midnight.
+    """
     return traffic.daily_report(read_hits(spark, data_dir))
 
 
@@ -89,7 +103,10 @@ SELECT * FROM counts JOIN (SELECT hit_date, {sql.KPIS} FROM sessions GROUP BY hi
 
 
 def top_pages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten most viewed pages."""
+    """Each day's ten most viewed pages.
+
+    Shows what drew the traffic, with each page's visitors, sessions and share of the day's views.
+    """
     return traffic.top_pages(read_hits(spark, data_dir))
 
 
@@ -102,7 +119,11 @@ FROM hits GROUP BY hit_date, urlname QUALIFY page_rank <= 10"""
 
 
 def traffic_anomaly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rushes and outages: each hour against the same hour of the seven days before."""
+    """Rushes and outages: each hour against the same hour of the seven days before.
+
+    Empty hours are listed too, since an outage leaves no rows. The baseline is a median, so one odd day does
+    not move it.
+    """
     return traffic.anomalous_hours(read_hits(spark, data_dir))
 
 

@@ -10,7 +10,10 @@ from footfall.sources.history import read_hits, read_stored
 
 
 def rolling_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily, weekly and four-week active visitors."""
+    """Exact daily, weekly and four-week active visitors.
+
+    One row per date. ``stickiness``, the daily over the four-week count, tells habit from reach.
+    """
     return visitors.rolling_active(read_hits(spark, data_dir))
 
 
@@ -24,7 +27,10 @@ GROUP BY d.hit_date"""
 
 
 def visitor_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each day's new visitors are back on each later day."""
+    """How many of each day's new visitors are back on each later day.
+
+    Shows whether the site keeps the visitors that it wins.
+    """
     return visitors.retention_cohorts(read_hits(spark, data_dir))
 
 
@@ -39,7 +45,10 @@ FROM hits JOIN cohorts USING (uvid) GROUP BY 1, 2, 4"""
 
 
 def visitor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A lifetime summary of each visitor."""
+    """A lifetime summary of each visitor.
+
+    Their first and last hit, reach, favourite page and own session KPIs, as a base for targeting and support.
+    """
     return visitors.visitor_profiles(read_hits(spark, data_dir))
 
 
@@ -55,7 +64,11 @@ SELECT * FROM counts JOIN (SELECT uvid, {sql.KPIS} FROM sessions GROUP BY uvid)
 
 
 def client_ip_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A summary of each client address, which tells gateways from heavy visitors."""
+    """A summary of each client address, which tells gateways from heavy visitors.
+
+    To be read before an address is blocked: ``top_share`` is the part of its hits that its busiest visitor
+    made.
+    """
     return visitors.address_profiles(read_hits(spark, data_dir))
 
 
@@ -68,7 +81,10 @@ FROM (SELECT *, count(*) OVER (PARTITION BY cip, uvid) AS sent FROM facts) GROUP
 
 
 def burst_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visitors who made ten hits or more within a minute."""
+    """Visitors who made ten hits or more within a minute.
+
+    No person reads that fast, and such visitors inflate page views and depth. One row each, with their peak.
+    """
     return visitors.bursts(read_hits(spark, data_dir))
 
 
@@ -102,7 +118,10 @@ SELECT hit_date, audience, sum(hits)::BIGINT AS pv, count(*) AS sessions, {sql.K
 
 
 def visitor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visitor ids grouped by the addresses they share, as cleared cookies and second devices split one person."""
+    """Visitor ids grouped by the addresses they share, as cleared cookies and second devices split one person.
+
+    The number of clusters is a lower estimate of the number of people. Busy gateways link nobody.
+    """
     return visitors.identity_clusters(read_stored(spark, data_dir))
 
 
