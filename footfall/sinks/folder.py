@@ -135,8 +135,9 @@ class FolderTable:
     def _publish(self, folder: Folder, rows: DataFrame, load: str | None) -> None:
         partition_by = self.layout.partition_by
         if partition_by:
-            # Rebalancing gives few files per partition and splits a hot one; sorted keys let scans skip pages.
-            rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *self.layout.key)
+            # Ranges give few files per partition and spread a hot one; sorted keys let scans skip files and pages.
+            order = [*partition_by, *self.layout.key]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         if published := folder.publish(rows, load or uuid.uuid4().hex, partition_by):
             log.info("wrote %s", published.path)
 

@@ -61,7 +61,8 @@ def unbundle(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 class Batch:
     """One micro-batch, for use in a ``with`` block.
 
-    Its ``name`` is the same when Spark delivers it again, so tables can refuse the repeat.
+    Its ``name`` is the same when Spark delivers it again, so tables can refuse the repeat. Once its rows
+    are taken, ``size`` is their number and ``messages`` the number of messages among them.
     """
 
     def __init__(self, spark: SparkSession, number: int):

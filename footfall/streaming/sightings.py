@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import as_event_time, floor_to
@@ -20,6 +20,9 @@ from footfall.streaming.memory import Memory, first_appearances
 
 _ID = ["id_value", "id_kind"]
 
+# To bound its clock's setback, an archive is summed up in this many rows.
+_STRETCHES = 10_000
+
 
 def _micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
@@ -112,8 +115,18 @@ def _arrivals(hits: DataFrame) -> DataFrame:
 
 
 def clock_setback(messages: DataFrame) -> timedelta:
-    """The furthest that ``received_at`` lies behind that of an earlier message."""
-    arrivals = messages.select(F.lit(0).alias("feed"), "msg_id", F.unix_micros("received_at").alias("arrived_us"))
-    ordered = in_order(arrivals.distinct(), ["feed"], ["msg_id"]).with_earlier("max", latest_us="arrived_us").rows
-    setback = ordered.agg(F.max(F.col("latest_us") - F.col("arrived_us"))).first()[0]
-    return timedelta(microseconds=max(setback or 0, 0))
+    """A bound on how far ``received_at`` ever lies behind that of an earlier message.
+
+    It compares the first and last times of stretches of the queue, so no message has to be shuffled.
+    """
+    first_id, last_id = messages.agg(F.min("msg_id"), F.max("msg_id")).first()
+    if first_id is None:
+        return timedelta(0)
+    stretch = F.width_bucket("msg_id", F.lit(first_id), F.lit(last_id), _STRETCHES).alias("stretch")
+    arrived = F.unix_micros("received_at")
+    setbacks = (
+        messages.groupBy(stretch)
+        .agg(F.min(arrived).alias("earliest"), F.max(arrived).alias("latest"))
+        .select((F.max("latest").over(Window.orderBy("stretch")) - F.col("earliest")).alias("setback"))
+    )
+    return timedelta(microseconds=setbacks.agg(F.max("setback")).first()[0])

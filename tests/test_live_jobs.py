@@ -22,7 +22,7 @@ from footfall.streaming.sessions import SessionTable, SlidingKpis
 from footfall.streaming.sightings import FirstSightings, NewIdsWithExpiry, clock_setback
 from footfall.streaming.traffic import HourlyTraffic, TrafficFacts
 from footfall.streaming.visits import FinishedVisits, VisitTable
-from tests.compare import assert_matches_sql, assert_rows, run_sql
+from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.conftest import settings
 from tests.made_up import MIDNIGHT, Feed, at, awkward_messages, line, message, messages, session, visitor, write_tables
 from tests.test_estimates import HALF_DAY_COUNTS_SQL, assert_close_counts
@@ -183,6 +183,15 @@ def test_a_finished_visit_is_published_once_and_a_wrong_clock_finishes_none(stag
     assert_rows(table.read(), [(visitor(1), at(10), at(70), 3), (visitor(1), at(101), at(101), 1)])
 
 
+def test_finished_visits_are_the_true_ones_if_no_hit_is_too_late(stage, awkward_dir):
+    table, far_ahead = stage.table(FinishedVisits.layout), epoch_ms("2024-12-31")
+    stage.rough_ride(FinishedVisits(table, wait="60 days"))
+    stage.run(FinishedVisits(table, wait="60 days"), [message(10**9, line(far_ahead), far_ahead)])
+    true_visits = rows_of(run_sql(f"FROM ({live.VISIT_TABLE_SQL}) WHERE year(start_time) = 2024", awkward_dir))
+    assert len(true_visits) > 100
+    assert_rows(table.read().where("year(start_time) = 2024"), true_visits)
+
+
 def test_a_late_hit_joins_two_visits_and_leaves_no_old_row(stage):
     table = stage.table(VisitTable.layout)
     stage.run(VisitTable(table), messages(*[line(at(minute)) for minute in (10, 40, 70, 130, 160, 191)]))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.sinks import FolderTable, Layout, folder, open_table
 from tests.compare import assert_rows
+from tests.conftest import settings
 
 LAYOUT = Layout("id bigint, day int, date timestamp", key=("id",), partition_by=("day",))
 
@@ -78,6 +79,14 @@ def test_a_write_that_fails_midway_raises_and_leaves_no_trace(spark, table, writ
     assert_rows(content(table), [(0, 0)])
 
 
+def test_a_hot_partition_is_written_by_many_tasks_in_separate_key_ranges(spark, files):
+    one_day = spark.range(8000).selectExpr("id", "1 AS day", "timestamp_millis(id) AS date")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        files.append(one_day)
+    per_file = files.read().groupBy(F.input_file_name()).agg(F.count("*"), F.max("id") - F.min("id") + 1).collect()
+    assert len(per_file) == 8 and all(count == span < 2000 for _, count, span in per_file)
+
+
 def test_an_upsert_can_take_keys_out(spark, files):
     files.append(rows(spark, (1, 1)))
     files.upsert(rows(spark, (2, 1), (3, 1)))
