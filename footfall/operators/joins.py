@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import BROADCAST_BYTES, setting, shuffle_width
+from footfall.session import BROADCAST_BYTES, MIN_PIECE_ROWS, setting, shuffle_width
 from footfall.workspace import checkpointed
 
 _BYTES_PER_VALUE = 16
+_SAMPLES_PER_PIECE = 32
 
 
 @dataclass(frozen=True)
@@ -22,6 +24,11 @@ class Measured:
     count: int
     fits_broadcast: bool
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows, marked for a broadcast if they fit."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+
 
 def measure(rows: DataFrame) -> Measured:
     """Count the rows and bytes of something materialized."""
@@ -29,8 +36,8 @@ def measure(rows: DataFrame) -> Measured:
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
             size += F.coalesce(F.octet_length(name), F.lit(0))
-        elif kind.startswith("array"):
-            size += F.coalesce(F.array_size(name), F.lit(0)).cast("bigint") * _BYTES_PER_VALUE
+        elif kind.startswith(("array", "struct", "map")):
+            size += F.coalesce(F.octet_length(F.to_json(name)), F.lit(0))
     count, total_size = rows.agg(F.count("*"), F.sum(size)).first()
     return Measured(rows, count, (total_size or 0) <= setting(rows.sparkSession, BROADCAST_BYTES))
 
@@ -38,15 +45,31 @@ def measure(rows: DataFrame) -> Measured:
 def lookup(
     rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` (``left`` or ``inner``) with a table of few rows per key: by broadcast if it fits, else salted.
+    """Join ``rows`` with a table of few rows per key: by broadcast if it fits, else with the hot keys salted.
 
-    The salted join spreads the rows of each key over tasks by the hash of ``spread_by``. A table row is
-    copied only to the salts that its key's rows have, so quiet keys are not multiplied.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A sample of ``rows`` finds the keys with
+    more than one task's share. Their rows are spread by the hash of ``spread_by``, and only their table
+    rows are copied. The sample decides nothing but where rows meet.
     """
     if not isinstance(table, Measured):
         table = measure(checkpointed(table))
-    if table.fits_broadcast:
-        return rows.join(F.broadcast(table.rows), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(rows.sparkSession))))
-    copies = salted.select(*keys, "_salt").distinct().join(table.rows, list(keys))
+    key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
+    hot, salts = ([], 1) if table.fits_broadcast else _hot_keys(rows, key)
+    if not hot:
+        return rows.join(table.hinted, list(keys), how)
+    ways = F.when(key.isin(hot), salts).otherwise(1).cast("bigint")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), ways))
+    copies = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: Column) -> tuple[list[int], int]:
+    """The hot values of ``key``, of which there are fewer than tasks, and how many tasks the hottest needs."""
+    spark = rows.sparkSession
+    width, min_piece_rows = shuffle_width(spark), setting(spark, MIN_PIECE_ROWS)
+    fraction = min(1.0, _SAMPLES_PER_PIECE / min_piece_rows)
+    counts = rows.select(key.alias("key")).sample(fraction, seed=1).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(width + 1).collect())
+    piece = max(min_piece_rows * fraction, largest.pop(None, 0) / width)
+    hot = [value for value, count in largest.items() if count > piece]
+    return hot, math.ceil(2 * max(largest.values(), default=0) / piece)

@@ -51,7 +51,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most
     return OrderedGroups(pieces, keys, order, is_split=True)
 
 
-def with_place(rows: DataFrame, name: str, value: Column, among: str, longest: int) -> DataFrame:
+def with_place(rows: DataFrame, name: str, value: Column, among: Column | str, longest: int) -> DataFrame:
     """Add how many elements of the sorted array ``among``, of at most ``longest``, are not above ``value``.
 
     This is a binary search, unrolled so that it stays in generated code, which an array filter would leave.
