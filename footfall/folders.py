@@ -29,6 +29,10 @@ class Folder:
         """Whether the folder is on a local disk or a network mount, and not behind HDFS or an object store."""
         return self._fs.getUri().getScheme() == "file"
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -94,3 +98,6 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)

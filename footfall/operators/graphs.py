@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup, measure
 from footfall.session import MIN_PIECE_ROWS, setting
-from footfall.workspace import checkpointed, written
+from footfall.workspace import checkpointed, scratch_space
 
 # This many PageRank steps run as one Spark query, which shuffles the edges only once for all of them.
 _STEPS_PER_CHECKPOINT = 8
@@ -112,17 +112,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     factor per pass on average, so even a long chain needs only logarithmically many.
     """
     merges = []
-    for seed in itertools.count():
-        edges = written(_both_ways(edges), "contracted-edges")
-        own, other = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("src", "dst"))
-        merge = measure(checkpointed(edges.groupBy("src").agg(F.min(F.least(own, other))["node"].alias("root"))))
-        if not merge.count:
-            break
-        merges.append(merge.rows)
-        # Twice: rename one end, and turn the edge around.
-        edges = edges.where(F.col("src") < F.col("dst"))
-        for _ in range(2):
-            edges = lookup(edges, merge, ["src"], spread_by=["dst"]).selectExpr("dst AS src", "root AS dst")
+    with scratch_space(edges.sparkSession) as save:
+        for seed in itertools.count():
+            edges = save(_both_ways(edges), "contracted-edges")
+            own, other = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("src", "dst"))
+            merge = measure(checkpointed(edges.groupBy("src").agg(F.min(F.least(own, other))["node"].alias("root"))))
+            if not merge.count:
+                break
+            merges.append(merge.rows)
+            # Twice: rename one end, and turn the edge around.
+            edges = edges.where(F.col("src") < F.col("dst"))
+            for _ in range(2):
+                edges = lookup(edges, merge, ["src"], spread_by=["dst"]).selectExpr("dst AS src", "root AS dst")
 
     roots = merges.pop() if merges else merge.rows
     for earlier in reversed(merges):

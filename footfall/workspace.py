@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -9,25 +10,35 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.folders import Folder
+from footfall.folders import Folder, OwnFolder
+from footfall.session import defaults
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# A written result never needs the shuffle files that led to it again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_THIS_RUN = f"footfall-{uuid.uuid4().hex}"
+
+Save = Callable[[DataFrame, str], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset. It then gets a folder that goes when the application ends.
+    """
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="footfall-")
+        folder = _run_folder(spark, tempfile.gettempdir()).path
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is written there is removed when the application ends."""
+    return f"{_run_folder(spark, shared_folder(spark)).path}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -39,17 +50,29 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet: compressed, and of a size that the optimizer knows."""
+    """Like ``checkpointed``, but as Parquet: compressed, and of a size that the optimizer knows.
+
+    The files last as long as the application, so this is for rows that a returned DataFrame still reads.
+    """
     return _through_parquet(rows.sparkSession, rows, new_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+def scratch_space(spark: SparkSession) -> Iterator[Save]:
     """Gives a function like ``written`` for a job's large intermediates, which are removed when the block ends."""
+    numbers = itertools.count()
     with Folder(spark, shared_folder(spark)).temporary() as folder:
-        yield lambda rows, name: _through_parquet(spark, rows, f"{folder.path}/{name}")
+        yield lambda rows, name: _through_parquet(spark, rows, f"{folder.path}/{name}-{next(numbers)}")
+
+
+def _run_folder(spark: SparkSession, parent: str) -> OwnFolder:
+    folder = OwnFolder(Folder(spark, parent), _THIS_RUN)
+    folder.create()
+    folder.remove_at_exit()
+    return folder
 
 
 def _through_parquet(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    with defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
