@@ -23,6 +23,7 @@ from footfall.llm.subwords import Bags, count_subwords
 _SIZES, _BITS = range(3, 6), 19
 _CONTRAST = np.array([-1.0, 1.0])
 _NEGLIGIBLE_PACE = 1e-4
+_TINY = 1e-12
 
 
 @dataclass(frozen=True)
@@ -30,14 +31,14 @@ class TrainingSettings:
     """The bounds of the labelled sample, and how the model is fitted to it.
 
     A few words make a text toxic and the rest is noise. So a vector learns at the full ``vector_rate`` only if its
-    n-gram leans to one class with a log-likelihood ratio of ``sure_evidence``. Below that, the rate falls with the
-    power ``caution``, which keeps the model from learning single texts by heart.
+    n-gram keeps to toxic texts, with a log-likelihood ratio of ``sure_evidence``. Below that, the rate falls with
+    the power ``caution``, which keeps the model from learning single texts by heart.
     """
 
     max_rows_per_class: int = 1_500
     max_bytes_per_class: int = 4 << 20
     dimensions: int = 8
-    steps: int = 100
+    steps: int = 300
     vector_rate: float = 1.0
     softmax_rate: float = 0.05
     sure_evidence: float = 12.0
@@ -54,7 +55,7 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        return _softmax(_averaging_bags(texts).times(self.embeddings) @ self.weights + self.bias)[:, 1]
+        return _softmax(_averaging(_counts(texts)).times(self.embeddings) @ self.weights + self.bias)[:, 1]
 
 
 def train_toxicity_model(
@@ -100,8 +101,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, settings: TrainingSettings = Trainin
     embeddings = np.zeros((1 << _BITS, settings.dimensions), np.float32)
     if len(set(toxic)) < 2:
         return ToxicityModel(embeddings, np.zeros((settings.dimensions, 2)), np.array([1.0, -1.0]))
-    bags = Bags.stacked([_averaging_bags(texts[chunk]) for chunk in text_chunks(texts)])
-    pace = _evidence(bags, toxic, settings.sure_evidence) ** settings.caution
+    counts = Bags.stacked([_counts(texts[chunk]) for chunk in text_chunks(texts)])
+    bags, pace = _averaging(counts), _evidence(counts, toxic, settings.sure_evidence) ** settings.caution
     moving = np.flatnonzero(pace > _NEGLIGIBLE_PACE)
     entries = np.flatnonzero(pace.take(bags.buckets) > _NEGLIGIBLE_PACE)
     rows, columns = np.searchsorted(bags.bounds, entries, "right") - 1, np.searchsorted(moving, bags.buckets[entries])
@@ -125,13 +126,17 @@ def fit(texts: pa.Array, toxic: np.ndarray, settings: TrainingSettings = Trainin
     return ToxicityModel(embeddings, weights, bias)
 
 
-def _evidence(bags: Bags, toxic: np.ndarray, sure: float) -> np.ndarray:
-    """For each bucket, from 0 to 1: the log-likelihood ratio that it prefers a class, relative to ``sure``."""
-    is_toxic = bags.per_entry(toxic > 0)
-    seen = np.stack([np.bincount(bags.buckets[side], minlength=1 << _BITS) for side in (~is_toxic, is_toxic)])
-    expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / max(1, seen.sum())
-    ratios = (seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
-    return (ratios / np.clip(ratios.max(), 1e-9, sure)).clip(0, 1).astype(np.float32)
+def _evidence(counts: Bags, toxic: np.ndarray, sure: float) -> np.ndarray:
+    """For each bucket, from 0 to 1: how surely, and how strongly, it leans to the toxic texts."""
+    is_toxic, damped = counts.per_entry(toxic > 0), 1 + np.log(counts.values)
+    seen = np.stack([np.bincount(counts.buckets[side], damped[side], 1 << _BITS) for side in (~is_toxic, is_toxic)])
+    seen += _TINY
+    expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / seen.sum()
+    clean_rate, toxic_rate = seen / seen.sum(axis=1, keepdims=True)
+    lean = (toxic_rate - clean_rate) / (toxic_rate + clean_rate)
+    in_several = np.bincount(counts.buckets[is_toxic], minlength=1 << _BITS) >= min(2, toxic.sum())
+    ratios = (seen * np.log(seen / expected)).sum(axis=0) * (in_several & (lean > 0))
+    return ((ratios / np.clip(ratios.max(), _TINY, sure)).clip(0, 1) * lean**2).astype(np.float32)
 
 
 class _Adam:
@@ -146,13 +151,17 @@ class _Adam:
         self.mean = 0.9 * self.mean + 0.1 * gradient
         self.square = 0.99 * self.square + 0.01 * gradient**2
         mean, square = self.mean / (1 - 0.9**self.steps), self.square / (1 - 0.99**self.steps)
-        self.values -= self.rate * mean / (np.sqrt(square) + 1e-12)
+        self.values -= self.rate * mean / (np.sqrt(square) + _TINY)
 
 
-def _averaging_bags(texts: pa.Array) -> Bags:
-    """Each text's n-grams with weights that add up to 1. Digits and ``@$*`` count as letters, which they stand for."""
-    bags = count_subwords(texts, _SIZES, _BITS, lambda character: character.isalnum() or character in "@$*")
-    return replace(bags, values=bags.values / bags.per_entry(row_sums(bags.values, bags.bounds)))
+def _counts(texts: pa.Array) -> Bags:
+    """Each text's n-grams. Digits and ``@$*`` count as letters, which they often stand for."""
+    return count_subwords(texts, _SIZES, _BITS, lambda character: character.isalnum() or character in "@$*")
+
+
+def _averaging(counts: Bags) -> Bags:
+    """The same bags with weights that add up to 1."""
+    return replace(counts, values=counts.values / counts.per_entry(row_sums(counts.values, counts.bounds)))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
