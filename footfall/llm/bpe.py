@@ -3,6 +3,9 @@
 A batch of texts is split by a pattern, and each distinct piece is encoded once. Pieces of similar length share
 a padded matrix. In each step every row merges its leftmost pair of the lowest rank, the matrix is compacted by
 one column, and the ranks of the two new pairs come from a hash table.
+
+The ids equal those of the tiktoken library. The exception are letters so new to Unicode that the ``regex`` module
+knows them and tiktoken does not yet; around those, the pattern can split differently.
 """
 
 from __future__ import annotations
