@@ -1,7 +1,8 @@
 """Repeated passages, found by sliding spans of sentences.
 
-A span starts at every sentence. All spans are hashed and joined across the corpus, and the sentences under
-each occurrence of a span but its first are removed. Only hashes and positions pass through that join.
+A span starts at every sentence. All spans are hashed, equal ones from the whole corpus meet in one shuffle, and
+the sentences under each occurrence of a span but its first are removed. Only hashes and positions pass through
+that shuffle, and a span that very many documents share is spread over tasks.
 """
 
 from __future__ import annotations
@@ -18,13 +19,12 @@ from pyspark.sql import functions as F
 from footfall.llm.batches import Columns, mapped, text_chunks
 from footfall.llm.columns import id_rank, unused_name, whole_text
 from footfall.llm.words import Words, split_at_blanks
-from footfall.operators.joins import lookup, measure
+from footfall.operators.ordered import in_order
 from footfall.workspace import scratch_space, written
 
 _IS_STOP = np.isin(np.arange(256), list(b".!?"))
 _IS_CLOSING = np.isin(np.arange(256), list(b"\"')]"))
 _SECOND_BASE = 0xC2B2AE3D27D4EB4F
-_SPAN = ["hash_1", "hash_2"]
 
 
 @dataclass(frozen=True)
@@ -67,16 +67,10 @@ def remove_repeated_spans(docs: DataFrame, rules: SpanRules = SpanRules()) -> Da
     key, cuts, data = (unused_name(docs, name) for name in ("_key", "_cuts", "_data"))
     with scratch_space(docs.sparkSession) as save:
         spans = save(mapped(texts, fields, find_spans), "spans")
-        fresh = spans.where(~F.col("is_echo"))
-        shared = (
-            fresh.groupBy(_SPAN)
-            .agg(F.min("id_rank").alias("first"), F.max("id_rank").alias("last"))
-            .where(F.col("first") < F.col("last"))
-            .drop("last")
-        )
         repeats = written(
-            lookup(fresh, measure(save(shared, "shared-spans")), _SPAN, spread_by=["id_rank"], how="inner")
-            .where(F.col("id_rank") > F.col("first"))
+            in_order(spans.where(~F.col("is_echo")), ["hash_1", "hash_2"], ["id_rank"])
+            .with_earlier("min", first="id_rank")
+            .rows.where(F.col("id_rank") > F.col("first"))
             .drop("first")
             .unionByName(spans.where("is_echo"))
             .groupBy(F.struct("id_rank", "text_hash").alias(key))
