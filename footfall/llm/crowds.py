@@ -46,7 +46,8 @@ def index_crowds(texts: DataFrame, similarity: Similarity, save: Save) -> DataFr
             size, remaining = np.diff(bounds)[row], bounds[row + 1] - np.arange(len(row))
             room = remaining * (100 + similarity.percent) // similarity.percent - size
             useful = (100 * room >= similarity.percent * size) & (seen[rarest_first] > 1)
-            yield hashes[rarest_first[useful]].view(np.int64), rows["doc_id"].take(row[useful]), size[useful], room[useful]
+            shingles = hashes[rarest_first[useful]].view(np.int64)
+            yield shingles, rows["doc_id"].take(row[useful]), size[useful], room[useful]
 
     entries = save(mapped(texts, "shingle bigint, doc_id bigint, size bigint, room bigint", prefixes), "prefixes")
     lists = (

@@ -142,7 +142,8 @@ def search(
         if item in leaks[text]:
             continue
         reach = math.ceil(rules.stretch * len(index.words[item])) + len(index.answers[item])
-        nearby = words.hashes[max(words.bounds[text], first - reach) : min(words.bounds[text + 1], first + size + reach)]
+        start, end = words.bounds[text : text + 2]
+        nearby = words.hashes[max(start, first - reach) : min(end, first + size + reach)]
         if evidence := _confirm(nearby, index.words[item], index.answers[item], space.idf, rules):
             leaks[text][item] = index.ids[item], cosine, *evidence
     return [list(found.values()) for found in leaks]

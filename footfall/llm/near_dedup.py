@@ -58,12 +58,10 @@ def group_near_duplicates(
         placed = with_component(sets, components, "doc_id", "component", spread_by="set_digest")
         grouped = placed.where(F.col("component") != F.col("last_id")).select("set_digest", "component")
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-        return written(
-            lookup(signed, measure(save(grouped, "grouped-sets")), ["set_digest"], spread_by=["doc_id"]).select(
-                "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-            ),
-            "near-duplicates",
-        )
+        kept = F.col("component_id").eqNullSafe(F.col("doc_id"))
+        rows = lookup(signed, measure(save(grouped, "grouped-sets")), ["set_digest"], spread_by=["doc_id"])
+        rows = rows.select("doc_id", "n_shingles", component.alias("component_id"))
+        return written(rows.withColumn("kept", kept), "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:

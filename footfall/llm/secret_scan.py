@@ -109,7 +109,7 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source", thre
         return F.when(finding["score"] >= threshold, MASK).otherwise(value)
 
     shown = F.zip_with(F.col(pieces)["values"], findings, masked)
-    rejoined = F.array_join(F.zip_with(F.col(pieces)["gaps"], shown, lambda gap, value: F.concat_ws("", gap, value)), "")
+    rejoined = F.concat_ws("", F.zip_with(F.col(pieces)["gaps"], shown, lambda gap, value: F.concat_ws("", gap, value)))
     return (
         docs.withColumn(pieces, _pieces())
         .withColumn(findings, F.transform(F.transform(_candidates(F.col(pieces)), described), scored))

@@ -111,17 +111,17 @@ def fit(texts: pa.Array, toxic: np.ndarray, settings: TrainingSettings = Trainin
     random = np.random.default_rng(0)
     vectors = 0.1 * pace[moving, None] * random.standard_normal((len(moving), settings.dimensions))
     weights, bias = random.standard_normal((settings.dimensions, 2)), np.zeros(2)
-    rates = settings.vector_rate * pace[moving, None], settings.softmax_rate, settings.softmax_rate
-    optimizers = [_Adam(values, rate) for values, rate in zip((vectors, weights, bias), rates)]
+    for_vectors = _Adam(vectors, settings.vector_rate * pace[moving, None])
+    for_weights, for_bias = _Adam(weights, settings.softmax_rate), _Adam(bias, settings.softmax_rate)
     for _ in range(settings.steps):
         # Of two classes only the difference between the logits matters, which spares a pass for each dimension.
         towards_toxic = weights @ _CONTRAST
         margins = np.bincount(rows, shares * (vectors @ towards_toxic)[columns], len(toxic)) + bias @ _CONTRAST
         errors = importance * (_softmax(np.outer(margins, [0, 1]))[:, 1] - toxic)
         per_ngram = np.bincount(columns, shares * errors[rows], len(moving))
-        gradients = np.outer(per_ngram, towards_toxic), np.outer(per_ngram @ vectors, _CONTRAST), errors.sum() * _CONTRAST
-        for optimizer, gradient in zip(optimizers, gradients):
-            optimizer.step(gradient)
+        for_weights.step(np.outer(per_ngram @ vectors, _CONTRAST))
+        for_vectors.step(np.outer(per_ngram, towards_toxic))
+        for_bias.step(errors.sum() * _CONTRAST)
     embeddings[moving] = vectors
     return ToxicityModel(embeddings, weights, bias)
 

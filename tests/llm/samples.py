@@ -50,7 +50,8 @@ def odd_documents(spark):
         (None, prose(5), "fr", "b", None),
         (6, "\x00 İ 漢字 🙂 123", None, "c", 7),
     ]
-    docs = table(spark, rows, doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64())
+    number, text = pa.int64(), pa.string()
+    docs = table(spark, rows, doc_id=number, text=text, lang=text, source=text, n_chars=number)
     return docs.selectExpr("*", *[f"'mine' AS `{name}`" for name in CLASHING])
 
 

@@ -40,7 +40,8 @@ def test_reworded_items_are_found_in_one_block_or_several(spark, tiny_dir, mediu
     for item, host in zip(items.collect(), hosts):
         # One word in five is dropped, replaced or followed by another.
         edits = ["", chance.choice(host), f"{{}} {chance.choice(host)}"]
-        reworded = [chance.choice(edits).replace("{}", word) if chance.random() < 0.2 else word for word in item.text.split()]
+        words = item.text.split()
+        reworded = [chance.choice(edits).replace("{}", word) if chance.random() < 0.2 else word for word in words]
         texts.append((item.item_id, " ".join([*host[:40], " ".join(reworded).title(), *host[40:]])))
     found = leaked_items(find_leaks(documents(spark, texts), items))
     assert np.mean([item_id in leaks for item_id, leaks in found.items()]) > 0.97

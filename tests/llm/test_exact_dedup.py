@@ -38,8 +38,8 @@ def test_a_huge_group_is_spread_over_ranges_and_joined_again(spark):
 
 
 def test_texts_that_differ_only_at_their_very_end_stay_apart(spark):
-    start = prose(1, 5000)
-    assert by_id(mark_copies(documents(spark, [start + "a", start + "b", start + "a"])), "keep_id") == {0: 0, 1: 1, 2: 0}
+    docs = documents(spark, [prose(1, 5000) + ending for ending in "aba"])
+    assert by_id(mark_copies(docs), "keep_id") == {0: 0, 1: 1, 2: 0}
 
 
 def test_odd_rows(spark):

@@ -12,7 +12,7 @@ from footfall.llm.arrays import bounds_of
 from footfall.llm.batches import summed
 from footfall.llm.sampling import sample_per_class, within_bytes
 from footfall.llm.words import split_at_blanks, split_terms
-from tests.llm.samples import documents, prose
+from tests.llm.samples import documents
 
 quick = settings(max_examples=100, deadline=None, database=None)
 texts = st.lists(st.text("ab \n\x0b\x1cÉé,\x00漢🙂", max_size=40), min_size=1, max_size=5)
@@ -72,7 +72,8 @@ def test_a_sum_in_two_levels_covers_every_text(spark, monkeypatch):
 
 
 def test_a_sample_keeps_to_its_bounds_and_has_all_of_a_small_class(spark):
-    rows = spark.range(5000).selectExpr("id", "if(id < 10, 'rare', if(id < 20, NULL, 'common')) AS kind", "'abcd' AS text")
+    kind = "if(id < 10, 'rare', if(id < 20, NULL, 'common')) AS kind"
+    rows = spark.range(5000).selectExpr("id", kind, "'abcd' AS text")
     sample = sample_per_class(rows.union(rows.limit(5)), "kind", F.col("id"), 100)
     assert dict(sample.groupBy("kind").count().collect()) == {"rare": 10, "common": 100}
     assert dict(within_bytes(sample, "kind", 200).groupBy("kind").count().collect()) == {"rare": 10, "common": 50}

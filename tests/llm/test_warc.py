@@ -32,7 +32,7 @@ def test_the_table_matches_sql(spark, small_dir):
 
 def test_copies_of_100_bytes_become_revisits(spark, as_if_huge, tmp_path):
     texts = ["x" * 99, "x" * 99, "y" * 100, *["é" * 50] * 200]
-    index = through_archives(spark, pages(spark, [(n, "http://a.example", text) for n, text in enumerate(texts)]), tmp_path)
+    index = through_archives(spark, pages(spark, [(n, "u", text) for n, text in enumerate(texts)]), tmp_path)
     kinds = [("response", None)] * 4 + [("revisit", 3)] * 199
     expected = [(n, len(text.encode()), digest(text), *kinds[n], True) for n, text in enumerate(texts)]
     assert_rows(index.drop("url"), expected)
@@ -54,7 +54,8 @@ def test_a_large_payload_comes_back_in_chunks_that_can_be_written_again(spark, t
 def test_memory_does_not_follow_the_size_of_a_record():
     size, count, archive = 1 << 16, 1000, io.BytesIO()
     tracemalloc.start()
-    write_records((Chunk("<id>", n, "WARC-Type: resource", b"", size * count, bytes(size)) for n in range(count)), archive)
+    chunks = (Chunk("<id>", n, "WARC-Type: resource", b"", size * count, bytes(size)) for n in range(count))
+    write_records(chunks, archive)
     read = sum(1 for _ in read_records(gzip.GzipFile(fileobj=io.BytesIO(archive.getvalue())), size))
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
@@ -63,10 +64,12 @@ def test_memory_does_not_follow_the_size_of_a_record():
 
 def test_foreign_and_damaged_archives(spark, tmp_path):
     # Made up for the test, and further down cut off on purpose.
-    record = b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID: <urn:x>\r\ncontent-length: 6\r\n\r\na\r\n\r\nb\r\n\r\n"
+    head = b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID: <urn:x>\r\ncontent-length: 6\r\n\r\n"
+    record = head + b"a\r\n\r\nb" + b"\r\n\r\n"
     (tmp_path / "plain.warc").write_bytes(record * 2)
     chunks = warc.read_archives(spark, str(tmp_path))
-    assert_rows(chunks.select("record_no", warc.header("WARC-Type"), "data"), [(n, "warcinfo", b"a\r\n\r\nb") for n in (0, 1)])
+    expected = [(number, "warcinfo", b"a\r\n\r\nb") for number in (0, 1)]
+    assert_rows(chunks.select("record_no", warc.header("WARC-Type"), "data"), expected)
     (tmp_path / "short.warc").write_bytes(record[:-7])
     with pytest.raises(Exception, match="short.warc is damaged"):
         warc.read_archives(spark, str(tmp_path)).collect()
@@ -76,7 +79,7 @@ def test_foreign_and_damaged_archives(spark, tmp_path):
 
 def test_odd_rows(spark, tmp_path):
     like_a_record, long_text = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", prose(1, 200_000)
-    rows = [(1, None, None), (2, "u\r\nX: y", like_a_record), (3, "", long_text), (3, "", long_text), (None, "u", long_text)]
+    rows = [(1, None, None), (2, "u\r\nX: y", like_a_record), *[(3, "", long_text)] * 2, (None, "u", long_text)]
     clashing = {name: F.lit("mine") for name in ("digest", "payload", "original", "_salt")}
     index = through_archives(spark, pages(spark, rows).withColumns(clashing), tmp_path / "odd")
     long_response = (3, digest(long_text), "response", None, "about:blank")
