@@ -12,6 +12,17 @@ DEVICE_WORDS = {
     "desktop": "desktop|windows|macintosh|x11",
 }
 
+# Each browser with what stands before its version. The first that matches counts, as most also name those below.
+BROWSER_TOKENS = {
+    "Edge": "Edg(?:e|A|iOS)?/",
+    "Opera": "OPR/",
+    "Samsung Internet": "SamsungBrowser/",
+    "Firefox": "(?:Firefox|FxiOS)/",
+    "Chrome": "(?:Chrome|CriOS)/",
+    "Safari": "AppleWebKit/.* Version/",
+    "Internet Explorer": "(?:MSIE |Trident/.* rv:)",
+}
+
 
 def device_class(user_agent: Column | str) -> Column:
     """One of ``DEVICE_WORDS``, or ``other`` for scripts, probes and the like."""
@@ -20,5 +31,9 @@ def device_class(user_agent: Column | str) -> Column:
 
 
 def browser(user_agent: Column | str) -> Column:
-    """The product that the text names first, with its major version."""
-    return F.regexp_extract(user_agent, "^[^ .]*", 0)
+    """One of ``BROWSER_TOKENS``, or else the product that the text names first, with its major version."""
+    known = [
+        F.concat(F.lit(f"{name}/"), F.nullif(F.regexp_extract(user_agent, f"{token}([0-9]+)", 1), F.lit("")))
+        for name, token in BROWSER_TOKENS.items()
+    ]
+    return F.coalesce(*known, F.regexp_extract(user_agent, "^[^ .]*", 0))

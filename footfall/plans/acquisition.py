@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.functions.browsers import DEVICE_WORDS
+from footfall.functions.browsers import BROWSER_TOKENS, DEVICE_WORDS
 from footfall.operators import acquisition
 from footfall.operators.parsing import parse_hits
 from footfall.plans import sql
@@ -54,6 +54,9 @@ def audience_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _DEVICE = " ".join(f"WHEN regexp_matches(agent, '{words}', 'i') THEN '{name}'" for name, words in DEVICE_WORDS.items())
+_KNOWN_BROWSERS = ", ".join(
+    f"'{name}/' || nullif(regexp_extract(agent, '{token}([0-9]+)', 1), '')" for name, token in BROWSER_TOKENS.items()
+)
 
 AUDIENCE_CUBE_SQL = f"""
 WITH {sql.MESSAGE_HITS},
@@ -62,7 +65,8 @@ sessions AS (
            lower(first(split_part(line, '|', 7) ORDER BY sstime, msg_id)) AS language
     FROM hits GROUP BY ssid),
 equipped AS (
-    SELECT *, CASE {_DEVICE} ELSE 'other' END AS device, split_part(split_part(agent, ' ', 1), '.', 1) AS browser
+    SELECT *, CASE {_DEVICE} ELSE 'other' END AS device,
+           coalesce({_KNOWN_BROWSERS}, split_part(split_part(agent, ' ', 1), '.', 1)) AS browser
     FROM sessions)
 SELECT device, browser, language, count(*) AS sessions, sum(hits)::BIGINT AS pv, {sql.KPIS}
 FROM equipped GROUP BY CUBE (device, browser, language) HAVING count(*) > 0"""

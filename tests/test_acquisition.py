@@ -1,5 +1,6 @@
 """Sources, campaigns and searches, on visitors worked out by hand."""
 
+from footfall.functions.browsers import browser
 from footfall.operators.acquisition import campaign_attribution, channel_kpis, search_terms
 from tests.compare import assert_rows
 from tests.made_up import at, hits, session, stored, visitor
@@ -40,3 +41,16 @@ def test_searches_are_decoded_and_followed_up(spark):
     elsewhere = stored(at(2), url="http://site.example/?q=no")
     rows = [search(0, "Caf%C3%A9"), search(1, "tea"), elsewhere, search(3, "café")]
     assert_rows(search_terms(hits(spark, rows), "/search"), [("café", 2, 1, 0.5, 0.5), ("tea", 1, 1, 0.0, 0.0)])
+
+
+def test_real_browsers_are_told_apart(spark):
+    webkit = "Mozilla/5.0 (Windows NT 10.0; Win64; x64) AppleWebKit/537.36 (KHTML, like Gecko)"
+    agents = [
+        (f"{webkit} Chrome/123.0.0.0 Safari/537.36", "Chrome/123"),
+        (f"{webkit} Chrome/123.0.0.0 Safari/537.36 Edg/122.0.2365.92", "Edge/122"),
+        (f"{webkit} Chrome/121.0.0.0 Safari/537.36 OPR/107.0.0.0", "Opera/107"),
+        ("Mozilla/5.0 (X11; Linux x86_64; rv:124.0) Gecko/20100101 Firefox/124.0", "Firefox/124"),
+        ("Mozilla/5.0 (iPhone) AppleWebKit/605.1.15 (KHTML, like Gecko) Version/17.4 Mobile Safari/604.1", "Safari/17"),
+        ("curl/8.5.0", "curl/8"),
+    ]
+    assert_rows(spark.createDataFrame(agents, "agent string, name string").select("agent", browser("agent")), agents)
