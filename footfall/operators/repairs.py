@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.parsing import CIP_FIELD, DETAIL_FIELDS, SESSION_FIELD, SSTIME_PIECE, accepted, split_lines
+from footfall.operators.parsing import CIP_FIELD, SESSION_FIELD, SSTIME_PIECE, accepted, split_lines
 
 
 def _fields(count: int) -> str:
@@ -14,25 +14,31 @@ def _fields(count: int) -> str:
 
 _UP_TO_TIME = rf"{_fields(SESSION_FIELD)}(?:[^|_]*_){{{SSTIME_PIECE}}}"
 
-# Each repair with the pattern of its fault and what replaces it. The first that gives a hit counts.
+# A stray separator could be in any field. It is surely in the title only if the page name before it is a path, the
+# charset and the screen size follow it, and it stands between blanks, which an address cannot hold.
+_TITLE_WITH_SEPARATOR = r"^([^|]*\|/[^|]*\|(?!/)[^|]* )\|(?= [^|]*\|[A-Za-z][\w-]*\|[0-9]+x[0-9]+\|)"
+
+# Each repair with the pattern of its fault and what replaces it.
 REPAIRS = {
     "time_in_seconds": (rf"^({_UP_TO_TIME}[0-9]{{10}})(?=[_|])", "$1" + "000"),
     "time_in_microseconds": (rf"^({_UP_TO_TIME}[0-9]{{13}})[0-9]{{3}}(?=[_|])", "$1"),
     "padded_time": (rf"^({_UP_TO_TIME}) *([0-9]{{13}}) *(?=[_|])", "$1$2"),
     "missing_address": (rf"^({_fields(CIP_FIELD - 1)}[^|]*)\|*\z", "$1|unknown"),
-    "separator_in_title": (rf"^({_fields(DETAIL_FIELDS['title'])}[^|]*)\|", "$1/"),
+    "separator_in_title": (_TITLE_WITH_SEPARATOR, "$1/"),
 }
 
 
 def mended_lines(quarantined: DataFrame) -> DataFrame:
-    """The quarantined messages that one ``repair`` turns into hits, with the mended ``line`` to send again."""
+    """The quarantined messages that exactly one ``repair`` turns into hits, with the mended ``line`` to send again."""
     attempts = [
-        F.struct(F.lit(rank).alias("rank"), F.lit(name).alias("repair"), F.regexp_replace("line", *edit).alias("line"))
-        for rank, (name, edit) in enumerate(REPAIRS.items())
+        F.struct(F.lit(name).alias("repair"), F.regexp_replace("line", *edit).alias("line"))
+        for name, edit in REPAIRS.items()
     ]
     tried = quarantined.select("msg_id", F.col("reason").alias("fault"), F.inline(F.array(*attempts)))
     return (
         accepted(split_lines(tried))
         .groupBy("msg_id", F.col("fault").alias("reason"))
-        .agg(F.min_by("repair", "rank").alias("repair"), F.min_by("line", "rank").alias("line"))
+        .agg(F.min("repair").alias("repair"), F.min("line").alias("line"), F.max("repair").alias("other"))
+        .where(F.col("repair") == F.col("other"))
+        .drop("other")
     )

@@ -61,6 +61,7 @@ times AS (
              WHEN regexp_full_match(t, '[0-9]{{16}}') THEN ('time_in_microseconds', t[:13])
              WHEN regexp_full_match(t, ' *[0-9]{{13}} *') THEN ('padded_time', trim(t)) END)
     FROM broken WHERE reason = 'bad_time')
+FROM (
 SELECT msg_id, reason, repair,
        array_to_string(f[:14] || [array_to_string(p[:2] || [ms] || p[4:], '_')] || f[16:], '|') AS line
 FROM times WHERE ms IS NOT NULL
@@ -69,8 +70,11 @@ SELECT msg_id, reason, 'missing_address', rtrim(line, '|') || '|unknown'
 FROM broken WHERE filled = 15 AND regexp_full_match(t, '[0-9]{{13}}')
 UNION ALL
 SELECT msg_id, reason, 'separator_in_title', array_to_string(f[:2] || [f[3] || '/' || f[4]] || f[5:], '|')
-FROM broken ANTI JOIN (SELECT msg_id FROM times WHERE ms IS NOT NULL) USING (msg_id)
-WHERE filled > 16 AND regexp_full_match(split_part(f[16], '_', 3), '[0-9]{{13}}')"""
+FROM broken
+WHERE filled > 16 AND regexp_full_match(split_part(f[16], '_', 3), '[0-9]{{13}}')
+  AND f[2] LIKE '/%' AND f[3] NOT LIKE '/%' AND f[3] LIKE '% ' AND f[4] LIKE ' %'
+  AND regexp_full_match(f[5], '[A-Za-z][A-Za-z0-9_-]*') AND regexp_full_match(f[6], '[0-9]+x[0-9]+')
+) QUALIFY count(*) OVER (PARTITION BY msg_id) = 1"""
 
 
 def feed_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,14 +55,18 @@ def test_a_redelivery_counts_once_and_a_resend_twice(spark):
 
 def test_only_unambiguous_faults_are_mended(spark):
     good = line(MIDNIGHT)
+    titled = good.replace("|x|x|x|", "|Tea|UTF-8|800x600|", 1)
     mendable = [
         (line(MIDNIGHT // 1000), "time_in_seconds", good),
         (line(MIDNIGHT * 1000 + 999), "time_in_microseconds", good),
         (line(f" {MIDNIGHT} _more"), "padded_time", line(f"{MIDNIGHT}_more")),
         (line(MIDNIGHT, cip="||"), "missing_address", line(MIDNIGHT, cip="unknown")),
-        (good.replace("|x|", "|Tea | Shop|", 1), "separator_in_title", good.replace("|x|", "|Tea / Shop|", 1)),
+        (titled.replace("Tea", "Tea | Shop"), "separator_in_title", titled.replace("Tea", "Tea / Shop")),
     ]
     hopeless = [None, "", good[:40], line("NaN"), line(MIDNIGHT // 1000, cip="")]
+    # A separator in the url, in the page name, or after the title.
+    strays = [("ple/", "ple/?f=red|blue"), ("ple/", "ple/?to=|/b"), ("|/a|", "|/a|b|"), ("|x|", "|x|y|")]
+    hopeless += [titled.replace(*stray, 1) for stray in strays]
     queue = frame(spark, "hit_messages", messages(*[text for text, *_ in mendable], *hopeless, good))
     assert_rows(mended_lines(malformed_lines(queue)).select("repair", "line"), [row[1:] for row in mendable])
 
