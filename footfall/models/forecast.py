@@ -9,41 +9,48 @@ from footfall.functions.clock import HOUR_MS, WEEK_MS, Instant, epoch_ms
 
 _WEEK_HOURS = WEEK_MS // HOUR_MS
 _MEASURES = ("pv", "visitors")
+# The share of the weight that an average leaves out at either end.
+_TRIMMED = 0.4
 
 
-def forecast_week(hits: DataFrame, start: Instant, weeks_learned: int = 4) -> DataFrame:
-    """The 168 hours from ``start``: actual ``pv`` and ``visitors``, and forecasts learned from the weeks before.
+def forecast_week(hits: DataFrame, start: Instant, half_life_days: float = 56) -> DataFrame:
+    """The 168 hours from ``start``: actual ``pv`` and ``visitors``, and forecasts learned from all earlier hours.
 
-    A forecast is the weekday's usual total times the hour's usual share of a day. Both are averages
-    without the extremes, so a rush or an outage in the past is not forecast to happen again. Days without
-    any hit are taken as not recorded.
+    A forecast is the weekday's usual total times the hour's usual share of a day. Both are averages without
+    the extremes, so a rush or an outage in the past is not forecast to happen again. A day's weight halves with
+    every ``half_life_days`` of its age, and is the share of its hours that have hits, so days that were hardly
+    recorded, or only reached by wrong clocks, hardly count.
     """
-    start_ms = epoch_ms(start)
-    calendar = hits.sparkSession.range(-weeks_learned * _WEEK_HOURS, _WEEK_HOURS, numPartitions=1).toDF("hour")
+    start_ms, hour = epoch_ms(start), F.col("hour")
     counted = (
-        hits.where(F.col("sstime").between(start_ms - weeks_learned * WEEK_MS, start_ms + WEEK_MS - 1))
+        hits.where(F.col("sstime") < start_ms + WEEK_MS)
         .groupBy(F.floor((F.col("sstime") - start_ms) / HOUR_MS).alias("hour"))
         .agg(F.count("*").alias("pv"), F.count_distinct("uvid").alias("visitors"))
     )
-    # From here on there is one row per hour of a few weeks, whatever the traffic.
-    hours = calendar.join(counted, "hour", "left").fillna(0).repartition(1)
-    hours = hours.withColumn("day", F.floor(F.col("hour") / 24))
+    # From here on there is one row per hour of the calendar, whatever the traffic.
+    days = counted.select(F.floor(hour / 24).alias("day")).union(hits.sparkSession.range(7)).distinct()
+    calendar = days.withColumn("hour", F.explode(F.sequence(24 * F.col("day"), 24 * F.col("day") + 23)))
+    same_day, hour_of_day = Window.partitionBy("day"), F.pmod(hour, F.lit(24))
+    weight = F.pow(2, F.col("day") / half_life_days) * F.count_if((hour < 0) & (F.col("pv") > 0)).over(same_day)
+    hours = calendar.join(counted, "hour", "left").fillna(0).repartition(1).withColumn("weight", weight)
     for measure in _MEASURES:
-        day_total = F.sum(F.when(F.col("hour") < 0, F.col(measure))).over(Window.partitionBy("day"))
-        hours = hours.withColumn("day_total", F.nullifzero(day_total))
-        usual_total = _usual(F.when(F.pmod("hour", F.lit(24)) == 0, F.col("day_total")), F.pmod("day", F.lit(7)))
-        usual_share = _usual(F.col(measure) / F.col("day_total"), F.pmod("hour", F.lit(24)))
-        hours = hours.withColumn(f"{measure}_forecast", F.coalesce(usual_total * usual_share, F.lit(0.0)))
-    return hours.where(F.col("hour") >= 0).select(
-        F.timestamp_millis(F.col("hour") * HOUR_MS + start_ms).alias("hour_start"),
+        hours = hours.withColumn("total", F.sum(measure).over(same_day))
+        hours = _with_usual(hours, "usual_total", F.col("total"), F.pmod("day", F.lit(7)))
+        hours = _with_usual(hours, "usual_share", F.try_divide(measure, "total"), hour_of_day, _TRIMMED / 4)
+        forecast = F.coalesce(F.col("usual_total") * F.col("usual_share"), F.lit(0.0))
+        hours = hours.withColumn(f"{measure}_forecast", forecast)
+    return hours.where(hour.between(0, _WEEK_HOURS - 1)).select(
+        F.timestamp_millis(hour * HOUR_MS + start_ms).alias("hour_start"),
         *_MEASURES,
         *[f"{measure}_forecast" for measure in _MEASURES],
     )
 
 
-def _usual(value: Column, season: Column) -> Column:
-    """The mean within a season, leaving out its highest and lowest value if there are more than two."""
+def _with_usual(hours: DataFrame, name: str, value: Column, season: Column, trimmed: float = _TRIMMED) -> DataFrame:
+    """Add the weighted mean within a season, without the ``trimmed`` share of the weight at either end."""
     same_season = Window.partitionBy(season)
-    count, total, low, high = (of(value).over(same_season) for of in (F.count, F.sum, F.min, F.max))
-    without_extremes = F.greatest(total - low - high, F.lit(0)) / (count - 2)
-    return F.when(count > 2, without_extremes).otherwise(F.try_divide(total, count))
+    total = F.sum("weight").over(same_season)
+    reached = F.sum("weight").over(same_season.orderBy(value, "hour"))
+    inside = F.least(reached, (1 - trimmed) * total) - F.greatest(reached - F.col("weight"), trimmed * total)
+    mean = F.try_divide(F.sum(F.col("inside") * value).over(same_season), F.sum("inside").over(same_season))
+    return hours.withColumn("inside", F.greatest(inside, F.lit(0))).withColumn(name, mean)

@@ -133,6 +133,11 @@ def test_one_rush_is_not_forecast_to_return(spark):
     assert_rows(forecast.select("pv_forecast"), [(1.0,)] * 168)
 
 
+def test_the_forecast_learns_from_hours_of_any_age(spark):
+    long_ago = [stored(MIDNIGHT - (10 * 168 + hour) * HOUR_MS) for hour in range(1, 169)]
+    assert_rows(forecast_week(made_up.hits(spark, long_ago), MIDNIGHT).select("pv_forecast"), [(1.0,)] * 168)
+
+
 def test_segments_are_tight(spark, data_dir):
     result = predictions.visitor_segments(spark, data_dir).toArrow()
     query = f"SELECT uvid, sessions, br, avgtime, avgdeep FROM ({VISITOR_PROFILES_SQL})"
