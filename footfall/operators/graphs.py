@@ -13,6 +13,9 @@ from footfall.workspace import checkpointed, scratch_space
 
 # This many PageRank steps run as one Spark query, which shuffles the edges only once for all of them.
 _STEPS_PER_CHECKPOINT = 8
+# A search this deep starts to build shortcuts, of which a node may have this many of each length.
+_PLAIN_SEARCH_STEPS = 8
+_MAX_SHORTCUTS = 4
 
 
 class _Graph:
@@ -90,18 +93,44 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 def distances(nodes: DataFrame, edges: DataFrame, start: str) -> DataFrame:
     """The fewest directed edges from ``start`` to each ``node``; null if there is no way.
 
-    A breadth-first search: each step follows the edges of only those nodes that the step before found.
+    A breadth-first search that writes only its frontier. If it goes deep, edges into settled nodes are dropped,
+    and what remains gets shortcuts of 2, 4, 8, ... edges wherever it is thin, so a chain takes logarithmically
+    many steps. A node that a shortcut reached too early goes into the frontier again, so distances stay exact.
     """
-    nodes, edges = checkpointed(nodes), checkpointed(edges.select("src", "dst"))
-    found = nodes.where(F.col("node") == start).withColumn("distance", F.lit(0))
-    for depth in itertools.count():
-        frontier = measure(found.where(F.col("distance") == depth).withColumnRenamed("node", "src"))
+    nodes = checkpointed(nodes)
+    edges = jumps = checkpointed(edges.selectExpr("src", "dst", "1 AS length"))
+    found = checkpointed(nodes.where(F.col("node") == start).withColumn("distance", F.lit(0)))
+    frontier = measure(found.withColumnRenamed("node", "src"))
+    for step in itertools.count(1):
         if not frontier.count:
             break
+        if step % _PLAIN_SEARCH_STEPS == 0:
+            found = checkpointed(_nearest(found))
+        if step == _PLAIN_SEARCH_STEPS:
+            edges = jumps = checkpointed(lookup(edges, found.selectExpr("node AS dst"), ["dst"], ["src"], "left_anti"))
+        elif step > _PLAIN_SEARCH_STEPS and 1 << (step - _PLAIN_SEARCH_STEPS) <= jumps.count():
+            jumps = _doubled(jumps)
+            edges = edges.unionByName(jumps)
         reached = lookup(edges, frontier, ["src"], spread_by=["dst"], how="inner")
-        candidates = found.unionByName(reached.selectExpr("dst AS node", "distance + 1 AS distance"))
-        found = checkpointed(candidates.groupBy("node").agg(F.min("distance").alias("distance")))
-    return nodes.join(found, "node", "left")
+        nearer = checkpointed(
+            _nearest(reached.selectExpr("dst AS node", "distance + length AS distance"))
+            .join(found.toDF("known", "before"), F.expr("node = known AND before <= distance"), "left_anti")
+        )
+        found, frontier = found.union(nearer), measure(nearer.withColumnRenamed("node", "src"))
+    return nodes.join(_nearest(found), "node", "left")
+
+
+def _nearest(reached: DataFrame) -> DataFrame:
+    return reached.groupBy("node").agg(F.min("distance").alias("distance"))
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Two jumps in a row as one, from and through nodes that have only few."""
+    thin = jumps.groupBy("src").count().where(F.col("count") <= _MAX_SHORTCUTS).select("src")
+    jumps = checkpointed(lookup(jumps, thin, ["src"], ["dst"], "left_semi"))
+    onward = measure(jumps.selectExpr("src AS dst", "dst AS beyond"))
+    twice = lookup(jumps, onward, ["dst"], ["src"], "inner").where("src != beyond")
+    return checkpointed(twice.selectExpr("src", "beyond AS dst", "2 * length AS length").distinct())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

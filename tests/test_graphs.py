@@ -5,6 +5,7 @@ from collections import deque
 import numpy as np
 import pytest
 
+from footfall.operators import graphs
 from footfall.operators.graphs import connected_components, distances, page_rank
 from footfall.plans import navigation
 from tests.compare import assert_rows, rows_of, run_sql
@@ -67,6 +68,14 @@ def test_distances_follow_direction_without_a_limit(spark, as_if_huge):
     assert_rows(distances(*frames(spark, nodes, edges), "2"), searched(nodes, edges, "2"))
 
 
+def test_a_chain_of_2000_pages_with_back_links_and_a_bypass_takes_tens_of_steps(spark, monkeypatch):
+    nodes, steps, nearest = [str(n) for n in range(2000)], [], graphs._nearest
+    edges = [(str(n), str(to), 1) for n in range(1999) for to in (n + 1, max(n - 1, 0), 0)] + [("700", "1500", 1)]
+    monkeypatch.setattr(graphs, "_nearest", lambda reached: steps.append(1) or nearest(reached))
+    assert_rows(distances(*frames(spark, nodes, edges), "0"), searched(nodes, edges, "0"))
+    assert len(steps) < 40
+
+
 def test_nothing_is_reached_from_a_page_without_hits(spark):
     assert_rows(distances(*frames(spark, "ab", [("a", "b", 1)]), "/index"), [("a", None), ("b", None)])
 
