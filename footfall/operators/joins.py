@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.session import BROADCAST_BYTES, MIN_PIECE_ROWS, setting, shuffle_width
@@ -43,33 +43,43 @@ def measure(rows: DataFrame) -> Measured:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a table of few rows per key: by broadcast if it fits, else with the hot keys salted.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A sample of ``rows`` finds the keys with
     more than one task's share. Their rows are spread by the hash of ``spread_by``, and only their table
-    rows are copied. The sample decides nothing but where rows meet.
+    rows are copied. The sample decides nothing but where rows meet, and is spared if a column of the table,
+    ``counted_in``, says how many rows each key has.
     """
     if not isinstance(table, Measured):
         table = measure(checkpointed(table))
+    if table.fits_broadcast:
+        return rows.join(F.broadcast(table.rows), list(keys), how)
     key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
-    hot, salts = ([], 1) if table.fits_broadcast else _hot_keys(rows, key)
+    if counted_in:
+        hot, salts = _hot_keys(table.rows.select(key, counted_in))
+    else:
+        fraction = min(1.0, _SAMPLES_PER_PIECE / setting(rows.sparkSession, MIN_PIECE_ROWS))
+        hot, salts = _hot_keys(rows.select(key, F.lit(1 / fraction)).sample(fraction, seed=1))
     if not hot:
-        return rows.join(table.hinted, list(keys), how)
+        return rows.join(table.rows, list(keys), how)
     ways = F.when(key.isin(hot), salts).otherwise(1).cast("bigint")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), ways))
     copies = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: Column) -> tuple[list[int], int]:
-    """The hot values of ``key``, of which there are fewer than tasks, and how many tasks the hottest needs."""
-    spark = rows.sparkSession
-    width, min_piece_rows = shuffle_width(spark), setting(spark, MIN_PIECE_ROWS)
-    fraction = min(1.0, _SAMPLES_PER_PIECE / min_piece_rows)
-    counts = rows.select(key.alias("key")).sample(fraction, seed=1).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(width + 1).collect())
-    piece = max(min_piece_rows * fraction, largest.pop(None, 0) / width)
-    hot = [value for value, count in largest.items() if count > piece]
+def _hot_keys(weights: DataFrame) -> tuple[list[int], int]:
+    """From keys and numbers of rows: the hot keys, which are fewer than tasks, and how many tasks the hottest needs."""
+    width = shuffle_width(weights.sparkSession)
+    totals = weights.toDF("key", "rows").rollup("key").agg(F.sum("rows").alias("rows"))
+    largest = dict(totals.orderBy(F.desc("rows")).limit(width + 1).collect())
+    piece = max(setting(weights.sparkSession, MIN_PIECE_ROWS), largest.pop(None, 0) / width)
+    hot = [key for key, rows in largest.items() if rows > piece]
     return hot, math.ceil(2 * max(largest.values(), default=0) / piece)

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.workspace import checkpointed
+
 # A band holds up to 65,536 different values; a year of milliseconds makes half a million bands.
 _BAND_BITS = 16
 
@@ -18,7 +20,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     of a band, and neither grows with the number of rows.
     """
     band = [*keys, "band"]
-    tallies = (
+    tallies = checkpointed(
         rows.groupBy(*keys, value).agg(F.count("*").alias("tally")).withColumn("band", F.shiftright(value, _BAND_BITS))
     )
     group = Window.partitionBy(*keys)

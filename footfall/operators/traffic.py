@@ -115,11 +115,14 @@ def top_pages(hits: DataFrame, pages_per_day: int = 10) -> DataFrame:
     dated = hits.withColumn("hit_date", date_of("sstime"))
     page = ["hit_date", "urlname"]
     by_views = Window.partitionBy("hit_date").orderBy(F.desc("count"), "urlname")
+    # A date's total is the row without a page. It comes first, and so has the rank 0.
     winners = (
-        dated.groupBy(page)
+        dated.groupingSets([page, ["hit_date"]], *page)
         .count()
-        .select(*page, F.row_number().over(by_views).alias("page_rank"))
-        .where(F.col("page_rank") <= pages_per_day)
+        .withColumn("place", F.row_number().over(by_views))
+        .where(F.col("place") <= pages_per_day + 1)
+        .select(*page, (F.col("place") - 1).alias("page_rank"), F.first("count").over(by_views).alias("date_pv"))
+        .where(F.col("page_rank") > 0)
     )
     return (
         lookup(dated, winners, page, spread_by=["row_key"], how="inner")
@@ -128,10 +131,8 @@ def top_pages(hits: DataFrame, pages_per_day: int = 10) -> DataFrame:
             F.count("*").alias("pv"),
             F.count_distinct("uvid").alias("visitors"),
             F.count_distinct("ssid").alias("sessions"),
+            (F.count("*") / F.max("date_pv")).alias("pv_share"),
         )
-        .join(dated.groupBy("hit_date").count(), "hit_date")
-        .withColumn("pv_share", F.col("pv") / F.col("count"))
-        .drop("count")
     )
 
 

@@ -6,11 +6,11 @@ slot, so its size is bound by the calendar and not by the visitor's traffic.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import MINUTE_MS, date_of, floor_to, hour_of_day
-from footfall.functions.ids import is_visitor_id
+from footfall.functions.ids import each_id, is_visitor_id
 from footfall.operators.graphs import connected_components
 from footfall.operators.history import first_hits
 from footfall.operators.joins import lookup
@@ -23,9 +23,16 @@ ACTIVE_SPANS_DAYS = (1, 7, 28)
 _WINDOWS_PER_BLOCK = 10
 
 
-def _commonest(value: str) -> Column:
-    """An aggregate over counted values: the one with the highest ``count``, the smallest on a tie."""
-    return F.min_by(value, F.struct(-F.col("count"), value))
+def _tallies(hits: DataFrame, key: str, columns: list[str]) -> GroupedData:
+    """From one scan, grouped by ``key``: a row for each ``id_value`` of each column, with its hits in that column."""
+    counted = hits.select(key, each_id(columns)).groupBy(key, "id_kind", "id_value").count()
+    by_column = {name: F.when(F.col("id_kind") == name, F.col("count")) for name in columns}
+    return counted.withColumns(by_column).groupBy(key)
+
+
+def _most_tallied(column: str) -> Column:
+    """An aggregate over ``_tallies``: a column's commonest value; ties go to the smaller one."""
+    return F.min(F.when(F.col(column).isNotNull(), F.struct(-F.col(column), "id_value")))["id_value"]
 
 
 def _active_days(hits: DataFrame) -> DataFrame:
@@ -78,15 +85,14 @@ def visitor_kpis(hits: DataFrame) -> DataFrame:
 
 
 def visitor_profiles(hits: DataFrame) -> DataFrame:
-    """A lifetime summary of each visitor. Its three parts are all grouped by visitor, so they join in place."""
-    reach = hits.groupBy("uvid").agg(
-        F.count_distinct("cip").alias("ips"), F.count_distinct(date_of("sstime")).alias("active_days")
+    """A lifetime summary of each visitor. Its two parts are both grouped by visitor, so they join in place."""
+    dated = hits.withColumn("day", date_of("sstime").cast("string"))
+    reach = _tallies(dated, "uvid", ["cip", "day", "urlname"]).agg(
+        F.count("cip").alias("ips"), F.count("day").alias("active_days"), _most_tallied("urlname").alias("top_page")
     )
-    favourites = hits.groupBy("uvid", "urlname").count().groupBy("uvid").agg(_commonest("urlname").alias("top_page"))
     return (
         visitor_kpis(hits)
         .join(reach, "uvid")
-        .join(favourites, "uvid")
         .select(
             "uvid",
             F.timestamp_millis("first_ms").alias("first_time"),
@@ -98,22 +104,16 @@ def visitor_profiles(hits: DataFrame) -> DataFrame:
 
 def address_profiles(hits: DataFrame) -> DataFrame:
     """A summary of each client address. A low ``top_share`` marks a gateway, a high one a single visitor."""
-    visitors = (
-        hits.groupBy("cip", "uvid")
-        .count()
-        .groupBy("cip")
-        .agg(
-            F.sum("count").alias("pv"),
-            F.count("*").alias("visitors"),
-            _commonest("uvid").alias("top_uvid"),
-            (F.max("count") / F.sum("count")).alias("top_share"),
-        )
+    visitors = _tallies(hits, "cip", ["uvid", "ssid"]).agg(
+        F.sum("uvid").alias("pv"),
+        F.count("uvid").alias("visitors"),
+        F.count("ssid").alias("sessions"),
+        _most_tallied("uvid").alias("top_uvid"),
+        (F.max("uvid") / F.sum("uvid")).alias("top_share"),
     )
-    sessions = hits.groupBy("cip").agg(F.count_distinct("ssid").alias("sessions"))
     newcomers = first_hits(hits, "uvid", "cip").groupBy("cip").agg(F.count("*").alias("newcust"))
     return (
-        visitors.join(sessions, "cip")
-        .join(newcomers, "cip", "left")
+        visitors.join(newcomers, "cip", "left")
         .fillna({"newcust": 0})
         .select("cip", "pv", "visitors", "sessions", "newcust", "top_uvid", "top_share")
     )

@@ -34,10 +34,10 @@ def with_visit_no(spans: DataFrame, max_pause_ms: int) -> DataFrame:
 
 def visits(hits: DataFrame, max_pause_ms: int = MAX_PAUSE_MS) -> DataFrame:
     """One row per visit. A pause of exactly ``max_pause_ms`` still continues a visit."""
-    numbered = with_visit_no(stretches(hits, max_pause_ms), max_pause_ms).select("uvid", "slot_ms", "visit_no")
+    numbered = with_visit_no(stretches(hits, max_pause_ms), max_pause_ms).drop("start_ms", "end_ms")
     slotted = hits.withColumn("slot_ms", floor_to("sstime", max_pause_ms))
     return (
-        lookup(slotted, numbered, ["uvid", "slot_ms"], spread_by=["row_key"], how="inner")
+        lookup(slotted, numbered, ["uvid", "slot_ms"], spread_by=["row_key"], how="inner", counted_in="hits")
         .groupBy("uvid", "visit_no")
         .agg(
             F.timestamp_millis(F.min("sstime")).alias("start_time"),
