@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from argparse import Namespace
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
 from footfall.cli import options as o
 from footfall.functions.clock import epoch_ms
-from footfall.jobs import known_ids, kpis, store, traffic
+from footfall.jobs import known_ids, kpis, store, traffic, upkeep
 from footfall.jobs.log_files import load_lines
-from footfall.sinks import FolderTable, layouts, open_table
-from footfall.sources.history import read_history
+from footfall.sinks import FolderTable, layouts, open_facts, open_table
+from footfall.sources.history import read_history, read_window
 from footfall.sources.log_files import read_log_files
 from footfall.sources.tables import read_parquet
 
@@ -20,11 +20,14 @@ KPI_TABLE = o.output_table("--kpis", "the KPI table")
 SCHEDULE = o.required("--runs", "Parquet file or folder of the scheduler's runs")
 
 
-@o.command(o.STORED_HITS, KPI_TABLE, o.WINDOW, o.option("--as-of", f"{o.INSTANT} (default: now)", type=epoch_ms))
+@o.command(
+    o.STORED_HITS, KPI_TABLE, o.WINDOW, o.KEY_PATTERN, o.option("--as-of", f"{o.INSTANT} (default: now)", type=epoch_ms)
+)
 def session_kpis(spark: SparkSession, args: Namespace) -> None:
     """Append the bounce rate, session time and session depth of the last five hours."""
     table = open_table(spark, args.kpis, layouts.KPIS, args.jdbc_options)
-    kpis.publish(read_history(spark, args.history), table, args.as_of, args.length_ms)
+    as_of = datetime.now(UTC) if args.as_of is None else args.as_of
+    kpis.publish(read_window(spark, args.history, as_of, args.length_ms), table, as_of, args.length_ms, args.pattern)
 
 
 @o.command(o.STORED_HITS, KPI_TABLE, o.WINDOW, SCHEDULE, o.option("--facts", "fact table, to sum the traffic too"))
@@ -61,14 +64,14 @@ def load_traffic(spark: SparkSession, args: Namespace) -> None:
 def backfill_traffic(spark: SparkSession, args: Namespace) -> None:
     """Replace the facts by those of a whole archive of messages."""
     messages = read_parquet(spark, args.messages, "hit_messages")
-    facts = open_table(spark, args.facts, layouts.FACTS, args.jdbc_options)
+    facts = open_facts(spark, args.facts, args.jdbc_options)
     traffic.backfill(messages, facts, o.quarantine_table(spark, args), o.counting_rules(args))
 
 
 @o.command(o.STORED_HITS, o.FACTS, o.RULES)
 def rebuild_traffic(spark: SparkSession, args: Namespace) -> None:
-    """Replace the facts, in a table keyed by row key, by those of the stored hits."""
-    facts = open_table(spark, args.facts, layouts.FACTS_BY_ROW_KEY, args.jdbc_options)
+    """Replace the facts by those of the stored hits."""
+    facts = open_facts(spark, args.facts, args.jdbc_options)
     traffic.rebuild(read_history(spark, args.history), facts, o.counting_rules(args))
 
 
@@ -145,6 +148,42 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     FolderTable.recognize(spark, args.table, layouts.ALL).compact()
 
 
+@o.command(o.HISTORY_TABLE, o.required("--cutoff", "first date to leave as it is", type=date.fromisoformat))
+def compact_history(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of each earlier date while loading goes on, and list the folders no longer needed."""
+    for folder in upkeep.compact_dates(o.history_table(spark, args), args.cutoff):
+        print(folder)
+
+
+@o.command(o.STORED_HITS, o.FACTS, o.required("--audit", "folder of the table of differences"), o.RULES, o.OUTPUT)
+def reconcile_facts(spark: SparkSession, args: Namespace) -> None:
+    """Find the lost, doubled and wrong rows of a six-column fact table, and rewrite the days that have any."""
+    facts = open_table(spark, args.facts, layouts.KEYLESS_FACTS, args.jdbc_options)
+    audit = FolderTable(spark, args.audit, layouts.FACT_DIFFERENCES)
+    o.deliver(upkeep.reconcile_facts(read_history(spark, args.history), facts, audit, o.counting_rules(args)), args)
+
+
+@o.command(
+    o.required("--visitors", "text file with one visitor id on each line"),
+    o.HISTORY_TABLE,
+    o.FACTS,
+    o.required("--erasures", "folder of the table that counts what was erased"),
+    o.RULES,
+)
+def erase_visitors(spark: SparkSession, args: Namespace) -> None:
+    """Erase visitors from the history and the facts, and correct the facts that remain. Stop the writers first."""
+    facts = open_table(spark, args.facts, layouts.FACTS, args.jdbc_options)
+    visitors, erasures = spark.read.text(args.visitors), FolderTable(spark, args.erasures, layouts.ERASURES)
+    listed = visitors.toDF("uvid").where("uvid != ''")
+    upkeep.erase_visitors(listed, o.history_table(spark, args), facts, erasures, o.counting_rules(args))
+
+
+@o.command(o.STORED_HITS, o.required("--export", "folder of the exported cells"))
+def export_cells(spark: SparkSession, args: Namespace) -> None:
+    """Export the history as sorted byte cells, for a bulk load into a wide-column store."""
+    store.export_cells(read_history(spark, args.history), FolderTable(spark, args.export, layouts.CELL_EXPORT))
+
+
 COMMANDS = (
     session_kpis,
     catch_up_kpis,
@@ -160,4 +199,8 @@ COMMANDS = (
     expire,
     update_registry,
     compact,
+    compact_history,
+    reconcile_facts,
+    erase_visitors,
+    export_cells,
 )

@@ -30,7 +30,8 @@ def _source(parser: ArgumentParser) -> None:
 
 STREAM = o.options(
     _source,
-    o.option("--files-per-batch", "most queue files in one batch (default: all new ones)", type=int),
+    o.option("--files-per-batch", "most queue files in one batch (default: up to 1 GB of them)", type=int),
+    o.option("--redelivered-within", "forget message ids after a time such as '7 days' (default: never)"),
     o.option("--kafka-options", "JSON file of options for Spark's Kafka source", type=o.json_file, default={}),
     o.required("--checkpoint", "shared folder for the job's progress; give the same one to resume"),
     o.option("--interval", "time between batches (default: %(default)s)", default=DEFAULT_INTERVAL),
@@ -46,7 +47,10 @@ def _wait(default: str) -> o.Option:
 
 
 def _run(job: LiveJob, spark: SparkSession, args: Namespace) -> None:
-    queue = KafkaQueue(*args.kafka, args.kafka_options) if args.kafka else FolderQueue(args.queue, args.files_per_batch)
+    if args.kafka:
+        queue = KafkaQueue(*args.kafka, args.kafka_options)
+    else:
+        queue = FolderQueue(args.queue, args.files_per_batch, args.redelivered_within)
     query = job.start(spark, queue, args.checkpoint, args.interval)
     if args.until_drained:
         drain(query)
@@ -54,10 +58,15 @@ def _run(job: LiveJob, spark: SparkSession, args: Namespace) -> None:
         query.awaitTermination()
 
 
-@o.command(STREAM, o.TRAFFIC_TABLES, o.RULES)
+@o.command(
+    STREAM,
+    o.TRAFFIC_TABLES,
+    o.RULES,
+    o.option("--state-days", "older hits are judged from the store (default: %(default)s)", type=int, default=7),
+)
 def live_traffic(spark: SparkSession, args: Namespace) -> None:
     """Turn queued log lines into one traffic fact per hit, and store each hit."""
-    _run(TrafficFacts(o.traffic_tables(spark, args), o.counting_rules(args)), spark, args)
+    _run(TrafficFacts(o.traffic_tables(spark, args), o.counting_rules(args), args.state_days), spark, args)
 
 
 @o.command(STREAM, o.HISTORY_TABLE, o.QUARANTINE)
@@ -108,7 +117,7 @@ def live_first_sightings(spark: SparkSession, args: Namespace) -> None:
     STREAM,
     FOLDER_OR_SQL,
     o.option("--span-days", "forget an id after this long (default: 7)", type=float, default=7),
-    o.option("--clock-slack-hours", "how far arrival times may fall back (default: 1)", type=float, default=1),
+    o.option("--clock-slack-hours", "how far arrival times usually stray (default: 1)", type=float, default=1),
 )
 def live_new_ids(spark: SparkSession, args: Namespace) -> None:
     """Flag visitors and addresses not seen lately, in bounded memory."""

@@ -14,7 +14,7 @@ from footfall.functions.clock import HOUR_MS
 from footfall.jobs.traffic import TrafficTables
 from footfall.operators.flags import CountingRules
 from footfall.operators.kpi_windows import KPI_WINDOW_MS
-from footfall.sinks import FolderTable, layouts, open_table
+from footfall.sinks import FolderTable, layouts, open_facts
 
 Option = Callable[[ArgumentParser], object]
 Run = Callable[[SparkSession, Namespace], None]
@@ -77,6 +77,7 @@ RULES = options(
     option("--any-ids", "let hits with malformed ids mark a visitor or session as seen", action="store_true"),
 )
 WINDOW = option("--hours", "length of the KPI window (default: 5)", dest="length_ms", type=hours, default=KPI_WINDOW_MS)
+KEY_PATTERN = option("--pattern", "regular expression to find in the row key (default: any key)", default="")
 OUTPUT = option("--output", "new folder for the whole result as Parquet (default: print its first rows)")
 
 
@@ -90,7 +91,7 @@ def quarantine_table(spark: SparkSession, args: Namespace) -> FolderTable:
 
 def traffic_tables(spark: SparkSession, args: Namespace) -> TrafficTables:
     return TrafficTables(
-        facts=open_table(spark, args.facts, layouts.FACTS, args.jdbc_options),
+        facts=open_facts(spark, args.facts, args.jdbc_options),
         history=history_table(spark, args),
         quarantine=quarantine_table(spark, args),
         expired_ids=FolderTable(spark, args.expired_ids, layouts.EXPIRED_IDS) if args.expired_ids else None,

@@ -8,13 +8,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from footfall.cli import options as o
-from footfall.functions.clock import epoch_ms
+from footfall.functions.clock import HALF_DAY_MS, epoch_ms
 from footfall.operators.history import column_lookup, range_scan
 from footfall.operators.repairs import mended_lines
 from footfall.operators.traffic import rollup
 from footfall.plans.catalog import PLANS, plan_parameters
-from footfall.sinks import layouts, open_table
-from footfall.sources.history import read_history
+from footfall.sinks import open_facts
+from footfall.sources.history import read_history, read_key_range
 from footfall.sources.tables import CELLS, read_parquet
 from footfall.streaming.traffic import delivery_audit
 
@@ -22,12 +22,13 @@ from footfall.streaming.traffic import delivery_audit
 @o.command(
     o.STORED_HITS,
     o.required("--end-time", f"exclusive end: {o.INSTANT}", type=epoch_ms),
-    o.option("--pattern", "regular expression to find in the row key (default: any key)", default=""),
+    o.KEY_PATTERN,
     o.OUTPUT,
 )
 def scan(spark: SparkSession, args: Namespace) -> None:
     """Fetch stored rows from the start of the half-day up to a time."""
-    o.deliver(range_scan(read_history(spark, args.history), args.end_time, args.pattern), args)
+    stored = read_key_range(spark, args.history, args.end_time, args.end_time % HALF_DAY_MS)
+    o.deliver(range_scan(stored, args.end_time, args.pattern), args)
 
 
 @o.command(
@@ -44,7 +45,7 @@ def lookup(spark: SparkSession, args: Namespace) -> None:
 @o.command(o.FACTS, o.OUTPUT)
 def traffic_totals(spark: SparkSession, args: Namespace) -> None:
     """Sum a fact table by hour, day and month."""
-    facts = open_table(spark, args.facts, layouts.FACTS, args.jdbc_options).read()
+    facts = open_facts(spark, args.facts, args.jdbc_options).read()
     o.deliver(rollup(facts, F.unix_millis("date")), args)
 
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +16,15 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")
 
@@ -33,11 +36,13 @@ class Folder:
         """The folder's full address, which means the same on every machine."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._path)
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder is there, or the path ``name`` below it."""
+        return self._fs.exists(self._child(name))
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._path)
+    def create(self, name: str = "") -> None:
+        """Make the folder, or the folder ``name`` below it."""
+        self._fs.mkdirs(self._child(name))
 
     def size(self) -> int:
         """The bytes in all files below the folder."""
@@ -48,8 +53,23 @@ class Folder:
         return len(self._fs.globStatus(self._child(pattern)) or [])
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted last parts of those paths."""
-        return sorted(match.getPath().getName() for match in self._fs.globStatus(self._child(pattern)) or [])
+        """Those paths, sorted and relative to the folder."""
+        matches = self._fs.globStatus(self._child(pattern))
+        if not matches:
+            return []
+        # One call for the whole list: asking the JVM for each path would take longer than the listing.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        prefix = f"{self._fs.makeQualified(self._path).toString()}/"
+        return sorted(listed[1 + len(prefix) : -1].split(f",{prefix}"))
+
+    def read_text(self, name: str) -> str:
+        with closing(self._fs.open(self._child(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._fs.create(self._child(name), False)) as stream:
+            stream.write(text.encode())
 
     def set_modified(self, name: str, ms: int) -> None:
         """Set a file's modification time. Object stores ignore the request, which is an error here."""
@@ -59,8 +79,10 @@ class Folder:
             raise OSError(f"the storage of {self.path} does not let modification times be set")
 
     def rename(self, old: str, new: str) -> None:
-        """Rename one child to a name that must still be free."""
-        if self._fs.exists(self._child(new)) or not self._fs.rename(self._child(old), self._child(new)):
+        """Give a path below the folder another one, which must still be free."""
+        target = self._child(new)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(old), target):
             raise OSError(f"could not publish {self.path}/{new}; is another job writing there?")
 
     @contextmanager
@@ -72,18 +94,18 @@ class Folder:
         finally:
             folder.remove()
 
-    def publish(self, rows: DataFrame, load: str, partition_by: Sequence[str] = ()) -> OwnFolder | None:
+    def publish(self, rows: DataFrame, load: str) -> OwnFolder | None:
         """Write ``rows`` as Parquet into the new subfolder ``load=<load>``, whole or not at all, and return it.
 
         The files are written out of sight and appear by one rename. Without rows, or if the subfolder is
         there already, nothing is written and nothing returned.
         """
         name = f"load={load}"
-        if self._fs.exists(self._child(name)):
+        if self.exists(name):
             return None
         with self.temporary() as staging:
-            rows.withColumn("load", F.lit(load)).write.partitionBy("load", *partition_by).parquet(staging.path)
-            if not self._fs.exists(self._child(f"{staging.name}/{name}")):
+            rows.withColumn("load", F.lit(load)).write.partitionBy("load").parquet(staging.path)
+            if not staging.exists(name):
                 return None
             self.rename(f"{staging.name}/{name}", name)
         return OwnFolder(self, name)

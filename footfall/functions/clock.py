@@ -38,6 +38,11 @@ def date_at(ms: int) -> date:
     return (_EPOCH + timedelta(milliseconds=ms)).date()
 
 
+def dates_between(first_ms: int, last_ms: int) -> list[date]:
+    """The UTC dates from that of one instant to that of another."""
+    return [date_at(day * DAY_MS) for day in range(first_ms // DAY_MS, last_ms // DAY_MS + 1)]
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 

@@ -46,7 +46,18 @@ def time_or_null(column: str) -> Column:
 
 def row_key(suffix: Column | str) -> Column:
     """``sstime_uvid_ssid_suffix``. It sorts by time, and a unique suffix keeps equal hits apart."""
-    return F.concat_ws("_", "sstime", "uvid", "ssid", suffix)
+    return F.concat_ws("_", time_text(), "uvid", "ssid", suffix)
+
+
+def time_text() -> Column:
+    """A parsed ``sstime`` as the store keeps it."""
+    return F.lpad(F.col("sstime").cast("string"), TIME_DIGITS, "0")
+
+
+def key_time() -> Column:
+    """The epoch milliseconds with which ``row_key`` begins, or null."""
+    start = F.substring("row_key", 1, TIME_DIGITS)
+    return F.when(is_time(start), start.try_cast("bigint"))
 
 
 def row_key_number(key: Column | str) -> Column:

@@ -10,8 +10,11 @@ from footfall.operators.bloom import bloom_filter, screen
 from footfall.operators.history import LASTING_IDS
 from footfall.operators.parsing import parse_hits
 from footfall.sinks import FolderTable
+from footfall.workspace import checkpointed
 
 _ID = ["id_kind", "id_value"]
+# Rows of this kind record which messages are counted: one bit for each of 64 neighbouring ids.
+_MERGED = "merged"
 
 
 def _ids(rows: DataFrame, *columns: str) -> DataFrame:
@@ -24,39 +27,51 @@ def build_registry(history: DataFrame, registry: FolderTable) -> None:
         _ids(history, "stored_at")
         .groupBy(_ID)
         .agg(F.min("stored_at").alias("first_seen"), F.max("stored_at").alias("last_seen"), F.count("*").alias("hits"))
-        .withColumns({"is_new": F.lit(0), "last_msg_id": F.lit(None)})
+        .withColumns({"is_new": F.lit(0), "merged_bits": F.lit(None)})
     )
 
 
 def merge_into_registry(messages: DataFrame, registry: FolderTable) -> None:
     """Upsert the ids of the messages' hits. Ids that the registry was not built with are marked ``is_new``.
 
-    Rows record the last message that they count, in the same write as the count. Messages up to there
-    are skipped, so merges must follow the queue's order but may overlap or be repeated.
+    The same write records which messages it counts, and just those are skipped later. So merges may come in any
+    order, overlap or be repeated.
     """
     known = registry.read()
-    merged_up_to = known.agg(F.max("last_msg_id")).first()[0]
-    fresh = messages if merged_up_to is None else messages.where(F.col("msg_id") > merged_up_to)
+    merged = known.where(F.col("id_kind") == _MERGED).selectExpr("id_value AS word", "merged_bits")
+    fresh = checkpointed(
+        parse_hits(messages, ["received_at", *LASTING_IDS])
+        .selectExpr("*", "string(shiftright(msg_id, 6)) AS word", "shiftleft(1L, int(msg_id & 63)) AS bit")
+        .join(merged, "word", "left")
+        .fillna({"merged_bits": 0})
+        .where("bit & merged_bits = 0")
+    )
+    now_merged = fresh.groupBy(F.lit(_MERGED).alias("id_kind"), F.col("word").alias("id_value")).agg(
+        F.bit_or(F.expr("bit | merged_bits")).alias("merged_bits")
+    )
     sighted = (
-        _ids(parse_hits(fresh, ["received_at", *LASTING_IDS]), "msg_id", "received_at")
+        _ids(fresh, "received_at")
         .groupBy(_ID)
         .agg(
             F.min("received_at").alias("first_now"),
             F.max("received_at").alias("last_now"),
             F.count("*").alias("hits_now"),
-            F.max("msg_id").alias("last_msg_id"),
         )
     )
-    registry.upsert(
-        sighted.join(known.drop("last_msg_id"), _ID, "left").withColumns(
-            {
-                "first_seen": F.least("first_seen", "first_now"),
-                "last_seen": F.greatest("last_seen", "last_now"),
-                "hits": F.coalesce("hits", F.lit(0)) + F.col("hits_now"),
-                "is_new": F.coalesce("is_new", F.lit(1)),
-            }
-        )
+    updated = sighted.join(known, _ID, "left").withColumns(
+        {
+            "first_seen": F.least("first_seen", "first_now"),
+            "last_seen": F.greatest("last_seen", "last_now"),
+            "hits": F.coalesce("hits", F.lit(0)) + F.col("hits_now"),
+            "is_new": F.coalesce("is_new", F.lit(1)),
+        }
     )
+    registry.upsert(updated.unionByName(now_merged, allowMissingColumns=True))
+
+
+def registered_ids(registry: FolderTable) -> DataFrame:
+    """The registry's visitors and addresses, without its record of merged messages."""
+    return registry.read().where(F.col("id_kind") != _MERGED).drop("merged_bits")
 
 
 def build_id_filter(history: DataFrame, id_filter: FolderTable) -> None:

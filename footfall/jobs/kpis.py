@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR_MS, Instant, epoch_ms
-from footfall.functions.ids import row_key_number
 from footfall.operators.flags import MEASURES
 from footfall.operators.history import hits_between, trailing_window, valid_hits
 from footfall.operators.kpi_windows import KPI_WINDOW_MS, restated_kpis, run_kpis, sliding_kpis, started_runs
@@ -17,10 +16,16 @@ from footfall.sinks import Table
 from footfall.workspace import checkpointed
 
 
-def publish(history: DataFrame, table: Table, as_of: Instant | None = None, length_ms: int = KPI_WINDOW_MS) -> None:
+def publish(
+    history: DataFrame,
+    table: Table,
+    as_of: Instant | None = None,
+    length_ms: int = KPI_WINDOW_MS,
+    key_pattern: str = "",
+) -> None:
     """Add the KPIs of the window that ends at ``as_of``, by default now. An empty window adds no row."""
     as_of_ms = epoch_ms(datetime.now(timezone.utc) if as_of is None else as_of)
-    row = session_kpis(trailing_window(history, as_of_ms, length_ms))
+    row = session_kpis(trailing_window(history, as_of_ms, length_ms, key_pattern))
     table.append_missing(row.withColumn("stime", F.timestamp_millis(F.lit(as_of_ms))))
 
 
@@ -43,8 +48,7 @@ def catch_up(
     pending = checkpointed(started_runs(schedule).join(table.read().select("run_id"), "run_id", "left_anti"))
     hits = _hits_for(history, pending, length_ms)
     if facts is not None:
-        measures = facts.select("msg_id", F.unix_millis("date").alias("sstime"), *MEASURES)
-        hits = hits.withColumn("msg_id", row_key_number("row_key")).join(measures, ["msg_id", "sstime"], "left")
+        hits = hits.join(facts.select("row_key", *MEASURES), "row_key", "left")
     table.append(run_kpis(hits, pending, length_ms, sums=() if facts is None else MEASURES))
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import Instant, epoch_ms
-from footfall.operators.cells import apply_puts
+from footfall.operators.cells import apply_puts, encode_cells
 from footfall.operators.history import (
     ids_last_stored_before,
     unusable_rows,
@@ -18,8 +20,11 @@ from footfall.operators.parsing import malformed_lines
 from footfall.operators.sessions import sample_sessions
 from footfall.session import side_by_side
 from footfall.sinks import FolderTable
+from footfall.sources.tables import CELLS
 from footfall.workspace import written
 
+EXPORT_FILE_BYTES = 512 << 20
+
 
 def import_rows(export: DataFrame, history: FolderTable) -> None:
     """Bring an export of the store, unusable rows included, into a history table divided by date."""
@@ -47,6 +52,18 @@ def merge_puts(puts: DataFrame, history: FolderTable) -> DataFrame:
     return touched
 
 
+def export_cells(rows: DataFrame, export: FolderTable, file_bytes: int = EXPORT_FILE_BYTES) -> None:
+    """Replace ``export`` by the rows as byte cells, in sorted files of disjoint key ranges, ready for a bulk load.
+
+    A file holds about ``file_bytes`` of keys and values. Rows are shuffled whole and only then cut into cells.
+    """
+    cell_bytes = [F.coalesce(F.octet_length(cell) + F.octet_length("row_key"), F.lit(0)) for cell in CELLS]
+    files = math.ceil((rows.agg(F.sum(sum(cell_bytes))).first()[0] or 1) / file_bytes)
+    ranges = rows.where(F.coalesce(*CELLS).isNotNull()).repartitionByRange(files, "row_key")
+    cells = encode_cells(ranges).withColumn("file_no", F.spark_partition_id())
+    export.replace(cells.sortWithinPartitions("row_key", "qualifier"))
+
+
 def drop_resends(rows: DataFrame, target: FolderTable) -> None:
     """Fill ``target`` with one row of each group of copies, and with their number if it has a column ``copies``."""
     target.replace(with_hit_date(without_resends(rows)))

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import date_of
-from footfall.functions.ids import time_or_null
+from footfall.functions.ids import row_key, row_key_number, time_or_null
 from footfall.operators.bloom import narrowed
 from footfall.operators.flags import (
+    FLAGS,
     FOR_EVER,
     HALF_DAYS,
     ID_COLUMNS,
@@ -25,6 +28,7 @@ from footfall.operators.history import STORE_ORDER, history_rows, valid_hits
 from footfall.operators.parsing import accepted, rejected, split_lines, without_hit_lines
 from footfall.session import side_by_side
 from footfall.sinks import FolderTable, Table, layouts
+from footfall.sinks.follower import Follower
 from footfall.workspace import scratch_space
 
 
@@ -47,28 +51,53 @@ class TrafficTables:
             expired_ids=FolderTable(spark, f"{folder}/expired_ids", layouts.EXPIRED_IDS),
         )
 
-    def stored_sightings(self, rules: CountingRules, near: DataFrame | None = None) -> DataFrame:
-        """What the stored rows leave in the memory. Periods are read only around the dates of the hits ``near``."""
-        stored = self.history.read().withColumn("sstime", time_or_null("sstime"))
-        recent = stored if near is None else _filed_near(stored, near, rules)
-        seen = recent.select(sightings(PER_PERIOD, rules)).unionByName(stored.select(sightings(FOR_EVER)))
-        if self.expired_ids is None:
-            return seen
+    def rows_near(self, days: Collection[date], rules: CountingRules) -> DataFrame:
+        """The stored rows of those UTC dates into which the periods of hits on these days can reach."""
+        reach = 0 if rules.zone == "UTC" and 24 % rules.period_hours == 0 else rules.period_hours // 24 + 1
+        shifts = [timedelta(shift) for shift in range(-reach, reach + 1)]
+        return self.history.read(hit_date={day + shift for day in days for shift in shifts})
+
+    def known_ids(self) -> DataFrame:
+        """The sightings of every visitor and address in the store, from a registry that is kept beside it.
+
+        The registry first takes in what any job has written since it was last asked, and reads nothing older.
+        """
+        folder = self.history.current_version() / "known_ids"
+        registry = FolderTable(folder.spark, folder.path, layouts.KNOWN_IDS)
+        follower, key = Follower(self.history, folder / "followed"), layouts.KNOWN_IDS.columns
+        if news := follower.news():
+            ids = stored_sightings(self.history.read_written(news), FOR_EVER).select(key).dropna().distinct()
+            registry.append(ids.join(narrowed(registry.read(), ids), key, "left_anti"))
+            follower.take(news)
+        return registry.read().selectExpr(*key, "0L AS since_ms", "0L AS seen_ms")
+
+    def expired_sightings(self) -> DataFrame:
+        """The sightings of the visitors and addresses that have left the store."""
+        expired = self.expired_ids.read() if self.expired_ids else layouts.EXPIRED_IDS.no_rows(self.history.spark)
         kinds = [ID_COLUMNS[flag] for flag in FOR_EVER]
         ids = [F.when(F.col("id_kind") == kind, F.col("id_value")).alias(kind) for kind in kinds]
-        return seen.unionByName(self.expired_ids.read().select(ids).select(sightings(FOR_EVER)))
+        return expired.select(ids).select(sightings(FOR_EVER))
 
 
-def _filed_near(stored: DataFrame, hits: DataFrame, rules: CountingRules) -> DataFrame:
-    """The stored rows of those UTC dates that the hits' periods can reach into, in any time zone.
+def stored_sightings(stored: DataFrame, flags: Sequence[str] = FLAGS, rules: CountingRules = HALF_DAYS) -> DataFrame:
+    """What rows of the store leave in the memory, whether or not they are usable hits."""
+    return stored.withColumn("sstime", time_or_null("sstime")).select(sightings(flags, rules))
 
-    Times of 13 digits span under 116,000 dates, which bounds the broadcast. Spark uses it to open only
-    those dates' folders.
-    """
-    reach, day = rules.period_hours // 24 + 1, F.col("day")
-    days = hits.select(date_of("sstime").alias("day")).distinct()
-    dates = days.select(F.explode(F.sequence(F.date_sub(day, reach), F.date_add(day, reach))).alias("hit_date"))
-    return stored.join(F.broadcast(dates), "hit_date", "left_semi")
+
+def message_facts(
+    hits: DataFrame,
+    memory: DataFrame | None,
+    rules: CountingRules,
+    order: Sequence[str] = ("msg_id",),
+    at_most: int | None = None,
+) -> DataFrame:
+    """The facts of parsed messages, under the keys that their hits get in the store."""
+    return traffic_facts(hits.withColumn("row_key", row_key("msg_id")), [*order, "row_key"], memory, rules, at_most)
+
+
+def stored_facts(history: DataFrame, rules: CountingRules = HALF_DAYS) -> DataFrame:
+    """The facts of the stored hits, taken in the order in which they were stored."""
+    return traffic_facts(valid_hits(history), STORE_ORDER, rules=rules).withColumn("msg_id", row_key_number("row_key"))
 
 
 def backfill(messages: DataFrame, facts: Table, quarantine: FolderTable, rules: CountingRules = HALF_DAYS) -> None:
@@ -77,7 +106,7 @@ def backfill(messages: DataFrame, facts: Table, quarantine: FolderTable, rules:
         split = saved(without_hit_lines(split_lines(messages)).drop("url", "urlname", "sscount").distinct(), "split")
         side_by_side(
             messages.sparkSession,
-            lambda: facts.replace(traffic_facts(accepted(split), ["msg_id"], rules=rules)),
+            lambda: facts.replace(message_facts(accepted(split), None, rules)),
             lambda: quarantine.append_missing(rejected(split)),
         )
 
@@ -90,7 +119,10 @@ def load(messages: DataFrame, tables: TrafficTables, rules: CountingRules = HALF
     """
     with scratch_space(messages.sparkSession) as saved:
         split = saved(without_hit_lines(split_lines(messages)).distinct(), "split")
-        first_id, first_arrival = split.agg(F.min("msg_id"), F.unix_micros(F.min("received_at"))).first()
+        # Times of 13 digits span under 116,000 dates, which bounds the list of days.
+        hit_days = F.collect_set(F.when(F.col("reason").isNull(), date_of("sstime")))
+        bounds = F.min("msg_id"), F.unix_micros(F.min("received_at"))
+        first_id, first_arrival, days = split.agg(*bounds, hit_days).first()
         if first_id is None:
             return
         # Only rows this recent can be left from an earlier try at the same messages.
@@ -99,15 +131,17 @@ def load(messages: DataFrame, tables: TrafficTables, rules: CountingRules = HALF
 
         hits = accepted(split)
         asked = hits.select(sightings(rules=rules)).select(*MEMORY_KEY)
-        memory = saved(memory_of(narrowed(tables.stored_sightings(rules, near=hits), asked)), "memory")
+        seen = stored_sightings(tables.rows_near(days, rules), PER_PERIOD, rules)
+        seen = seen.unionByName(tables.known_ids()).unionByName(tables.expired_sightings())
+        memory = saved(memory_of(narrowed(seen, asked)), "memory")
         side_by_side(
             messages.sparkSession,
-            lambda: tables.facts.append_missing(traffic_facts(hits, ["msg_id"], memory, rules), has_recent_id),
+            lambda: tables.facts.append_missing(message_facts(hits, memory, rules), has_recent_id),
             lambda: tables.quarantine.append_missing(rejected(split), has_recent_id),
         )
-        tables.history.append_missing(history_rows(hits), is_recently_stored)
+        tables.history.append_missing(history_rows(hits), is_recently_stored, hit_date=days)
 
 
 def rebuild(history: DataFrame, facts: Table, rules: CountingRules = HALF_DAYS) -> None:
-    """Replace the facts by those of the stored hits, taken in the order in which they were stored."""
-    facts.replace(traffic_facts(valid_hits(history), STORE_ORDER, rules=rules))
+    """Replace the facts by those of the stored hits. Loads and the live job can go on with the same table."""
+    facts.replace(stored_facts(history, rules))

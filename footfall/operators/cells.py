@@ -45,6 +45,18 @@ def decode_puts(puts: DataFrame) -> DataFrame:
     return _newest_cells(puts).select("row_key", *cells, F.col("written_at").alias("stored_at"))
 
 
+def encode_cells(history: DataFrame) -> DataFrame:
+    """The reverse of ``decode_puts``, flat: one row for each cell that is not null."""
+    values = [
+        F.struct(F.lit(QUALIFIERS[cell]).alias("qualifier"), F.col(cell).cast("binary").alias("cell_value"))
+        for cell in CELLS
+    ]
+    cells = history.select(
+        "row_key", F.lit(FAMILY).alias("col_family"), F.inline(F.array(*values)), F.col("stored_at").alias("written_at")
+    )
+    return cells.where(F.col("cell_value").isNotNull())
+
+
 def apply_puts(history: DataFrame, puts: DataFrame) -> DataFrame:
     """The rows that ``puts`` touch, as they are afterwards, each with its ``outcome``.
 

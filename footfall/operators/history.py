@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HALF_DAY_MS, Instant, date_at, date_of, epoch_ms
-from footfall.functions.ids import TIME_DIGITS, each_id, is_time, row_key, time_or_null
+from footfall.functions.ids import TIME_DIGITS, each_id, is_time, row_key, time_or_null, time_text
 from footfall.sources.tables import CELLS
 
 # The order in which rows reached the store, and the order in which the visitor made the hits.
@@ -49,8 +49,7 @@ def with_hit_date(history: DataFrame) -> DataFrame:
 
 def history_rows(hits: DataFrame, key_suffix: Column | str = "msg_id", stored_at: str = "received_at") -> DataFrame:
     """Parsed hits as rows of the store. They carry the time of arrival, so that a replay writes the same rows."""
-    time_text = F.lpad(F.col("sstime").cast("string"), TIME_DIGITS, "0")
-    stored = hits.withColumns({"sstime": time_text, "stored_at": F.col(stored_at), "hit_date": date_of("sstime")})
+    stored = hits.withColumns({"sstime": time_text(), "stored_at": F.col(stored_at), "hit_date": date_of("sstime")})
     return stored.withColumn("row_key", row_key(key_suffix))
 
 
@@ -69,21 +68,27 @@ def hits_between(history: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
     return valid_hits(history.where(in_range))
 
 
-def trailing_window(history: DataFrame, as_of: Instant, length_ms: int) -> DataFrame:
-    """The valid hits of the ``length_ms`` before ``as_of``, which itself is left out."""
+def trailing_window(history: DataFrame, as_of: Instant, length_ms: int, key_pattern: str = "") -> DataFrame:
+    """The valid hits of the ``length_ms`` before ``as_of``, which itself is left out, whose key has the pattern."""
     end_ms = epoch_ms(as_of)
-    return hits_between(history, end_ms - length_ms, end_ms)
+    return hits_between(history.where(key_matches(key_pattern)) if key_pattern else history, end_ms - length_ms, end_ms)
 
 
-def range_scan(history: DataFrame, end_time: Instant, key_pattern: str) -> DataFrame:
-    """Rows whose key lies between the start of the half-day and ``end_time`` and has a match of the pattern.
+def keys_between(history: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
+    """Rows whose key, compared as text, is at least ``start_ms`` and below ``end_ms``. The cells have no say."""
+    return history.where((F.col("row_key") >= str(start_ms)) & (F.col("row_key") < str(end_ms)))
 
-    Only the key decides. Cells may disagree with it, so dates are not pruned; the key bounds skip files
-    and pages by their statistics instead.
-    """
-    end_ms, key = epoch_ms(end_time), F.col("row_key")
-    in_range = (key >= str(end_ms - end_ms % HALF_DAY_MS)) & (key < str(end_ms))
-    return history.where(in_range & key.rlike(key_pattern)).select("row_key", *CELLS)
+
+def key_matches(pattern: str) -> Column:
+    """Whether the row key has a match of a regular expression, in which a dot stands for any character."""
+    return F.col("row_key").rlike(f"(?s){pattern}")
+
+
+def range_scan(history: DataFrame, end_time: Instant, key_pattern: str) -> DataFrame:
+    """Rows whose key lies between the start of the half-day and ``end_time`` and has a match of the pattern."""
+    end_ms = epoch_ms(end_time)
+    in_range = keys_between(history, end_ms - end_ms % HALF_DAY_MS, end_ms)
+    return in_range.where(F.col("row_key").rlike(key_pattern)).select("row_key", *CELLS)
 
 
 def column_lookup(history: DataFrame, column: str, value: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR_MS, date_of, floor_to
-from footfall.operators.history import TIME_ORDER, first_hits
+from footfall.operators.history import TIME_ORDER, first_hits, key_matches, valid_hits
 from footfall.operators.quantiles import exact_percentiles
 
 _SAMPLE_SLOTS = 1 << 32
@@ -160,3 +160,46 @@ def sample_sessions(hits: DataFrame, share: float, seed: int = 0) -> DataFrame:
         raise ValueError("the share must lie between 0 and 1")
     slot = F.pmod(F.xxhash64(F.lit(seed), "ssid"), F.lit(_SAMPLE_SLOTS))
     return hits.where(slot < int(share * _SAMPLE_SLOTS))
+
+
+def kpis_by_key_pattern(scanned: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """For each pattern, numbered from 1: how many stored rows have it in their key, their hits and their KPIs."""
+    numbers = [F.when(key_matches(pattern), number) for number, pattern in enumerate(patterns, 1)]
+    selected = scanned.withColumn("pattern_no", F.explode(F.array_compact(F.array(*numbers))))
+    rows = selected.groupBy("pattern_no").agg(F.count("*").alias("scanned_rows"))
+    sessions = session_totals(valid_hits(selected), ["pattern_no"]).groupBy("pattern_no")
+    return (
+        scanned.sparkSession.range(1, len(patterns) + 1)
+        .select(F.col("id").cast("int").alias("pattern_no"))
+        .join(rows, "pattern_no", "left")
+        .join(sessions.agg(F.sum("hits").alias("hits"), *kpis()), "pattern_no", "left")
+        .fillna(0, ["scanned_rows", "hits", "sessions"])
+    )
+
+
+def lost_hits(hits: DataFrame) -> DataFrame:
+    """For each date on which sessions start, the hits that are missing between the browsers' own counters.
+
+    Here a session is the hits of one visitor and session id, which the browser numbers from 0. It is checked only
+    if all its counters are plain numbers. Hits lost after the last one that arrived leave no gap to see.
+    """
+    number = F.when(F.col("sscount").rlike(r"^[0-9]{1,9}\z"), F.col("sscount").try_cast("bigint")).alias("number")
+    is_checked = F.count("number") == F.count("*")
+    return (
+        hits.groupBy("uvid", "ssid", number)
+        .agg(F.min("sstime").alias("start_ms"))
+        .groupBy("uvid", "ssid")
+        .agg(
+            date_of(F.min("start_ms")).alias("start_date"),
+            F.when(is_checked, F.count("*")).alias("received"),
+            F.when(is_checked, F.max("number") + 1 - F.count("*")).alias("lost"),
+        )
+        .groupBy("start_date")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count("lost").alias("checked_sessions"),
+            F.count_if(F.col("lost") > 0).alias("gapped_sessions"),
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(f"{name}_hits") for name in ("received", "lost")],
+        )
+        .withColumn("loss_rate", F.try_divide("lost_hits", F.col("received_hits") + F.col("lost_hits")))
+    )

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from footfall.jobs import kpis, store, traffic
+from footfall.functions.clock import Instant, epoch_ms
+from footfall.jobs import kpis, store, traffic, upkeep
 from footfall.jobs.traffic import TrafficTables
 from footfall.plans import sql
 from footfall.sinks import layouts, new_table
 from footfall.sources.history import read_stored
 from footfall.sources.tables import read_table
-from footfall.streaming.replay import crash_and_resume, queue_of, replay
+from footfall.streaming.replay import NO_PAUSE, crash_and_resume, drain, queue_of, replay
 from footfall.streaming.traffic import TrafficFacts, delivery_audit
 from footfall.workspace import new_folder
 
+OTHER_LOAD_AT = "2024-03-18 18:00:00"
+
 
 def _empty_tables(spark: SparkSession) -> TrafficTables:
     return TrafficTables.under(spark, new_folder(spark, "traffic"))
@@ -33,7 +37,7 @@ def traffic_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = _tables_with_history(spark, data_dir)
     replay(TrafficFacts(tables), read_table(spark, data_dir, "hit_messages"))
-    return tables.facts.read()
+    return tables.facts.read().drop("row_key")
 
 
 def traffic_facts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,21 +48,46 @@ def traffic_facts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = _tables_with_history(spark, data_dir)
     traffic.load(read_table(spark, data_dir, "hit_messages"), tables)
-    return tables.facts.read()
+    return tables.facts.read().drop("row_key")
+
+
+def traffic_stream_shared_store(spark: SparkSession, data_dir: str, loaded_at: Instant = OTHER_LOAD_AT) -> DataFrame:
+    """Run the live job on an empty store into which another job loads the stored hits at ``loaded_at``.
+
+    Shows that the live job learns of such loads from the store alone: it goes on from its checkpoint, and from
+    then on their visitors and addresses are not new. Facts that were already written stay as they are.
+    """
+    messages, tables = read_table(spark, data_dir, "hit_messages"), _empty_tables(spark)
+    switch = messages.where(F.unix_millis("received_at") >= epoch_ms(loaded_at)).agg(F.min("msg_id")).first()[0]
+    is_later = F.coalesce(F.col("msg_id") >= F.lit(switch), F.lit(False))
+    queue, checkpoint = queue_of(messages.where(~is_later), min_batches=1), new_folder(spark, "checkpoint")
+    drain(TrafficFacts(tables).start(spark, queue, checkpoint, NO_PAUSE))
+    store.import_rows(read_stored(spark, data_dir), tables.history)
+    queue = queue_of(messages.where(is_later), min_batches=2, after=queue)
+    drain(TrafficFacts(tables).start(spark, queue, checkpoint, NO_PAUSE))
+    return tables.facts.read().drop("row_key")
 
 
-FACTS_AFTER_HISTORY_SQL = f"""
+def _facts_with_history_sql(stored_before: str) -> str:
+    """The facts of the messages, if all stored rows arrive just before the message with this id."""
+    return f"""
 WITH {sql.MESSAGE_HITS},
 earlier AS (
     SELECT arrival, uvid, ssid, sstime, cip FROM hits
     UNION ALL
-    SELECT (SELECT min(msg_id) - 1 FROM hit_messages), uvid, ssid,
+    SELECT ({stored_before}) - 1, uvid, ssid,
            CASE WHEN regexp_full_match(sstime, '[0-9]{{13}}') THEN sstime::BIGINT END, cip
     FROM hit_history),
 {sql.facts("earlier")}
 SELECT msg_id, {sql.FACT_COLUMNS} FROM facts"""
 
 
+FACTS_AFTER_HISTORY_SQL = _facts_with_history_sql("SELECT min(msg_id) FROM hit_messages")
+FACTS_WITH_A_LATER_LOAD_SQL = _facts_with_history_sql(
+    f"SELECT min(msg_id) FROM hit_messages WHERE {sql.utc('received_at')} >= '{OTHER_LOAD_AT}'"
+)
+
+
 def traffic_facts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of the whole message archive, computed in one batch as from an empty store.
 
@@ -67,7 +96,7 @@ def traffic_facts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = _empty_tables(spark)
     traffic.backfill(read_table(spark, data_dir, "hit_messages"), tables.facts, tables.quarantine)
-    return tables.facts.read()
+    return tables.facts.read().drop("row_key")
 
 
 ARCHIVE_FACTS_SQL = f"WITH {sql.MESSAGE_HITS}, {sql.facts()} SELECT msg_id, {sql.FACT_COLUMNS} FROM facts"
@@ -77,16 +106,38 @@ def traffic_facts_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, made anew from the hit store.
 
     The way back when facts were lost or doubled and the messages are gone. Hits count in the order in which
-    they were stored, and are keyed by their row key.
+    they were stored. The table is the one that loads and the live job write.
     """
-    table = new_table(spark, "facts", layouts.FACTS_BY_ROW_KEY)
+    table = new_table(spark, "facts", layouts.FACTS)
     traffic.rebuild(read_stored(spark, data_dir), table)
-    return table.read()
+    return table.read().drop("msg_id")
 
 
 STORED_FACTS_SQL = f"WITH {sql.STORED_HITS}, {sql.facts()} SELECT row_key, {sql.FACT_COLUMNS} FROM facts"
 
 
+def visitor_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after the visitors labelled as robots are erased from it and from the store.
+
+    Serves requests for erasure as well. The remaining facts are as if those hits had never come; ``corrected``
+    marks the ones that have thereby become the first of their session or address.
+    """
+    tables, erasures = _tables_with_history(spark, data_dir), new_table(spark, "erasures", layouts.ERASURES)
+    traffic.rebuild(read_stored(spark, data_dir), tables.facts)
+    robots = read_table(spark, data_dir, "visitor_labels").where("is_robot")
+    corrected = upkeep.erase_visitors(robots, tables.history, tables.facts, erasures)
+    facts = tables.facts.read().drop("msg_id")
+    return facts.join(corrected.withColumn("corrected", F.lit(True)), "row_key", "left").fillna({"corrected": False})
+
+
+FACTS_AFTER_ERASURE_SQL = f"""
+WITH at_first AS MATERIALIZED ({STORED_FACTS_SQL}),
+remaining AS (FROM hit_history ANTI JOIN (FROM visitor_labels WHERE is_robot) USING (uvid)),
+at_last AS ({STORED_FACTS_SQL.replace("hit_history", "remaining")})
+SELECT l.*, (l.uv, l.vv, l.newip, l.newcust) <> (f.uv, f.vv, f.newip, f.newcust) AS corrected
+FROM at_last l JOIN at_first f USING (row_key)"""
+
+
 def traffic_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash the live job midway, resume it, and count each message's rows in its three tables.
 

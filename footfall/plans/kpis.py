@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.clock import Instant, epoch_ms
 from footfall.jobs import kpis
-from footfall.operators.kpi_windows import window_edge_bias
+from footfall.operators.history import keys_between
+from footfall.operators.kpi_windows import KPI_WINDOW_MS, window_edge_bias
+from footfall.operators.sessions import kpis_by_key_pattern
 from footfall.plans import sql
 from footfall.sinks import layouts, new_table
-from footfall.sources.history import read_hits, read_stored
-from footfall.sources.tables import read_table
+from footfall.sources.history import read_hits, read_key_range, read_stored, read_window
+from footfall.sources.tables import read_table, table_path
 
 AS_OF = "2024-03-08 20:00:00"
+# All keys, the well-formed ones, and those of the uptime probe.
+KEY_PATTERNS = ("^.*$", "^[0-9]{13}_[0-9]{20}_[0-9]{10}_[0-9][0-9]?$", "_70000000000000000007_")
 
 
 def session_kpi_job(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF) -> DataFrame:
@@ -22,7 +26,7 @@ def session_kpi_job(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF)
     hit.
     """
     table = new_table(spark, "kpis", layouts.KPIS)
-    kpis.publish(read_stored(spark, data_dir), table, as_of)
+    kpis.publish(read_window(spark, table_path(data_dir, "hit_history"), as_of, KPI_WINDOW_MS), table, as_of)
     return table.read()
 
 
@@ -34,6 +38,31 @@ sessions AS (
 SELECT epoch_ms(stime_ms) AS stime, {sql.KPIS} FROM sessions GROUP BY stime_ms"""
 
 
+def session_kpis_by_key_pattern(
+    spark: SparkSession, data_dir: str, end_time: Instant = AS_OF, patterns: tuple[str, ...] = KEY_PATTERNS
+) -> DataFrame:
+    """The KPIs of the five hours before ``end_time``, for the rows that each pattern finds by their key.
+
+    Shows how far malformed ids or one visitor, such as a probe, move the published figures.
+    """
+    stored = read_key_range(spark, table_path(data_dir, "hit_history"), end_time, KPI_WINDOW_MS)
+    return kpis_by_key_pattern(keys_between(stored, epoch_ms(end_time) - KPI_WINDOW_MS, epoch_ms(end_time)), patterns)
+
+
+PATTERN_KPIS_SQL = f"""
+WITH {sql.STORED_HITS},
+patterns AS (
+    SELECT generate_subscripts(p, 1)::INT AS pattern_no, unnest(p) AS pattern FROM (SELECT {list(KEY_PATTERNS)} p)),
+scanned AS (
+    SELECT pattern_no, row_key
+    FROM patterns LEFT JOIN hit_history ON regexp_matches(row_key, pattern, 's')
+     AND row_key >= '{epoch_ms(AS_OF) - sql.WINDOW}' AND row_key < '{epoch_ms(AS_OF)}'),
+sessions AS (SELECT pattern_no, {sql.SESSION_TOTALS} FROM scanned JOIN hits USING (row_key) GROUP BY pattern_no, ssid)
+SELECT pattern_no, scanned_rows, coalesce(sum(hits), 0)::BIGINT AS hits, count(hits) AS sessions, {sql.KPIS}
+FROM (SELECT pattern_no, count(row_key) AS scanned_rows FROM scanned GROUP BY 1) LEFT JOIN sessions USING (pattern_no)
+GROUP BY pattern_no, scanned_rows"""
+
+
 def session_kpi_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI table with a row for each start of the scheduler, from the hits stored by then.
 

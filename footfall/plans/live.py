@@ -14,7 +14,7 @@ from footfall.streaming.half_days import ClosedHalfDays, EstimatedHalfDays
 from footfall.streaming.ingest import HistoryIngest, LateHitRouter, ResendFilter
 from footfall.streaming.replay import replay
 from footfall.streaming.sessions import SessionTable, SlidingKpis
-from footfall.streaming.sightings import FirstSightings, NewIdsWithExpiry, clock_setback
+from footfall.streaming.sightings import FirstSightings, NewIdsWithExpiry
 from footfall.streaming.traffic import HourlyTraffic
 from footfall.streaming.visits import FinishedVisits, VisitTable
 
@@ -122,6 +122,22 @@ def stream_finished_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_table(spark, data_dir, FinishedVisits)
 
 
+def _in_time_sql(wait_ms: int, step_ms: int) -> str:
+    """The ``hits`` that came before their time was closed, and up to when it is ``closed`` in the end."""
+    closed = f"(max(sstime) FILTER (sstime <= stored_ms + 600000) {{}} - {wait_ms}) // {step_ms} * {step_ms}"
+    before_each = closed.format("OVER (ORDER BY msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
+    return f"""
+sent AS (WITH {sql.MESSAGE_HITS} FROM hits),
+hits AS (FROM sent QUALIFY sstime >= coalesce({before_each}, 0)),
+closed AS (SELECT {closed.format("")} FROM sent)"""
+
+
+FINISHED_VISITS_SQL = f"""
+WITH {_in_time_sql(5 * sql.HOUR, sql.HOUR // 2)}, {sql.VISITS}
+SELECT uvid, epoch_ms(min(sstime)) AS start_time, epoch_ms(max(sstime)) AS end_time, count(*) AS hits
+FROM visited GROUP BY uvid, visit_no HAVING max(sstime) + 1800000 < (FROM closed)"""
+
+
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct line that is a hit, once.
 
@@ -164,8 +180,7 @@ def stream_new_ids_with_expiry(spark: SparkSession, data_dir: str, span: timedel
     The form of ``newcust`` and ``newip`` whose state stays bounded: an id that stays away for longer is
     forgotten, and new again.
     """
-    slack = clock_setback(read_table(spark, data_dir, "hit_messages"))
-    return _final_table(spark, data_dir, NewIdsWithExpiry, span=span, clock_slack=slack)
+    return _final_table(spark, data_dir, NewIdsWithExpiry, span=span)
 
 
 NEW_WITHIN_A_WEEK_SQL = f"""
@@ -204,6 +219,13 @@ def stream_closed_half_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_table(spark, data_dir, ClosedHalfDays)
 
 
+CLOSED_HALF_DAYS_SQL = f"""
+WITH {_in_time_sql(48 * sql.HOUR, sql.HALF_DAY)}
+SELECT epoch_ms(sstime // {sql.HALF_DAY} * {sql.HALF_DAY}) AS half_day, count(*) AS pv,
+       count(DISTINCT uvid) AS visitors, count(DISTINCT ssid) AS sessions, count(DISTINCT cip) AS ips
+FROM hits WHERE sstime < (FROM closed) GROUP BY 1"""
+
+
 def stream_approx_unique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated visitors, sessions and addresses per half-day.
 

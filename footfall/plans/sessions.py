@@ -126,3 +126,26 @@ WITH {sql.STORED_HITS}, {sql.VISITS}
 SELECT uvid, visit_no, epoch_ms(min(sstime)) AS start_time, epoch_ms(max(sstime)) AS end_time, count(*) AS hits,
        count(DISTINCT urlname) AS pages, count(DISTINCT ssid) AS session_ids
 FROM visited GROUP BY uvid, visit_no"""
+
+
+def lost_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, the hits that never reached the store or are unusable there, by gaps in the browsers' counters.
+
+    Says how far page views are undercounted, and shows when a collector began to drop hits.
+    """
+    return sessions.lost_hits(read_hits(spark, data_dir))
+
+
+LOST_HITS_SQL = f"""
+WITH {sql.STORED_HITS},
+sessions AS (
+    SELECT min(hit_date) AS start_date, count(DISTINCT TRY_CAST(sscount AS BIGINT)) AS received,
+           bool_and(coalesce(regexp_full_match(sscount, '[0-9]{{1,9}}'), false)) AS checked,
+           max(TRY_CAST(sscount AS INT))::BIGINT + 1 - received AS lost
+    FROM hits GROUP BY uvid, ssid)
+SELECT start_date, count(*) AS sessions, count(*) FILTER (checked) AS checked_sessions,
+       count(*) FILTER (checked AND lost > 0) AS gapped_sessions,
+       coalesce(sum(received) FILTER (checked), 0)::BIGINT AS received_hits,
+       coalesce(sum(lost) FILTER (checked), 0)::BIGINT AS lost_hits,
+       lost_hits / nullif(received_hits + lost_hits, 0) AS loss_rate
+FROM sessions GROUP BY start_date"""

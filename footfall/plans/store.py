@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.functions.clock import Instant, epoch_ms
+from footfall.functions.clock import HALF_DAY_MS, Instant, dates_between, epoch_ms
 from footfall.jobs import known_ids, store
 from footfall.operators import cells, history, requests
 from footfall.operators.kpi_windows import KPI_WINDOW_MS
 from footfall.plans import sql
 from footfall.sinks import layouts, new_table
-from footfall.sources.history import read_stored
-from footfall.sources.tables import CELLS, read_table
+from footfall.sources.history import read_key_range, read_stored
+from footfall.sources.tables import CELLS, read_table, table_path
 
 SCAN_END = "2024-03-08 20:00:00"
 WELL_FORMED_KEY = "^[0-9]{13}_[0-9]{20}_[0-9]{10}_[0-9]{1,2}$"
@@ -28,7 +28,8 @@ def history_range_scan(
     For looking into one visitor's or session's recent hits by hand; keys begin with the time, so little is
     read.
     """
-    return history.range_scan(read_stored(spark, data_dir), end_time, key_pattern)
+    stored = read_key_range(spark, table_path(data_dir, "hit_history"), end_time, epoch_ms(end_time) % HALF_DAY_MS)
+    return history.range_scan(stored, end_time, key_pattern)
 
 
 RANGE_SCAN_SQL = f"""
@@ -48,7 +49,8 @@ def history_window_scan(
     table = new_table(spark, "history", layouts.HISTORY)
     set_aside = new_table(spark, "unusable-rows", layouts.UNUSABLE_HISTORY)
     store.import_hits(read_stored(spark, data_dir), table, set_aside)
-    return history.trailing_window(table.read(), as_of, length_ms).select("row_key", "hit_date", *CELLS)
+    stored = table.read(hit_date=dates_between(epoch_ms(as_of) - length_ms, epoch_ms(as_of)))
+    return history.trailing_window(stored, as_of, length_ms).select("row_key", "hit_date", *CELLS)
 
 
 WINDOW_SCAN_SQL = f"""
@@ -139,6 +141,16 @@ def history_merge_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("hit_date").join(outcomes, "row_key", "left").fillna({"outcome": "unchanged"})
 
 
+def history_export_cells(spark: SparkSession, data_dir: str, file_bytes: int = store.EXPORT_FILE_BYTES) -> DataFrame:
+    """The store exported as byte cells in sorted files, as read back from them.
+
+    The way back into a wide-column store, whose bulk loader wants sorted files of disjoint key ranges.
+    """
+    export = new_table(spark, "cells", layouts.CELL_EXPORT)
+    store.export_cells(read_stored(spark, data_dir), export, file_bytes)
+    return export.read()
+
+
 def history_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the store without copies, and return each kept row's key with the size of its group.
 
@@ -183,7 +195,7 @@ def first_seen_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = new_table(spark, "registry", layouts.REGISTRY)
     known_ids.build_registry(read_stored(spark, data_dir), registry)
     known_ids.merge_into_registry(read_table(spark, data_dir, "hit_messages"), registry)
-    return registry.read().drop("last_msg_id")
+    return known_ids.registered_ids(registry)
 
 
 REGISTRY_SQL = f"""

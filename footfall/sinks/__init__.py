@@ -6,14 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from footfall.folders import Folder
 from footfall.sinks.folder import FolderTable
-from footfall.sinks.layouts import Layout
+from footfall.sinks.layouts import FACTS, KEYLESS_FACTS, Layout
 from footfall.sinks.sql import SqlTable
 from footfall.workspace import new_folder
 
 Table = FolderTable | SqlTable
 
-__all__ = ["FolderTable", "Layout", "SqlTable", "Table", "new_table", "open_table"]
+__all__ = ["FolderTable", "Layout", "SqlTable", "Table", "new_table", "open_facts", "open_table"]
 
 
 def open_table(
@@ -28,6 +29,16 @@ def open_table(
     return SqlTable(spark, url, name, layout, jdbc_options)
 
 
+def open_facts(spark: SparkSession, location: str, jdbc_options: Mapping[str, str] | None = None) -> Table:
+    """The fact table at ``location``. One that is there with just the six plain columns is taken over as it is."""
+    table = open_table(spark, location, FACTS, jdbc_options)
+    if isinstance(table, SqlTable):
+        is_keyless = set(table.spelling) == set(KEYLESS_FACTS.columns)
+    else:
+        is_keyless = Folder(spark, location).exists(f"layout={KEYLESS_FACTS.fingerprint}")
+    return open_table(spark, location, KEYLESS_FACTS, jdbc_options) if is_keyless else table
+
+
 def new_table(spark: SparkSession, purpose: str, layout: Layout) -> FolderTable:
     """An empty table in the shared folder, for a run that is given no place for its output."""
     return FolderTable(spark, new_folder(spark, purpose), layout)

@@ -1,145 +1,237 @@
 """Parquet folders as output tables.
 
-A table is plain, partitioned Parquet in folders that are written once and never changed::
+A table is plain Parquet in folders that are written once and never changed::
 
-    <table>/version=000001/rows/load=<name>/...      appended rows
-    <table>/version=000001/changes/load=<name>/...   upserted rows, which hide older rows of their key
+    <table>/version=000001/rows/<partition>/load=<name>/...   appended rows; see ``loads.py``
+    <table>/version=000001/changes/load=<name>/...            upserted rows, which hide older rows of their key
 
-Each write appears by one rename, so a job that dies midway leaves the table as it was, and a job may
-read the very table that it replaces. A write costs as much as its own rows, however large the table
-is. Replacing a table starts a new version; older versions stay until their owner removes them. A table
-takes one writer at a time.
+Each write appears by a rename, so a job that dies midway leaves the table as it was, and a job may read the
+very table that it replaces. A write costs as much as its own rows, however large the table is. Replacing a
+table starts a new version. Several jobs may append at once, but one that upserts or replaces must be alone.
 """
 
 from __future__ import annotations
 
+import itertools
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.folders import Folder
 from footfall.sinks.layouts import Layout
+from footfall.sinks.loads import Loads, claim, is_merged, remove_own
 
 # Each time this many upserts have piled up, they are folded into a new version if they outweigh the rest of
 # the table. That keeps reads cheap, and a large table is not rewritten for the sake of a few small changes.
 MAX_PENDING_CHANGES = 500
+# A writer merges its small loads each time it has appended this many.
+LOADS_PER_MERGE = 100
+ROWS_PER_FILE = 1_000_000
+
+# No load lies deeper below its version, not even one of a table that is kept inside that version.
+_DEEPEST_LOAD = 5
 
 log = logging.getLogger(__name__)
 
 
 class FolderTable:
-    """A table in a folder. A write that names its ``load`` happens at most once, however often it is tried."""
+    """A table in a folder. A write that names its ``load`` happens at most once, however often it is tried.
+
+    A writer forgets a load's name only after appending ``LOADS_PER_MERGE`` more.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.layout = layout
         self.root = Folder(spark, path)
+        self._appended: list[str] = []
+        self._is_checked = False
 
     @classmethod
     def recognize(cls, spark: SparkSession, path: str, candidates: Iterable[Layout]) -> FolderTable:
-        """Open an existing table with the one of the layouts that has just the columns of its files."""
-        root = Folder(spark, path)
-        for version in root.names("version=*")[-1:]:
-            part = "rows" if root.count(f"{version}/rows/load=*") else "changes"
-            columns = set(spark.read.parquet(f"{root.path}/{version}/{part}").columns)
-            for layout in candidates:
-                if set(layout.columns) == columns - {"load", "change_no", "deleted"}:
-                    return cls(spark, path, layout)
+        """Open an existing table with the one of the layouts in which it was written."""
+        marks = Folder(spark, path).names("layout=*")
+        for layout in candidates:
+            if marks == [f"layout={layout.fingerprint}"]:
+                return cls(spark, path, layout)
         raise ValueError(f"{path} holds no table of a known layout")
 
     def exists(self) -> bool:
         return bool(self._versions())
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later writes do not change the returned DataFrame."""
-        current, key = self._current(), list(self.layout.key)
-        rows = self._scan(current / "rows")
-        if not (current / "changes").exists():
+    def read(self, **partitions: Collection) -> DataFrame:
+        """The rows as they are now. Given some values for partition columns, only those partitions are listed."""
+        loads, key = self._loads(), list(self.layout.key)
+        rows = loads.scan(_flat(loads.current(partitions)))
+        if not loads.folder.exists("changes"):
             return rows
-        changes = self.spark.read.schema(f"{self.layout.schema}, change_no bigint, deleted boolean, load string")
-        changes = changes.parquet((current / "changes").path)
+        changes = self._changes(loads.folder, ["changes"])
         values = [name for name in self.layout.columns if name not in key]
-        latest = (
+        latest = self.layout.filed(
             changes.groupBy(key)
             .agg(*[F.max_by(name, "change_no").alias(name) for name in (*values, "deleted")])
             .where(~F.col("deleted"))
-            .drop("deleted")
         )
-        return rows.join(changes.select(key), key, "left_anti").unionByName(latest).select(self.layout.columns)
+        for column, wanted in partitions.items():
+            latest = latest.where(F.col(column).isin(*wanted) | (F.col(column).isNull() & F.lit(None in wanted)))
+        unchanged = rows.join(changes.select(key), key, "left_anti")
+        return unchanged.select(self.layout.columns).union(latest.select(self.layout.columns))
+
+    def writes(self) -> list[str]:
+        """A name for each append and upsert of the current version, by which a reader can follow the table."""
+        current = self.current_version()
+        return [f"{current.path.rpartition('/')[2]}/{name}" for name in current.names("{done,changes}/[^_]*")]
+
+    def read_written(self, writes: Sequence[str]) -> DataFrame:
+        """At least all rows that some of the ``writes`` brought; more, where they have been merged since."""
+        rows = self.layout.no_rows(self.spark)
+        for version, names in itertools.groupby(sorted(writes), lambda name: name.partition("/")[0]):
+            loads, names = Loads(self.root / version, self.layout), [name.split("/")[1:] for name in names]
+            rows = rows.union(loads.scan(loads.holding([name for kind, name in names if kind == "done"])))
+            if upserts := [f"{kind}/{name}" for kind, name in names if kind == "changes"]:
+                rows = rows.union(self._changes(loads.folder, upserts).where("NOT deleted").select(self.layout.columns))
+        return rows
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows whose keys the table does not hold."""
-        if not self._has_load(load):
-            self._publish(self._current() / "rows", self.layout.conform(rows), load)
-
-    def append_missing(self, rows: DataFrame, among: Column | None = None) -> None:
+        if self._has_load(load):
+            return
+        load, loads = load or uuid.uuid4().hex, self._loads(to_write=True)
+        if loads.add(rows, load):
+            log.info("wrote load %s of %s", load, self.root.path)
+            self._appended.append(load)
+            if len(self._appended) % LOADS_PER_MERGE == 0:
+                self._tidy(loads)
+
+    def append_missing(self, rows: DataFrame, among: Column | None = None, **partitions: Collection) -> None:
         """Add those of the rows that are ``missing``."""
-        self.append(self.missing(rows, among))
+        self.append(self.missing(rows, among, **partitions))
 
-    def missing(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
+    def missing(self, rows: DataFrame, among: Column | None = None, **partitions: Collection) -> DataFrame:
         """Those of the rows whose keys are not in the table yet.
 
-        ``among`` is a condition that any stored row with one of those keys would meet. It lets the scan skip
-        most of a large table, and usually proves that there is nothing to compare with at all.
+        Any stored row with one of those keys would meet the condition ``among`` and lie in ``partitions``. They
+        let the scan skip most of a large table, and usually prove that there is nothing to compare with at all.
         """
-        key = list(self.layout.key)
-        stored = (self.read() if among is None else self.read().where(among)).select(key)
+        key, stored = self.layout.required_key(), self.read(**partitions)
+        stored = (stored if among is None else stored.where(among)).select(key)
         return rows if stored.isEmpty() else rows.join(stored, key, "left_anti")
 
     def upsert(self, rows: DataFrame, load: str | None = None, delete: DataFrame | None = None) -> None:
         """Insert or replace rows by key and, in the same step, take out the other keys given in ``delete``."""
         if self._has_load(load):
             return
-        current = self._current()
+        key, current = self.layout.required_key(), self._loads(to_write=True).folder
         pending = current.count("changes/load=*")
         if pending and pending % MAX_PENDING_CHANGES == 0 and (current / "changes").size() > (current / "rows").size():
             self.compact()
-            current, pending = self._current(), 0
+            current, pending = self.current_version(), 0
         changes = self.layout.conform(rows).withColumn("deleted", F.lit(False))
         if delete is not None:
-            gone = delete.select(*self.layout.key, F.lit(True).alias("deleted"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._publish(current / "changes", changes.withColumn("change_no", F.lit(pending).cast("bigint")), load)
+            changes = changes.unionByName(delete.select(*key, F.lit(True).alias("deleted")), allowMissingColumns=True)
+        changes = changes.withColumn("change_no", F.lit(pending).cast("bigint"))
+        if published := (current / "changes").publish(changes, load or uuid.uuid4().hex):
+            claim(current, [f"changes/{published.name}"])
+            log.info("wrote %s", published.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
+        """Make ``rows`` the whole content of the table. The files of the old content stay until a ``sweep``."""
+        self._loads(to_write=True)
         with self.root.temporary() as draft:
-            self._publish(draft / "rows", self.layout.conform(rows), None)
+            draft.create()
+            paths = Loads(draft, self.layout).add(rows, uuid.uuid4().hex)
             version = _version_name(max(self._versions(), default=0) + 1)
             self.root.rename(draft.name, version)
+        claim(self.root / version, paths)
         log.info("%s is now at %s", self.root.path, version)
 
+    def replace_partitions(self, rows: DataFrame, **partitions: Collection) -> None:
+        """Make ``rows`` the content of some partitions of a table without upserts, each partition in one step."""
+        loads = self._loads(to_write=True)
+        loads.swap(loads.current(partitions), rows, ROWS_PER_FILE)
+
+    def scattered(self, **partitions: Collection) -> dict[str, list[str]]:
+        """The loads, as they are now, of each of these partitions that is not just one merged load."""
+        current = self._loads().current(partitions)
+        return {partition: paths for partition, paths in current.items() if len(paths) > 1 or not is_merged(paths[0])}
+
+    def merge(self, scattered: Mapping[str, Sequence[str]], rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Rewrite each partition's loads as one of large files, while other jobs may go on appending."""
+        if scattered:
+            loads = self._loads()
+            loads.swap(scattered, loads.scan(_flat(scattered)), rows_per_file)
+            log.info("merged %d partitions of %s", len(scattered), self.root.path)
+
+    def partition_values(self) -> list[str]:
+        """The values, as text, that the first partition column has."""
+        folders = self.current_version().names(f"rows/{self.layout.partition_by[0]}=*")
+        return [path.partition("=")[2] for path in folders]
+
     def compact(self) -> None:
-        """Rewrite many small loads and pending upserts as one load of large files."""
+        """Rewrite the whole table, pending upserts included, as a new version of large files."""
         rows = self.read()
-        self.replace(rows if self.layout.partition_by else rows.repartitionByRange(*self.layout.key))
+        self.replace(rows if self.layout.partition_by else rows.repartitionByRange(*self.layout.file_order))
+
+    def sweep(self) -> list[str]:
+        """Remove the files that were replaced and that this run wrote. Returns the other folders of such files.
+
+        A reader that began before they were replaced may fail.
+        """
+        others = self._loads().sweep()
+        for number in self._versions()[:-1]:
+            version = self.root / _version_name(number)
+            for depth in range(1, _DEEPEST_LOAD + 1):
+                others += remove_own(version, version.names(f"{'*/' * depth}load=*"))
+        return others
+
+    def current_version(self) -> Folder:
+        return self.root / _version_name(max(self._versions(), default=1))
 
     def _versions(self) -> list[int]:
         return [int(name.partition("=")[2]) for name in self.root.names("version=*")]
 
-    def _current(self) -> Folder:
-        return self.root / _version_name(max(self._versions(), default=1))
+    def _loads(self, to_write: bool = False) -> Loads:
+        """The current version's loads, after making sure that the folder holds no table of another layout."""
+        if not self._is_checked:
+            own, marks = f"layout={self.layout.fingerprint}", self.root.names("layout=*")
+            if marks != [own] and (marks or self.exists()):
+                raise ValueError(f"{self.root.path} holds a table of another layout than ({self.layout.schema})")
+            if to_write:
+                self.root.create(own)
+            self._is_checked = bool(marks) or to_write
+        return Loads(self.current_version(), self.layout)
 
     def _has_load(self, load: str | None) -> bool:
-        return load is not None and self.root.count(f"version=*/*/load={load}") > 0
-
-    def _scan(self, folder: Folder) -> DataFrame:
-        if not folder.exists():
-            return self.layout.no_rows(self.spark)
-        reader = self.spark.read.schema(f"{self.layout.schema}, load string")
-        return reader.parquet(folder.path).select(self.layout.columns)
-
-    def _publish(self, folder: Folder, rows: DataFrame, load: str | None) -> None:
-        partition_by = self.layout.partition_by
-        if partition_by:
-            # Ranges give few files per partition and spread a hot one; sorted keys let scans skip files and pages.
-            order = [*partition_by, *self.layout.key]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        if published := folder.publish(rows, load or uuid.uuid4().hex, partition_by):
-            log.info("wrote %s", published.path)
+        return load is not None and self.root.count(f"version=*/{{done/{load},changes/load={load}}}") > 0
+
+    def _changes(self, version: Folder, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.layout.schema}, change_no bigint, deleted boolean")
+        return reader.parquet(*[f"{version.path}/{path}" for path in paths])
+
+    def _tidy(self, loads: Loads) -> None:
+        """Merge each partition's small loads, and remove what the merge before this one replaced.
+
+        A load joins in only once the smaller ones weigh as much, so each row is rewritten a logarithmic
+        number of times and a partition keeps a logarithmic number of loads.
+        """
+        loads.sweep()
+        loads.forget(self._appended[:-LOADS_PER_MERGE])
+        del self._appended[:-LOADS_PER_MERGE]
+        small = {}
+        for partition, paths in loads.current({}).items():
+            sized = sorted(((loads.folder / path).size(), path) for path in paths) if len(paths) > 2 else []
+            smaller = itertools.accumulate((size for size, _ in sized), initial=0)
+            count = max((place + 1 for place, (size, _) in enumerate(sized) if size <= next(smaller)), default=0)
+            if count > 1:
+                small[partition] = [path for _, path in sized[:count]]
+        self.merge(small)
+
+
+def _flat(loads: Mapping[str, Sequence[str]]) -> list[str]:
+    return list(itertools.chain.from_iterable(loads.values()))
 
 
 def _version_name(number: int) -> str:

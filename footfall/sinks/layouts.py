@@ -2,20 +2,37 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from footfall.functions.clock import date_of
+from footfall.functions.ids import key_time
 from footfall.sources.tables import SCHEMAS
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A flat schema in DDL form, the columns that identify a row, and those that divide a folder."""
+    """A flat schema in DDL form, the columns that identify a row if any do, and those that divide a folder.
+
+    A partition column that is ``derived`` from the others only names folders; readers do not see it.
+    """
 
     schema: str
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
+    derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+
+    @property
+    def fingerprint(self) -> str:
+        return hashlib.sha256(repr((self.types, self.key, self.partition_by)).encode()).hexdigest()[:16]
+
+    @property
+    def file_order(self) -> list[str]:
+        return [*self.partition_by, *(self.key or self.columns)]
 
     @property
     def types(self) -> dict[str, str]:
@@ -29,6 +46,15 @@ class Layout:
         """The layout's columns of ``rows``, in its order and of its types."""
         return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.types.items()])
 
+    def filed(self, rows: DataFrame) -> DataFrame:
+        """The same, with the derived partition columns."""
+        return self.conform(rows).withColumns({name: column() for name, column in self.derived.items()})
+
+    def required_key(self) -> list[str]:
+        if not self.key:
+            raise ValueError(f"this write goes by key, and a table of ({self.schema}) has none")
+        return list(self.key)
+
     def no_rows(self, spark: SparkSession) -> DataFrame:
         """An empty table that the optimizer knows to be empty, so that joins with it vanish."""
         nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.types.items()]
@@ -44,17 +70,25 @@ _HIT = (
 )
 
 # Hits, and lines that are none.
-HISTORY = Layout(f"{SCHEMAS['hit_history']}, hit_date date", key=("row_key",), partition_by=("hit_date",))
-HISTORY_WITH_COPIES = Layout(f"{HISTORY.schema}, copies bigint", HISTORY.key, HISTORY.partition_by)
+# The store is filed by the date of each row's time cell and, for scans by key, also by that of its key.
+DATED_HITS = Layout(f"{SCHEMAS['hit_history']}, hit_date date", key=("row_key",), partition_by=("hit_date",))
+HISTORY = Layout(DATED_HITS.schema, ("row_key",), ("hit_date", "key_date"), {"key_date": lambda: date_of(key_time())})
+HISTORY_WITH_COPIES = Layout(f"{DATED_HITS.schema}, copies bigint", DATED_HITS.key, DATED_HITS.partition_by)
+CELL_EXPORT = Layout(
+    "row_key string, col_family string, qualifier string, cell_value binary, written_at timestamp, file_no int",
+    key=("row_key", "qualifier"),
+)
 UNUSABLE_HISTORY = Layout(SCHEMAS["hit_history"], key=("row_key",))
 HITS = Layout(_HIT, key=("msg_id",))
 ROUTED_HITS = Layout(f"{_HIT}, mark_ms bigint, route string", key=("msg_id",))
 QUARANTINE = Layout("msg_id bigint, received_at timestamp, reason string, line string", key=("msg_id",))
 LOG_QUARANTINE = Layout("log_date date, file string, reason string, line string, copies bigint", key=("file", "line"))
 
-# Traffic.
-FACTS = Layout(f"msg_id bigint, {_FACT}", key=("msg_id",))
-FACTS_BY_ROW_KEY = Layout(f"row_key string, {_FACT}", key=("row_key",))
+# Traffic. A fact has the key of its hit in the store, and as msg_id the number that ends that key.
+FACTS = Layout(f"row_key string, msg_id bigint, {_FACT}", key=("row_key",))
+KEYLESS_FACTS = Layout(_FACT, key=(), partition_by=("day",), derived={"day": lambda: date_of(F.unix_millis("date"))})
+FACT_DIFFERENCES = Layout(f"{_FACT}, due_rows bigint, stored_rows bigint", key=())
+ERASURES = Layout("erased_at timestamp, erased_rows bigint, erased_facts bigint, corrected_facts bigint", key=())
 HOURLY_TRAFFIC = Layout(f"hour_start timestamp, {_FACT_SUMS}", key=("hour_start",))
 HALF_DAY_TOTALS = Layout(
     "half_day timestamp, pv bigint, visitors bigint, sessions bigint, ips bigint", key=("half_day",)
@@ -81,9 +115,10 @@ RUN_REPORTS = Layout(f"run_id bigint, stime timestamp, {_FACT_SUMS}, {_KPI}", ke
 FIRST_SIGHTINGS = Layout("metric string, id_value string, since_ms bigint", key=("id_value", "metric", "since_ms"))
 NEW_ID_FLAGS = Layout("msg_id bigint, newcust int, newip int", key=("msg_id",))
 EXPIRED_IDS = Layout("id_kind string, id_value string, hits bigint, last_stored timestamp", key=("id_kind", "id_value"))
+KNOWN_IDS = Layout("id_value string, metric string", key=("id_value", "metric"))
 REGISTRY = Layout(
     "id_kind string, id_value string, first_seen timestamp, last_seen timestamp, hits bigint, is_new int, "
-    "last_msg_id bigint",
+    "merged_bits bigint",
     key=("id_kind", "id_value"),
 )
 ID_FILTER = Layout("word_no bigint, bits bigint, words bigint", key=("word_no",))

@@ -1,9 +1,10 @@
 """SQL tables as outputs, through JDBC.
 
-Spark's JDBC writer commits task by task, so a retried task or batch would double rows. Executors
-therefore fill a staging table in parallel, and one transaction in the database moves the distinct rows
-into the target. No row passes through the submitting process. The database's JDBC jar must be on
-Spark's class path.
+Spark's JDBC writer commits task by task, so a retried task or batch would double rows. Executors therefore
+fill the table ``<name>_staging`` in parallel, and one transaction in the database moves their distinct rows into
+the target. The same transaction notes the load's name in ``<name>_loads``, so the target itself needs no key and
+no extra column. No row passes through the submitting process. The database's JDBC jar must be on Spark's class
+path.
 """
 
 from __future__ import annotations
@@ -11,15 +12,24 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import closing
+from datetime import date
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from footfall.functions.clock import DAY_MS, epoch_ms
 from footfall.sinks.layouts import Layout
+from footfall.workspace import scratch_space
+
+# The JDBC option "numPartitions" sets another limit.
+MAX_CONNECTIONS = 8
 
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", re.ASCII)
+_LEDGER = Layout("load_name string", key=("load_name",))
 
 # Databases neither compare nor index Spark's default type for text, so text keys get a length.
 _TEXT_KEY_TYPE = "VARCHAR(512)"
@@ -28,7 +38,7 @@ log = logging.getLogger(__name__)
 
 
 class SqlTable:
-    """A table in a SQL database, made on first use. Writes go by key, so repeating one changes nothing."""
+    """A table in a SQL database, made on first use. Repeating a write changes nothing."""
 
     def __init__(
         self, spark: SparkSession, url: str, name: str, layout: Layout, options: Mapping[str, str] | None = None
@@ -40,78 +50,124 @@ class SqlTable:
         self.name = name
         self.layout = layout
         self.options = dict(options or {})
-        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
-        self._created = False
+        self._quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+
+    @cached_property
+    def spelling(self) -> dict[str, str]:
+        """The table's columns, each as the database spells it. The table is made if it is not there."""
+        self._create(self.name, self.layout)
+        return {name.lower(): name for name in self._read(self.name, self.options).columns}
 
     def read(self) -> DataFrame:
         """The table's rows. Give Spark's ``partitionColumn`` options to read a large table in parallel."""
-        self._create()
-        return self.spark.read.format("jdbc").options(url=self.url, dbtable=self.name, **self.options).load()
+        columns = self._columns()
+        return self._read(self.name, self.options).toDF(*columns).select(self.layout.columns)
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
-        """Add rows. Keys already make this repeatable, so the name of the load is not needed."""
-        self.append_missing(rows)
+        """Add rows, unless a load of this name has been added before or, in a table with a key, their keys."""
+        if self.layout.key:
+            self.append_missing(rows)
+        elif load is None:
+            self._move(rows)
+        elif self._read(self._ledger, self._connection_options).where(F.col("load_name") == load).isEmpty():
+            name = load.replace("'", "''")
+            self._move(rows, before=lambda _: [f"INSERT INTO {self._ledger} VALUES ('{name}')"])
 
     def append_missing(self, rows: DataFrame, among: Column | None = None) -> None:
         """Add those of the rows whose keys are not in the table yet. The key's index does the work of ``among``."""
-        with self._staged(rows) as staging:
-            absent = f"NOT EXISTS (SELECT 1 FROM {self.name} WHERE {self._same_key(staging)})"
-            self._transaction(f"{self._insert_from(staging)} WHERE {absent}")
+        self._move(rows, only_if=f"NOT EXISTS (SELECT 1 FROM {self.name} WHERE {self._same_key()})")
 
     def upsert(self, rows: DataFrame, load: str | None = None) -> None:
         """Insert or replace rows by key."""
-        with self._staged(rows) as staging:
-            self._transaction(
-                f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {self._same_key(staging)})",
-                self._insert_from(staging),
-            )
+        delete, same_key = f"DELETE FROM {self.name} WHERE EXISTS", self._same_key()
+        self._move(rows, before=lambda staged: [f"{delete} (SELECT 1 FROM {staged} AND {same_key})"])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        with self._staged(rows) as staging:
-            self._transaction(f"DELETE FROM {self.name}", self._insert_from(staging))
-
-    def _create(self) -> None:
-        """Make the table, with a unique index so that no write has to scan it. One that exists is left as it is."""
-        if self._created:
-            return
+        self._move(rows, before=lambda _: [f"DELETE FROM {self.name}"])
+
+    def replace_partitions(self, rows: DataFrame, day: Collection[date]) -> None:
+        """Make ``rows`` the content of some UTC days of the column ``date``."""
+        column, timestamp = self._quoted(self._columns()["date"]), self.spark._jvm.java.sql.Timestamp
+        starts = [epoch_ms(value.isoformat()) for value in day]
+        deletes = [
+            f"DELETE FROM {self.name} WHERE {column} >= {{ts '{timestamp(start)}'}} "
+            f"AND {column} < {{ts '{timestamp(start + DAY_MS)}'}}"
+            for start in starts
+        ]
+        self._move(rows, before=lambda _: deletes)
+
+    def _columns(self) -> dict[str, str]:
+        if set(self.spelling) != set(self.layout.columns):
+            raise ValueError(f"{self.name} is a table of another layout than ({self.layout.schema})")
+        return self.spelling
+
+    def _move(
+        self, rows: DataFrame, before: Callable[[str], Sequence[str]] = lambda _: (), only_if: str = "1 = 1"
+    ) -> None:
+        """Stage the rows. Then, in one transaction, run ``before`` and insert those for which ``only_if`` holds."""
+        target = ", ".join(self._quoted(self._columns()[name]) for name in self.layout.columns)
+        columns, attempt = ", ".join(map(self._quoted, self.layout.columns)), uuid.uuid4().int >> 65
+        staged = f"{self._staging} WHERE {self._quoted('attempt')} = {attempt}"
+        once_each = f"SELECT DISTINCT {columns}, {self._quoted('row_no')} FROM {staged} AND {only_if}"
         try:
-            self._write(self.layout.no_rows(self.spark), self.name, "errorifexists")
+            with scratch_space(self.spark) as save:
+                rows = self.layout.conform(rows).withColumns({"attempt": F.lit(attempt), "row_no": F.lit(0)})
+                if not self.layout.key:
+                    # Saved numbers tell equal rows from the copies that a retried task sends.
+                    rows = save(rows.withColumn("row_no", F.monotonically_increasing_id()), "numbered")
+                self._writer(rows, self._staging).mode("append").save()
+            insert = f"INSERT INTO {self.name} ({target}) SELECT {columns} FROM ({once_each}) once_each"
+            log.info("changed %d rows of %s", self._transaction(*before(staged), insert), self.name)
+        finally:
+            self._transaction(f"DELETE FROM {staged}")
+
+    @cached_property
+    def _staging(self) -> str:
+        layout = Layout(f"{self.layout.schema}, attempt bigint, row_no bigint", self.layout.key)
+        return self._create(f"{self.name}_staging", layout, is_unique=False)
+
+    @cached_property
+    def _ledger(self) -> str:
+        return self._create(f"{self.name}_loads", _LEDGER)
+
+    @property
+    def _connection_options(self) -> dict[str, str]:
+        """The options without those that divide a read of the target."""
+        dividing = "partitioncolumn", "lowerbound", "upperbound"
+        return {name: value for name, value in self.options.items() if name.lower() not in dividing}
+
+    def _create(self, name: str, layout: Layout, is_unique: bool = True) -> str:
+        """Make a table, with a unique index so that no write has to scan it. One that exists is left as it is."""
+        writer = self._writer(layout.no_rows(self.spark), name)
+        if text_keys := [f"{column} {_TEXT_KEY_TYPE}" for column in layout.key if layout.types[column] == "string"]:
+            writer = writer.option("createTableColumnTypes", ", ".join(text_keys))
+        try:
+            writer.save()
         except AnalysisException as error:
             if "already exists" not in str(error):
                 raise
         else:
-            key = ", ".join(self._dialect.quoteIdentifier(name) for name in self.layout.key)
-            self._transaction(f"CREATE UNIQUE INDEX {self.name.replace('.', '_')}_key ON {self.name} ({key})")
-        self._created = True
-
-    @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
-        self._create()
-        staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
-        self._write(self.layout.no_rows(self.spark), staging, "errorifexists")
-        try:
-            self._write(self.layout.conform(rows), staging, "append")
-            yield staging
-        finally:
-            self._transaction(f"DROP TABLE {staging}")
-
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        writer = rows.write.format("jdbc").mode(mode)
-        text_keys = [f"{name} {_TEXT_KEY_TYPE}" for name in self.layout.key if self.layout.types[name] == "string"]
-        if text_keys:
-            writer = writer.option("createTableColumnTypes", ", ".join(text_keys))
-        writer.options(url=self.url, dbtable=table, **self.options).save()
-
-    def _insert_from(self, staging: str) -> str:
-        columns = ", ".join(self._dialect.quoteIdentifier(name) for name in self.layout.columns)
-        return f"INSERT INTO {self.name} ({columns}) SELECT DISTINCT {columns} FROM {staging}"
-
-    def _same_key(self, staging: str) -> str:
-        key = [self._dialect.quoteIdentifier(name) for name in self.layout.key]
-        return " AND ".join(f"{self.name}.{column} = {staging}.{column}" for column in key)
-
-    def _transaction(self, *statements: str) -> None:
+            if is_unique and layout.key:
+                key = ", ".join(map(self._quoted, layout.key))
+                self._transaction(f"CREATE UNIQUE INDEX {name.replace('.', '_')}_key ON {name} ({key})")
+        return name
+
+    def _read(self, table: str, options: Mapping[str, str]) -> DataFrame:
+        return self.spark.read.format("jdbc").options(url=self.url, dbtable=table, **options).load()
+
+    def _writer(self, rows: DataFrame, table: str):
+        options = {"numPartitions": MAX_CONNECTIONS, **self._connection_options}
+        return rows.write.format("jdbc").options(url=self.url, dbtable=table, **options)
+
+    def _same_key(self) -> str:
+        return " AND ".join(
+            f"{self.name}.{self._quoted(self._columns()[name])} = {self._staging}.{self._quoted(name)}"
+            for name in self.layout.required_key()
+        )
+
+    def _transaction(self, *statements: str) -> int:
+        """Run the statements, all or none, and return how many rows the last one changed."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.options.items():
@@ -120,10 +176,9 @@ class SqlTable:
             connection.setAutoCommit(False)
             try:
                 with closing(connection.createStatement()) as runner:
-                    changed_rows = sum(runner.executeUpdate(statement) for statement in statements)
+                    changed_rows = [runner.executeUpdate(statement) for statement in statements]
                 connection.commit()
             except BaseException:
                 connection.rollback()
                 raise
-        if changed_rows:
-            log.info("changed %d rows of %s", changed_rows, self.name)
+        return changed_rows[-1]

@@ -2,17 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.functions.clock import Instant, dates_between, epoch_ms
+from footfall.functions.ids import TIME_DIGITS
 from footfall.operators.history import valid_hits
 from footfall.sinks import FolderTable, layouts
 from footfall.sources.tables import read_parquet, table_path
 
 
-def read_history(spark: SparkSession, location: str) -> DataFrame:
-    """The rows of a history table that the jobs keep, or of a plain Parquet export of the store."""
+def read_history(spark: SparkSession, location: str, **partitions: Collection) -> DataFrame:
+    """The rows of a history table that the jobs keep, or of a plain Parquet export of the store.
+
+    Of a table, only the ``partitions`` are listed, if any are named. An export has none, and is read whole.
+    """
     table = FolderTable(spark, location, layouts.HISTORY)
-    return table.read() if table.exists() else read_parquet(spark, location, "hit_history")
+    return table.read(**partitions) if table.exists() else read_parquet(spark, location, "hit_history")
+
+
+def read_window(spark: SparkSession, location: str, end: Instant, length_ms: int) -> DataFrame:
+    """At least the rows whose time cell lies in the ``length_ms`` before ``end``."""
+    return read_history(spark, location, hit_date=dates_between(epoch_ms(end) - length_ms, epoch_ms(end)))
+
+
+def read_key_range(spark: SparkSession, location: str, end: Instant, length_ms: int) -> DataFrame:
+    """At least the rows whose key, as text, lies between any two times of the ``length_ms`` up to ``end``."""
+    bounds = epoch_ms(end) - length_ms, epoch_ms(end)
+    if any(len(str(bound)) != TIME_DIGITS for bound in bounds):
+        return read_history(spark, location)
+    return read_history(spark, location, key_date=[*dates_between(*bounds), None])
 
 
 def read_stored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The message queue as a stream of ``msg_id``, ``received_at`` and ``line``."""
+"""The message queue as a stream of ``msg_id``, ``received_at`` and ``line``.
+
+Each kind of queue says which columns give the ``order`` of arrival, and how to get every message ``once``.
+Batches are of bounded size, so a backlog is worked off whole, in as many as it takes.
+"""
 
 from __future__ import annotations
 
@@ -8,50 +12,72 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import as_event_time
 from footfall.sources.tables import SCHEMAS
 
+MAX_BATCH_BYTES = 1 << 30
+MAX_BATCH_RECORDS = 5_000_000
+
 # A Kafka message id is its offset followed by this many bits of its partition.
 _PARTITION_BITS = 16
 
 
 @dataclass(frozen=True)
 class FolderQueue:
-    """A folder into which Parquet files of messages land in ``msg_id`` order. Any message may come again later."""
+    """A folder into which Parquet files of messages land. Any message may come again later.
+
+    Messages count in the order of their ids within a batch. A file that lands late is not lost, however low its
+    ids are: its messages count as arriving then.
+    """
 
     path: str
     files_per_batch: int | None = None
+    redelivered_within: str | None = None
+
+    order = ("msg_id",)
 
     def deliveries(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(SCHEMAS["hit_messages"])
         if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path)
+            return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
+        return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(self.path)
 
     def once(self, deliveries: DataFrame) -> DataFrame:
-        """Drop redeliveries, however late they come, while keeping only the latest batches' ids in state.
+        """Drop a message only if its id has been seen before.
 
-        The place in the queue serves as the watermark's clock: a message below the places of earlier
-        batches has been delivered before. A quarter of the id is used, which is a valid time for any id.
+        Ids stay in the state for good, unless the queue promises to redeliver only ``redelivered_within`` a time
+        such as ``7 days``. That time runs on the job's own clock, so no message is ever too late.
         """
+        if not self.redelivered_within:
+            return deliveries.dropDuplicates(["msg_id"])
         return (
-            deliveries.withColumn("place", as_event_time(F.shiftright("msg_id", 2)))
-            .withWatermark("place", "1 millisecond")
-            .dropDuplicates(["msg_id", "place"])
-            .drop("place")
+            deliveries.withColumn("read_at", F.current_timestamp())
+            .withWatermark("read_at", self.redelivered_within)
+            .dropDuplicatesWithinWatermark(["msg_id"])
+            .drop("read_at")
         )
 
 
 @dataclass(frozen=True)
 class KafkaQueue:
-    """A Kafka topic of log lines. Needs Spark's ``spark-sql-kafka`` package; ``options`` go to that source."""
+    """A Kafka topic of log lines. Needs Spark's ``spark-sql-kafka`` package; ``options`` go to that source.
+
+    Offsets of different partitions say nothing about each other, so messages count in the order of their
+    timestamps, and the id only breaks ties.
+    """
 
     servers: str
     topic: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    order = ("received_at", "msg_id")
+
     def deliveries(self, spark: SparkSession) -> DataFrame:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "startingOffsets": "earliest"}
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.topic,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": MAX_BATCH_RECORDS,
+        }
         return kafka_messages(spark.readStream.format("kafka").options(**{**options, **self.options}).load())
 
     def once(self, deliveries: DataFrame) -> DataFrame:
@@ -63,7 +89,7 @@ Queue = FolderQueue | KafkaQueue
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. Ids keep each partition's order; across partitions, the earlier batch is earlier."""
+    """Kafka records as messages."""
     return records.select(
         (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("msg_id"),
         F.col("timestamp").alias("received_at"),

@@ -7,19 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import half_day_start
-from footfall.functions.ids import each_id
+from footfall.functions.clock import HALF_DAY_MS, half_day_start
 from footfall.operators.sketches import DISTINCT_COUNTS, distinct_sketch
 from footfall.sinks import Table, layouts
 from footfall.sources.queue import Queue
-from footfall.streaming.ingest import with_event_time
+from footfall.streaming.closing import ClosingJob
 from footfall.streaming.job import Batch, LiveJob, delivered_hits
 
 _IDS = list(DISTINCT_COUNTS.values())
 
 
 @dataclass
-class ClosedHalfDays(LiveJob):
+class ClosedHalfDays(ClosingJob):
     """Publishes a half-day's exact totals once, when hit time is ``wait`` past its end, and then forgets it.
 
     Hits of a half-day that is already published are dropped.
@@ -29,28 +28,12 @@ class ClosedHalfDays(LiveJob):
     wait: str = "2 days"
 
     layout = layouts.HALF_DAY_TOTALS
-    output_mode = "append"
-    emits_on_watermark = True
+    step_ms = HALF_DAY_MS
 
-    def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
-        kind = F.col("id_kind")
-        return (
-            with_event_time(delivered_hits(spark, queue), self.wait)
-            .select("msg_id", F.window("time", "12 hours"), *_IDS)
-            .dropDuplicates(["msg_id", "window"])
-            .select("window", each_id(_IDS))
-            .groupBy("window", "id_kind", "id_value")
-            .count()
-            .groupBy("window")
-            .agg(
-                F.sum(F.when(kind == _IDS[0], F.col("count"))).alias("pv"),
-                *[F.count_if(kind == column).alias(name) for name, column in DISTINCT_COUNTS.items()],
-            )
-            .withColumn("half_day", F.col("window.start"))
-        )
-
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.append(rows, batch.name)
+    def close(self, ripe: DataFrame, closed_ms: int, batch: Batch) -> tuple[DataFrame, None]:
+        distinct_counts = [F.count_distinct(ids).alias(name) for name, ids in DISTINCT_COUNTS.items()]
+        half_day = F.timestamp_millis(half_day_start("sstime")).alias("half_day")
+        return ripe.groupBy(half_day).agg(F.count("*").alias("pv"), *distinct_counts), None
 
 
 @dataclass

@@ -26,14 +26,32 @@ def is_from_future(max_lead_ms: int = MAX_CLOCK_LEAD_MS) -> Column:
     return F.col("sstime") > F.unix_millis("received_at") + max_lead_ms
 
 
-def with_event_time(hits: DataFrame, wait: str) -> DataFrame:
-    """Add the hits' own ``time``, with a watermark ``wait`` behind the newest believable one.
+class RunningMark:
+    """Gives each hit its ``mark_ms``: the newest believable time among all messages before it.
 
-    Hits from clocks in the future stay in the stream but do not move the watermark, or a single one of
-    them could close everything that is still open.
+    Unlike a watermark, the mark moves with every message, so that batch cuts do not matter, and no wrong
+    browser clock can push it ahead.
     """
-    timed = hits.withColumn("time", F.timestamp_millis("sstime"))
-    return timed.where(~is_from_future()).withWatermark("time", wait).unionByName(timed.where(is_from_future()))
+
+    def __init__(self, spark: SparkSession, queue: Queue, checkpoint: str, max_lead_ms: int = MAX_CLOCK_LEAD_MS):
+        self._memory = Memory(spark, checkpoint, ["feed"], tracked={"newest": F.max("believed_ms")})
+        self._queue, self._max_lead_ms = queue, max_lead_ms
+
+    def along(self, hits: DataFrame, once: bool = False) -> DataFrame:
+        """The stream of the hits, each ``once`` if wanted, bundled with the ``newest`` time before and after."""
+        believed = F.when(~is_from_future(self._max_lead_ms), F.col("sstime"))
+        hits = hits.withColumns({"feed": F.lit(0), "believed_ms": believed})
+        newest = self._memory.aggregate(hits.select("feed", "believed_ms"))
+        return bundle(self._queue.once(hits) if once else hits, newest)
+
+    def marked(self, hits: DataFrame, touched: DataFrame, batch: Batch) -> DataFrame:
+        """A batch's hits with their marks."""
+        rows = hits.unionByName(touched.selectExpr("feed", "newest_before AS believed_ms"), allowMissingColumns=True)
+        ordered = in_order(rows, ["feed"], self._queue.order, batch.messages)
+        return ordered.with_earlier("max", mark_ms="believed_ms").rows.where(F.col("msg_id").isNotNull())
+
+    def save(self, touched: DataFrame, batch: Batch) -> None:
+        self._memory.save(touched, batch)
 
 
 @dataclass
@@ -80,9 +98,7 @@ class ResendFilter(LiveJob):
 class LateHitRouter(LiveJob):
     """Sends hits ``on_time`` to one table, and ``late`` or ``future`` ones to another.
 
-    A hit is late if it is over ``max_delay_ms`` older than ``mark_ms``, the newest believable time among
-    all messages before it. Unlike a watermark, the mark moves with every message, so that batch cuts do
-    not matter, and no wrong clock can push it ahead.
+    A hit is late if it is over ``max_delay_ms`` older than its ``RunningMark``.
     """
 
     on_time: FolderTable
@@ -93,28 +109,20 @@ class LateHitRouter(LiveJob):
     layout = layouts.ROUTED_HITS
 
     def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
-        self._memory = Memory(spark, checkpoint, ["feed"], tracked={"newest": F.max("believed_ms")})
-        believed = F.when(~is_from_future(self.max_lead_ms), F.col("sstime"))
-        hits = delivered_hits(spark, queue).drop("line").withColumns({"feed": F.lit(0), "believed_ms": believed})
-        return bundle(queue.once(hits), self._memory.aggregate(hits.select("feed", "believed_ms")))
+        self._mark = RunningMark(spark, queue, checkpoint, self.max_lead_ms)
+        return self._mark.along(delivered_hits(spark, queue).drop("line"), once=True)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         hits, touched = unbundle(rows)
-        earlier = touched.selectExpr("feed", "newest_before AS believed_ms")
         route = (
             F.when(F.col("believed_ms").isNull(), "future")
             .when(F.col("sstime") < F.col("mark_ms") - self.max_delay_ms, "late")
             .otherwise("on_time")
         )
-        routed = batch.saved(
-            in_order(hits.unionByName(earlier, allowMissingColumns=True), ["feed"], ["msg_id"], batch.messages)
-            .with_earlier("max", mark_ms="believed_ms")
-            .rows.where(F.col("msg_id").isNotNull())
-            .withColumn("route", route)
-        )
+        routed = batch.saved(self._mark.marked(hits, touched, batch).withColumn("route", route))
         is_on_time = F.col("route") == "on_time"
         batch.run(
             lambda: self.on_time.append(routed.where(is_on_time), batch.name),
             lambda: self.diverted.append(routed.where(~is_on_time), batch.name),
-            lambda: self._memory.save(touched, batch),
+            lambda: self._mark.save(touched, batch),
         )

@@ -6,7 +6,7 @@ import logging
 import math
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,8 @@ PROGRESS_FOLDER = "progress"
 # Small batches are read by few tasks, as starting one per core would take longer than the work itself.
 _MIN_ROWS_PER_TASK = 15_000
 
+_MIN_CLUSTER_PARTITIONS = 200
+
 _ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,15 +63,17 @@ def unbundle(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 class Batch:
     """One micro-batch, for use in a ``with`` block.
 
-    Its ``name`` is the same when Spark delivers it again, so tables can refuse the repeat. Once its rows
-    are taken, ``size`` is their number and ``messages`` the number of messages among them.
+    Its ``name`` is the same when Spark delivers it again, so tables can refuse the repeat. It begins with
+    the ``job_name``. Once its rows are taken, ``size`` is their number and ``messages`` the number of messages
+    among them.
     """
 
     def __init__(self, spark: SparkSession, number: int):
         self.spark = spark
         self.number = number
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId").replace("-", "")
-        self.name = f"batch_{query_id}_{number:010d}"
+        self.job_name = f"batch_{query_id}"
+        self.name = f"{self.job_name}_{number:010d}"
         self.size = self.messages = 0
         self._cleanup = ExitStack()
 
@@ -104,12 +108,6 @@ class LiveJob(ABC):
 
     output_mode = "update"
 
-    # Whether a watermark can release rows, so that a batch must run even when no message has come.
-    emits_on_watermark = False
-
-    # Spark settings that this job's plan needs, unless the session sets them itself.
-    settings: Mapping[str, str] = {}
-
     @abstractmethod
     def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
         """The streaming DataFrame whose batches go to ``write``."""
@@ -144,11 +142,16 @@ class LiveJob(ABC):
 
         writer = self.plan(spark, queue, checkpoint).writeStream.outputMode(self.output_mode).foreachBatch(handle)
         settings = {
-            **self.settings,
             **_ROCKSDB_STATE,
             **(_NO_SECOND_CHECKSUM if Folder(spark, checkpoint).is_mounted() else {}),
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(self.emits_on_watermark).lower(),
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            "spark.sql.shuffle.partitions": str(_state_partitions(spark)),
         }
         with defaults(spark, settings):
             return writer.trigger(processingTime=interval).start(checkpointLocation=f"{checkpoint}/{PROGRESS_FOLDER}")
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """One for each core. The state keeps this number for good, so a cluster that may yet grow gets a floor."""
+    is_local = spark.sparkContext.master.split("[")[0] == "local"
+    return max(spark.sparkContext.defaultParallelism, 1 if is_local else _MIN_CLUSTER_PARTITIONS)

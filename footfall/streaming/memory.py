@@ -19,6 +19,8 @@ batch is shown the same values. The folder must be listed anew for every batch,
 
 from __future__ import annotations
 
+import uuid
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from footfall.folders import Folder, OwnFolder
-from footfall.functions.clock import as_event_time
+from footfall.streaming.horizon import Horizon
 from footfall.streaming.job import PROGRESS_FOLDER, Batch
 
 
@@ -63,18 +65,23 @@ class Memory:
         self._tracked = {"times": F.count("is_observed"), **(tracked or {})}
         self._noted = dict(noted or {})
         self._notes = Folder(spark, f"{checkpoint}/notes")
-        self._saved_in_this_run: dict[int, OwnFolder] = {}
+        self._saved_in_this_run: dict[int, list[OwnFolder]] = defaultdict(list)
         self.is_blank = not Folder(spark, f"{checkpoint}/{PROGRESS_FOLDER}").exists()
 
-    def seed(self, known: DataFrame) -> None:
-        """Give a blank memory its first ``noted`` values, as the notes of a batch before the first."""
-        if saved := self._notes.publish(self._as_notes(known), "seed"):
-            self._saved_in_this_run[-1] = saved
+    def seed(self, known: DataFrame, batch: Batch | None = None) -> None:
+        """Add ``noted`` values from elsewhere, for the batch after ``batch`` or else for the first one.
 
-    def aggregate(self, observations: DataFrame, *totals: Column, expiry: tuple[str, str] | None = None) -> DataFrame:
+        A repeated batch seeds them again, so their folds must not mind repeats.
+        """
+        if saved := self._notes.publish(self._as_notes(known), f"seed_{uuid.uuid4().hex}"):
+            self._saved_in_this_run[batch.number if batch else -1].append(saved)
+
+    def aggregate(
+        self, observations: DataFrame, *totals: Column, expiry: tuple[Horizon, Column] | None = None
+    ) -> DataFrame:
         """The stream of touched keys. ``totals`` are further aggregates, whose earlier values are not needed.
 
-        With ``expiry``, a column of the key in microseconds and a watermark delay, old keys are forgotten.
+        With ``expiry``, a horizon and the time of a key in epoch ms, the keys behind the horizon are forgotten.
         """
         self._notes.create()
         values = [*[f"{name}_before" for name in self._tracked], *self._noted]
@@ -87,8 +94,8 @@ class Memory:
         entries = entries.unionByName(observed, allowMissingColumns=True)
         key = self._key
         if expiry:
-            micros, delay = expiry
-            entries = entries.withColumn("key_time", as_event_time(F.col(micros))).withWatermark("key_time", delay)
+            horizon, time_ms = expiry
+            entries = horizon.expiring(entries, time_ms)
             key = [*key, "key_time"]
         return (
             entries.groupBy(key)
@@ -108,10 +115,11 @@ class Memory:
         if noted is not None:
             notes = notes.unionByName(self._as_notes(noted), allowMissingColumns=True)
         if saved := self._notes.publish(notes, batch.name):
-            self._saved_in_this_run[batch.number] = saved
+            self._saved_in_this_run[batch.number].append(saved)
         # Notes are read by the next batch, so they are in the state for good once the one after that runs.
         for number in [number for number in self._saved_in_this_run if number <= batch.number - 2]:
-            self._saved_in_this_run.pop(number).remove()
+            for folder in self._saved_in_this_run.pop(number):
+                folder.remove()
 
     def _as_notes(self, rows: DataFrame) -> DataFrame:
         """Key columns that the rows lack are left to be null."""

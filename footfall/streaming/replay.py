@@ -20,18 +20,22 @@ _MIN_MESSAGES_PER_FILE = 4_000
 _MAX_MESSAGES_PER_FILE = 500_000
 
 
-def queue_of(archive: DataFrame, min_batches: int = 3) -> FolderQueue:
-    """Lay an archive out as a queue in ``msg_id`` order. A large archive takes more batches, not larger ones."""
+def queue_of(archive: DataFrame, min_batches: int = 3, after: FolderQueue | None = None) -> FolderQueue:
+    """Lay an archive out in ``msg_id`` order, as a new queue or ``after`` one that has been worked off.
+
+    A large archive takes more batches, not larger ones.
+    """
     spark, messages = archive.sparkSession, archive.count()
     worthwhile_files = messages // min_batches // _MIN_MESSAGES_PER_FILE
     files_per_batch = max(1, min(spark.sparkContext.defaultParallelism, worthwhile_files))
     batches = max(min_batches, math.ceil(messages / files_per_batch / _MAX_MESSAGES_PER_FILE))
-    folder = Folder(spark, new_folder(spark, "queue"))
+    folder = Folder(spark, after.path if after else new_folder(spark, "queue"))
+    earlier_files = set(folder.names("part-*"))
     ranges = archive.repartitionByRange(batches * files_per_batch, "msg_id")
-    ranges.write.option("maxRecordsPerFile", 0).parquet(folder.path)
+    ranges.write.option("maxRecordsPerFile", 0).parquet(folder.path, mode="append")
 
     # Files are numbered in the order of their ranges, but the stream takes them by modification time.
-    files = sorted(folder.names("part-*"), key=lambda name: int(name.split("-")[1]))
+    files = sorted(set(folder.names("part-*")) - earlier_files, key=lambda name: int(name.split("-")[1]))
     first_second = int(time.time()) - len(files)
     for place, name in enumerate(files):
         folder.set_modified(name, (first_second + place // files_per_batch) * 1000)
@@ -46,10 +50,10 @@ def drain(query: StreamingQuery) -> None:
         query.stop()
 
 
-def replay(job: LiveJob, archive: DataFrame) -> None:
+def replay(job: LiveJob, archive: DataFrame, min_batches: int = 3) -> None:
     """Run the whole archive through a job, from a fresh checkpoint."""
     spark = archive.sparkSession
-    drain(job.start(spark, queue_of(archive), new_folder(spark, "checkpoint"), NO_PAUSE))
+    drain(job.start(spark, queue_of(archive, min_batches), new_folder(spark, "checkpoint"), NO_PAUSE))
 
 
 def crash_and_resume(job: LiveJob, spark: SparkSession, queue: Queue, checkpoint: str, crash_in_batch: int = 1) -> None:

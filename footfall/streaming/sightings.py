@@ -5,32 +5,26 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import as_event_time, floor_to
+from footfall.functions.clock import floor_to
 from footfall.functions.ids import each_id
+from footfall.operators.bloom import narrowed
 from footfall.operators.flags import FOR_EVER, HALF_DAYS, ID_COLUMNS, MEMORY_KEY, CountingRules, sightings
 from footfall.operators.history import LASTING_IDS
 from footfall.operators.ordered import in_order
-from footfall.sinks import FolderTable, Table, layouts
+from footfall.sinks import FolderTable, Layout, Table, layouts
 from footfall.sources.queue import Queue
+from footfall.streaming.horizon import Horizon, usual_arrival
 from footfall.streaming.job import Batch, LiveJob, bundle, delivered_hits, unbundle
 from footfall.streaming.memory import Memory, first_appearances
 
 _ID = ["id_value", "id_kind"]
 
-# To bound its clock's setback, an archive is summed up in this many rows.
-_STRETCHES = 10_000
-
-
-def _micros(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)
-
-
-def _watermark_delay(span: timedelta) -> str:
-    """A delay just over ``span``, since Spark drops a row that is exactly at the watermark."""
-    return f"{int(span.total_seconds()) + 2} seconds"
+_LAST_ARRIVALS = Layout(
+    "id_value string, id_kind string, arrived_us bigint, batch_no bigint, era bigint", tuple(_ID), partition_by=("era",)
+)
 
 
 @dataclass
@@ -56,9 +50,10 @@ class FirstSightings(LiveJob):
 class NewIdsWithExpiry(LiveJob):
     """Flags hits whose visitor or address has not arrived for longer than ``span``, in bounded memory.
 
-    Time is ``received_at``. ``clock_slack`` is how far it may fall back along the queue, which
-    ``clock_setback`` measures. Time is divided into eras as long as span and slack together, an id's last
-    arrival is remembered per era, and a watermark drops the eras that no hit can ask about any more.
+    Time is ``received_at``, divided into eras as long as span and ``clock_slack`` together. An id's last arrival
+    is remembered per era, and old eras leave the state. All arrivals are also filed by era beside the checkpoint.
+    Those files are read only for arrival times that stray by more than the slack, so flags are exact for any clock.
+    A message's own id is remembered in the same way, to tell redeliveries.
     """
 
     table: Table
@@ -72,61 +67,61 @@ class NewIdsWithExpiry(LiveJob):
             raise ValueError("the span must be positive")
 
     def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
-        span, slack, arrived = _micros(self.span), _micros(self.clock_slack), F.col("arrived_us")
-        hits = delivered_hits(spark, queue).selectExpr("msg_id", *LASTING_IDS, "unix_micros(received_at) AS arrived_us")
-
-        # A query has one watermark, so redeliveries must be told by the same clock that ends the eras.
-        once = (
-            hits.withColumn("time", as_event_time(arrived))
-            .withWatermark("time", _watermark_delay(self.clock_slack))
-            .dropDuplicates(["msg_id", "time"])
-            .drop("time")
-        )
+        self._span_us = self.span // timedelta(microseconds=1)
+        self._era_ms = (self.span + self.clock_slack) // timedelta(milliseconds=1) + 1
+        self._memory = Memory(spark, checkpoint, [*_ID, "era"], tracked={"last": F.max("arrived_us")})
+        self._horizon = Horizon(spark, checkpoint, self._era_ms, self._era_ms)
+        self._filed = FolderTable(spark, f"{checkpoint}/arrivals", _LAST_ARRIVALS)
+        self._order = queue.order
 
+        arrived = F.col("arrived_us")
+        hits = delivered_hits(spark, queue).select("msg_id", "received_at", *LASTING_IDS)
         # An arrival asks about the two eras that could hold a recent one, and is recorded in its own.
-        era_us = span + slack
-        first_era = floor_to(arrived - span, era_us)
-        recorded = F.when(F.col("era") == floor_to(arrived, era_us), arrived)
+        first_era = self._era(arrived - self._span_us)
         observations = (
             _arrivals(hits)
-            .withColumn("era", F.explode(F.array(first_era, first_era + era_us)))
-            .select(*_ID, "era", recorded.alias("arrived_us"))
+            .withColumn("era", F.explode(F.array(first_era, first_era + self._era_ms)))
+            .select(*_ID, "era", F.when(F.col("era") == self._era(arrived), arrived).alias("arrived_us"))
         )
-        self._memory = Memory(spark, checkpoint, [*_ID, "era"], tracked={"last": F.max("arrived_us")})
-        expiry = ("era", _watermark_delay(2 * self.span + 3 * self.clock_slack))
-        return bundle(once, self._memory.aggregate(observations, expiry=expiry))
+        return bundle(hits, self._memory.aggregate(observations, expiry=(self._horizon, F.col("era"))))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         hits, touched = unbundle(rows)
-        earlier = touched.selectExpr(*_ID, "last_before AS arrived_us").dropna()
-        is_new = F.coalesce(F.col("last_us") < F.col("arrived_us") - _micros(self.span), F.lit(True))
+        first_era = self._era(F.min(F.unix_micros("received_at")) - self._span_us)
+        arrived_ms, first_era = hits.agg(usual_arrival(), first_era).first()
+        arrivals, earlier = _arrivals(hits.distinct()), touched.selectExpr(*_ID, "last_before AS arrived_us").dropna()
+        if eras := self._eras_beyond_the_state(first_era):
+            filed = narrowed(self._filed.read(era=eras).where(F.col("batch_no") < batch.number), arrivals.select(_ID))
+            earlier = earlier.union(filed.groupBy(_ID).agg(F.max("arrived_us")))
+
+        is_new = F.coalesce(F.col("last_us") < F.col("arrived_us") - self._span_us, F.lit(True))
+        kinds = {"is_first_delivery": "message", **{flag: ID_COLUMNS[flag] for flag in FOR_EVER}}
         flags = (
-            in_order(_arrivals(hits).unionByName(earlier, allowMissingColumns=True), _ID, ["msg_id"], batch.messages)
+            in_order(arrivals.unionByName(earlier, allowMissingColumns=True), _ID, self._order, batch.messages)
             .with_earlier("max", last_us="arrived_us")
             .rows.where(F.col("msg_id").isNotNull())
             .groupBy("msg_id")
-            .agg(*[F.bool_or(is_new & (F.col("id_kind") == ID_COLUMNS[flag])).alias(flag) for flag in FOR_EVER])
+            .agg(*[F.bool_or(is_new & (F.col("id_kind") == kind)).alias(flag) for flag, kind in kinds.items()])
+            .where("is_first_delivery")
         )
-        batch.run(lambda: self.table.append(flags, batch.name), lambda: self._memory.save(touched, batch))
-
+        renewed = touched.where("NOT last <=> last_before").selectExpr("*", "last AS arrived_us")
+        batch.run(
+            lambda: self.table.append(flags, batch.name),
+            lambda: self._filed.append(renewed.withColumn("batch_no", F.lit(batch.number)), batch.name),
+            lambda: self._memory.save(touched, batch),
+        )
+        self._horizon.witness(arrived_ms)
 
-def _arrivals(hits: DataFrame) -> DataFrame:
-    return hits.select("msg_id", each_id(LASTING_IDS), "arrived_us")
+    def _era(self, micros: Column) -> Column:
+        return F.call_function("div", floor_to(micros, 1000 * self._era_ms), F.lit(1000))
 
+    def _eras_beyond_the_state(self, first_era: int) -> list[int]:
+        """The filed eras from ``first_era`` on that are forgotten, or that not every hit has asked about."""
+        eras = [era for era in map(int, self._filed.partition_values()) if era >= first_era]
+        return [era for era in eras if era < self._horizon.ms or era > first_era + self._era_ms]
 
-def clock_setback(messages: DataFrame) -> timedelta:
-    """A bound on how far ``received_at`` ever lies behind that of an earlier message.
 
-    It compares the first and last times of stretches of the queue, so no message has to be shuffled.
-    """
-    first_id, last_id = messages.agg(F.min("msg_id"), F.max("msg_id")).first()
-    if first_id is None:
-        return timedelta(0)
-    stretch = F.width_bucket("msg_id", F.lit(first_id), F.lit(last_id), _STRETCHES).alias("stretch")
-    arrived = F.unix_micros("received_at")
-    setbacks = (
-        messages.groupBy(stretch)
-        .agg(F.min(arrived).alias("earliest"), F.max(arrived).alias("latest"))
-        .select((F.max("latest").over(Window.orderBy("stretch")) - F.col("earliest")).alias("setback"))
-    )
-    return timedelta(microseconds=setbacks.agg(F.max("setback")).first()[0])
+def _arrivals(hits: DataFrame) -> DataFrame:
+    ids = each_id([*LASTING_IDS, "message"])
+    timed = hits.withColumns({"message": F.col("msg_id").cast("string"), "arrived_us": F.unix_micros("received_at")})
+    return timed.select("msg_id", "received_at", ids, "arrived_us")

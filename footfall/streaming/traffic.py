@@ -2,33 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR_MS, floor_to
-from footfall.functions.ids import row_key_number
-from footfall.jobs.traffic import TrafficTables
+from footfall.folders import Folder
+from footfall.functions.clock import DAY_MS, HOUR_MS, date_of, floor_to
+from footfall.functions.ids import row_key
+from footfall.jobs.traffic import TrafficTables, message_facts, stored_sightings
+from footfall.operators.bloom import narrowed
 from footfall.operators.flags import (
     FLAGS,
+    FOR_EVER,
     HALF_DAYS,
     MEASURES,
     MEMORY_KEY,
+    PER_PERIOD,
     CountingRules,
     measure_parts,
     memory_of,
     sightings,
-    traffic_facts,
 )
 from footfall.operators.history import history_rows
 from footfall.operators.parsing import accepted, rejected, split_lines, without_hit_lines
 from footfall.operators.traffic import hourly_totals
 from footfall.sinks import Table, layouts
+from footfall.sinks.follower import Follower
 from footfall.sources.queue import Queue
+from footfall.streaming.horizon import Horizon, usual_arrival
 from footfall.streaming.job import Batch, LiveJob, bundle, delivered_hits, unbundle
 from footfall.streaming.memory import Memory
 
+_NEVER_MS = 1 << 50
+
+
+def _kept_until() -> Column:
+    """The time of a memory key, by which it leaves the state."""
+    return F.when(F.col("metric").isin(*FOR_EVER), _NEVER_MS).otherwise(F.col("since_ms"))
+
 
 def _seen_earlier(touched: DataFrame, oldest: Column) -> DataFrame:
     return touched.select(*MEMORY_KEY, oldest.alias("seen_ms")).where("seen_ms IS NOT NULL")
@@ -38,37 +52,72 @@ def _seen_earlier(touched: DataFrame, oldest: Column) -> DataFrame:
 class TrafficFacts(LiveJob):
     """The main job: a fact and a history row for each hit, and a quarantine row for each other message.
 
-    Hits are judged against the history as it is at the job's first start, and against all earlier messages.
-    The history is read only then; from there on the state holds the oldest time of each id and period.
+    Hits are judged against all earlier messages and all stored rows, whichever job stored them. The state holds
+    every visitor and address, and the oldest time of each id and period of the last ``state_days``. The rare
+    older hit is judged by the stored rows of its own date. Rows that other jobs store are taken into the state
+    with the next batch.
     """
 
     tables: TrafficTables
     rules: CountingRules = HALF_DAYS
+    state_days: int = 7
 
     def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
         self._memory = Memory(spark, checkpoint, MEMORY_KEY, {"oldest": F.min("seen_ms")}, {"oldest_stored": F.min})
+        self._horizon = Horizon(spark, checkpoint, self.state_days * DAY_MS, DAY_MS)
+        self._store = Follower(self.tables.history, Folder(spark, f"{checkpoint}/followed"))
+        self._order = queue.order
         if self._memory.is_blank:
-            stored = memory_of(self.tables.stored_sightings(self.rules))
-            self._memory.seed(stored.withColumnRenamed("seen_ms", "oldest_stored"))
+            writes, stored = self._store.news(), self.tables.history.read()
+            if writes and (newest := stored.agg(F.unix_millis(F.max("stored_at"))).first()[0]) is not None:
+                self._horizon.follow(newest)
+            self._memory.seed(self._state_of(stored).withColumnRenamed("seen_ms", "oldest_stored"))
+            self._store.take(writes)
         split = split_lines(queue.deliveries(spark))
+        # A redelivery is a copy of a message that was kept, so it cannot change a minimum.
         seen = accepted(split).select(sightings(rules=self.rules))
-        return bundle(queue.once(without_hit_lines(split)), self._memory.aggregate(seen))
+        touched = self._memory.aggregate(seen, expiry=(self._horizon, _kept_until()))
+        return bundle(queue.once(without_hit_lines(split)), touched)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         messages, touched = unbundle(rows)
         hits, tables = accepted(messages), self.tables
-
-        def write_facts() -> None:
-            earlier = _seen_earlier(touched, F.least("oldest_before", "oldest_stored"))
-            tables.facts.append(traffic_facts(hits, ["msg_id"], earlier, self.rules, batch.messages), batch.name)
-
         batch.run(
-            write_facts,
+            lambda: self._write_facts(hits, touched, batch),
             lambda: tables.history.append(history_rows(hits), batch.name),
             lambda: tables.quarantine.append(rejected(messages), batch.name),
             lambda: self._memory.save(touched, batch),
         )
 
+    def _write_facts(self, hits: DataFrame, touched: DataFrame, batch: Batch) -> None:
+        earlier = _seen_earlier(touched, F.least("oldest_before", "oldest_stored"))
+        is_old = self.rules.period_start("sstime") < self._horizon.ms
+        arrived_ms, old_days = hits.agg(usual_arrival(), F.collect_set(F.when(is_old, date_of("sstime")))).first()
+        if old_days:
+            earlier = earlier.unionByName(self._looked_up(hits.where(is_old), old_days))
+        if news := [name for name in self._store.news() if batch.job_name not in name]:
+            learned = batch.saved(self._state_of(_without(self.tables.history.read_written(news), hits)))
+            self._memory.seed(learned.withColumnRenamed("seen_ms", "oldest_stored"), batch)
+            earlier = earlier.unionByName(learned)
+        self.tables.facts.append(message_facts(hits, earlier, self.rules, self._order, batch.messages), batch.name)
+        self._store.take(news)
+        self._horizon.witness(arrived_ms)
+
+    def _state_of(self, stored: DataFrame) -> DataFrame:
+        """The memory of stored rows and expired ids, as far as it belongs in the state."""
+        seen = stored_sightings(stored, rules=self.rules).unionByName(self.tables.expired_sightings())
+        return memory_of(seen.where(_kept_until() >= self._horizon.ms))
+
+    def _looked_up(self, old_hits: DataFrame, days: Sequence[date]) -> DataFrame:
+        """The memory that hits from behind the horizon need, from the stored rows of their dates."""
+        seen = stored_sightings(_without(self.tables.rows_near(days, self.rules), old_hits), PER_PERIOD, self.rules)
+        return memory_of(narrowed(seen, old_hits.select(sightings(PER_PERIOD, self.rules)).select(*MEMORY_KEY)))
+
+
+def _without(stored: DataFrame, hits: DataFrame) -> DataFrame:
+    """Stored rows but for a batch's own hits, which may be stored before they are judged."""
+    return stored.join(hits.select(row_key("msg_id").alias("row_key")), "row_key", "left_anti")
+
 
 @dataclass
 class HourlyTraffic(LiveJob):
@@ -85,7 +134,8 @@ class HourlyTraffic(LiveJob):
     def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
         totals = dict.fromkeys(MEASURES, F.max)
         self._memory = Memory(spark, checkpoint, MEMORY_KEY, {"oldest": F.min("seen_ms")}, totals)
-        hits = delivered_hits(spark, queue).select("msg_id", "sstime", "uvid", "ssid", "cip")
+        self._order = queue.order
+        hits = delivered_hits(spark, queue).select(*queue.order, "sstime", "uvid", "ssid", "cip")
         hours = hits.select(*_hour_key(floor_to("sstime", HOUR_MS)))
         seen = hits.select(sightings(rules=self.rules)).unionByName(hours, allowMissingColumns=True)
         return bundle(queue.once(hits), self._memory.aggregate(seen))
@@ -93,9 +143,9 @@ class HourlyTraffic(LiveJob):
     def write(self, rows: DataFrame, batch: Batch) -> None:
         hits, touched = unbundle(rows)
         earlier = _seen_earlier(touched, F.col("oldest_before"))
-        added = measure_parts(hits, ["msg_id"], earlier, self.rules, batch.messages)
+        added = measure_parts(hits, self._order, earlier, self.rules, batch.messages)
         so_far = touched.where("pv IS NOT NULL").selectExpr("since_ms AS sstime", *MEASURES)
-        totals = batch.saved(hourly_totals(so_far.unionByName(added.drop("msg_id"))))
+        totals = batch.saved(hourly_totals(so_far.unionByName(added.drop(*self._order))))
         batch.run(
             lambda: self.table.upsert(totals.withColumn("hour_start", F.timestamp_millis("hour_ms")), batch.name),
             lambda: self._memory.save(touched, batch, totals.select(*_hour_key(F.col("hour_ms")), *MEASURES)),
@@ -111,18 +161,21 @@ def delivery_audit(messages: DataFrame, tables: TrafficTables) -> DataFrame:
 
     Exactly-once delivery shows as 1, 1, 0 for a hit and as 0, 0, 1 otherwise.
     """
+    # A hit is known by its row key, and any other message by its id, which no row key looks like.
+    message_id = F.col("msg_id").cast("string")
+    key = F.when(F.col("reason").isNull(), row_key("msg_id")).otherwise(message_id).alias("row_key")
     found_in = {
-        "fact_rows": tables.facts.read().select("msg_id", *FLAGS),
-        "history_rows": tables.history.read().select(row_key_number("row_key").alias("msg_id")),
-        "quarantine_rows": tables.quarantine.read().select("msg_id"),
+        "fact_rows": tables.facts.read().select("row_key", *FLAGS),
+        "history_rows": tables.history.read().select("row_key"),
+        "quarantine_rows": tables.quarantine.read().select(message_id.alias("row_key")),
     }
-    rows = messages.select("msg_id", F.lit("queue").alias("found_in"))
+    rows = split_lines(messages).select("msg_id", key)
     for name, found in found_in.items():
         rows = rows.unionByName(found.withColumn("found_in", F.lit(name)), allowMissingColumns=True)
-    counts = [F.count_if(F.col("found_in") == name).alias(name) for name in ("queue", *found_in)]
+    counts = [F.count_if(F.col("found_in") == name).alias(name) for name in found_in]
     return (
-        rows.groupBy("msg_id")
-        .agg(*counts, *[F.max(flag).alias(flag) for flag in FLAGS])
-        .where(F.col("queue") > 0)
-        .drop("queue")
+        rows.groupBy("row_key")
+        .agg(F.max("msg_id").alias("msg_id"), *counts, *[F.max(flag).alias(flag) for flag in FLAGS])
+        .where(F.col("msg_id").isNotNull())
+        .drop("row_key")
     )

@@ -11,7 +11,7 @@ from footfall.functions.clock import floor_to
 from footfall.operators.visits import MAX_PAUSE_MS, with_visit_no
 from footfall.sinks import FolderTable, Table, layouts
 from footfall.sources.queue import Queue
-from footfall.streaming.ingest import with_event_time
+from footfall.streaming.closing import ClosingJob
 from footfall.streaming.job import Batch, LiveJob, delivered_hits
 from footfall.streaming.memory import Memory
 
@@ -20,10 +20,10 @@ _VISIT = {"start_ms": F.min, "end_ms": F.max, "hits": F.max}
 
 
 @dataclass
-class FinishedVisits(LiveJob):
+class FinishedVisits(ClosingJob):
     """Appends each visit once, when hit time is ``wait`` past the pause that ends it, and then forgets it.
 
-    Hits that are further behind than that are dropped, so the state holds only the last few hours.
+    Time is closed in steps of one longest pause, and hits of closed time are dropped.
     """
 
     table: Table
@@ -31,26 +31,19 @@ class FinishedVisits(LiveJob):
     wait: str = "5 hours"
 
     layout = layouts.VISITS
-    output_mode = "append"
-    emits_on_watermark = True
-    # Without this, Spark would send every single hit of a hot visitor to one task.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-    def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
-        return (
-            with_event_time(delivered_hits(spark, queue), self.wait)
-            .select("msg_id", "time", "uvid", "sstime")
-            .dropDuplicates(["msg_id", "time"])
-            .groupBy("uvid", F.session_window("time", f"{self.max_pause_ms} milliseconds"))
-            .agg(
-                F.timestamp_millis(F.min("sstime")).alias("start_time"),
-                F.timestamp_millis(F.max("sstime")).alias("end_time"),
-                F.count("*").alias("hits"),
-            )
-        )
+    @property
+    def step_ms(self) -> int:
+        return self.max_pause_ms
 
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.append(rows, batch.name)
+    def close(self, ripe: DataFrame, closed_ms: int, batch: Batch) -> tuple[DataFrame, DataFrame]:
+        # Spans that start in one slot share their visit, so a hot visitor is combined before any window.
+        totals = F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("hits").alias("hits")
+        spans = ripe.groupBy("uvid", floor_to("start_ms", self.max_pause_ms).alias("slot_ms")).agg(*totals)
+        visits = with_visit_no(spans, self.max_pause_ms).groupBy("uvid", "visit_no").agg(*totals)
+        visits, is_over = batch.saved(visits.drop("visit_no")), F.col("end_ms") + self.max_pause_ms < closed_ms
+        times = {"start_time": F.timestamp_millis("start_ms"), "end_time": F.timestamp_millis("end_ms")}
+        return visits.where(is_over).withColumns(times), visits.where(~is_over)
 
 
 @dataclass

@@ -7,6 +7,7 @@ import pytest
 
 from footfall.cli import build_parser, main
 from footfall.cli.live import COMMANDS as LIVE_COMMANDS
+from footfall.jobs.known_ids import registered_ids
 from footfall.plans import facts, kpis, live, store
 from footfall.plans.catalog import PLANS, plan_parameters
 from footfall.plans.feed import MENDED_LINES_SQL
@@ -43,7 +44,8 @@ def test_from_an_export_through_the_live_job_to_reports(spark, run, tiny_dir, tm
         quarantine=tmp_path / "quarantine",
         until_drained=True,
     )
-    assert_matches_sql(open_table(spark, sql_facts, layouts.FACTS).read(), facts.FACTS_AFTER_HISTORY_SQL, tiny_dir)
+    written = open_table(spark, sql_facts, layouts.FACTS).read()
+    assert_matches_sql(written.drop("row_key"), facts.FACTS_AFTER_HISTORY_SQL, tiny_dir)
 
     table = FolderTable(spark, str(history), layouts.HISTORY)
     before = rows_of(table.read())
@@ -54,8 +56,8 @@ def test_from_an_export_through_the_live_job_to_reports(spark, run, tiny_dir, tm
     assert spark.read.parquet(str(tmp_path / "daily")).where("hit_date IN ('2024-02-20', '2024-03-27')").count() == 2
 
 
-def test_compacting_tells_tables_apart_by_their_columns(spark, run, tmp_path):
-    assert len({frozenset(layout.columns) for layout in layouts.ALL}) == len(layouts.ALL)
+def test_compacting_tells_tables_apart_by_their_layout(spark, run, tmp_path):
+    assert len({layout.fingerprint for layout in layouts.ALL}) == len(layouts.ALL)
     flags = FolderTable(spark, str(tmp_path / "flags"), layouts.NEW_ID_FLAGS)
     for value in (0, 1):
         flags.upsert(spark.createDataFrame([(7, value, value)], flags.layout.schema))
@@ -88,10 +90,10 @@ def test_the_batch_traffic_commands(spark, run, tiny_dir, tmp_path):
     run("load-traffic", facts=tmp_path / "loaded", history=tmp_path / "history", **archive)
     for name in ("backfilled", "loaded"):
         table = FolderTable(spark, str(tmp_path / name), layouts.FACTS)
-        assert_matches_sql(table.read(), facts.ARCHIVE_FACTS_SQL, tiny_dir)
+        assert_matches_sql(table.read().drop("row_key"), facts.ARCHIVE_FACTS_SQL, tiny_dir)
     run("rebuild-traffic", facts=tmp_path / "rebuilt", history=f"{tiny_dir}/hit_history.parquet")
-    rebuilt = FolderTable(spark, str(tmp_path / "rebuilt"), layouts.FACTS_BY_ROW_KEY)
-    assert_matches_sql(rebuilt.read(), facts.STORED_FACTS_SQL, tiny_dir)
+    rebuilt = FolderTable(spark, str(tmp_path / "rebuilt"), layouts.FACTS)
+    assert_matches_sql(rebuilt.read().drop("msg_id"), facts.STORED_FACTS_SQL, tiny_dir)
 
 
 def test_the_commands_that_look_at_the_traffic_tables(spark, run, tiny_dir, tmp_path):
@@ -123,7 +125,7 @@ def test_the_store_commands(spark, run, tiny_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "lookup")), store.COLUMN_LOOKUP_SQL, tiny_dir)
     run("update-registry", registry=tmp_path / "registry", history=history, messages=f"{tiny_dir}/hit_messages.parquet")
     registry = FolderTable(spark, str(tmp_path / "registry"), layouts.REGISTRY)
-    assert_matches_sql(registry.read().drop("last_msg_id"), store.REGISTRY_SQL, tiny_dir)
+    assert_matches_sql(registered_ids(registry), store.REGISTRY_SQL, tiny_dir)
 
     day = tmp_path / "logs" / "log_date=2024-01-02"
     day.mkdir(parents=True)

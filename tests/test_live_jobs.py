@@ -7,26 +7,41 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall.functions.clock import DAY_MS, HALF_DAY_MS, epoch_ms
-from footfall.jobs import store
+from footfall.jobs import store, traffic
 from footfall.jobs.traffic import TrafficTables
 from footfall.operators.flags import FLAGS
 from footfall.plans import facts, feed, live
 from footfall.sinks import FolderTable, layouts, open_table
-from footfall.sources.queue import KafkaQueue, kafka_messages
+from footfall.sources.queue import FolderQueue, KafkaQueue, kafka_messages
 from footfall.sources.tables import CELLS, read_table
 from footfall.streaming.alerts import AddressRateAlerts
 from footfall.streaming.half_days import ClosedHalfDays, EstimatedHalfDays
 from footfall.streaming.ingest import HistoryIngest, LateHitRouter, ResendFilter
-from footfall.streaming.replay import NO_PAUSE, crash_and_resume, drain, queue_of
+from footfall.streaming.replay import NO_PAUSE, crash_and_resume, drain, queue_of, replay
 from footfall.streaming.sessions import SessionTable, SlidingKpis
-from footfall.streaming.sightings import FirstSightings, NewIdsWithExpiry, clock_setback
+from footfall.streaming.sightings import FirstSightings, NewIdsWithExpiry
 from footfall.streaming.traffic import HourlyTraffic, TrafficFacts
 from footfall.streaming.visits import FinishedVisits, VisitTable
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.conftest import settings
-from tests.made_up import MIDNIGHT, Feed, at, awkward_messages, line, message, messages, session, visitor, write_tables
+from tests.made_up import (
+    MIDNIGHT,
+    Feed,
+    at,
+    awkward_messages,
+    frame,
+    line,
+    message,
+    messages,
+    session,
+    stored,
+    visitor,
+    write_tables,
+)
 from tests.test_estimates import HALF_DAY_COUNTS_SQL, assert_close_counts
-from tests.test_sinks import derby_table
+from tests.test_sinks import derby_table, six_column_table
+
+COUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
 
 
 class Stage:
@@ -86,7 +101,7 @@ def test_a_rough_ride_changes_no_fact_in_a_sql_table(spark, stage, awkward_dir,
     export = read_table(spark, awkward_dir, "hit_history")
     store.import_rows(export, history)
     stage.rough_ride(TrafficFacts(tables))
-    assert_matches_sql(tables.facts.read(), facts.FACTS_AFTER_HISTORY_SQL, awkward_dir)
+    assert_matches_sql(tables.facts.read().drop("row_key"), facts.FACTS_AFTER_HISTORY_SQL, awkward_dir)
     assert_matches_sql(quarantine.read(), feed.MALFORMED_LINES_SQL, awkward_dir)
     assert history.read().count() == export.count() + tables.facts.read().count()
 
@@ -106,10 +121,9 @@ def test_a_rough_ride_changes_no_route(stage, awkward_dir, as_if_huge):
     assert_rows(diverted.read().select("route").distinct(), [("late",), ("future",)])
 
 
-def test_a_rough_ride_and_a_jumping_clock_change_no_expiring_flag(spark, stage, awkward_dir):
-    table, slack = stage.table(NewIdsWithExpiry.layout), clock_setback(read_table(spark, awkward_dir, "hit_messages"))
-    assert slack > timedelta(days=14)
-    stage.rough_ride(NewIdsWithExpiry(table, clock_slack=slack))
+def test_a_rough_ride_and_a_jumping_clock_change_no_expiring_flag(stage, awkward_dir):
+    table = stage.table(NewIdsWithExpiry.layout)
+    stage.rough_ride(NewIdsWithExpiry(table))
     assert_matches_sql(table.read(), live.NEW_WITHIN_A_WEEK_SQL, awkward_dir)
 
 
@@ -128,14 +142,16 @@ def test_the_traffic_job_remembers_across_clean_stops(spark, stage):
     assert_rows(tables.facts.read().select("msg_id", *FLAGS), expected)
 
 
-def test_across_kafka_partitions_the_earlier_batch_counts_as_earlier(spark, stage, monkeypatch):
+@pytest.mark.parametrize("cut", [1, 3], ids=["two batches", "one batch"])
+def test_across_kafka_partitions_the_earlier_record_counts_as_earlier(spark, stage, monkeypatch, cut):
     # No broker here: the queue folder stands in for a topic, with ids made up as 100 * offset + partition.
     records = stage.feed.queue.deliveries(spark).selectExpr(
         "int(msg_id % 100) AS partition", "msg_id div 100 AS offset", "received_at AS timestamp", "binary(line) value"
     )
     monkeypatch.setattr(KafkaQueue, "deliveries", lambda *_: kafka_messages(records))
-    stage.feed.send([message(900, line(at(10)))])
-    stage.feed.send([message(101, line(at(20))), message(201, line(at(5)))])
+    sent = [message(900, line(at(10)), at(30)), message(101, line(at(20)), at(31)), message(201, line(at(5)), at(32))]
+    stage.feed.send(sent[:cut])
+    stage.feed.send(sent[cut:])
     tables = TrafficTables.under(spark, str(stage.folder))
     drain(TrafficFacts(tables).start(spark, KafkaQueue("broker.example:9092", "hits"), stage.checkpoint, NO_PAUSE))
     assert_rows(tables.facts.read().select("date", "uv", "newcust"), [(at(10), 1, 1), (at(20), 0, 0), (at(5), 1, 0)])
@@ -231,13 +247,113 @@ def test_expiring_ids_are_renewed_by_each_hit_and_leave_the_state(stage):
 
     table = stage.table(NewIdsWithExpiry.layout)
     crowd = [sent(-number, 0, number) for number in range(200)]
-    batches = [crowd, [sent(1, DAY_MS)], [sent(2, 2 * DAY_MS), sent(3, 3 * DAY_MS + 1)], [sent(4, 9 * DAY_MS)]]
-    with settings(stage.spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+    batches = [crowd, [sent(1, DAY_MS)], [sent(2, 2 * DAY_MS), sent(3, 3 * DAY_MS + 1)]]
+    batches += [[sent(msg_id, 9 * DAY_MS)] for msg_id in range(4, 9)]
+    with settings(stage.spark, COUNTED_STATE):
         query = stage.run(NewIdsWithExpiry(table, span=timedelta(days=1)), *batches)
-    assert_rows(table.read().where("msg_id >= 0"), [(0, 1, 1), (1, 0, 0), (2, 0, 0), (3, 1, 1), (4, 1, 1)])
     state_rows = [sum(part.numRowsTotal for part in progress.stateOperators) for progress in query.recentProgress]
     assert state_rows[0] > 400 and state_rows[len(batches)] < 20
 
+    # Forgotten eras still answer a redelivery, and a hit whose arrival time has fallen back into them.
+    stage.run(NewIdsWithExpiry(table, span=timedelta(days=1)), [crowd[0], sent(9, DAY_MS, 7), sent(10, 2 * DAY_MS, 8)])
+    new = (0, 3, 4, 10)
+    assert_rows(table.read().where("msg_id >= 0"), [(n, int(n in new), int(n in new)) for n in range(11)])
+
+
+def test_one_batch_from_the_future_costs_no_later_hit_its_flags(stage):
+    table, days_ahead = stage.table(NewIdsWithExpiry.layout), {1: 60}
+    batches = [
+        [message(n, line(at(0), uvid=visitor(n % 3)), at(n + 1440 * days_ahead.get(n, 0)))] for n in range(6)
+    ]
+    job = NewIdsWithExpiry(table)
+    stage.run(job, *batches)
+    assert_rows(table.read(), [(n, int(n < 3), int(n < 2)) for n in range(6)])
+    assert job._horizon.ms < MIDNIGHT
+
+
+@pytest.mark.parametrize("redelivered_within", [None, "7 days"])
+def test_a_message_far_behind_the_others_counts_and_a_redelivery_does_not(spark, stage, redelivered_within):
+    def sent(msg_id, who):
+        return message(msg_id, line(at(0), uvid=visitor(who)))
+
+    tables = TrafficTables.under(spark, str(stage.folder))
+    stage.feed.send([sent(100_000, 1), sent(100_001, 1)])
+    stage.feed.send([sent(90_000, 2), message(5, "?"), sent(100_000, 1)])
+    stage.feed.send([sent(100_002, 2), sent(90_000, 2)])
+    queue = FolderQueue(stage.feed.queue.path, 1, redelivered_within)
+    crash_and_resume(TrafficFacts(tables), spark, queue, stage.checkpoint)
+    expected = [(90_000, 1), (100_000, 1), (100_001, 0), (100_002, 0)]
+    assert_rows(tables.facts.read().select("msg_id", "newcust"), expected)
+    assert (tables.history.read().count(), tables.quarantine.read().count()) == (4, 1)
+
+
+def test_a_backlog_is_worked_off_whole_in_bounded_batches(spark, stage, monkeypatch):
+    monkeypatch.setattr("footfall.sources.queue.MAX_BATCH_BYTES", 1)
+    for number in range(3):
+        stage.feed.send([message(number, line(at(number)))])
+    table = stage.table(ResendFilter.layout)
+    drain(ResendFilter(table).start(spark, FolderQueue(stage.feed.queue.path), stage.checkpoint, NO_PAUSE))
+    assert len(table.writes()) == table.read().count() == 3
+
+
+def test_old_half_days_leave_the_state_and_late_hits_stay_exact(spark, stage):
+    def sent(msg_id, minute, received_days, number=0):
+        return message(msg_id, line(at(minute), ssid=session(number)), at(received_days * 1440))
+
+    tables, year = TrafficTables.under(spark, str(stage.folder)), 365 * 1440
+    old_rows = [stored(at(5 - year), ssid=session(0)), stored(at(-5))]
+    store.import_rows(frame(spark, "hit_history", old_rows), tables.history)
+    batches = [[sent(-number, 5, 1, number) for number in range(200)]]
+    batches += [[sent(msg_id, 30 * 1440, 30)] for msg_id in range(1, 6)]
+    with settings(spark, COUNTED_STATE):
+        query = stage.run(TrafficFacts(tables), *batches)
+    state_rows = [
+        sum(part.numRowsTotal for part in progress.stateOperators if part.operatorName == "stateStoreSave")
+        for progress in query.recentProgress
+    ]
+    assert state_rows[0] > 200 and state_rows[len(batches)] < 20
+
+    stage.feed.send([sent(6, 6, 30), sent(7, 4, 30), sent(8, 6 - year, 30), sent(9, 4 - year, 30)])
+    stage.feed.send([sent(10, 4.5, 30), sent(11, 3, 30), sent(12, 2, 30)])
+    crash_and_resume(TrafficFacts(tables), spark, stage.feed.queue, stage.checkpoint, crash_in_batch=len(batches) + 2)
+    expected = [(msg_id, int(msg_id in (7, 9, 11, 12)), 0) for msg_id in range(6, 13)]
+    assert_rows(tables.facts.read().where("msg_id > 5").select("msg_id", "vv", "newcust"), expected)
+
+
+def test_a_visitor_loaded_in_batch_is_not_new_to_the_running_job(spark, stage):
+    tables = TrafficTables.under(spark, str(stage.folder))
+    stage.feed.send(messages(line(at(1))))
+    query = TrafficFacts(tables).start(spark, stage.feed.queue, stage.checkpoint, NO_PAUSE)
+    query.processAllAvailable()
+    backlog = messages(*[line(at(2), uvid=visitor(number)) for number in (2, 3)], first_id=2)
+    traffic.load(frame(spark, "hit_messages", backlog), TrafficTables.under(spark, str(stage.folder)))
+    for number in (2, 3, 4):
+        stage.feed.send([message(10 + number, line(at(3), uvid=visitor(number)))])
+    drain(query)
+    later = tables.facts.read().where("msg_id > 10")
+    assert_rows(later.select("msg_id", "uv", "newcust"), [(12, 0, 0), (13, 0, 0), (14, 1, 1)])
+
+
+def test_the_live_job_takes_over_a_six_column_sql_table(spark, stage):
+    history, quarantine = stage.table(layouts.HISTORY, "history"), stage.table(layouts.QUARANTINE, "quarantine")
+    tables = TrafficTables(six_column_table(spark), history, quarantine)
+    stage.feed.send(messages(line(at(1))))
+    stage.feed.send(messages(line(at(2)), line(at(2)), first_id=2))
+    crash_and_resume(TrafficFacts(tables), spark, stage.feed.queue, stage.checkpoint)
+    assert tables.facts.read().count() == 4
+    assert_rows(tables.facts.read().where("year(date) > 2020"), [(at(1), 1, 1, 1, 1, 1), *[(at(2), 1, 0, 0, 0, 0)] * 2])
+
+
+@pytest.mark.parametrize(
+    ("job_type", "query"),
+    [(ClosedHalfDays, live.CLOSED_HALF_DAYS_SQL), (FinishedVisits, live.FINISHED_VISITS_SQL)],
+    ids=["half-days", "visits"],
+)
+def test_fourteen_batches_close_the_same_rows_as_any_other_cut(spark, stage, small_dir, job_type, query):
+    table = stage.table(job_type.layout)
+    replay(job_type(table), read_table(spark, small_dir, "hit_messages"), min_batches=14)
+    assert_matches_sql(table.read(), query, small_dir)
+
 
 def test_arrival_times_that_are_centuries_off_change_no_expiring_flag(spark, tmp_path):
     times = ["2024-01-01", "1969-12-31", "2024-01-09", "2400-01-01", "1969-12-30", "2024-03-01", "1970-01-01"] * 2

@@ -15,6 +15,9 @@ BATCH = [
     (facts.traffic_facts_backfill, facts.ARCHIVE_FACTS_SQL),
     (facts.traffic_facts_incremental, facts.FACTS_AFTER_HISTORY_SQL),
     (facts.traffic_facts_rebuild, facts.STORED_FACTS_SQL),
+    (facts.visitor_erasure, facts.FACTS_AFTER_ERASURE_SQL),
+    (kpis.session_kpis_by_key_pattern, kpis.PATTERN_KPIS_SQL),
+    (sessions.lost_hit_report, sessions.LOST_HITS_SQL),
     (feed.parse_hits, feed.PARSED_HITS_SQL),
     (feed.quarantine_lines, feed.MALFORMED_LINES_SQL),
     (feed.quarantine_repair, feed.MENDED_LINES_SQL),
@@ -66,6 +69,9 @@ BATCH = [
 LIVE = [
     (facts.traffic_stream_job, facts.FACTS_AFTER_HISTORY_SQL),
     (facts.traffic_stream_restart, facts.DELIVERY_AUDIT_SQL),
+    (facts.traffic_stream_shared_store, facts.FACTS_WITH_A_LATER_LOAD_SQL),
+    (live.stream_closed_half_days, live.CLOSED_HALF_DAYS_SQL),
+    (live.stream_finished_visits, live.FINISHED_VISITS_SQL),
     (facts.ingest_to_kpis_job, facts.RUN_REPORTS_SQL),
     (live.history_ingest_stream, live.INGESTED_HISTORY_SQL),
     (live.stream_first_sightings, live.FIRST_SIGHTINGS_SQL),
@@ -121,7 +127,7 @@ def test_matches_its_sql_with_hot_keys_split_and_nothing_broadcast(awkward_dir,
 
 @each(sorted(PLANS), "empty")
 def test_runs_on_empty_tables(name, result):
-    rows_without_input = {"page_funnel": 4, "hourly_traffic_forecast": 168}
+    rows_without_input = {"page_funnel": 4, "hourly_traffic_forecast": 168, "session_kpis_by_key_pattern": 3}
     assert result.num_rows == rows_without_input.get(name, 0)
 
 

@@ -5,7 +5,9 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.sinks import FolderTable, Layout, folder, open_table
+from footfall.folders import Folder
+from footfall.sinks import FolderTable, Layout, folder, layouts, loads, open_facts, open_table
+from footfall.sinks.follower import Follower
 from tests.compare import assert_rows
 from tests.conftest import settings
 
@@ -16,6 +18,16 @@ def derby_table(name="facts"):
     return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true#{name}"
 
 
+def six_column_table(spark):
+    """A fact table as a site has it before it moves over: made by hand, with no key and one old row."""
+    location = derby_table()
+    open_table(spark, location, LAYOUT)._transaction(
+        "CREATE TABLE facts (date TIMESTAMP, pv INT, uv INT, vv INT, newip INT, newcust INT)",
+        "INSERT INTO facts VALUES ('2020-01-01 00:00:00', 1, 0, 0, 0, 0)",
+    )
+    return open_facts(spark, location)
+
+
 def rows(spark, *pairs):
     return spark.createDataFrame(list(pairs), "id bigint, day int").withColumn("date", F.timestamp_millis("id"))
 
@@ -137,3 +149,80 @@ def test_a_new_sql_table_refuses_two_rows_with_one_key(spark):
 def test_a_sql_location_needs_a_plain_table_name(spark, location):
     with pytest.raises(ValueError):
         open_table(spark, location, LAYOUT)
+
+
+def test_a_table_refuses_another_layout(spark, table):
+    table.append(rows(spark, (1, 1)))
+    location = table.root.path if isinstance(table, FolderTable) else f"{table.url}#{table.name}"
+    other = open_table(spark, location, Layout("id bigint, day int", key=("id",)))
+    for use in (other.read, lambda: other.append(rows(spark, (2, 2))), lambda: other.replace(rows(spark, (2, 2)))):
+        with pytest.raises(ValueError, match="another layout"):
+            use()
+
+
+def test_a_six_column_sql_table_takes_a_repeated_batch_once_and_keeps_equal_facts(spark):
+    table = six_column_table(spark)
+    equal = spark.range(3).selectExpr("timestamp_millis(1001)", *"11111").toDF(*table.layout.columns)
+    for load in ("first", "first", "second"):
+        table.append(equal, load)
+    assert table.layout is layouts.KEYLESS_FACTS and len(table.spelling) == 6 and table.read().count() == 7
+    assert_rows(table.read().where("uv = 1"), [(1001, 1, 1, 1, 1, 1)] * 6)
+
+
+def test_a_read_lists_only_its_own_partitions(spark, files, monkeypatch):
+    files.append(rows(spark, (1, 1), (2, 2), (3, None)))
+    files.upsert(rows(spark, (4, 1), (5, 2)))
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda *arguments: listed.extend(names(*arguments)) or names(*arguments))
+    assert_rows(files.read(day=[1, None]).select("id"), [(1,), (3,), (4,)])
+    assert_rows(files.read(day=[]), [])
+    assert not [path for path in listed if "day=2" in path]
+
+
+def test_a_load_that_died_between_two_partitions_is_unseen_until_it_is_repeated(spark, files, monkeypatch):
+    def die_at_day_2(parent, old, new):
+        if "day=2" in new:
+            raise OSError("the machine is gone")
+        rename(parent, old, new)
+
+    rename = Folder.rename
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Folder, "rename", die_at_day_2)
+        files.append(rows(spark, (1, 1), (2, 2)), "load")
+    assert_rows(content(files), [])
+    files.append(rows(spark, (1, 1), (2, 2)), "load")
+    assert_rows(content(files), [(1, 1), (2, 2)])
+
+
+def test_a_writer_merges_its_small_loads_and_a_follower_still_gets_all_rows(spark, files, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder, "LOADS_PER_MERGE", 3)
+    for number in range(12):
+        files.append(rows(spark, (number, 1)), f"load{number}")
+    assert_rows(content(files), [(number, 1) for number in range(12)])
+    assert len(files.read().inputFiles()) <= 2 and len(list(tmp_path.glob("table/*/rows/day=1/*"))) <= 6
+    follower = Follower(files, Folder(spark, str(tmp_path / "progress")))
+    assert_rows(files.read_written(follower.news()).select("id"), [(number,) for number in range(12)])
+    follower.take(follower.news())
+    files.append(rows(spark, (12, 1)))
+    resumed = Follower(files, Folder(spark, str(tmp_path / "progress")))
+    assert_rows(files.read_written(resumed.news()).select("id"), [(12,)])
+
+
+def test_merging_hides_but_never_removes_the_files_of_an_earlier_run(spark, files, tmp_path, monkeypatch):
+    files.append(rows(spark, (1, 1)), "old")
+    monkeypatch.setattr(loads, "_own_paths", set())
+    for number in (2, 3):
+        files.append(rows(spark, (number, 1)))
+        files.merge(files.scattered())
+        assert [path.rpartition("/")[2] for path in files.sweep()] == ["load=old"]
+    assert_rows(content(files), [(1, 1), (2, 1), (3, 1)])
+    assert {path.name for path in tmp_path.glob("table/*/rows/day=1/*")} == {"load=old", "load=merged-000002"}
+
+
+def test_of_two_merges_of_the_same_loads_only_one_counts(spark, files):
+    files.append(rows(spark, (1, 1)))
+    chosen = files.scattered()
+    files.merge(chosen)
+    with pytest.raises(OSError, match="meanwhile"):
+        files.merge(chosen)
+    assert_rows(content(files), [(1, 1)])

@@ -138,11 +138,12 @@ def test_expiring_again_changes_neither_table(spark, history, tmp_path):
         assert_rows(expired_ids.read(), [("cip", "gone", 2, at(2))])
 
 
-def test_the_registry_counts_overlapping_merges_once(spark, tmp_path):
+@pytest.mark.parametrize("parts", [[(0, 2), (0, 3), (0, 3)], [(2, 3), (0, 2), (1, 3)]], ids=["in order", "reversed"])
+def test_the_registry_counts_overlapping_merges_once(spark, tmp_path, parts):
     registry = FolderTable(spark, str(tmp_path), layouts.REGISTRY)
     known_ids.build_registry(frame(spark, "hit_history", [stored("0", at(5))]), registry)
     queue = [message(n, line(at(0), uvid=visitor(who)), at(n)) for n, who in ((1, 1), (7, 2), (8, 2))]
-    for part in (queue[:2], queue, queue):
-        known_ids.merge_into_registry(frame(spark, "hit_messages", part), registry)
-    visitors = registry.read().where("id_kind = 'uvid'").drop("id_kind", "last_msg_id")
+    for start, end in parts:
+        known_ids.merge_into_registry(frame(spark, "hit_messages", queue[start:end]), registry)
+    visitors = known_ids.registered_ids(registry).where("id_kind = 'uvid'").drop("id_kind")
     assert_rows(visitors, [(visitor(1), at(1), at(5), 2, 0), (visitor(2), at(7), at(8), 2, 1)])

@@ -9,6 +9,7 @@ from footfall.operators.flags import FLAGS, CountingRules
 from footfall.plans.facts import FACTS_AFTER_HISTORY_SQL
 from footfall.sinks import FolderTable, layouts
 from footfall.sources.tables import read_table
+from footfall.streaming.traffic import delivery_audit
 from footfall.workspace import shared_folder
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.made_up import at, frame, line, messages, session, stored, visitor
@@ -28,7 +29,7 @@ def test_overlapping_and_repeated_loads_equal_one_load(spark, awkward_dir, table
     store.import_rows(history, tables.history)
     traffic.load(queue.where("msg_id < 500000"), tables)
     traffic.load(queue.where("msg_id > 300000"), tables)
-    assert_matches_sql(tables.facts.read(), FACTS_AFTER_HISTORY_SQL, awkward_dir)
+    assert_matches_sql(tables.facts.read().drop("row_key"), FACTS_AFTER_HISTORY_SQL, awkward_dir)
 
     facts, rows, quarantined = contents(tables)
     assert len(rows) == history.count() + len(facts)
@@ -38,7 +39,7 @@ def test_overlapping_and_repeated_loads_equal_one_load(spark, awkward_dir, table
 
 
 def test_a_load_that_failed_after_its_facts_can_be_run_again(spark, tables, monkeypatch):
-    def fail(rows, among):
+    def fail(rows, among, hit_date):
         raise OSError("the store is down")
 
     queue = frame(spark, "hit_messages", messages(line(at(1)), line(at(2))))
@@ -82,7 +83,35 @@ def test_a_backfill_replaces_the_facts_and_does_not_double_the_quarantine(spark,
 
 def test_a_rebuild_goes_by_the_order_of_storing_and_can_be_repeated(spark, tmp_path):
     rows = [stored(at(9), at(10), "b"), stored(at(8), at(10), "a"), stored(at(1), at(11), "0"), stored(at(0), cip=None)]
-    facts = FolderTable(spark, str(tmp_path), layouts.FACTS_BY_ROW_KEY)
+    facts = FolderTable(spark, str(tmp_path), layouts.FACTS)
     for _ in range(2):
         traffic.rebuild(frame(spark, "hit_history", rows), facts)
     assert_rows(facts.read().select("row_key", "uv", "newcust"), [("a", 1, 1), ("b", 0, 0), ("0", 1, 0)])
+
+
+def test_a_rebuild_in_place_repairs_the_table_that_loads_go_on_with(spark, tables):
+    # The stored row's key ends like that of a message.
+    store.import_rows(frame(spark, "hit_history", [stored(at(0), row_key=f"{at(0)}_a_b_2")]), tables.history)
+    queue = frame(spark, "hit_messages", messages(*[line(at(n), uvid=visitor(n % 3)) for n in range(1, 7)], "?"))
+    traffic.load(queue, tables)
+    right, facts = rows_of(tables.facts.read()), tables.facts.read()
+    tables.facts.replace(facts.where("msg_id > 1").union(facts.where("msg_id = 2")))
+
+    def faults():
+        return delivery_audit(queue, tables).where("fact_rows <> history_rows OR fact_rows + quarantine_rows <> 1")
+
+    assert_rows(faults().select("msg_id", "fact_rows", "history_rows"), [(1, 0, 1), (2, 2, 1)])
+    traffic.rebuild(tables.history.read(), tables.facts)
+    traffic.load(queue, tables)
+    assert faults().isEmpty()
+    assert_rows(tables.facts.read().where("row_key NOT LIKE '%a_b%'"), right)
+
+
+def test_a_load_reads_only_the_registry_and_the_dates_of_its_hits(spark, tables, tmp_path):
+    store.import_rows(frame(spark, "hit_history", [stored(at(-30 * 1440), uvid=visitor(9))]), tables.history)
+    traffic.load(frame(spark, "hit_messages", messages(line(at(1)))), tables)
+    for file in tmp_path.glob("history/*/rows/hit_date=2023-*/**/*.parquet"):
+        file.write_bytes(b"corrupted on purpose, so that reading it would fail")
+    queue = messages(*[line(at(2), uvid=visitor(number)) for number in (9, 1, 5)], first_id=2)
+    traffic.load(frame(spark, "hit_messages", queue), tables)
+    assert_rows(tables.facts.read().select("msg_id", "uv", "newcust"), [(1, 1, 1), (2, 1, 0), (3, 0, 0), (4, 1, 1)])
