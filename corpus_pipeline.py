@@ -10,6 +10,8 @@ empty table stays empty, and extra columns pass through.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from footfall.llm.near_dedup import drop_near_duplicates
 from footfall.llm.queries import toxicity_model
 from footfall.llm.tables import read_table
 from footfall.llm.toxicity import drop_toxic
+from footfall.session import build_session
 from footfall.workspace import written
 
 
@@ -69,3 +72,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean and tokenize a corpus.")
+    parser.add_argument("tables", help="folder that holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the tokenized documents")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
