@@ -18,13 +18,14 @@ from pyspark.sql.types import StructType
 
 from footfall.llm.arrays import flat_bytes, run_bounds
 from footfall.llm.columns import whole_text, with_fields
+from footfall.session import shuffle_width
 
 BATCH_BYTES = 4 << 20
 # Work on this much text stays in the processor's cache.
 CHUNK_BYTES = 256 << 10
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SUM_BLOCKS = 12
+_MIN_BLOCK_BYTES = 48 << 10
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -93,14 +94,16 @@ def summed(
     Each task fills an array of its own. These are added block by block on the executors, in two levels on a
     large cluster, and only the finished array is collected.
     """
-    fields = "block int, data binary"
+    spark, fields = docs.sparkSession, "block int, data binary"
+    result = np.zeros(shape, dtype)
+    blocks = min(shuffle_width(spark), math.ceil(result.nbytes / _MIN_BLOCK_BYTES))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         total = np.zeros(shape, dtype)
         for batch in batches:
             for chunk in text_chunks(batch["text"], chunk_bytes):
                 add(total, batch["text"][chunk])
-        for block, part in enumerate(np.array_split(total.ravel(), _SUM_BLOCKS)):
+        for block, part in enumerate(np.array_split(total.ravel(), blocks)):
             if part.any():
                 yield [block], [part.tobytes()]
 
@@ -112,14 +115,13 @@ def summed(
         yield list(sums), [part.tobytes() for part in sums.values()]
 
     parts = mapped(docs.select(whole_text().alias("text")), fields, fill)
-    lanes = math.ceil(docs.sparkSession.sparkContext.defaultParallelism / _SUM_BLOCKS)
+    lanes = spark.sparkContext.defaultParallelism // blocks
     if lanes > 1:
         parts = parts.withColumn("task", F.col("block") * lanes + F.spark_partition_id() % lanes)
-        parts = mapped(parts.repartitionById(_SUM_BLOCKS * lanes, "task"), fields, combine)
-    result = np.zeros(shape, dtype)
-    blocks = np.array_split(result.ravel(), _SUM_BLOCKS)
-    for block, data in mapped(parts.repartitionById(_SUM_BLOCKS, "block"), fields, combine).collect():
-        blocks[block] += np.frombuffer(data, dtype)
+        parts = mapped(parts.repartitionById(blocks * lanes, "task"), fields, combine)
+    places = np.array_split(result.ravel(), blocks)
+    for block, data in mapped(parts.repartitionById(blocks, "block"), fields, combine).collect():
+        places[block] += np.frombuffer(data, dtype)
     return result
 
 

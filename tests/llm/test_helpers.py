@@ -65,7 +65,7 @@ def test_varints_come_back_as_they_were(rows):
 
 
 def test_a_sum_in_two_levels_covers_every_text(spark, monkeypatch):
-    monkeypatch.setattr("footfall.llm.batches._SUM_BLOCKS", 2)
+    monkeypatch.setattr("footfall.llm.batches._MIN_BLOCK_BYTES", 32)
     docs = documents(spark, ["x" * (number % 7) for number in range(70)])
     lengths = summed(docs, [7], np.int64, lambda total, texts: np.add.at(total, list(map(len, texts.to_pylist())), 1))
     assert lengths.tolist() == [10] * 7
