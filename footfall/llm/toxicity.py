@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import row_sums
+from footfall.llm.arrays import owners, row_sums
 from footfall.llm.batches import Columns, annotated, text_chunks
 from footfall.llm.columns import unused_name, whole_text
 from footfall.llm.sampling import sample_per_class, within_bytes
@@ -101,12 +101,11 @@ def fit(texts: pa.Array, toxic: np.ndarray, settings: TrainingSettings = Trainin
     embeddings = np.zeros((1 << _BITS, settings.dimensions), np.float32)
     if len(set(toxic)) < 2:
         return ToxicityModel(embeddings, np.zeros((settings.dimensions, 2)), np.array([1.0, -1.0]))
-    counts = Bags.stacked([_counts(texts[chunk]) for chunk in text_chunks(texts)])
-    bags, pace = _averaging(counts), _evidence(counts, toxic, settings.sure_evidence) ** settings.caution
+    chunks = [(chunk.start, _counts(texts[chunk])) for chunk in text_chunks(texts)]
+    pace = _evidence(chunks, toxic, settings.sure_evidence) ** settings.caution
     moving = np.flatnonzero(pace > _NEGLIGIBLE_PACE)
-    entries = np.flatnonzero(pace.take(bags.buckets) > _NEGLIGIBLE_PACE)
-    rows, columns = np.searchsorted(bags.bounds, entries, "right") - 1, np.searchsorted(moving, bags.buckets[entries])
-    shares, importance = bags.values[entries], 0.5 / np.bincount(toxic)[toxic]
+    rows, buckets, shares = map(np.concatenate, zip(*[_entries(*chunk, pace) for chunk in chunks]))
+    columns, importance = np.searchsorted(moving, buckets), 0.5 / np.bincount(toxic)[toxic]
 
     random = np.random.default_rng(0)
     vectors = 0.1 * pace[moving, None] * random.standard_normal((len(moving), settings.dimensions))
@@ -126,15 +125,23 @@ def fit(texts: pa.Array, toxic: np.ndarray, settings: TrainingSettings = Trainin
     return ToxicityModel(embeddings, weights, bias)
 
 
-def _evidence(counts: Bags, toxic: np.ndarray, sure: float) -> np.ndarray:
+def _entries(first_row: int, counts: Bags, pace: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, bucket and share in its text's average of each n-gram whose vector moves at all."""
+    entries = np.flatnonzero(pace.take(counts.buckets) > _NEGLIGIBLE_PACE)
+    return first_row + owners(counts.bounds)[entries], counts.buckets[entries], _averaging(counts).values[entries]
+
+
+def _evidence(chunks: list[tuple[int, Bags]], toxic: np.ndarray, sure: float) -> np.ndarray:
     """For each bucket, from 0 to 1: how surely, and how strongly, it leans to the toxic texts."""
-    is_toxic, damped = counts.per_entry(toxic > 0), 1 + np.log(counts.values)
-    seen = np.stack([np.bincount(counts.buckets[side], damped[side], 1 << _BITS) for side in (~is_toxic, is_toxic)])
-    seen += _TINY
+    seen, texts = np.full((2, 1 << _BITS), _TINY), np.zeros((2, 1 << _BITS), np.int64)
+    for first_row, counts in chunks:
+        cells = (toxic[first_row + owners(counts.bounds)] << _BITS) + counts.buckets
+        np.add.at(seen.ravel(), cells, 1 + np.log(counts.values, dtype=np.float64))
+        np.add.at(texts.ravel(), cells, 1)
     expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / seen.sum()
     clean_rate, toxic_rate = seen / seen.sum(axis=1, keepdims=True)
     lean = (toxic_rate - clean_rate) / (toxic_rate + clean_rate)
-    in_several = np.bincount(counts.buckets[is_toxic], minlength=1 << _BITS) >= min(2, toxic.sum())
+    in_several = texts[1] >= min(2, toxic.sum())
     ratios = (seen * np.log(seen / expected)).sum(axis=0) * (in_several & (lean > 0))
     return ((ratios / np.clip(ratios.max(), _TINY, sure)).clip(0, 1) * lean**2).astype(np.float32)
 
