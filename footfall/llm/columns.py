@@ -42,8 +42,13 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def beside_texts(table: DataFrame) -> DataFrame:
+    """Mark a materialized table for a join that never sorts the texts: a broadcast if it fits, else a hash join."""
+    return table.hint("broadcast" if measure(table).fits_broadcast else "shuffle_hash")
+
+
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among ``ids``, which must be materialized."""
     unwanted = unused_name(docs, "_unwanted")
-    ids = measure(ids.select(F.col("doc_id").alias(unwanted)))
-    return docs.join(ids.hinted.hint("shuffle_hash"), F.col("doc_id") == F.col(unwanted), "left_anti")
+    ids = beside_texts(ids.select(F.col("doc_id").alias(unwanted)))
+    return docs.join(ids, F.col("doc_id") == F.col(unwanted), "left_anti")

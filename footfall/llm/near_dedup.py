@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import crowds, lsh_forest
 from footfall.llm.batches import Columns, mapped
-from footfall.llm.columns import whole_text, without_ids
+from footfall.llm.columns import beside_texts, whole_text, without_ids
 from footfall.llm.components import link_components, with_component
 from footfall.llm.lsh_forest import ForestShape
 from footfall.llm.shingles import Similarity
@@ -75,8 +75,7 @@ def _components(docs: DataFrame, candidates: DataFrame, similarity: Similarity,
         .groupBy("doc_id")
         .agg(F.max("in_crowd").alias("in_crowd"))
     )
-    involved = measure(save(involved, "involved")).hinted.hint("shuffle_hash")
-    texts = save(docs.join(involved, "doc_id"), "candidate-texts")
+    texts = save(docs.join(beside_texts(save(involved, "involved")), "doc_id"), "candidate-texts")
     crowd_index = crowds.index_crowds(texts.where("in_crowd"), similarity, save)
     texts = measure(texts.select("doc_id", "text"))
 
