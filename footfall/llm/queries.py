@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import bpe, warc
 from footfall.llm.batches import batch_function
+from footfall.llm.columns import beside_texts
 from footfall.llm.decontamination import find_leaks
 from footfall.llm.exact_dedup import mark_copies
 from footfall.llm.language_id import identify_languages, train_language_model
@@ -18,7 +19,6 @@ from footfall.llm.near_dedup import group_near_duplicates
 from footfall.llm.repeated_spans import remove_repeated_spans
 from footfall.llm.tables import is_held_out, read_table
 from footfall.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
-from footfall.operators.joins import measure
 from footfall.workspace import new_folder, written
 
 
@@ -109,8 +109,8 @@ FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, n_shingles
 def quality_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document reads like those labelled as good, rather than like the corpus; lower is better."""
     labels = read_table(spark, data_dir, "labels").where(~is_held_out() & (F.col("quality") == 1))
-    good = measure(written(labels.select("doc_id", "quality").distinct(), "good-documents"))
-    docs = read_table(spark, data_dir, "documents").join(good.hinted.hint("shuffle_hash"), "doc_id", "left")
+    good = beside_texts(written(labels.select("doc_id", "quality").distinct(), "good-documents"))
+    docs = read_table(spark, data_dir, "documents").join(good, "doc_id", "left")
     return cross_entropy_difference(docs, F.col("quality") == 1)
 
 
