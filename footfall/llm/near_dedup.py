@@ -65,8 +65,12 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows that ``group_near_duplicates`` keeps, with all their columns as they were."""
-    return without_ids(docs, group_near_duplicates(docs, **options).where(~F.col("kept")))
+    """The rows that ``group_near_duplicates`` keeps, and of repeated ones just one, with all their columns."""
+    groups = group_near_duplicates(docs, **options)
+    kept = without_ids(docs, groups.where(~F.col("kept")))
+    if groups.where("kept").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def _components(docs: DataFrame, candidates: DataFrame, similarity: Similarity, save: Save) -> Measured:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from footfall.llm import queries
-from footfall.llm.decontamination import common_subsequences, drop_leaks, find_leaks
+from footfall.llm.decontamination import LeakRules, common_subsequences, drop_leaks, find_leaks
 from footfall.llm.latent_space import SpaceSettings, cut_passages, fit_latent_space
 from footfall.llm.tables import read_table
 from footfall.llm.words import split_terms
@@ -48,6 +48,20 @@ def test_reworded_items_are_found_in_one_block_or_several(spark, tiny_dir, mediu
     assert leaked_items(find_leaks(documents(spark, texts), items, block_bytes=20_000)) == found
 
 
+def test_the_cosine_search_recalls_what_checking_every_passage_against_every_item_finds(spark, tiny_dir):
+    items, chance = read_table(spark, tiny_dir, "benchmark"), random.Random(2)
+    filler = " ".join(by_id(read_table(spark, tiny_dir, "documents"), "text").values()).split()
+    texts = []
+    for item in items.collect() * 3:
+        reworded = [chance.choice(filler) if chance.random() < 0.35 else word for word in item.text.split()]
+        texts.append(" ".join([*chance.choices(filler, k=chance.randint(0, 60)), *reworded, *filler[:30]]))
+    docs, small_space = documents(spark, texts), SpaceSettings(dimensions=32)
+    everything = LeakRules(candidate_share=-1e9, min_cosine=-2)
+    exact, found = (leaked_items(find_leaks(docs, items, rules, small_space)) for rules in (everything, LeakRules()))
+    recalled = [found[doc_id] == leaks for doc_id, leaks in exact.items() if leaks]
+    assert len(recalled) > 60 and np.mean(recalled) >= 0.9
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = prose("question", 30).split()
     # The same words with the halves swapped have only half of them in order.

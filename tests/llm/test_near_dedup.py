@@ -70,6 +70,6 @@ def test_odd_rows(spark):
     alone = [(doc_id, doc_id, True) for doc_id in (0, 1, 2, 3, 4, 4, None, 6)]
     assert_rows(group_near_duplicates(docs).drop("n_shingles"), alone)
     kept = drop_near_duplicates(docs.union(docs.where("doc_id >= 3").withColumn("doc_id", F.col("doc_id") + 10)))
-    assert kept.columns == docs.columns and kept.count() == 8
+    assert kept.columns == docs.columns and kept.count() == 7
     assert_extras_kept(kept)
     assert group_near_duplicates(docs.limit(0)).count() == 0
