@@ -14,7 +14,7 @@ def sample_per_class(rows: DataFrame, label: str, identity: Column, max_rows: in
     """At most ``max_rows`` rows for each non-null value of ``label``, chosen by the hash of ``identity``.
 
     Rows of the same identity count once. The sample has the added column ``draw``, by which it is in random
-    order. Each class is thinned out before the shuffle, so no task gets much more than its bound.
+    order. Classes are thinned out and copies combined before the shuffle, so no task gets much more than the bound.
     """
     rows = rows.where(F.col(label).isNotNull())
     sizes = rows.groupBy(label).count().limit(MAX_CLASSES + 1).collect()
@@ -24,11 +24,10 @@ def sample_per_class(rows: DataFrame, label: str, identity: Column, max_rows: in
     return (
         rows.withColumn("draw", F.pmod(F.xxhash64(identity), F.lit(_DRAWS)))
         .where(F.col("draw") < F.coalesce(*cutoffs, F.lit(0.0)))
-        .withColumn("_before", F.lag("draw").over(Window.partitionBy(label).orderBy("draw")))
-        .where(~F.col("draw").eqNullSafe(F.col("_before")))
+        .dropDuplicates([label, "draw"])
         .withColumn("_rank", F.row_number().over(Window.partitionBy(label).orderBy("draw")))
         .where(F.col("_rank") <= max_rows)
-        .drop("_before", "_rank")
+        .drop("_rank")
     )
 
 
