@@ -108,7 +108,7 @@ FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, n_shingles
 
 def quality_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document reads like those labelled as good, rather than like the corpus; lower is better."""
-    labels = read_table(spark, data_dir, "labels").where(~is_held_out() & (F.col("quality") == 1))
+    labels = read_table(spark, data_dir, "labels").where(F.col("quality") == 1)
     good = beside_texts(written(labels.select("doc_id", "quality").distinct(), "good-documents"))
     docs = read_table(spark, data_dir, "documents").join(good, "doc_id", "left")
     return cross_entropy_difference(docs, F.col("quality") == 1)

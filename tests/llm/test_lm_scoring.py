@@ -13,8 +13,8 @@ from footfall.llm.tables import is_held_out, read_table
 from tests.llm.samples import by_id, documents, odd_documents
 
 
-def brute_force(texts, is_target, settings):
-    """For each text, count all the other texts anew."""
+def brute_force(texts, is_target, settings, first=None):
+    """For each text, or for the ``first`` ones, count all the other texts anew."""
     words = [re.findall(r"\w+|[^\w\s]+", text.lower()) for text in texts]
     in_target = collections.Counter(word for own, counts in zip(words, is_target) if counts for word in own)
     known = {word for word, count in in_target.items() if count >= settings.min_count}
@@ -36,7 +36,7 @@ def brute_force(texts, is_target, settings):
 
     targets = [number for number in range(len(texts)) if is_target[number]]
     scale = sum(len(ngrams[number]) for number in targets) / sum(map(len, ngrams))
-    return [(len(own), bits(n, targets, 1), bits(n, range(len(texts)), scale)) for n, own in enumerate(ngrams)]
+    return [(len(own), bits(n, targets, 1), bits(n, range(len(texts)), scale)) for n, own in enumerate(ngrams[:first])]
 
 
 @pytest.mark.parametrize("order", [2, 3])
@@ -58,12 +58,21 @@ def test_a_bounded_vocabulary_keeps_the_commonest_words(spark):
 
 
 def test_held_out_good_documents_score_lower_than_junk(spark, medium_dir):
-    labels = read_table(spark, medium_dir, "labels").where(is_held_out())
-    rows = queries.quality_entropy_scores(spark, medium_dir).join(labels, "doc_id").collect()
+    labels = read_table(spark, medium_dir, "labels")
+    docs = read_table(spark, medium_dir, "documents").join(labels.where(~is_held_out()), "doc_id", "left")
+    rows = cross_entropy_difference(docs, F.col("quality") == 1).join(labels.where(is_held_out()), "doc_id").collect()
     good, junk = (np.array([row.score for row in rows if row.quality == label]) for label in (1, 0))
     assert (good[:, None] < junk).mean() > 0.75
 
 
+def test_the_table_matches_brute_force(spark, tiny_dir):
+    texts = by_id(read_table(spark, tiny_dir, "documents"), "text")
+    quality = by_id(read_table(spark, tiny_dir, "labels"), "quality")
+    found = by_id(queries.quality_entropy_scores(spark, tiny_dir), "n_tokens", "target_bits", "background_bits")
+    expected = brute_force(list(texts.values()), [quality.get(doc_id) == 1 for doc_id in texts], ModelSettings(), 20)
+    assert len(found) == len(texts) and np.allclose([found[doc_id] for doc_id in texts][:20], expected)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = cross_entropy_difference(docs, F.col("lang") == "fr").collect()
