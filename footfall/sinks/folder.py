@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from footfall.folders import Folder
 from footfall.sinks.layouts import Layout
-from footfall.sinks.loads import Loads, claim, is_merged, remove_own
+from footfall.sinks.loads import Loads, claim, is_merged, partition_of, remove_own
 
 # Each time this many upserts have piled up, they are folded into a new version if they outweigh the rest of
 # the table. That keeps reads cheap, and a large table is not rewritten for the sake of a few small changes.
 MAX_PENDING_CHANGES = 500
-# A writer merges its small loads each time it has appended this many.
+# Each time a writer has appended this many loads, it merges those under this size where it has written.
 LOADS_PER_MERGE = 100
+SMALL_LOAD_BYTES = 128 << 20
 ROWS_PER_FILE = 1_000_000
 
 # No load lies deeper below its version, not even one of a table that is kept inside that version.
@@ -48,6 +49,7 @@ class FolderTable:
         self.layout = layout
         self.root = Folder(spark, path)
         self._appended: list[str] = []
+        self._touched: set[str] = set()
         self._is_checked = False
 
     @classmethod
@@ -100,9 +102,10 @@ class FolderTable:
         if self._has_load(load):
             return
         load, loads = load or uuid.uuid4().hex, self._loads(to_write=True)
-        if loads.add(rows, load):
+        if paths := loads.add(rows, load):
             log.info("wrote load %s of %s", load, self.root.path)
             self._appended.append(load)
+            self._touched.update(map(partition_of, paths))
             if len(self._appended) % LOADS_PER_MERGE == 0:
                 self._tidy(loads)
 
@@ -212,22 +215,25 @@ class FolderTable:
         return reader.parquet(*[f"{version.path}/{path}" for path in paths])
 
     def _tidy(self, loads: Loads) -> None:
-        """Merge each partition's small loads, and remove what the merge before this one replaced.
-
-        A load joins in only once the smaller ones weigh as much, so each row is rewritten a logarithmic
-        number of times and a partition keeps a logarithmic number of loads.
-        """
+        """Merge small loads, and remove what the merge before this one replaced, which readers are done with."""
         loads.sweep()
         loads.forget(self._appended[:-LOADS_PER_MERGE])
         del self._appended[:-LOADS_PER_MERGE]
-        small = {}
-        for partition, paths in loads.current({}).items():
-            sized = sorted(((loads.folder / path).size(), path) for path in paths) if len(paths) > 2 else []
-            smaller = itertools.accumulate((size for size, _ in sized), initial=0)
-            count = max((place + 1 for place, (size, _) in enumerate(sized) if size <= next(smaller)), default=0)
-            if count > 1:
-                small[partition] = [path for _, path in sized[:count]]
-        self.merge(small)
+        current = loads.current({})
+        small = {partition: _worth_merging(loads.folder, current.get(partition, ())) for partition in self._touched}
+        self._touched.clear()
+        self.merge({partition: paths for partition, paths in small.items() if len(paths) > 1})
+
+
+def _worth_merging(version: Folder, paths: Sequence[str]) -> list[str]:
+    """The small loads, up to the last that the smaller ones outweigh, so that no row is rewritten often."""
+    sized = sorted(((version / path).size(), path) for path in paths)
+    count = smaller = 0
+    for place, (size, _) in enumerate(sized, 1):
+        if size <= min(smaller, SMALL_LOAD_BYTES):
+            count = place
+        smaller += size
+    return [path for _, path in sized[:count]]
 
 
 def _flat(loads: Mapping[str, Sequence[str]]) -> list[str]:

@@ -8,7 +8,7 @@ from collections import deque
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.folders import Folder
+from footfall.folders import Folder, OwnFolder
 from footfall.functions.clock import as_event_time
 
 # So many batches in a row must agree that a time has come.
@@ -31,6 +31,7 @@ class Horizon:
         self._folder = Folder(spark, f"{checkpoint}/horizons")
         self._keep_ms, self._step_ms = keep_ms, step_ms
         self._arrivals: deque[int] = deque(maxlen=_WITNESSES)
+        self._own_marks: deque[OwnFolder] = deque()
         self.ms = max((int(name.partition("=")[2]) for name in self._folder.names("load=*")), default=-(1 << 52))
 
     def expiring(self, entries: DataFrame, time_ms: Column) -> DataFrame:
@@ -51,8 +52,12 @@ class Horizon:
         """Move on as if it were ``now_ms``, though never beyond the real time."""
         target = (min(now_ms, time.time_ns() // 10**6) - self._keep_ms) // self._step_ms * self._step_ms
         if target > self.ms:
-            self._folder.publish(self._folder.spark.range(target, target + 1, numPartitions=1).toDF("ms"), str(target))
+            mark = self._folder.spark.range(target, target + 1, numPartitions=1).toDF("ms")
+            self._own_marks.append(self._folder.publish(mark, str(target)))
             self.ms = target
+            # A mark is read by the next batch, which has been committed by the time of two further moves.
+            if len(self._own_marks) > 2:
+                self._own_marks.popleft().remove()
 
 
 def _key_time(ms: Column) -> Column:

@@ -108,7 +108,7 @@ def test_an_import_sets_unusable_rows_aside_once(spark, history, tmp_path):
     for _ in range(2):
         store.import_hits(export, history, set_aside)
     assert (history.read().count(), set_aside.read().count()) == (1, 3)
-    assert [path.name for path in tmp_path.rglob("hit_date=*")] == ["hit_date=2024-01-02"]
+    assert [path.name for path in tmp_path.glob("history/*/rows/hit_date=*")] == ["hit_date=2024-01-02"]
 
 
 def test_quarantining_again_adds_no_row(spark, tmp_path):
@@ -118,12 +118,13 @@ def test_quarantining_again_adds_no_row(spark, tmp_path):
     assert_rows(table.read().select("msg_id"), [(1,), (3,)])
 
 
-def test_dropping_resends_from_its_own_output_drops_nothing(spark, history):
-    counted = FolderTable(spark, history.root.path, layouts.HISTORY_WITH_COPIES)
+def test_dropping_resends_from_its_own_output_drops_nothing(spark, history, tmp_path):
+    counted = FolderTable(spark, str(tmp_path / "counted"), layouts.HISTORY_WITH_COPIES)
     rows = [stored(at(0), at(2), "a", url=None), stored(at(0), at(1), "b", url=None), stored(at(0), at(3), "c", url="")]
     store.import_rows(frame(spark, "hit_history", rows), history)
     for expected in ([("b", 2), ("c", 1)], [("b", 1), ("c", 1)]):
         store.drop_resends(history.read(), counted)
+        store.drop_resends(history.read(), history)
         assert_rows(counted.read().select("row_key", "copies"), expected)
     assert_rows(history.read().drop("hit_date"), rows_of(frame(spark, "hit_history", rows[1:])))
 

@@ -77,7 +77,7 @@ def test_a_local_period_reaches_back_into_the_previous_utc_date(spark, tables):
 def test_a_backfill_replaces_the_facts_and_does_not_double_the_quarantine(spark, tables):
     for archive in (messages("?", line(at(1)), line(at(2))), messages("?", line(at(1)))):
         traffic.backfill(frame(spark, "hit_messages", archive), tables.facts, tables.quarantine)
-    assert_rows(tables.facts.read(), [(2, at(1), 1, 1, 1, 1, 1)])
+    assert_rows(tables.facts.read(), [(f"{at(1)}_{visitor(1)}_{session(1)}_2", 2, at(1), 1, 1, 1, 1, 1)])
     assert tables.quarantine.read().count() == 1
 
 
