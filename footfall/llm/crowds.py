@@ -3,7 +3,8 @@
 By prefix filtering (Xiao, Wang, Lin and Yu, 2008): with all shingles in one order, rare ones first, two similar
 sets share one of their first few, and where that one stands limits how large the other set can be. So texts that
 only share a passage never pair up, since their own shingles come first. Near copies of one text do, but they
-first join that text's component through a pivot, and pairs within a component need no test.
+first join that text's component through a pivot, and pairs within a component need no test. Of the pairs that are
+left, a bitmap filter (Sandes, Teodoro and Melo, 2020) rules out most before any text is fetched.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import owners
+from footfall.llm.arrays import lists, owners
 from footfall.llm.batches import Columns, mapped, summed, text_chunks
 from footfall.llm.components import with_component
 from footfall.llm.shingles import Similarity
@@ -24,13 +25,15 @@ from footfall.workspace import Save
 
 # Shingles are counted in this many hashed counters. Collisions blur the order, which costs work but no link.
 _COUNTERS = 1 << 22
+_PARITY_WORDS = 16
 
 
 def index_crowds(texts: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
     """A row for each ``shingle`` through which a row of ``texts(doc_id, text)`` can first meet a partner.
 
     ``size`` is the text's number of shingles, and ``room`` the most that a partner met there may have. The
-    shingle's ``pivot`` is the text with the most room to spare: the one with the least of its own.
+    shingle's ``pivot`` is the text with the most room to spare: the one with the least of its own. Each shingle of
+    a text flips one bit of its ``parity``, so two sets differ in at least as many shingles as these in bits.
     """
 
     def count(total: np.ndarray, chunk: pa.Array) -> None:
@@ -47,10 +50,12 @@ def index_crowds(texts: DataFrame, similarity: Similarity, save: Save) -> DataFr
             room = remaining * (100 + similarity.percent) // similarity.percent - size
             useful = (100 * room >= similarity.percent * size) & (seen[rarest_first] > 1)
             shingles = hashes[rarest_first[useful]].view(np.int64)
-            yield shingles, rows["doc_id"].take(row[useful]), size[useful], room[useful]
+            doc_ids, parities = (column.take(row[useful]) for column in (rows["doc_id"], _parities(hashes, bounds)))
+            yield shingles, doc_ids, size[useful], room[useful], parities
 
-    entries = save(mapped(texts, "shingle bigint, doc_id bigint, size bigint, room bigint", prefixes), "prefixes")
-    lists = (
+    fields = "shingle bigint, doc_id bigint, size bigint, room bigint, parity array<bigint>"
+    entries = save(mapped(texts, fields, prefixes), "prefixes")
+    shared = (
         entries.groupBy("shingle")
         .agg(
             F.min("size").alias("least_size"),
@@ -61,7 +66,7 @@ def index_crowds(texts: DataFrame, similarity: Similarity, save: Save) -> DataFr
         .where((F.col("members") > 1) & (F.col("least_size") <= F.col("most_room")))
     )
     return save(
-        lookup(entries, measure(save(lists, "prefix-lists")), ["shingle"], spread_by=["doc_id"], how="inner")
+        lookup(entries, measure(save(shared, "shared-prefixes")), ["shingle"], spread_by=["doc_id"], how="inner")
         .where((F.col("room") >= F.col("least_size")) & (F.col("size") <= F.col("most_room")))
         .drop("least_size", "most_room"),
         "crowd-index",
@@ -74,19 +79,28 @@ def pivot_pairs(index: DataFrame) -> DataFrame:
     return others.groupBy(F.col("doc_id").alias("src")).agg(F.max_by("pivot", "members").alias("dst"))
 
 
-def open_pairs(index: DataFrame, components: Measured, save: Save) -> DataFrame:
+def open_pairs(index: DataFrame, components: Measured, similarity: Similarity, save: Save) -> DataFrame:
     """Every pair ``src > dst`` that may be linked and lies in two components.
 
     At least one of the two is then outside their pivot's component, so only such strays look for partners.
     """
     placed = with_component(index, components, "doc_id", "component", spread_by="shingle")
+    compared = "doc_id", "size", "room", "parity", "component"
     strays = (
         with_component(placed, components, "pivot", "main", spread_by="doc_id")
         .where(F.col("component") != F.col("main"))
-        .select("shingle", *[F.col(name).alias(f"stray_{name}") for name in ("doc_id", "size", "room", "component")])
+        .select("shingle", *[F.col(name).alias(f"stray_{name}") for name in compared])
     )
+    differing = sum(F.expr(f"bit_count(parity[{word}] ^ stray_parity[{word}])") for word in range(_PARITY_WORDS))
     return (
         lookup(placed, measure(save(strays, "strays")), ["shingle"], spread_by=["doc_id"], how="inner")
         .where("component != stray_component AND size <= stray_room AND stray_size <= room")
+        .where((100 + similarity.percent) * differing <= (100 - similarity.percent) * F.expr("size + stray_size"))
         .selectExpr("greatest(doc_id, stray_doc_id) AS src", "least(doc_id, stray_doc_id) AS dst")
     )
+
+
+def _parities(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    bits = 64 * _PARITY_WORDS
+    flips = np.bincount(owners(bounds) * bits + (hashes % bits).view(np.int64), minlength=(len(bounds) - 1) * bits)
+    return lists(np.packbits(flips & 1).view(np.int64), np.arange(len(bounds)) * _PARITY_WORDS)

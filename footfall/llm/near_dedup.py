@@ -92,8 +92,8 @@ def _components(docs: DataFrame, candidates: DataFrame, similarity: Similarity,
     for end, other in (("src", "dst"), ("dst", "src")):
         apart = with_component(apart, first, end, f"{end}_component", spread_by=other)
     apart = apart.where("src_component != dst_component").select("src", "dst")
-    remaining = save(apart.unionByName(crowds.open_pairs(crowd_index, first, save)).distinct(), "remaining-pairs")
-    links = save(_confirmed(remaining, texts, similarity), "links")
+    remaining = apart.unionByName(crowds.open_pairs(crowd_index, first, similarity, save)).distinct()
+    links = save(_confirmed(save(remaining, "remaining-pairs"), texts, similarity), "links")
     return link_components(links.union(first.rows), save)
 
 
