@@ -3,9 +3,9 @@
 A window over ``PARTITION BY key`` sends all rows of a key to one task, and in web traffic one gateway,
 probe or blank cookie can own a third of the rows. Here a small sample finds the groups that are too
 large and picks cut points in their order. Windows then run over the pieces between the cuts, and what a
-piece needs to know of the other pieces (one row each) is broadcast. The sample only decides where the
-cuts fall: every row is processed, and results equal those of the plain window. Without a hot group, the
-plan is the plain window.
+piece needs to know of the other pieces (one row each) is broadcast if its bytes fit. The sample only
+decides where the cuts fall: every row is processed, and results equal those of the plain window. Without a
+hot group, the plan is the plain window.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import measure
 from footfall.session import MIN_PIECE_ROWS, setting, shuffle_width
 from footfall.workspace import checkpointed
 
@@ -46,7 +47,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most
     if cuts is None:
         return OrderedGroups(rows, keys, order, is_split=False)
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
-    marked = rows.join(F.broadcast(cuts), keys, "left").withColumn("_is_hot", F.col("_cuts").isNotNull())
+    marked = rows.join(measure(cuts).hinted, keys, "left").withColumn("_is_hot", F.col("_cuts").isNotNull())
     pieces = with_place(marked, "_piece", F.struct(*order), among="_cuts", longest=most_cuts).drop("_cuts")
     return OrderedGroups(pieces, keys, order, is_split=True)
 
@@ -133,7 +134,7 @@ class OrderedGroups:
             .select(*piece, *[over_window(name, across).alias(carried[name]) for name in values])
         )
         rows = (
-            rows.join(F.broadcast(carries), piece, "left")
+            rows.join(measure(carries).hinted, piece, "left")
             .withColumns({name: combine(F.col(name), F.col(carried[name])) for name in values})
             .drop(*carried.values())
         )
