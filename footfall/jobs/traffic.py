@@ -79,9 +79,11 @@ class TrafficTables:
         return expired.select(ids).select(sightings(FOR_EVER))
 
 
-def stored_sightings(stored: DataFrame, flags: Sequence[str] = FLAGS, rules: CountingRules = HALF_DAYS) -> DataFrame:
-    """What rows of the store leave in the memory, whether or not they are usable hits."""
-    return stored.withColumn("sstime", time_or_null("sstime")).select(sightings(flags, rules))
+def stored_sightings(
+    stored: DataFrame, flags: Sequence[str] = FLAGS, rules: CountingRules = HALF_DAYS, beside: Sequence[str] = ()
+) -> DataFrame:
+    """What rows of the store leave in the memory, whether or not they are usable hits, ``beside`` some columns."""
+    return stored.withColumn("sstime", time_or_null("sstime")).select(*beside, sightings(flags, rules))
 
 
 def message_facts(

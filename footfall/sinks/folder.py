@@ -16,13 +16,14 @@ import itertools
 import logging
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.folders import Folder
 from footfall.sinks.layouts import Layout
-from footfall.sinks.loads import Loads, claim, is_merged, partition_of, remove_own
+from footfall.sinks.loads import Loads, RewrittenMeanwhile, claim, is_merged, partition_of, remove_own
 
 # Each time this many upserts have piled up, they are folded into a new version if they outweigh the rest of
 # the table. That keeps reads cheap, and a large table is not rewritten for the sake of a few small changes.
@@ -222,7 +223,8 @@ class FolderTable:
         current = loads.current({})
         small = {partition: _worth_merging(loads.folder, current.get(partition, ())) for partition in self._touched}
         self._touched.clear()
-        self.merge({partition: paths for partition, paths in small.items() if len(paths) > 1})
+        with suppress(RewrittenMeanwhile):
+            self.merge({partition: paths for partition, paths in small.items() if len(paths) > 1})
 
 
 def _worth_merging(version: Folder, paths: Sequence[str]) -> list[str]:

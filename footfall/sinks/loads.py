@@ -29,6 +29,10 @@ _own_paths: set[str] = set()
 Partitions = Mapping[str, Collection]
 
 
+class RewrittenMeanwhile(OSError):
+    """Another job replaced loads of a partition first."""
+
+
 def claim(parent: Folder, paths: Sequence[str]) -> None:
     """Note that this run wrote these load folders."""
     _own_paths.update(f"{parent.path}/{path}" for path in paths)
@@ -63,13 +67,14 @@ class Loads:
 
     def current(self, partitions: Partitions) -> dict[str, list[str]]:
         """The load folders that make up the chosen partitions now, by partition."""
-        unfinished = set(self.folder.names("pending/*"))
-        paths = self.folder.names(f"rows/{self._pattern(partitions)}load=*")
+        pattern, unfinished = f"rows/{self._pattern(partitions)}load=*", set(self.folder.names("pending/*"))
+        paths = self.folder.names(pattern)
         unfinished.update(self.folder.names("pending/*"))
-        replaced = {old for path in filter(is_merged, paths) for old in self._replaced_by(path)}
-        visible = [
-            path for path in paths if path not in replaced and f"pending/{path.rpartition('=')[2]}" not in unfinished
-        ]
+        if merged := list(filter(is_merged, paths)):
+            replaced = {old for path in merged for old in self._replaced_by(path)}
+            # A sweep may have removed a record since the listing, but only after the loads that it named.
+            paths = sorted(set(paths).intersection(self.folder.names(pattern)) - replaced)
+        visible = [path for path in paths if f"pending/{path.rpartition('=')[2]}" not in unfinished]
         return {partition: list(loads) for partition, loads in itertools.groupby(visible, partition_of)}
 
     def holding(self, names: Collection[str]) -> set[str]:
@@ -155,7 +160,7 @@ class Loads:
     def _require_untouched(self, partition: str, loads: Sequence[str], last: str | None) -> None:
         merged = self.folder.names(f"{partition}/{_MERGED}*")
         if max(merged, default=None) != last or loads and any(set(loads) & set(self._replaced_by(m)) for m in merged):
-            raise OSError(f"another job has rewritten {self.folder.path}/{partition} meanwhile; run this one again")
+            raise RewrittenMeanwhile(f"another job has rewritten {self.folder.path}/{partition} meanwhile")
 
     def _replaced_by(self, path: str) -> list[str]:
         record = f"{path}/{_REPLACES}"

@@ -82,24 +82,26 @@ class TrafficFacts(LiveJob):
     def write(self, rows: DataFrame, batch: Batch) -> None:
         messages, touched = unbundle(rows)
         hits, tables = accepted(messages), self.tables
-        batch.run(
-            lambda: self._write_facts(hits, touched, batch),
-            lambda: tables.history.append(history_rows(hits), batch.name),
-            lambda: tables.quarantine.append(rejected(messages), batch.name),
-            lambda: self._memory.save(touched, batch),
-        )
-
-    def _write_facts(self, hits: DataFrame, touched: DataFrame, batch: Batch) -> None:
         earlier = _seen_earlier(touched, F.least("oldest_before", "oldest_stored"))
+
         is_old = self.rules.period_start("sstime") < self._horizon.ms
         arrived_ms, old_days = hits.agg(usual_arrival(), F.collect_set(F.when(is_old, date_of("sstime")))).first()
         if old_days:
             earlier = earlier.unionByName(self._looked_up(hits.where(is_old), old_days))
         if news := [name for name in self._store.news() if batch.job_name not in name]:
-            learned = batch.saved(self._state_of(_without(self.tables.history.read_written(news), hits)))
+            learned = batch.saved(self._state_of(_without(tables.history.read_written(news), hits)))
             self._memory.seed(learned.withColumnRenamed("seen_ms", "oldest_stored"), batch)
             earlier = earlier.unionByName(learned)
-        self.tables.facts.append(message_facts(hits, earlier, self.rules, self._order, batch.messages), batch.name)
+
+        def write_facts() -> None:
+            tables.facts.append(message_facts(hits, earlier, self.rules, self._order, batch.messages), batch.name)
+
+        batch.run(
+            write_facts,
+            lambda: tables.history.append(history_rows(hits), batch.name),
+            lambda: tables.quarantine.append(rejected(messages), batch.name),
+            lambda: self._memory.save(touched, batch),
+        )
         self._store.take(news)
         self._horizon.witness(arrived_ms)
 
@@ -110,8 +112,9 @@ class TrafficFacts(LiveJob):
 
     def _looked_up(self, old_hits: DataFrame, days: Sequence[date]) -> DataFrame:
         """The memory that hits from behind the horizon need, from the stored rows of their dates."""
-        seen = stored_sightings(_without(self.tables.rows_near(days, self.rules), old_hits), PER_PERIOD, self.rules)
-        return memory_of(narrowed(seen, old_hits.select(sightings(PER_PERIOD, self.rules)).select(*MEMORY_KEY)))
+        seen = stored_sightings(self.tables.rows_near(days, self.rules), PER_PERIOD, self.rules, beside=["row_key"])
+        asked = old_hits.select(sightings(PER_PERIOD, self.rules)).select(*MEMORY_KEY)
+        return memory_of(_without(narrowed(seen, asked), old_hits))
 
 
 def _without(stored: DataFrame, hits: DataFrame) -> DataFrame:
