@@ -6,7 +6,8 @@ documents. Every n-gram is counted and none is pruned, so the counts grow with t
 1. Texts become token ids, in chunks of a few megabytes.
 2. Each chunk sends its distinct n-grams with their counts to the shards that own them. However common an
    n-gram is, a chunk sends it once.
-3. Each shard adds up, and answers every chunk with the totals of the n-grams that it sent.
+3. Each shard adds up, and answers every chunk with the totals of the n-grams that it sent. If there are very
+   many chunks, they ask in groups, so that no task hears from all of them.
 4. Each chunk scores its documents from the answers.
 """
 
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import bounds_of, mix, owners, row_sums, run_bounds
+from footfall.llm.arrays import mix, owners, row_sums, run_bounds
 from footfall.llm.batches import BATCH_BYTES, Columns, Layout, mapped, text_chunks
 from footfall.llm.columns import whole_text
 from footfall.llm.varints import pack, unpack
@@ -33,6 +34,10 @@ from footfall.workspace import Save, scratch_space, written
 # Ids start at 1, so that n-grams of different lengths never have the same key.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _NGRAMS_PER_SHARD = 2_000_000
+_CHUNKS_PER_GROUP = 100_000
+_COUNTS = ("target", "others")
+_QUESTION_FIELDS = "chunk bigint, shard int, gaps binary, target binary, others binary"
+_ANSWER_FIELDS = "chunk bigint, shard int, target binary, others binary"
 _SCORE_FIELDS = "doc_id bigint, n_tokens bigint, target_bits double, background_bits double, score double"
 
 
@@ -83,7 +88,6 @@ def cross_entropy_difference(
         chunks = save(_token_chunks(docs, word_hashes), "token-chunks")
         shards = max(shuffle_width(spark), math.ceil((settings.order - 1) * unigrams[1].sum() / _NGRAMS_PER_SHARD))
         id_count, shared_unigrams = unigrams.shape[1], spark.sparkContext.broadcast(unigrams)
-        answer_layout = Layout("chunk bigint, shard int, target binary, others binary")
         score_layout = Layout(_SCORE_FIELDS)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -91,15 +95,11 @@ def cross_entropy_difference(
                 for row in range(len(batch)):
                     yield _Chunk(pa.table(batch.slice(row, 1)), settings.order, id_count, shards).questions()
 
-        def answer(questions: pa.Table) -> pa.Table:
-            return answer_layout.table(_totals(questions))
-
         def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
             scorer = _Chunk(chunk, settings.order, id_count, shards)
             return score_layout.table(scorer.scores(answers, shared_unigrams.value, settings.prior))
 
-        questions = mapped(chunks, "chunk bigint, shard int, gaps binary, target binary, others binary", ask)
-        answers = questions.groupBy("shard").applyInArrow(answer, answer_layout.spark)
+        answers = _answers(mapped(chunks, _QUESTION_FIELDS, ask), math.ceil(chunks.count() / _CHUNKS_PER_GROUP))
         scores = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, score_layout.spark)
         return written(scores, "entropy-scores")
 
@@ -166,15 +166,49 @@ def _token_chunks(docs: DataFrame, word_hashes: np.ndarray) -> DataFrame:
     return chunks.withColumn("chunk", F.monotonically_increasing_id())
 
 
-def _totals(questions: pa.Table) -> Columns:
-    """A shard's answers: for each question, the corpus-wide counts of its n-grams in the order asked."""
-    gaps, bounds = unpack(questions["gaps"])
-    keys = np.cumsum(gaps)
-    keys -= np.repeat(keys[bounds[:-1]] - gaps[bounds[:-1]], np.diff(bounds))
-    slots, _ = pd.factorize(keys)
-    totals = (np.bincount(slots, unpack(questions[name])[0]).astype(np.int64) for name in ("target", "others"))
-    asker = [questions[name].combine_chunks() for name in ("chunk", "shard")]
-    return *asker, *[pack(total[slots], bounds) for total in totals]
+def _answers(questions: DataFrame, groups: int) -> DataFrame:
+    """For each question, the corpus-wide counts of its n-grams in the order asked."""
+    question_layout, answer_layout = Layout(_QUESTION_FIELDS), Layout(_ANSWER_FIELDS)
+
+    def answer(rows: pa.Table) -> pa.Table:
+        asked = _Questions(rows)
+        return answer_layout.table(asked.answers(asked.sums()))
+
+    def ask_as_one(rows: pa.Table) -> pa.Table:
+        return question_layout.table(_Questions(rows).as_one())
+
+    def pass_on(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        return answer_layout.table(_Questions(rows).answers([unpack(totals[name])[0] for name in _COUNTS]))
+
+    if groups <= 1:
+        return questions.groupBy("shard").applyInArrow(answer, answer_layout.spark)
+    grouped = questions.withColumn("group", F.pmod(F.xxhash64("chunk"), F.lit(groups))).groupBy("group", "shard")
+    totals = _answers(grouped.applyInArrow(ask_as_one, question_layout.spark), 1)
+    return grouped.cogroup(totals.groupBy("chunk", "shard")).applyInArrow(pass_on, answer_layout.spark)
+
+
+class _Questions:
+    """What some chunks ask of one shard: the sorted ``keys`` of their n-grams, and the slot of each one asked."""
+
+    def __init__(self, rows: pa.Table):
+        self.rows = rows
+        gaps, self.bounds = unpack(rows["gaps"])
+        keys, starts = np.cumsum(gaps), self.bounds[:-1]
+        keys -= np.repeat(keys[starts] - gaps[starts], np.diff(self.bounds))
+        self.keys, self.slots = np.unique(keys, return_inverse=True)
+
+    def sums(self) -> list[np.ndarray]:
+        """Each key's counts in these chunks' target and other documents."""
+        return [np.bincount(self.slots, unpack(self.rows[name])[0]).astype(np.int64) for name in _COUNTS]
+
+    def as_one(self) -> Columns:
+        """The one question that the chunks' group puts in their place."""
+        asker, whole = [[self.rows[name][0].as_py()] for name in ("group", "shard")], np.array([0, len(self.keys)])
+        return *asker, *[pack(values, whole) for values in (np.diff(self.keys, prepend=0), *self.sums())]
+
+    def answers(self, totals: list[np.ndarray]) -> Columns:
+        askers = [self.rows[name].combine_chunks() for name in ("chunk", "shard")]
+        return *askers, *[pack(total[self.slots], self.bounds) for total in totals]
 
 
 class _Chunk:
@@ -244,4 +278,4 @@ class _Chunk:
             contexts[self.bounds[:-1]] = documents
             counts = scale * (ngrams[slots] - is_counted * own_counts)
             chance = (counts + prior * chance) / (contexts + prior)
-        return -row_sums(np.log2(chance), bounds_of(lengths)) / lengths
+        return -row_sums(np.log2(chance), self.bounds) / lengths

@@ -39,8 +39,10 @@ def brute_force(texts, is_target, settings, first=None):
     return [(len(own), bits(n, targets, 1), bits(n, range(len(texts)), scale)) for n, own in enumerate(ngrams[:first])]
 
 
-@pytest.mark.parametrize("order", [2, 3])
-def test_losses_match_brute_force(spark, order):
+@pytest.mark.parametrize(("order", "chunks_per_group"), [(2, 1000), (3, 1000), (3, 4)])
+def test_losses_match_brute_force(spark, monkeypatch, order, chunks_per_group):
+    monkeypatch.setattr("footfall.llm.lm_scoring._CHUNKS_PER_GROUP", chunks_per_group)
+    monkeypatch.setattr("footfall.llm.lm_scoring.BATCH_BYTES", 300)
     chance, settings = random.Random(order), ModelSettings(order=order, prior=3.0)
     words = ["The", "the", "é", "b,", "!!", *[f"w{number}" for number in range(300)]]
     texts = [" ".join(chance.choices(words, [40] * 5 + [1] * 300, k=chance.randint(0, 30))) for _ in range(90)]
