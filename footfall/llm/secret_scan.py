@@ -60,7 +60,7 @@ def common_words(docs: DataFrame, count: int = 2_000) -> list[str]:
 
 def candidate_findings(docs: DataFrame, path: str = "source") -> DataFrame:
     """One row to label for each candidate: ``doc_id``, ``start``, ``value``, ``before``, ``after`` and ``path``."""
-    rows = docs.select("doc_id", F.col(path).alias("path"), _pieces().alias("pieces"))
+    rows = docs.select("doc_id", _path(docs, path).alias("path"), _pieces().alias("pieces"))
     return rows.select("doc_id", F.inline(_candidates(F.col("pieces"))), "path")
 
 
@@ -90,14 +90,14 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source", thre
     is at least ``threshold``. ``masked_text`` has ``[SECRET]`` in their places. ``path`` names the column that
     says where a text comes from.
 
-    A null text has no candidates and stays null, and a null path is an empty one. Rows are independent, so null
-    ids and repeated rows are like any other, and an empty table gives no rows. Other columns pass through, unless
-    they are named like the results.
+    A null text has no candidates and stays null, and a null or missing path is an empty one. Rows are independent,
+    so null ids and repeated rows are like any other, and an empty table gives no rows. Other columns pass through,
+    unless they are named like the results.
     """
     pieces, findings = unused_name(docs, "_pieces"), unused_name(docs, "_findings")
 
     def described(candidate: Column) -> Column:
-        return candidate.withField("features", _features(candidate, whole_text(path), model.dictionary))
+        return candidate.withField("features", _features(candidate, _path(docs, path), model.dictionary))
 
     def scored(candidate: Column) -> Column:
         score = model.forest.probability(candidate["features"])
@@ -124,6 +124,10 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source", thre
     )
 
 
+def _path(docs: DataFrame, name: str) -> Column:
+    return whole_text(name) if name in docs.columns else F.lit("")
+
+
 def _pieces() -> Column:
     """A text as its candidate ``values`` and, if it has any, the ``gaps`` around them.
 

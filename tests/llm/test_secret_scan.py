@@ -89,5 +89,5 @@ def test_odd_rows(spark, model):
 
     ignorant = train_secret_model(candidate_findings(docs).withColumn("is_secret", F.lit(None)), max_depth=1)
     # A made-up credential of absurd length.
-    endless = docs.where("doc_id = 0").withColumn("text", F.lit("key=" + "aB3" * 20_000))
+    endless = docs.where("doc_id = 0").drop("source").withColumn("text", F.lit("key=" + "aB3" * 20_000))
     assert by_id(scan_secrets(endless, ignorant), "masked_text") == {0: "key=[SECRET]"}
