@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.folders import Folder, OwnFolder
+from footfall.session import defaults
 from footfall.sinks.layouts import Layout
 
 _MERGED = "load=merged-"
 _REPLACES = "_replaces"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark would start a job to list more than 32 folders, which pays only for far more.
+_LIST_WITHOUT_A_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
 
 # The load folders that this run wrote. No others are ever removed.
 _own_paths: set[str] = set()
@@ -99,7 +102,8 @@ class Loads:
         if not paths:
             return self.layout.no_rows(self.folder.spark)
         reader = self.folder.spark.read.schema(self.layout.schema).option("basePath", f"{self.folder.path}/rows")
-        return reader.parquet(*[f"{self.folder.path}/{path}" for path in paths]).select(self.layout.columns)
+        with defaults(self.folder.spark, _LIST_WITHOUT_A_JOB):
+            return reader.parquet(*[f"{self.folder.path}/{path}" for path in paths]).select(self.layout.columns)
 
     def add(self, rows: DataFrame, name: str) -> list[str]:
         """Write a load and return its folders. One that an earlier try left pending is finished instead."""

@@ -6,10 +6,10 @@ import logging
 import math
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -75,6 +75,7 @@ class Batch:
         self.job_name = f"batch_{query_id}"
         self.name = f"{self.job_name}_{number:010d}"
         self.size = self.messages = 0
+        self.summary: list = []
         self._cleanup = ExitStack()
 
     def __enter__(self) -> Batch:
@@ -83,15 +84,15 @@ class Batch:
     def __exit__(self, *error: object) -> None:
         self._cleanup.close()
 
-    def take(self, stream_rows: DataFrame) -> DataFrame:
-        """Compute, save and count the stream's rows.
+    def take(self, stream_rows: DataFrame, summary: Sequence[Column] = ()) -> DataFrame:
+        """Compute, save and count the stream's rows, and note the values of further aggregates as ``summary``.
 
         The state is thus updated once, however many writes read the rows and whichever executor is lost.
         They are read back in the caller's session, since the stream's own has adaptive execution off.
         """
         rows = self.saved(stream_rows)
-        messages = "count(msg_id)" if "msg_id" in rows.columns else "0"
-        self.size, self.messages = rows.selectExpr("count(*)", messages).first()
+        messages = F.count("msg_id") if "msg_id" in rows.columns else F.lit(0)
+        self.size, self.messages, *self.summary = rows.agg(F.count("*"), messages, *summary).first()
         return rows.coalesce(max(1, math.ceil(self.size / _MIN_ROWS_PER_TASK)))
 
     def saved(self, rows: DataFrame) -> DataFrame:
@@ -116,6 +117,10 @@ class LiveJob(ABC):
     def write(self, rows: DataFrame, batch: Batch) -> None:
         """Write one batch that has rows. It must be safe to call this again for the same batch."""
 
+    def summary(self) -> Sequence[Column]:
+        """Aggregates over a batch's rows that ``write`` needs. They share the job that counts the rows."""
+        return ()
+
     def start(
         self,
         spark: SparkSession,
@@ -132,7 +137,7 @@ class LiveJob(ABC):
         def handle(stream_rows: DataFrame, number: int) -> None:
             started = time.monotonic()
             with Batch(spark, number) as batch:
-                rows = batch.take(stream_rows)
+                rows = batch.take(stream_rows, self.summary())
                 if batch.size:
                     self.write(rows, batch)
                 if before_commit:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -85,10 +86,12 @@ class NewIdsWithExpiry(LiveJob):
         )
         return bundle(hits, self._memory.aggregate(observations, expiry=(self._horizon, F.col("era"))))
 
+    def summary(self) -> Sequence[Column]:
+        return usual_arrival(), self._era(F.min(F.unix_micros("received_at")) - self._span_us)
+
     def write(self, rows: DataFrame, batch: Batch) -> None:
         hits, touched = unbundle(rows)
-        first_era = self._era(F.min(F.unix_micros("received_at")) - self._span_us)
-        arrived_ms, first_era = hits.agg(usual_arrival(), first_era).first()
+        arrived_ms, first_era = batch.summary
         arrivals, earlier = _arrivals(hits.distinct()), touched.selectExpr(*_ID, "last_before AS arrived_us").dropna()
         if eras := self._eras_beyond_the_state(first_era):
             filed = narrowed(self._filed.read(era=eras).where(F.col("batch_no") < batch.number), arrivals.select(_ID))

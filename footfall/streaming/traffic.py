@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,22 +78,24 @@ class TrafficFacts(LiveJob):
         touched = self._memory.aggregate(seen, expiry=(self._horizon, _kept_until()))
         return bundle(queue.once(without_hit_lines(split)), touched)
 
+    def summary(self) -> Sequence[Column]:
+        is_old_hit = F.col("reason").isNull() & self._is_old()
+        return usual_arrival(), F.collect_set(F.when(is_old_hit, date_of("sstime")))
+
     def write(self, rows: DataFrame, batch: Batch) -> None:
         messages, touched = unbundle(rows)
         hits, tables = accepted(messages), self.tables
         earlier = _seen_earlier(touched, F.least("oldest_before", "oldest_stored"))
-
-        is_old = self.rules.period_start("sstime") < self._horizon.ms
-        arrived_ms, old_days = hits.agg(usual_arrival(), F.collect_set(F.when(is_old, date_of("sstime")))).first()
-        if old_days:
-            earlier = earlier.unionByName(self._looked_up(hits.where(is_old), old_days))
+        arrived_ms, old_days = batch.summary
+        old_rows = tables.rows_near(old_days, self.rules) if old_days else None
         if news := [name for name in self._store.news() if batch.job_name not in name]:
             learned = batch.saved(self._state_of(_without(tables.history.read_written(news), hits)))
             self._memory.seed(learned.withColumnRenamed("seen_ms", "oldest_stored"), batch)
             earlier = earlier.unionByName(learned)
 
         def write_facts() -> None:
-            tables.facts.append(message_facts(hits, earlier, self.rules, self._order, batch.messages), batch.name)
+            memory = earlier.unionByName(self._looked_up(hits.where(self._is_old()), old_rows)) if old_days else earlier
+            tables.facts.append(message_facts(hits, memory, self.rules, self._order, batch.messages), batch.name)
 
         batch.run(
             write_facts,
@@ -105,14 +106,17 @@ class TrafficFacts(LiveJob):
         self._store.take(news)
         self._horizon.witness(arrived_ms)
 
+    def _is_old(self) -> Column:
+        return self.rules.period_start("sstime") < self._horizon.ms
+
     def _state_of(self, stored: DataFrame) -> DataFrame:
         """The memory of stored rows and expired ids, as far as it belongs in the state."""
         seen = stored_sightings(stored, rules=self.rules).unionByName(self.tables.expired_sightings())
         return memory_of(seen.where(_kept_until() >= self._horizon.ms))
 
-    def _looked_up(self, old_hits: DataFrame, days: Sequence[date]) -> DataFrame:
+    def _looked_up(self, old_hits: DataFrame, stored: DataFrame) -> DataFrame:
         """The memory that hits from behind the horizon need, from the stored rows of their dates."""
-        seen = stored_sightings(self.tables.rows_near(days, self.rules), PER_PERIOD, self.rules, beside=["row_key"])
+        seen = stored_sightings(stored, PER_PERIOD, self.rules, beside=["row_key"])
         asked = old_hits.select(sightings(PER_PERIOD, self.rules)).select(*MEMORY_KEY)
         return memory_of(_without(narrowed(seen, asked), old_hits))
 
