@@ -4,8 +4,7 @@ A batch of texts is split by a pattern, and each distinct piece is encoded once.
 a padded matrix. In each step every row merges its leftmost pair of the lowest rank, the matrix is compacted by
 one column, and the ranks of the two new pairs come from a hash table.
 
-The ids equal those of the tiktoken library. The exception are letters so new to Unicode that the ``regex`` module
-knows them and tiktoken does not yet; around those, the pattern can split differently.
+The ids equal those of the tiktoken library. Like it, the pattern goes by the letters and digits of Unicode 16.
 """
 
 from __future__ import annotations
@@ -32,6 +31,16 @@ from footfall.llm.columns import with_fields
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
+# The letters and digits that the ``regex`` module knows beyond Unicode 16, as ranges of code points.
+_NEWER_RANGES = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_CHARACTER = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", _NEWER_RANGES) + "]"
+
 # A matrix costs the square of its width, so the rare piece beyond the last is merged through a heap.
 _WIDTHS = (0, 4, 8, 12, 16, 24, 32, 64, 128, 256)
 _PADDING = -1
@@ -111,10 +120,10 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The list of token ids of each text."""
-    split = regex.compile(vocabulary.pattern).findall
+    pattern = regex.compile(vocabulary.pattern)
     piece_counts, parts = [], []
     for chunk in text_chunks(texts):
-        found = [split(text) for text in texts[chunk].to_pylist()]
+        found = _split(texts[chunk], pattern)
         piece_counts += map(len, found)
         parts.append(pa.array(list(itertools.chain.from_iterable(found)), pa.large_binary()))
     pieces = pa.concat_arrays(parts).dictionary_encode()
@@ -134,6 +143,16 @@ def decode_ids(token_ids: pa.Array, tokens: pa.Array) -> pa.Array:
     return pc.if_else(token_ids.is_valid(), joined, None)
 
 
+def _split(texts: pa.Array, pattern: regex.Pattern) -> list[list[str]]:
+    """The pattern's matches in each text, with characters newer than Unicode 16 taken for symbols."""
+    plain = texts.to_pylist()
+    found = list(map(pattern.findall, plain))
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, _NEWER_CHARACTER)).to_pylist():
+        masked = pc.replace_substring_regex(texts[row], _NEWER_CHARACTER, "\ufffd").as_py()
+        found[row] = [plain[row][match.start() : match.end()] for match in pattern.finditer(masked)]
+    return found
+
+
 def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An array of ids, and where in it each piece's start and how many they are."""
     data, bounds = flat_bytes(pieces)

@@ -51,8 +51,8 @@ def test_any_text_matches_tiktoken(tokenizers, texts):
     assert_like_tiktoken(texts, *tokenizers)
 
 
-def test_every_assigned_character_is_split_off_as_tiktoken_does(tokenizers):
-    characters = [chr(code) for code in range(0x110000) if unicodedata.category(chr(code)) not in ("Cn", "Cs")]
+def test_every_code_point_is_split_off_as_tiktoken_does(tokenizers):
+    characters = [chr(code) for code in range(0x110000) if unicodedata.category(chr(code)) != "Cs"]
     assert_like_tiktoken([f"{character}'s" for character in characters], *tokenizers)
 
 
