@@ -3,11 +3,12 @@
 Overlapping passages of every document, and shorter passages of every item, are projected into a latent space
 (``latent_space.py``). Pairs of high cosine are candidates. A candidate is confirmed on the words themselves, by
 the longest common subsequence with the item and by looking for the item's answer. The benchmark goes to the
-documents in blocks of bounded size, so the corpus is never shuffled.
+documents in blocks of bounded size, so the search neither shuffles nor copies the corpus.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from footfall.llm.batches import annotated
 from footfall.llm.columns import unused_name, whole_text
 from footfall.llm.latent_space import LatentSpace, SpaceSettings, cut_passages, fit_latent_space, word_buckets
 from footfall.llm.words import split_terms
+from footfall.operators.joins import lookup, measure
 from footfall.workspace import scratch_space, written
 
 _LEAK = "struct<item_id: bigint, cosine: double, lcs_share: double, answer_found: boolean>"
@@ -60,11 +62,12 @@ def find_leaks(
 ) -> DataFrame:
     """Add the column ``name``: the items of ``benchmark(item_id, text[, answer])`` found in each whole ``text``.
 
-    It lists, by ``item_id``, the passages' ``cosine``, the ``lcs_share`` and ``answer_found``. The corpus is read
-    twice for the latent space, and once more for each ``block_bytes`` of the benchmark.
+    It lists, by ``item_id``, the passages' ``cosine``, the ``lcs_share`` and ``answer_found``. ``docs(doc_id, text)``
+    is read twice for the latent space, and once more for each ``block_bytes`` of the benchmark. Of several blocks
+    only the findings are saved, and joined to the documents at the end.
 
     Null and empty texts have no leaks, nor has any text if the benchmark is empty. Null items are skipped, and
-    repeated ones count once. Documents are judged one by one, so null ids and repeated rows are like any other,
+    those with one id count once. Documents are judged one by one, so null ids and repeated rows are like any other,
     and an empty table gives no rows. Other columns pass through, unless they are called ``name``.
     """
     spark = docs.sparkSession
@@ -73,25 +76,33 @@ def find_leaks(
     space = fit_latent_space(docs, items, settings)
     shared_space = spark.sparkContext.broadcast(vars(space))
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer"))).first()[0] or 1
-    blocks, earlier = math.ceil(size / block_bytes), unused_name(docs, f"_earlier_{name}")
+    blocks = math.ceil(size / block_bytes)
 
-    def searched(rows: DataFrame, block: int, so_far: Column) -> DataFrame:
-        own_items = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).toArrow()
-        shared = spark.sparkContext.broadcast(vars(_index_items(own_items, space, settings, rules)))
+    def searched(block: int) -> DataFrame:
+        own_items = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).distinct()
+        index = _index_items(own_items.toArrow(), space, settings, rules)
+        shared = spark.sparkContext.broadcast(vars(index))
 
         def describe(texts: pa.Array) -> list:
             return [search(texts, ItemIndex(**shared.value), LatentSpace(**shared_space.value), settings, rules)]
 
-        found = annotated(rows.withColumn(earlier, so_far), f"`{name}` array<{_LEAK}>", describe)
-        return found.withColumn(name, F.sort_array(F.array_union(earlier, name))).drop(earlier)
+        return annotated(docs, f"`{name}` array<{_LEAK}>", describe)
 
-    docs = searched(docs, 0, F.array().cast(f"array<{_LEAK}>"))
     if blocks == 1:
-        return docs
+        return searched(0).withColumn(name, F.sort_array(name))
     with scratch_space(spark) as save:
-        for block in range(1, blocks):
-            docs = searched(save(docs, "searched"), block, F.col(name))
-        return written(docs, "leaks")
+        found = [
+            save(searched(block).select(F.explode(name).alias("leak"), _digest()), "block-leaks")
+            for block in range(blocks)
+        ]
+        leaks = (
+            functools.reduce(DataFrame.union, found)
+            .groupBy("digest", "leak.item_id")
+            .agg(F.max("leak").alias("leak"))
+            .groupBy("digest")
+            .agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
+        )
+        return _with_leaks(docs, written(leaks, "leaks"), name)
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -100,6 +111,18 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     return find_leaks(docs, benchmark, name=name, **options).where(F.size(name) == 0).drop(name)
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+
+
+def _with_leaks(docs: DataFrame, leaks: DataFrame, name: str) -> DataFrame:
+    """Give each document the ``leaks`` of its text's ``digest``, which null and repeated ids cannot confuse."""
+    keyed = docs.select(F.struct("*").alias("document"), "doc_id", _digest())
+    joined = lookup(keyed, measure(leaks), ["digest"], spread_by=["doc_id"])
+    document = F.col("document").withField(f"`{name}`", F.coalesce("leaks", F.array().cast(f"array<{_LEAK}>")))
+    return joined.select(document.alias("document")).select("document.*")
+
+
 @dataclass(frozen=True)
 class ItemIndex:
     """Each item's id, words and answer as hashes; and for each of their passages its ``item`` and latent vector."""
@@ -139,13 +162,13 @@ def search(
     leaks = [{} for _ in range(len(texts))]
     for passage, item, cosine in _candidates(space.project(passages), index, rules):
         text, first = passages.text[passage], passages.first[passage]
-        if item in leaks[text]:
+        if index.ids[item] in leaks[text]:
             continue
         reach = math.ceil(rules.stretch * len(index.words[item])) + len(index.answers[item])
         start, end = words.bounds[text : text + 2]
         nearby = words.hashes[max(start, first - reach) : min(end, first + size + reach)]
         if evidence := _confirm(nearby, index.words[item], index.answers[item], space.idf, rules):
-            leaks[text][item] = index.ids[item], cosine, *evidence
+            leaks[text][index.ids[item]] = index.ids[item], cosine, *evidence
     return [list(found.values()) for found in leaks]
 
 

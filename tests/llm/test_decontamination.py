@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from footfall.llm.decontamination import LeakRules, common_subsequences, drop_le
 from footfall.llm.latent_space import SpaceSettings, cut_passages, fit_latent_space
 from footfall.llm.tables import read_table
 from footfall.llm.words import split_terms
-from tests.llm.samples import assert_extras_kept, by_id, documents, odd_documents, prose, table
+from tests.llm.samples import CLASHING, assert_extras_kept, by_id, documents, odd_documents, prose, table
 
 
 def benchmark(spark, rows):
@@ -108,3 +109,16 @@ def test_odd_rows(spark):
     assert_extras_kept(kept)
     assert drop_leaks(docs, items.limit(0)).count() == 8
     assert find_leaks(docs.limit(0), items).count() == find_leaks(docs.limit(0), items.limit(0)).count() == 0
+
+
+def test_several_blocks_save_no_text_and_keep_odd_rows_apart(spark, as_if_huge):
+    leaky = f"{prose(1)} {prose('first', 30)} {prose(2)} {prose('second', 30)}"
+    rows = [*[(number, leaky) for number in range(40)], (0, prose(3)), (None, leaky), (None, None)]
+    docs = documents(spark, rows).selectExpr("*", *[f"'mine' AS `{name}`" for name in CLASHING])
+    items = benchmark(spark, [(1, prose("first", 30), None), *[(2, prose("second", 30), None)] * 2])
+    result = find_leaks(docs, items, block_bytes=300)
+    found = Counter((row.text, tuple(leak.item_id for leak in row.leaks)) for row in result.collect())
+    assert found == {(leaky, (1, 2)): 41, (prose(3), ()): 1, (None, ()): 1}
+    assert result.columns == docs.columns
+    assert_extras_kept(result, replaced=["leaks"])
+    assert spark.read.parquet(*result.inputFiles()).columns == ["digest", "leaks"]
