@@ -73,13 +73,20 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return kept.dropDuplicates(["doc_id", "text"])
 
 
-def _components(docs: DataFrame, candidates: DataFrame, similarity: Similarity, save: Save) -> Measured:
-    involved = (
+def _candidate_texts(docs: DataFrame, candidates: DataFrame, save: Save) -> DataFrame:
+    """The texts of the candidates' ids. Repeated rows count once, or they would multiply their pairs."""
+    involved = save(
         candidates.select(F.explode(F.array_compact(F.array("src", "dst"))).alias("doc_id"), "in_crowd")
         .groupBy("doc_id")
-        .agg(F.max("in_crowd").alias("in_crowd"))
+        .agg(F.max("in_crowd").alias("in_crowd")),
+        "involved",
     )
-    texts = save(docs.join(beside_texts(save(involved, "involved")), "doc_id"), "candidate-texts")
+    texts = save(docs.join(beside_texts(involved), "doc_id"), "candidate-texts")
+    return texts if texts.count() == involved.count() else save(texts.distinct(), "distinct-texts")
+
+
+def _components(docs: DataFrame, candidates: DataFrame, similarity: Similarity, save: Save) -> Measured:
+    texts = _candidate_texts(docs, candidates, save)
     crowd_index = crowds.index_crowds(texts.where("in_crowd"), similarity, save)
     texts = measure(texts.select("doc_id", "text"))
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm import lsh_forest, queries
+from footfall.llm import lsh_forest, near_dedup, queries
 from footfall.llm.lsh_forest import ForestShape
 from footfall.llm.near_dedup import drop_near_duplicates, group_near_duplicates
 from footfall.llm.shingles import Similarity
@@ -73,3 +73,16 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and kept.count() == 7
     assert_extras_kept(kept)
     assert group_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_do_not_multiply_the_pairs_to_confirm(spark, monkeypatch):
+    confirmed, components = [], near_dedup.link_components
+
+    def counting(links, save):
+        confirmed.append(links.count())
+        return components(links, save)
+
+    monkeypatch.setattr(near_dedup, "link_components", counting)
+    docs = documents(spark, [(1, prose(1, 100)), (2, f"{prose(1, 100)} and more")] * 50)
+    assert_rows(group_near_duplicates(docs).select("doc_id", "component_id"), [(1, 1), (2, 1)] * 50)
+    assert confirmed == [1, 1]
