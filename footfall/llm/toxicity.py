@@ -69,7 +69,7 @@ def train_toxicity_model(
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
     chosen = sample_per_class(labels, "toxic", F.col("doc_id"), settings.max_rows_per_class)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    texts = texts.where(F.octet_length("text").between(1, settings.max_bytes_per_class))
+    texts = texts.where(F.octet_length("text").between(1, settings.max_bytes_per_class)).distinct()
     sample = within_bytes(texts, "toxic", settings.max_bytes_per_class).select("text", "toxic").distinct().toArrow()
     sample = sample.sort_by([("text", "ascending"), ("toxic", "ascending")])
     return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import queries
 from footfall.llm.tables import read_table
-from footfall.llm.toxicity import drop_toxic, fit, score_toxicity, train_toxicity_model
+from footfall.llm.toxicity import TrainingSettings, drop_toxic, fit, score_toxicity, train_toxicity_model
 from tests.llm.samples import assert_extras_kept, by_id, documents, odd_documents, prose, table
 
 # Insults made up for the tests.
@@ -58,3 +58,11 @@ def test_without_texts_of_both_classes_everything_is_clean(spark, labels):
     docs = odd_documents(spark)
     model = train_toxicity_model(docs, table(spark, labels, doc_id=pa.int64(), toxic=pa.int32()))
     assert score_toxicity(docs, model).agg(F.max("toxicity")).first()[0] < 0.5
+
+
+def test_repeated_rows_do_not_use_up_the_bytes_of_the_sample(spark):
+    rows = [(number, f"{prose(number, 30)} {INSULTS[number % 3] * (number < 10)}") for number in range(20)]
+    labels = table(spark, [(number, int(number < 10)) for number in range(20)], doc_id=pa.int64(), toxic=pa.int32())
+    small = TrainingSettings(max_bytes_per_class=4_000)
+    once, repeated = (train_toxicity_model(documents(spark, rows * times), labels, small) for times in (1, 30))
+    assert np.array_equal(once.embeddings, repeated.embeddings)
