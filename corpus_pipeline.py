@@ -15,6 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.folders import Folder
 from footfall.llm import bpe
 from footfall.llm.columns import whole_text
 from footfall.llm.decontamination import drop_leaks
@@ -24,8 +25,11 @@ from footfall.llm.queries import toxicity_model
 from footfall.llm.tables import read_table
 from footfall.llm.toxicity import drop_toxic
 from footfall.session import build_session
+from footfall.sources.tables import table_path
 from footfall.workspace import written
 
+_INPUTS_FILE = "_inputs.txt"
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that a model of the folder's labels finds toxic."""
@@ -74,12 +78,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_in_folder(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep each stage's result in ``output`` under its name, and return them all.
+
+    A result appears whole or not at all, so calling this again after a crash goes on behind the last finished
+    stage. A folder that was begun with tables of another place or size is refused.
+    """
+    folder = Folder(spark, output)
+    _claim(folder, sf_dir)
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        if not folder.exists(name):
+            with folder.temporary() as staging:
+                stage(spark, docs, sf_dir).write.parquet(f"{staging.path}/{name}")
+                folder.rename(f"{staging.name}/{name}", name)
+        docs = results[name] = spark.read.parquet(f"{folder.path}/{name}")
+    return results
+
+
+def _claim(folder: Folder, sf_dir: str) -> None:
+    tables = [Folder(folder.spark, table_path(sf_dir, name)) for name in ("documents", "labels", "benchmark")]
+    inputs = "".join(f"{table.uri()} {table.size()}\n" for table in tables)
+    if not folder.count("*"):
+        folder.write_text(_INPUTS_FILE, inputs)
+    elif not folder.exists(_INPUTS_FILE) or folder.read_text(_INPUTS_FILE) != inputs:
+        raise FileExistsError(f"{folder.path} was not begun with the tables of {sf_dir}")
+
+
 def main() -> None:
-    parser = argparse.ArgumentParser(description="Clean and tokenize a corpus.")
+    parser = argparse.ArgumentParser(description="Clean and tokenize a corpus. Repeat the command to resume it.")
     parser.add_argument("tables", help="folder that holds documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the tokenized documents")
+    parser.add_argument("output", help="folder for the result of each stage; the tokens go to its subfolder bpe")
     args = parser.parse_args()
-    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
+    for name, result in run_in_folder(build_session("corpus pipeline"), args.tables, args.output).items():
+        print(f"{name}: {result.count():,} documents")
 
 
 if __name__ == "__main__":

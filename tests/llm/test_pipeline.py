@@ -1,5 +1,7 @@
 import re
 
+import pytest
+
 import corpus_pipeline
 from footfall.llm.tables import read_table
 from footfall.workspace import written
@@ -49,3 +51,23 @@ def test_odd_rows(spark, small_dir):
 
 def test_an_empty_table_stays_empty(spark, tiny_dir):
     assert [result.count() for result in stage_results(spark, odd_documents(spark).limit(0), tiny_dir)] == [0] * 5
+
+
+def test_a_crashed_run_resumes_behind_its_last_finished_stage(spark, tiny_dir, small_dir, tmp_path, monkeypatch):
+    def even(spark, docs, data_dir):
+        return docs.where("doc_id % 2 = 0")
+
+    def crash(spark, docs, data_dir):
+        return docs.where("assert_true(doc_id < 0, 'out of order') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", even), ("second", crash)])
+    with pytest.raises(Exception, match="out of order"):
+        corpus_pipeline.run_in_folder(spark, tiny_dir, str(tmp_path))
+    assert not (tmp_path / "second").exists()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", crash), ("second", corpus_pipeline.tokenized)])
+    results = corpus_pipeline.run_in_folder(spark, tiny_dir, str(tmp_path))
+    expected = by_id(even(spark, read_table(spark, tiny_dir, "documents"), tiny_dir), "text")
+    assert by_id(results["second"], "is_lossless") == dict.fromkeys(expected, True)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run_in_folder(spark, small_dir, str(tmp_path))
