@@ -35,13 +35,15 @@ class AddressRateAlerts(LiveJob):
         minute_start = F.timestamp_millis(floor_to("sstime", MINUTE_MS))
         hits = delivered_hits(spark, queue).withColumn("minute_start", minute_start)
         keys = hits.selectExpr(*_ADDRESS_MINUTE, "explode(array(uvid, NULL)) AS uvid")
-        return bundle(queue.once(hits.select("msg_id", *_ADDRESS_MINUTE)), self._memory.aggregate(keys))
+        self._order = queue.order
+        return bundle(queue.once(hits.select(*queue.order, *_ADDRESS_MINUTE)), self._memory.aggregate(keys))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         hits, touched = unbundle(rows)
         hits_before = F.coalesce(F.max("hits"), F.lit(0))
         new_visitors = F.count_if(F.col("uvid").isNotNull() & F.col("times_before").isNull())
-        reaches_limit = F.get(F.sort_array(F.collect_list("early_id")), (self.limit - hits_before - 1).cast("int"))
+        early_ids = F.sort_array(F.collect_list("early"))["msg_id"]
+        reaches_limit = F.get(early_ids, (self.limit - hits_before - 1).cast("int"))
         minutes = batch.saved(
             touched.unionByName(hits, allowMissingColumns=True)
             .unionByName(self._earliest(hits), allowMissingColumns=True)
@@ -59,6 +61,6 @@ class AddressRateAlerts(LiveJob):
 
     def _earliest(self, hits: DataFrame) -> DataFrame:
         """The only hits that can be the one to reach the limit. Spark picks them before it shuffles a hot address."""
-        place = F.row_number().over(Window.partitionBy(*_ADDRESS_MINUTE).orderBy("msg_id"))
-        numbered = hits.select(*_ADDRESS_MINUTE, F.col("msg_id").alias("early_id"), place.alias("place"))
+        place = F.row_number().over(Window.partitionBy(*_ADDRESS_MINUTE).orderBy(*self._order))
+        numbered = hits.select(*_ADDRESS_MINUTE, F.struct(*self._order).alias("early"), place.alias("place"))
         return numbered.where(F.col("place") <= self.limit).drop("place")

@@ -86,8 +86,10 @@ class ResendFilter(LiveJob):
 
     def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
         hits = delivered_hits(spark, queue)
-        digests = hits.select("msg_id", F.unhex(F.sha2("line", 256)).alias("digest"))
-        return bundle(hits.drop("line"), first_appearances(digests, ["digest"], F.min("msg_id").alias("msg_id")))
+        digests = hits.select(*queue.order, F.unhex(F.sha2("line", 256)).alias("digest"))
+        arrival = F.struct(*queue.order) if len(queue.order) > 1 else queue.order[0]
+        first = F.min_by("msg_id", arrival).alias("msg_id")
+        return bundle(hits.drop("line"), first_appearances(digests, ["digest"], first))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         hits, new_lines = unbundle(rows)

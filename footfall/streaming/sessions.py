@@ -25,7 +25,7 @@ _WINDOW_SUMS = ("sessions", "longer_sessions", "total_ms", "pages")
 
 
 def _page_views(spark: SparkSession, queue: Queue) -> DataFrame:
-    return queue.once(delivered_hits(spark, queue).select("msg_id", "ssid", "urlname", "sstime"))
+    return queue.once(delivered_hits(spark, queue).select(*queue.order, "ssid", "urlname", "sstime"))
 
 
 @dataclass
@@ -38,7 +38,7 @@ class SessionTable(LiveJob):
 
     def plan(self, spark: SparkSession, queue: Queue, checkpoint: str) -> DataFrame:
         self._memory = Memory(spark, checkpoint, ["ssid", "page"], noted={"pages": F.sum})
-        levels = "stack(2, urlname, NULL, NULL, struct(sstime, msg_id, urlname)) AS (page, hit)"
+        levels = f"stack(2, urlname, NULL, NULL, struct(sstime, {', '.join(queue.order)}, urlname)) AS (page, hit)"
         observations = _page_views(spark, queue).selectExpr("ssid", levels)
         return self._memory.aggregate(observations, F.min("hit").alias("first"), F.max("hit").alias("last"))
 

@@ -142,21 +142,42 @@ def test_the_traffic_job_remembers_across_clean_stops(spark, stage):
     assert_rows(tables.facts.read().select("msg_id", *FLAGS), expected)
 
 
-@pytest.mark.parametrize("cut", [1, 3], ids=["two batches", "one batch"])
-def test_across_kafka_partitions_the_earlier_record_counts_as_earlier(spark, stage, monkeypatch, cut):
+@pytest.fixture
+def topic(spark, stage, monkeypatch):
     # No broker here: the queue folder stands in for a topic, with ids made up as 100 * offset + partition.
     records = stage.feed.queue.deliveries(spark).selectExpr(
         "int(msg_id % 100) AS partition", "msg_id div 100 AS offset", "received_at AS timestamp", "binary(line) value"
     )
     monkeypatch.setattr(KafkaQueue, "deliveries", lambda *_: kafka_messages(records))
+    return KafkaQueue("broker.example:9092", "hits")
+
+
+@pytest.mark.parametrize("cut", [1, 3], ids=["two batches", "one batch"])
+def test_across_kafka_partitions_the_earlier_record_counts_as_earlier(spark, stage, topic, cut):
     sent = [message(900, line(at(10)), at(30)), message(101, line(at(20)), at(31)), message(201, line(at(5)), at(32))]
     stage.feed.send(sent[:cut])
     stage.feed.send(sent[cut:])
     tables = TrafficTables.under(spark, str(stage.folder))
-    drain(TrafficFacts(tables).start(spark, KafkaQueue("broker.example:9092", "hits"), stage.checkpoint, NO_PAUSE))
+    drain(TrafficFacts(tables).start(spark, topic, stage.checkpoint, NO_PAUSE))
     assert_rows(tables.facts.read().select("date", "uv", "newcust"), [(at(10), 1, 1), (at(20), 0, 0), (at(5), 1, 0)])
 
 
+@pytest.mark.parametrize(
+    ("job", "options", "column", "expected"),
+    [
+        (AddressRateAlerts, {"limit": 2}, "trigger_msg_id", [(1 << 16) + 1]),
+        (ResendFilter, {}, "msg_id", [9 << 16, (1 << 16) + 1]),
+        (SessionTable, {}, "landing_page", ["/first"]),
+    ],
+)
+def test_the_smaller_jobs_also_go_by_arrival_across_kafka_partitions(stage, topic, job, options, column, expected):
+    first, second = line(at(10), urlname="/first"), line(at(10), urlname="/second")
+    stage.feed.send([message(900, first, at(30)), message(101, second, at(31)), message(201, first, at(32))])
+    table = stage.table(job.layout)
+    drain(job(table, **options).start(stage.spark, topic, stage.checkpoint, NO_PAUSE))
+    assert_rows(table.read().select(column), [(value,) for value in expected])
+
+
 def test_a_failed_write_stops_the_job_and_the_restart_fills_the_gap(spark, stage, monkeypatch):
     def fail(rows, load):
         raise OSError("the database is down")
