@@ -3,7 +3,7 @@
 A sample picks splitters that cut the normalised texts into ranges of equal weight. Each range is sorted by
 Spark's external sorter, which puts equal texts side by side, and each text is compared in full with its
 neighbour; no hash ever decides that two texts are equal. Splitters include the id, so a huge group of copies
-spans many ranges. The first and last text of each range then meet in a second, tiny sort that joins the parts.
+spans many ranges. The texts that a splitter cuts then meet in a second, tiny sort that joins the parts.
 """
 
 from __future__ import annotations
@@ -54,18 +54,13 @@ def _marked(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
     rows = docs.toDF(*alias.values())
     runs = written(_sorted_runs(rows, alias["doc_id"], alias["text"], carried), "sorted-copies")
 
-    # At most two rows for each range, and so small enough for one window and a broadcast.
+    # One row for each of a range's two splitters, and so small enough for one window and a broadcast.
     same_text = Window.partitionBy("edge_content")
-    joined_runs = (
-        runs.where(F.col("edge_content").isNotNull())
-        .select("range", "run", "leader", "run_size", "edge_content")
-        .distinct()
-        .select(
-            "range",
-            "run",
-            F.min(F.struct("leader", "range")).over(same_text).alias("best"),
-            F.sum("run_size").over(same_text).alias("total"),
-        )
+    joined_runs = runs.where(F.col("edge_content").isNotNull()).select(
+        "range",
+        "run",
+        F.min(F.struct("leader", "range")).over(same_text).alias("best"),
+        F.sum("run_size").over(same_text).alias("total"),
     )
     return runs.join(F.broadcast(joined_runs), ["range", "run"], "left").select(
         *carried,
@@ -77,7 +72,7 @@ def _marked(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _sorted_runs(rows: DataFrame, doc_id: str, text: str, carried: Sequence[str]) -> DataFrame:
-    """Each row with its run of equal texts within its range. Only a range's outer rows keep their content."""
+    """Each row with its run of equal texts within its range. A run that may go on elsewhere keeps its content."""
     merit = F.struct(
         (-F.coalesce(F.length(text), F.lit(0))).alias("shortness"),
         id_rank(doc_id).alias("id_rank"),
@@ -87,16 +82,15 @@ def _sorted_runs(rows: DataFrame, doc_id: str, text: str, carried: Sequence[str]
     by_position = Window.partitionBy("range").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     return (
         _in_ranges(rows, doc_id, text)
-        .select(*carried, "range", _content(text).alias("content"), merit.alias("merit"))
+        .select(*carried, "range", "at_splitter", _content(text).alias("content"), merit.alias("merit"))
         .withColumns(
             {
                 "opens_run": ~F.col("content").eqNullSafe(F.lag("content").over(by_content)),
                 "position": F.row_number().over(by_content),
-                "is_last": F.lead("range").over(by_content).isNull(),
             }
         )
         .withColumn("text_sha256", F.sha2("content", 256))
-        .withColumn("edge_content", F.when((F.col("position") == 1) | F.col("is_last"), F.col("content")))
+        .withColumn("edge_content", F.when(F.col("opens_run") & F.col("at_splitter"), F.col("content")))
         .drop("content")
         .withColumns(
             {
@@ -105,19 +99,22 @@ def _sorted_runs(rows: DataFrame, doc_id: str, text: str, carried: Sequence[str]
             }
         )
         .withColumn("run_size", F.count("*").over(Window.partitionBy("range", "run")))
-        .drop("merit", "position", "is_last")
+        .drop("merit", "position", "at_splitter")
     )
 
 
 def _in_ranges(rows: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Deal the rows out by sampled splitters, one ``range`` to a task.
 
-    Beyond its first bytes a text is placed by its hash, which keeps splitters short however long texts are.
+    Beyond its first bytes a text is placed by its hash, which keeps splitters short however long texts are. So the
+    texts that a splitter may cut can sort anywhere within their range, and ``at_splitter`` marks them. Copies that
+    even share their id are told apart by the partition that they come from.
     """
     place = F.struct(
         F.hex(F.substring("content", 1, _SPLITTER_BYTES)).alias("start"),
         F.xxhash64("content").alias("rest"),
         id_rank(doc_id).alias("id_rank"),
+        F.spark_partition_id().alias("origin"),
     )
     count = min(MAX_CUTS, shuffle_width(rows.sparkSession))
     sample = sorted(
@@ -131,8 +128,10 @@ def _in_ranges(rows: DataFrame, doc_id: str, text: str) -> DataFrame:
     splitters = list(last_of_range.values())[:-1]
 
     placed = rows.withColumn("content", _content(text)).withColumn("place", place)
-    among = array_literal(splitters, "struct<start: string, rest: bigint, id_rank: bigint>")
+    among = array_literal(splitters, "struct<start: string, rest: bigint, id_rank: bigint, origin: int>")
     ranged = with_place(placed, "range", F.col("place"), among, len(splitters))
+    below, above = (F.get(among, F.col("range") + side)["rest"] == F.col("place.rest") for side in (-1, 0))
+    ranged = ranged.withColumn("at_splitter", below | above)
     return ranged.drop("content", "place").repartitionById(len(splitters) + 1, "range")
 
 

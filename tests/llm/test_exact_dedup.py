@@ -1,5 +1,6 @@
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm import exact_dedup, queries
@@ -37,6 +38,20 @@ def test_a_huge_group_is_spread_over_ranges_and_joined_again(spark):
     assert_rows(mark_copies(docs).drop("text_sha256"), expected)
 
 
+def test_groups_that_begin_alike_are_joined_again_wherever_a_splitter_cuts_them(spark):
+    docs = documents(spark, [f"{prose('header', 20)} {prose(number % 100, 5)}" for number in range(2000)])
+    assert_rows(mark_copies(docs).drop("text_sha256"), [(n, n % 100, 20, n < 100) for n in range(2000)])
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_copies_under_one_id_are_spread_over_ranges_too(spark, doc_id):
+    docs = spark.range(0, 2000, numPartitions=16).select(F.lit(doc_id).cast("bigint"), F.lit("same"))
+    docs = docs.toDF("doc_id", "text")
+    loads = exact_dedup._in_ranges(docs, "doc_id", "text").groupBy("range").count().collect()
+    assert max(count for _, count in loads) <= 500
+    assert_rows(mark_copies(docs).groupBy("group_size", "kept").count(), [(2000, True, 1), (2000, False, 1999)])
+
+
 def test_texts_that_differ_only_at_their_very_end_stay_apart(spark):
     docs = documents(spark, [prose(1, 5000) + ending for ending in "aba"])
     assert by_id(mark_copies(docs), "keep_id") == {0: 0, 1: 1, 2: 0}
