@@ -10,7 +10,8 @@ from footfall.functions.ids import is_session_id, is_visitor_id
 from footfall.operators.history import STORE_ORDER
 from footfall.operators.ordered import in_order
 from footfall.operators.parsing import REASONS, split_lines
-from footfall.operators.quantiles import exact_percentiles
+from footfall.operators.quantiles import tallied_percentiles
+from footfall.workspace import checkpointed
 
 
 def hourly_quality(messages: DataFrame) -> DataFrame:
@@ -44,16 +45,19 @@ def arrival_delays(hits: DataFrame) -> DataFrame:
     A hit is out of order if a newer hit of the same visitor was stored before it.
     """
     stored_ms = F.unix_millis("stored_at")
-    delays = hits.withColumns({"stored_date": date_of(stored_ms), "delay_ms": stored_ms - F.col("sstime")})
-    spread = exact_percentiles(delays, ["stored_date"], "delay_ms", {"median_ms": 50, "p99_ms": 99, "max_ms": 100})
-    return (
-        in_order(delays, ["uvid"], STORE_ORDER)
+    tallies = checkpointed(
+        in_order(hits.select("uvid", "sstime", *STORE_ORDER), ["uvid"], STORE_ORDER, save=True)
         .with_earlier("max", newest="sstime")
-        .rows.groupBy("stored_date")
+        .rows.groupBy(date_of(stored_ms).alias("stored_date"), (stored_ms - F.col("sstime")).alias("delay_ms"))
+        .agg(F.count("*").alias("tally"), F.count_if(F.col("newest") > F.col("sstime")).alias("out_of_order"))
+    )
+    spread = tallied_percentiles(tallies, ["stored_date"], "delay_ms", {"median_ms": 50, "p99_ms": 99, "max_ms": 100})
+    return (
+        tallies.groupBy("stored_date")
         .agg(
-            F.count("*").alias("hits"),
-            F.count_if(F.col("delay_ms") < 0).alias("early_hits"),
-            F.count_if(F.col("newest") > F.col("sstime")).alias("out_of_order"),
+            F.sum("tally").alias("hits"),
+            F.sum(F.when(F.col("delay_ms") < 0, F.col("tally")).otherwise(0)).alias("early_hits"),
+            F.sum("out_of_order").alias("out_of_order"),
         )
         .join(spread, "stored_date")
         .select("stored_date", "hits", "early_hits", "median_ms", "p99_ms", "max_ms", "out_of_order")

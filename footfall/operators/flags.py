@@ -87,28 +87,31 @@ def measure_parts(
     memory: DataFrame | None = None,
     rules: CountingRules = HALF_DAYS,
     at_most: int | None = None,
+    save: bool = False,
 ) -> DataFrame:
     """One to four rows per hit whose measures add up to the hit's own.
 
     Reports can sum these directly and so skip the shuffle that brings a hit's flags together.
     ``arrival`` names the columns that order and identify hits, ``memory`` is what came before all of them,
-    and ``at_most`` is a bound on their number, if one is known.
+    and ``at_most`` is a bound on their number, if one is known. With ``save``, hits that have a hot id are read
+    only twice, at the price of writing their ids to the shared folder.
     """
 
-    def seen(flags: Sequence[str]) -> DataFrame:
-        rows = hits.select(*arrival, "sstime", sightings(flags, rules))
+    def seen(rows: DataFrame, flags: Sequence[str]) -> DataFrame:
+        rows = rows.select(*arrival, "sstime", "cip", sightings(flags, rules))
         if memory is None:
             return rows
         # Remembered rows have no arrival, so they sort first, and no sstime, by which they are dropped again.
         return rows.unionByName(memory.where(F.col("metric").isin(*flags)), allowMissingColumns=True)
 
-    per_period = (
-        in_order(seen(PER_PERIOD), MEMORY_KEY, arrival, at_most)
-        .with_earlier("min", oldest="seen_ms")
-        .rows.selectExpr(*arrival, "sstime", "metric", "oldest IS NULL OR oldest >= sstime AS counts")
+    groups = in_order(seen(hits, PER_PERIOD), MEMORY_KEY, arrival, at_most, save)
+    per_period = groups.with_earlier("min", oldest="seen_ms").rows.selectExpr(
+        *arrival, "sstime", "metric", "oldest IS NULL OR oldest >= sstime AS counts"
     )
+    if save and groups.is_split:
+        hits = groups.rows.where("metric = 'uv' AND sstime IS NOT NULL").withColumnRenamed("id_value", "uvid")
     for_ever = (
-        seen(FOR_EVER)
+        seen(hits, FOR_EVER)
         .groupBy("id_value", "metric")
         .agg(F.min(F.struct(*arrival, "sstime")).alias("first"))
         .selectExpr("first.*", "metric", "true AS counts")

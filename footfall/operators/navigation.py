@@ -18,8 +18,8 @@ PATH_SEPARATOR = " > "
 _SHORT_PATH_CHARS = 4096
 
 
-def _sessions_in_order(hits: DataFrame) -> OrderedGroups:
-    return in_order(hits.select("ssid", "urlname", *TIME_ORDER), ["ssid"], TIME_ORDER)
+def _sessions_in_order(hits: DataFrame, save: bool = False) -> OrderedGroups:
+    return in_order(hits.select("ssid", "urlname", *TIME_ORDER), ["ssid"], TIME_ORDER, save=save)
 
 
 def moves(hits: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def top_paths(hits: DataFrame, count: int = 100, short_chars: int = _SHORT_PATH_
     """
     step_chars = F.length("urlname") + len(PATH_SEPARATOR)
     steps = (
-        _sessions_in_order(hits)
+        _sessions_in_order(hits, save=True)
         .with_previous(previous="urlname")
         .where(~F.col("urlname").eqNullSafe(F.col("previous")))
         .with_earlier("sum", offset=step_chars)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.joins import measure
 from footfall.session import MIN_PIECE_ROWS, setting, shuffle_width
-from footfall.workspace import checkpointed
+from footfall.workspace import checkpointed, written
 
 # No input gets more cuts than about this many, which bounds all that is broadcast.
 MAX_CUTS = 20_000
@@ -34,12 +34,15 @@ def _add(left: Column, right: Column) -> Column:
 _RUNNING = {"min": (F.min, F.least), "max": (F.max, F.greatest), "sum": (F.sum, _add)}
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None) -> OrderedGroups:
+def in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None, save: bool = False
+) -> OrderedGroups:
     """Group ``rows`` by ``keys`` and order each group by ``order``, ascending with nulls first.
 
     ``order`` must tell the rows of a group apart. This samples ``rows`` at once and, where a group is
-    hot, reads them once more for each calculation, so give it a scan or something materialized. A caller
-    who knows that no group has over ``at_most`` rows saves small inputs the sampling.
+    hot, reads them once more for each calculation, so give it a scan or something materialized. With ``save``
+    they are then written with their pieces instead, and so read twice in all; give it only the columns needed.
+    A caller who knows that no group has over ``at_most`` rows spares small inputs the sampling.
     """
     keys, order = list(keys), list(order)
     is_small = at_most is not None and at_most <= setting(rows.sparkSession, MIN_PIECE_ROWS)
@@ -49,7 +52,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
     marked = rows.join(measure(cuts).hinted, keys, "left").withColumn("_is_hot", F.col("_cuts").isNotNull())
     pieces = with_place(marked, "_piece", F.struct(*order), among="_cuts", longest=most_cuts).drop("_cuts")
-    return OrderedGroups(pieces, keys, order, is_split=True)
+    return OrderedGroups(written(pieces, "pieces") if save else pieces, keys, order, is_split=True)
 
 
 def with_place(rows: DataFrame, name: str, value: Column, among: Column | str, longest: int) -> DataFrame:

@@ -19,10 +19,14 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     Equal values are counted first. Running counts then go over the bands of a group and over the values
     of a band, and neither grows with the number of rows.
     """
+    tallies = checkpointed(rows.groupBy(*keys, value).agg(F.count("*").alias("tally")))
+    return tallied_percentiles(tallies, keys, value, percents)
+
+
+def tallied_percentiles(tallies: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+    """``exact_percentiles`` from a materialized table with one row for each group and value, and its ``tally``."""
     band = [*keys, "band"]
-    tallies = checkpointed(
-        rows.groupBy(*keys, value).agg(F.count("*").alias("tally")).withColumn("band", F.shiftright(value, _BAND_BITS))
-    )
+    tallies = tallies.withColumn("band", F.shiftright(value, _BAND_BITS))
     group = Window.partitionBy(*keys)
     bands = (
         tallies.groupBy(band)

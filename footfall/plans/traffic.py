@@ -18,7 +18,7 @@ def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The site's standard traffic report. Hours add up to days and days to months.
     """
-    return traffic.rollup(measure_parts(read_hits(spark, data_dir), STORE_ORDER))
+    return traffic.rollup(measure_parts(read_hits(spark, data_dir), STORE_ORDER, save=True))
 
 
 ROLLUP_SQL = f"""

@@ -4,14 +4,16 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR_MS
 from footfall.jobs.store import import_rows
 from footfall.operators.history import column_lookup, range_scan, trailing_window
-from footfall.plans import feed, sessions, traffic
+from footfall.plans import feed, navigation, sessions, traffic
 from footfall.sinks import FolderTable, layouts
-from footfall.sources.history import read_stored
+from footfall.sources.history import read_hits, read_stored
 from footfall.workspace import shared_folder
+from tests.made_up import MIDNIGHT
 
 
 @pytest.fixture
@@ -63,6 +65,21 @@ def test_traffic_measures_need_no_join_and_no_python(spark, tiny_dir, plan_of):
     assert not re.search("Join|Cartesian|Python|Arrow", plan_of(traffic.traffic_rollup(spark, tiny_dir)))
 
 
+@pytest.mark.parametrize("report", [feed.arrival_delay_report, navigation.top_session_paths, traffic.traffic_rollup])
+def test_a_report_reads_hits_with_hot_keys_only_twice(spark, tiny_dir, as_if_huge, monkeypatch, report):
+    one_burst = {"uvid": F.lit("hot"), "ssid": F.lit("hot"), "sstime": MIDNIGHT + F.col("sstime") % HOUR_MS}
+    hits, rows_read = read_hits(spark, tiny_dir).withColumns(one_burst), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(f"{report.__module__}.read_hits", lambda *_: hits.mapInArrow(counted, hits.schema))
+    report(spark, tiny_dir).collect()
+    assert rows_read.value == 2 * hits.count()
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://cluster.example:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
