@@ -150,7 +150,8 @@ def page_index(chunks: DataFrame) -> DataFrame:
     """One row for each record that ``read_archives`` found, with the size and digest of the bytes that were read.
 
     A revisit gets those of the response to which it refers, whose page id is ``refers_to``; they are null if
-    that record is missing. ``is_intact`` says whether the digest is the one that the record declares.
+    that record is missing. ``is_intact`` says whether the digest is the one that the record declares, and is null
+    if it declares no SHA-256 in hex, as in crawls that use SHA-1.
     """
     is_last = F.col("bytes_so_far") == F.col("payload_bytes")
     facts = {
@@ -178,6 +179,7 @@ def page_index(chunks: DataFrame) -> DataFrame:
         .dropDuplicates(["original"])
     )
     resolved = lookup(revisits, originals, ["original"], spread_by=["archive", "record_no"])
+    declared = F.nullif(F.regexp_extract(F.lower("declared"), r"^sha-?256:([0-9a-f]{64})\s*$", 1), F.lit(""))
     return others.unionByName(resolved, allowMissingColumns=True).select(
         "page_id",
         F.col("bytes").alias("payload_bytes"),
@@ -185,7 +187,7 @@ def page_index(chunks: DataFrame) -> DataFrame:
         "record_type",
         "refers_to",
         "url",
-        (F.col("declared") == F.concat(F.lit("sha256:"), "digest")).alias("is_intact"),
+        (declared == F.col("digest")).alias("is_intact"),
     )
 
 

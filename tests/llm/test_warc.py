@@ -77,6 +77,15 @@ def test_foreign_and_damaged_archives(spark, tmp_path):
         write_records([Chunk("<id>", 0, "A: b", b"", 4, b"ab"), Chunk("<id>", 2, None, None, 4, b"cd")], io.BytesIO())
 
 
+def test_only_a_declared_sha256_can_prove_a_record_damaged(spark, tmp_path):
+    # Made-up records, the second with a wrong digest on purpose.
+    declared = [f"SHA-256:{digest('a').upper()}", f"sha256:{digest('b')}", "sha1:" + "A" * 32]
+    heads = [f"WARC-Record-ID: <{n}>\nWARC-Page-ID: {n}\nWARC-Payload-Digest: {own}" for n, own in enumerate(declared)]
+    (tmp_path / "crawl.warc").write_text("".join(f"WARC/1.0\n{head}\nContent-Length: 1\n\na\n\n" for head in heads))
+    index = warc.page_index(warc.read_archives(spark, str(tmp_path)))
+    assert_rows(index.select("page_id", "is_intact"), [(0, True), (1, False), (2, None)])
+
+
 def test_odd_rows(spark, tmp_path):
     like_a_record, long_text = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", prose(1, 200_000)
     rows = [(1, None, None), (2, "u\r\nX: y", like_a_record), *[(3, "", long_text)] * 2, (None, "u", long_text)]
