@@ -146,7 +146,8 @@ def decode_ids(token_ids: pa.Array, tokens: pa.Array) -> pa.Array:
 def _split(texts: pa.Array, pattern: regex.Pattern) -> list[list[str]]:
     """The pattern's matches in each text, with characters newer than Unicode 16 taken for symbols."""
     plain = texts.to_pylist()
-    found = list(map(pattern.findall, plain))
+    # Left to itself, the module gives up the interpreter lock for every match, which takes a third of its time.
+    found = [pattern.findall(text, concurrent=False) for text in plain]
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, _NEWER_CHARACTER)).to_pylist():
         masked = pc.replace_substring_regex(texts[row], _NEWER_CHARACTER, "\ufffd").as_py()
         found[row] = [plain[row][match.start() : match.end()] for match in pattern.finditer(masked)]
