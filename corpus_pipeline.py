@@ -53,12 +53,11 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace ``text`` by ``token_ids``, ``n_tokens``, and ``is_lossless``: whether the ids decode to the text."""
-    vocabulary = bpe.load_vocabulary()
     checks = {
         "n_tokens": F.size("token_ids").cast("bigint"),
         "is_lossless": F.col("decoded") == whole_text().cast("binary"),
     }
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).withColumns(checks).drop("text", "decoded")
+    return bpe.round_trip(docs, bpe.load_vocabulary()).withColumns(checks).drop("text", "decoded")
 
 
 STAGES = [

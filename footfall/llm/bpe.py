@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import bounds_of, flat_bytes, lists, mix, ranges
-from footfall.llm.batches import BATCH_BYTES, annotated, batch_function, text_chunks
+from footfall.llm.batches import BATCH_BYTES, Columns, annotated, batch_function, text_chunks
 from footfall.llm.columns import with_fields
 
 # The published split pattern of the 50k byte-level vocabularies.
@@ -118,6 +118,18 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_fields(docs, decoded(F.col("token_ids")))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The same rows as ``decode`` after ``encode``, with one Python worker for each task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
+
+    def there_and_back(texts: pa.Array) -> Columns:
+        own = Vocabulary(**shared.value)
+        token_ids = encode_texts(texts, own)
+        return token_ids, decode_ids(token_ids, own.tokens)
+
+    return annotated(docs, "token_ids array<int>, decoded binary", there_and_back, BATCH_BYTES)
+
+
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The list of token ids of each text."""
     pattern = regex.compile(vocabulary.pattern)

@@ -141,9 +141,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     def digest(token_ids: pa.Array) -> list:
         return [[hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in token_ids]]
 
-    vocabulary = bpe.load_vocabulary()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select("doc_id", "token_ids")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), bpe.load_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         batch_function(spark, "digest string", digest)("token_ids")["digest"].alias("ids_sha256"),

@@ -70,12 +70,17 @@ def test_unknown_ids_decode_to_null(spark, tokenizers):
     assert by_id(decoded, "decoded") == dict(enumerate([b"a", b"", None, None, None, None]))
 
 
-def test_odd_rows(spark, tokenizers):
+def encode_then_decode(docs, vocabulary):
+    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+
+
+@pytest.mark.parametrize("there_and_back", [encode_then_decode, bpe.round_trip])
+def test_odd_rows(spark, tokenizers, there_and_back):
     docs, vocabulary = odd_documents(spark), tokenizers[0]
-    result = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    result = there_and_back(docs, vocabulary)
     rows = result.collect()
     assert len(rows) == 8
     assert all(row.token_ids == tokenizers[1](row.text or "") for row in rows)
     assert all(row.decoded == (row.text or "").encode() for row in rows)
     assert_extras_kept(result, replaced=["token_ids"])
-    assert bpe.encode(docs.limit(0), vocabulary).count() == 0
+    assert there_and_back(docs.limit(0), vocabulary).count() == 0
