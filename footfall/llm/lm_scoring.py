@@ -3,7 +3,8 @@
 Two n-gram models share one vocabulary, order and smoothing: one counts the target documents, the other all
 documents. Every n-gram is counted and none is pruned, so the counts grow with the corpus and stay sharded:
 
-1. Texts become token ids, in chunks of a few megabytes.
+1. Texts become token ids, in chunks of a few megabytes. The ids of the commonest words are broadcast. If the
+   vocabulary has more, each chunk finds its rare words by a join and numbers them itself.
 2. Each chunk sends its distinct n-grams with their counts to the shards that own them. However common an
    n-gram is, a chunk sends it once.
 3. Each shard adds up, and answers every chunk with the totals of the n-grams that it sent. If there are very
@@ -28,6 +29,7 @@ from footfall.llm.batches import BATCH_BYTES, Columns, Layout, mapped, text_chun
 from footfall.llm.columns import whole_text
 from footfall.llm.varints import pack, unpack
 from footfall.llm.words import split_terms
+from footfall.operators.joins import lookup, measure
 from footfall.session import shuffle_width
 from footfall.workspace import Save, scratch_space, written
 
@@ -35,7 +37,11 @@ from footfall.workspace import Save, scratch_space, written
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _NGRAMS_PER_SHARD = 2_000_000
 _CHUNKS_PER_GROUP = 100_000
+_HASH_BASE = 0x9E3779B97F4A7C15
 _COUNTS = ("target", "others")
+_CHUNK_FIELDS = (
+    "doc_ids array<bigint>, is_target array<boolean>, tokens binary, words array<bigint>, word_counts binary"
+)
 _QUESTION_FIELDS = "chunk bigint, shard int, gaps binary, target binary, others binary"
 _ANSWER_FIELDS = "chunk bigint, shard int, target binary, others binary"
 _SCORE_FIELDS = "doc_id bigint, n_tokens bigint, target_bits double, background_bits double, score double"
@@ -46,8 +52,8 @@ class ModelSettings:
     """What both models have in common.
 
     Tokens are lower-cased words and runs of symbols. The vocabulary holds those that the target has at least
-    ``min_count`` times; the bar rises as far as needed to stay within ``max_words``, which bounds all that is
-    broadcast. Any other token is counted and scored as the one unknown word.
+    ``min_count`` times, however many they are. Any other token is counted and scored as the one unknown word.
+    ``max_words`` only bounds how many words are collected and broadcast with an id; it does not change the scores.
 
     ``P(w | context) = (count(context, w) + prior * P(w | shorter context)) / (count(context) + prior)``, down
     to unigrams with one added to each count. The background's counts are scaled to the target's size, so that
@@ -64,6 +70,21 @@ class ModelSettings:
             raise ValueError("order must be at least 2, and max_words to the power of order must fit in 63 bits")
 
 
+@dataclass(frozen=True)
+class _Vocabulary:
+    """The known words. ``size`` counts them with the end mark and the unknown word.
+
+    ``common`` has the hashes of those that are broadcast, commonest first, and ``rare(word, target, total)`` the
+    rest, if any. For the target and for all documents, ``unigrams`` counts each broadcast id and ``totals`` all tokens.
+    """
+
+    common: np.ndarray
+    rare: DataFrame | None
+    unigrams: np.ndarray
+    totals: np.ndarray
+    size: int
+
+
 def cross_entropy_difference(
     docs: DataFrame, is_target: Column, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
@@ -84,10 +105,13 @@ def cross_entropy_difference(
         whole_text().alias("text"),
     )
     with scratch_space(spark) as save:
-        word_hashes, unigrams = _vocabulary(docs, settings, save)
-        chunks = save(_token_chunks(docs, word_hashes), "token-chunks")
-        shards = max(shuffle_width(spark), math.ceil((settings.order - 1) * unigrams[1].sum() / _NGRAMS_PER_SHARD))
-        id_count, shared_unigrams = unigrams.shape[1], spark.sparkContext.broadcast(unigrams)
+        vocabulary = _vocabulary(docs, settings, save)
+        id_count, totals, size = vocabulary.unigrams.shape[1], vocabulary.totals, vocabulary.size
+        chunks = save(_token_chunks(docs, vocabulary), "token-chunks")
+        if vocabulary.rare is not None:
+            chunks = save(_with_rare_words(chunks, vocabulary.rare, id_count), "token-chunks")
+        shards = max(shuffle_width(spark), math.ceil((settings.order - 1) * totals[1] / _NGRAMS_PER_SHARD))
+        shared_unigrams = spark.sparkContext.broadcast(vocabulary.unigrams)
         score_layout = Layout(_SCORE_FIELDS)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -97,15 +121,15 @@ def cross_entropy_difference(
 
         def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
             scorer = _Chunk(chunk, settings.order, id_count, shards)
-            return score_layout.table(scorer.scores(answers, shared_unigrams.value, settings.prior))
+            return score_layout.table(scorer.scores(answers, shared_unigrams.value, totals, size, settings.prior))
 
         answers = _answers(mapped(chunks, _QUESTION_FIELDS, ask), math.ceil(chunks.count() / _CHUNKS_PER_GROUP))
         scores = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, score_layout.spark)
         return written(scores, "entropy-scores")
 
 
-def _vocabulary(docs: DataFrame, settings: ModelSettings, save: Save) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the known words, commonest first, and each id's count in the target and in all documents."""
+def _vocabulary(docs: DataFrame, settings: ModelSettings, save: Save) -> _Vocabulary:
+    """Count all words, and split the known ones at the lowest level of frequency that keeps within ``max_words``."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -124,20 +148,22 @@ def _vocabulary(docs: DataFrame, settings: ModelSettings, save: Save) -> tuple[n
         "word-counts",
     )
     is_eligible = F.col("word").isNotNull() & (F.col("target") >= max(1, settings.min_count))
-    level = F.when(is_eligible, F.floor(8 * F.log2("target"))).when(F.col("word").isNotNull(), -1)
+    level = F.when(is_eligible, F.floor(8 * F.log2("total"))).when(F.col("word").isNotNull(), -1)
     levels = counts.groupBy(level).agg(F.count("*"), F.sum("target"), F.sum("total")).collect()
     lowest, words = math.inf, 0
     for value, size, *_ in sorted((row for row in levels if row[0] not in (None, -1)), reverse=True):
         words += size
         lowest = value if words <= settings.max_words else lowest
 
-    known = counts.where(level >= lowest).toArrow().sort_by([("total", "descending"), ("word", "ascending")])
-    unigrams = np.zeros((2, _FIRST_WORD + len(known)), np.int64)
-    unigrams[:, _FIRST_WORD:] = known["target"].to_numpy(), known["total"].to_numpy()
+    common = counts.where(level >= lowest).toArrow().sort_by([("total", "descending"), ("word", "ascending")])
+    rare = save(counts.where(is_eligible & (level < lowest)), "rare-words") if words > len(common) else None
+    unigrams, totals = np.zeros((2, _FIRST_WORD + len(common)), np.int64), np.zeros(2, np.int64)
+    unigrams[:, _FIRST_WORD:] = common["target"].to_numpy(), common["total"].to_numpy()
     for value, _, *sums in levels:
-        if value is None or value < lowest:
-            unigrams[:, _BOUNDARY if value is None else _UNKNOWN] += sums
-    return known["word"].to_numpy(), unigrams
+        totals += sums
+        if value in (None, -1):
+            unigrams[:, _BOUNDARY if value is None else _UNKNOWN] = sums
+    return _Vocabulary(common["word"].to_numpy(), rare, unigrams, totals, words + _FIRST_WORD - 1)
 
 
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -150,20 +176,61 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(lengths)
 
 
-def _token_chunks(docs: DataFrame, word_hashes: np.ndarray) -> DataFrame:
-    """One row for each chunk of documents, with the ids of their tokens and end marks."""
-    shared = docs.sparkSession.sparkContext.broadcast(word_hashes)
+def _token_chunks(docs: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+    """One row for each chunk of documents, with the ids of their tokens and end marks.
+
+    The ids after the broadcast ones are the chunk's own. They stand for its ``words``, which may be rare or unknown.
+    """
+    shared, has_rare_words = docs.sparkSession.sparkContext.broadcast(vocabulary.common), vocabulary.rare is not None
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        known = pd.Index(shared.value)
+        common = pd.Index(shared.value)
         for rows in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"], BATCH_BYTES)):
             hashes, lengths = _token_hashes(rows["text"])
             # A word that is not found has the position -1, and so gets the unknown id.
-            ids = np.insert(known.get_indexer(hashes) + _FIRST_WORD, np.cumsum(lengths), _BOUNDARY)
-            yield [rows["doc_id"].to_pylist()], [rows["is_target"].to_pylist()], pack(ids, np.array([0, len(ids)]))
+            ids = common.get_indexer(hashes) + _FIRST_WORD
+            may_be_rare = (ids == _UNKNOWN) & has_rare_words
+            slots, words = pd.factorize(hashes[may_be_rare])
+            ids[may_be_rare] = _FIRST_WORD + len(common) + slots
+            ids = np.insert(ids, np.cumsum(lengths), _BOUNDARY)
+            tokens = pack(ids, np.array([0, len(ids)]))
+            yield [rows["doc_id"].to_pylist()], [rows["is_target"].to_pylist()], tokens, [words], [b""]
 
-    chunks = mapped(docs, "doc_ids array<bigint>, is_target array<boolean>, tokens binary", encode)
-    return chunks.withColumn("chunk", F.monotonically_increasing_id())
+    return mapped(docs, _CHUNK_FIELDS, encode).withColumn("chunk", F.monotonically_increasing_id())
+
+
+def _with_rare_words(chunks: DataFrame, rare: DataFrame, id_count: int) -> DataFrame:
+    """Keep those of each chunk's ``words`` that are in ``rare``, with their counts, and make the others unknown."""
+    layout = Layout(f"chunk bigint, {_CHUNK_FIELDS}")
+
+    def renumber(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        found = found.sort_by("slot")
+        ids = np.concatenate([np.arange(id_count), np.full(len(chunk["words"][0]), _UNKNOWN)])
+        ids[id_count:][found["slot"].to_numpy()] = id_count + np.arange(len(found))
+        tokens, bounds = unpack(chunk["tokens"])
+        counts = np.concatenate([found[name].to_numpy() for name in ("target", "total")])
+        unchanged = [chunk[name].combine_chunks() for name in ("chunk", "doc_ids", "is_target")]
+        words, word_counts = [found["word"].to_numpy()], pack(counts, np.array([0, len(counts)]))
+        return layout.table([*unchanged, pack(ids[tokens], bounds), words, word_counts])
+
+    asked = chunks.select(F.col("chunk").alias("asker"), F.posexplode("words").alias("slot", "word"))
+    found = lookup(asked, measure(rare), ["word"], spread_by=["asker"], how="inner")
+    return chunks.groupBy("chunk").cogroup(found.groupBy("asker")).applyInArrow(renumber, layout.spark)
+
+
+def _ngram_keys(ngrams: list[np.ndarray], id_count: int, rare_words: np.ndarray) -> np.ndarray:
+    """A key for each n-gram, given as one array of ids for each of its places, on which all chunks agree.
+
+    Broadcast ids are the key's digits. An n-gram with a rare word goes by a 64-bit hash, as the words themselves do.
+    """
+    keys = sum(ids * id_count**place for place, ids in enumerate(ngrams)).view(np.uint64)
+    if len(rare_words):
+        codes = mix(np.concatenate([np.arange(id_count), rare_words]))
+        hashed = np.flatnonzero(np.any([ids >= id_count for ids in ngrams], axis=0))
+        keys[hashed] = 0
+        for ids in ngrams:
+            keys[hashed] = mix(keys[hashed] * _HASH_BASE + codes[ids[hashed]])
+    return keys
 
 
 def _answers(questions: DataFrame, groups: int) -> DataFrame:
@@ -195,7 +262,7 @@ class _Questions:
         gaps, self.bounds = unpack(rows["gaps"])
         keys, starts = np.cumsum(gaps), self.bounds[:-1]
         keys -= np.repeat(keys[starts] - gaps[starts], np.diff(self.bounds))
-        self.keys, self.slots = np.unique(keys, return_inverse=True)
+        self.keys, self.slots = np.unique(keys.view(np.uint64), return_inverse=True)
 
     def sums(self) -> list[np.ndarray]:
         """Each key's counts in these chunks' target and other documents."""
@@ -204,7 +271,7 @@ class _Questions:
     def as_one(self) -> Columns:
         """The one question that the chunks' group puts in their place."""
         asker, whole = [[self.rows[name][0].as_py()] for name in ("group", "shard")], np.array([0, len(self.keys)])
-        return *asker, *[pack(values, whole) for values in (np.diff(self.keys, prepend=0), *self.sums())]
+        return *asker, *[pack(values, whole) for values in (np.diff(self.keys, prepend=np.uint64(0)), *self.sums())]
 
     def answers(self, totals: list[np.ndarray]) -> Columns:
         askers = [self.rows[name].combine_chunks() for name in ("chunk", "shard")]
@@ -217,15 +284,17 @@ class _Chunk:
     def __init__(self, row: pa.Table, order: int, id_count: int, shards: int):
         self.number, self.doc_ids = row["chunk"][0].as_py(), row["doc_ids"][0].values
         self.tokens, _ = unpack(row["tokens"])
+        self.rare_unigrams = unpack(row["word_counts"])[0].reshape(2, -1)
         self.bounds = np.concatenate([[0], np.flatnonzero(self.tokens == _BOUNDARY) + 1])
         self.doc = owners(self.bounds)
         self.is_target = row["is_target"][0].values.to_numpy(zero_copy_only=False)[self.doc]
 
         # Before its first token, a document has nothing but end marks.
-        keys, position = [self.tokens], np.arange(len(self.tokens)) - self.bounds[self.doc]
+        ngrams, keys, position = [self.tokens], [], np.arange(len(self.tokens)) - self.bounds[self.doc]
         for back in range(1, order):
-            keys.append(keys[-1] + np.where(position < back, _BOUNDARY, np.roll(self.tokens, back)) * id_count**back)
-        distinct, slots = np.unique(np.concatenate(keys[1:]), return_inverse=True)
+            ngrams.append(np.where(position < back, _BOUNDARY, np.roll(self.tokens, back)))
+            keys.append(_ngram_keys(ngrams, id_count, row["words"][0].values.to_numpy()))
+        distinct, slots = np.unique(np.concatenate(keys), return_inverse=True)
         shard = (mix(distinct) % shards).astype(np.min_scalar_type(shards))
         self.asked = np.argsort(shard, kind="stable")
         self.keys, self.shard, self.slots = distinct[self.asked], shard[self.asked], slots.reshape(order - 1, -1)
@@ -233,7 +302,7 @@ class _Chunk:
     def questions(self) -> Columns:
         """For each shard: the gaps between its sorted n-grams, and their counts in target and other documents."""
         bounds = run_bounds(self.shard)
-        gaps = np.diff(self.keys, prepend=0)
+        gaps = np.diff(self.keys, prepend=np.uint64(0))
         gaps[bounds[:-1]] = self.keys[bounds[:-1]]
         counts = [
             np.bincount(self.slots[:, side].ravel(), minlength=len(self.keys))[self.asked]
@@ -242,16 +311,15 @@ class _Chunk:
         shards = self.shard[bounds[:-1]]
         return np.full(len(shards), self.number), shards, *[pack(values, bounds) for values in (gaps, *counts)]
 
-    def scores(self, answers: pa.Table, unigrams: np.ndarray, prior: float) -> Columns:
-        """The result columns, from the shards' answers and the unigram counts of target and background."""
-        answers = answers.sort_by("shard")
+    def scores(self, answers: pa.Table, unigrams: np.ndarray, totals: np.ndarray, size: int, prior: float) -> Columns:
+        """The result columns, from the shards' answers and the vocabulary's ``unigrams``, ``totals`` and ``size``."""
+        answers, unigrams = answers.sort_by("shard"), np.hstack([unigrams, self.rare_unigrams])
         ngrams = np.empty((2, len(self.keys)), np.int64)
         ngrams[0, self.asked], ngrams[1, self.asked] = unpack(answers["target"])[0], unpack(answers["others"])[0]
         ngrams[1] += ngrams[0]
         own = [self._own_counts(slots) for slots in (self.tokens, *self.slots)]
-        scale = unigrams[0].sum() / unigrams[1].sum()
-        target = self._bits(unigrams[0], ngrams[0], own, self.is_target, 1.0, prior)
-        background = self._bits(unigrams[1], ngrams[1], own, True, scale, prior)
+        target = self._bits(unigrams[0], totals[0], size, ngrams[0], own, self.is_target, 1.0, prior)
+        background = self._bits(unigrams[1], totals[1], size, ngrams[1], own, True, totals[0] / totals[1], prior)
         return self.doc_ids, np.diff(self.bounds), target, background, target - background
 
     def _own_counts(self, slots: np.ndarray) -> np.ndarray:
@@ -262,6 +330,8 @@ class _Chunk:
     def _bits(
         self,
         unigrams: np.ndarray,
+        total: int,
+        size: int,
         ngrams: np.ndarray,
         own: list[np.ndarray],
         is_counted: np.ndarray | bool,
@@ -271,7 +341,7 @@ class _Chunk:
         """Each document's mean loss under one model, less the document's ``own`` counts where it ``is_counted``."""
         lengths = np.diff(self.bounds)
         counts = scale * (unigrams[self.tokens] - is_counted * own[0])
-        chance = (counts + 1) / (scale * (unigrams.sum() - is_counted * lengths[self.doc]) + len(unigrams) - 1)
+        chance = (counts + 1) / (scale * (total - is_counted * lengths[self.doc]) + size)
         documents = counts[self.bounds[1:] - 1]
         for slots, own_counts in zip(self.slots, own[1:]):
             contexts = np.roll(counts, 1)

@@ -52,11 +52,26 @@ def test_losses_match_brute_force(spark, monkeypatch, order, chunks_per_group):
     assert np.allclose([found[n] for n in range(90)], [(*row, row[1] - row[2]) for row in expected], atol=1e-9)
 
 
-def test_a_bounded_vocabulary_keeps_the_commonest_words(spark):
+def test_words_beyond_the_broadcast_stay_in_the_vocabulary(spark):
     texts = ["a a a a a a a a b b b b", "c c d d a b"]
     result = cross_entropy_difference(documents(spark, texts), F.lit(True), ModelSettings(max_words=3))
     found = by_id(result, "n_tokens", "target_bits", "background_bits")
-    assert np.allclose([found[0], found[1]], brute_force(texts, [True, True], ModelSettings(min_count=5)))
+    assert np.allclose([found[0], found[1]], brute_force(texts, [True, True], ModelSettings()))
+
+
+@pytest.mark.parametrize(("order", "max_words", "chunks_per_group"), [(2, 20, 1000), (3, 0, 1000), (4, 8, 4)])
+def test_a_tiny_broadcast_gives_the_same_scores(spark, as_if_huge, monkeypatch, order, max_words, chunks_per_group):
+    monkeypatch.setattr("footfall.llm.lm_scoring._CHUNKS_PER_GROUP", chunks_per_group)
+    monkeypatch.setattr("footfall.llm.lm_scoring.BATCH_BYTES", 300)
+    chance, settings = random.Random(order), ModelSettings(order=order, prior=3.0, max_words=max_words)
+    words = [f"w{number}" for number in range(205)]
+    texts = [" ".join(chance.choices(words, [20] * 5 + [1] * 200, k=chance.randint(0, 30))) for _ in range(90)]
+    # These fill chunks that have no rare word.
+    texts += ["w0 " * 200, "unseen " * 100, "w1 " * 200, ""]
+    result = cross_entropy_difference(documents(spark, texts), F.col("doc_id") % 3 == 0, settings)
+    found = by_id(result, "n_tokens", "target_bits", "background_bits")
+    expected = brute_force(texts, [number % 3 == 0 for number in range(len(texts))], settings)
+    assert np.allclose([found[number] for number in range(len(texts))], expected, rtol=0, atol=1e-9)
 
 
 def test_held_out_good_documents_score_lower_than_junk(spark, medium_dir):
