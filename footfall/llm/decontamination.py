@@ -2,8 +2,8 @@
 
 Overlapping passages of every document, and shorter passages of every item, are projected into a latent space
 (``latent_space.py``). Pairs of high cosine are candidates. A candidate is confirmed on the words themselves, by
-the longest common subsequence with the item and by looking for the item's answer. The benchmark goes to the
-documents in blocks of bounded size, so the search neither shuffles nor copies the corpus.
+the longest common subsequence with the item or an excerpt of it, and by looking for the item's answer. The benchmark
+goes to the documents in blocks of bounded size, so the search neither shuffles nor copies the corpus.
 """
 
 from __future__ import annotations
@@ -40,6 +40,9 @@ class LeakRules:
     And the common subsequence must be ``min_lcs_share`` of the item, or ``min_lcs_share_with_answer`` if the answer
     stands nearby, word for word. An item without an answer is taken as a text to complete, whose answer is its last
     ``closing_words`` words. Items of under ``min_item_words`` words occur by chance and are no evidence.
+
+    A part of an item is a leak too, however long the rest is. Any ``excerpt_words`` words in a row that overlap the
+    item's matched passage are compared in the same way, and need ``min_weight_share`` and ``min_lcs_share``.
     """
 
     candidate_share: float = 0.5
@@ -50,6 +53,7 @@ class LeakRules:
     min_lcs_share_with_answer: float = 0.4
     closing_words: int = 5
     min_item_words: int = 5
+    excerpt_words: int = 40
 
 
 def find_leaks(
@@ -64,7 +68,8 @@ def find_leaks(
 
     It lists, by ``item_id``, the passages' ``cosine``, the ``lcs_share`` and ``answer_found``. ``docs(doc_id, text)``
     is read twice for the latent space, and once more for each ``block_bytes`` of the benchmark. Of several blocks
-    only the findings are saved, and joined to the documents at the end.
+    only the findings are saved, and joined to the documents at the end. ``lcs_share`` is always a share of the whole
+    item, so it is small for an excerpt of a long one.
 
     Null and empty texts have no leaks, nor has any text if the benchmark is empty. Null items are skipped, and
     those with one id count once. Documents are judged one by one, so null ids and repeated rows are like any other,
@@ -125,12 +130,13 @@ def _with_leaks(docs: DataFrame, leaks: DataFrame, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """Each item's id, words and answer as hashes; and for each of their passages its ``item`` and latent vector."""
+    """Each item's id, words and answer as hashes; and each passage's ``item``, ``first`` word and latent vector."""
 
     ids: list[int | None]
     words: list[np.ndarray]
     answers: list[np.ndarray]
     item: np.ndarray
+    first: np.ndarray
     directions: np.ndarray
     lengths: np.ndarray
 
@@ -148,6 +154,7 @@ def _index_items(items: pa.Table, space: LatentSpace, settings: SpaceSettings, r
         words,
         [answer if len(answer) else own[-rules.closing_words :] for own, answer in zip(words, given)],
         passages.text[counts],
+        (passages.first - questions.bounds[passages.text])[counts],
         vectors[counts] / lengths[counts, None],
         lengths[counts],
     )
@@ -156,24 +163,34 @@ def _index_items(items: pa.Table, space: LatentSpace, settings: SpaceSettings, r
 def search(
     texts: pa.Array, index: ItemIndex, space: LatentSpace, settings: SpaceSettings, rules: LeakRules
 ) -> list[list[tuple]]:
-    """The confirmed leaks of each text."""
+    """The confirmed leaks of each text. Where it has both, the whole item is reported rather than an excerpt."""
     words, size = split_terms(texts), settings.passage_words
     passages = cut_passages(words, size, size // 2)
-    leaks = [{} for _ in range(len(texts))]
-    for passage, item, cosine in _candidates(space.project(passages), index, rules):
+
+    def around(passage: int, reach: int) -> np.ndarray:
         text, first = passages.text[passage], passages.first[passage]
-        if index.ids[item] in leaks[text]:
+        return words.hashes[max(words.bounds[text], first - reach) : min(words.bounds[text + 1], first + size + reach)]
+
+    leaks, excerpts = ([{} for _ in range(len(texts))] for _ in range(2))
+    for passage, item_passage, cosine in _candidates(space.project(passages), index, rules):
+        text, number = passages.text[passage], index.item[item_passage]
+        item_id, item, answer = index.ids[number], index.words[number], index.answers[number]
+        if item_id in leaks[text]:
             continue
-        reach = math.ceil(rules.stretch * len(index.words[item])) + len(index.answers[item])
-        start, end = words.bounds[text : text + 2]
-        nearby = words.hashes[max(start, first - reach) : min(end, first + size + reach)]
-        if evidence := _confirm(nearby, index.words[item], index.answers[item], space.idf, rules):
-            leaks[text][index.ids[item]] = index.ids[item], cosine, *evidence
-    return [list(found.values()) for found in leaks]
+        nearby = around(passage, math.ceil(rules.stretch * len(item)) + len(answer))
+        if evidence := _confirm(nearby, item, answer, space.idf, rules):
+            leaks[text][item_id] = item_id, cosine, *evidence
+        elif len(item) > rules.excerpt_words and item_id not in excerpts[text]:
+            first, margin = index.first[item_passage], rules.excerpt_words - 1
+            part = item[max(0, first - margin) : first + size // 2 + margin]
+            if _has_excerpt(around(passage, math.ceil(rules.stretch * rules.excerpt_words)), part, space.idf, rules):
+                share = common_subsequences(item.tolist(), [nearby.tolist()])[0] / len(item)
+                excerpts[text][item_id] = item_id, cosine, share, answer.tobytes() in nearby.tobytes()
+    return [list((partial | whole).values()) for partial, whole in zip(excerpts, leaks)]
 
 
 def _candidates(vectors: np.ndarray, index: ItemIndex, rules: LeakRules) -> list[tuple[int, int, float]]:
-    """Each passage and item whose cosine is high enough, the highest first."""
+    """Each passage of a text and passage of an item whose cosine is high enough, the highest first."""
     lengths = np.linalg.norm(vectors, axis=1)
     step, found = max(1, _SCORES_AT_ONCE // max(1, len(index.item))), []
     for start in range(0, len(vectors), step):
@@ -182,7 +199,7 @@ def _candidates(vectors: np.ndarray, index: ItemIndex, rules: LeakRules) -> list
         row, column = np.divmod(np.flatnonzero(products >= rules.candidate_share * index.lengths), len(index.item))
         cosines = products[row, column] / lengths[start + row]
         is_near = cosines >= rules.min_cosine
-        found += zip((start + row[is_near]).tolist(), index.item[column[is_near]].tolist(), cosines[is_near].tolist())
+        found += zip((start + row[is_near]).tolist(), column[is_near].tolist(), cosines[is_near].tolist())
     return sorted(found, key=lambda candidate: -candidate[2])
 
 
@@ -190,18 +207,36 @@ def _confirm(
     nearby: np.ndarray, item: np.ndarray, answer: np.ndarray, idf: np.ndarray, rules: LeakRules
 ) -> tuple[float, bool] | None:
     """If the words near a candidate are a leak: the share of the item that they have in order, and if its answer."""
+    share = _share_in_order(nearby, item, idf, rules)
+    if not share:
+        return None
+    has_answer = answer.tobytes() in nearby.tobytes()
+    is_leak = share >= (rules.min_lcs_share_with_answer if has_answer else rules.min_lcs_share)
+    return (share, has_answer) if is_leak else None
+
+
+def _has_excerpt(nearby: np.ndarray, part: np.ndarray, idf: np.ndarray, rules: LeakRules) -> bool:
+    """If any ``excerpt_words`` words in a row of this part of an item have leaked into the words near a candidate."""
+    present, size = set(nearby.tolist()), rules.excerpt_words
+    is_present = [word in present for word in part.tolist()]
+    # No more words can be in order than are there at all, which rules out most candidates cheaply.
+    if sum(is_present) / size < rules.min_lcs_share:
+        return False
+    starts = np.flatnonzero(np.convolve(is_present, np.ones(size), "valid") / size >= rules.min_lcs_share)
+    return any(_share_in_order(nearby, part[at : at + size], idf, rules) >= rules.min_lcs_share for at in starts)
+
+
+def _share_in_order(nearby: np.ndarray, item: np.ndarray, idf: np.ndarray, rules: LeakRules) -> float:
+    """The largest share of ``item`` that a stretch with enough of its weight has in order; 0 without such a stretch."""
     weight = dict(zip(item.tolist(), idf[word_buckets(item)].tolist()))
     words, needed = nearby.tolist(), rules.min_weight_share * sum(weight.values())
     if sum(weight[word] for word in weight.keys() & words) < needed:
-        return None
+        return 0.0
     width = min(len(words), math.ceil(rules.stretch * len(item)))
     gathered = np.convolve([weight.get(word, 0.0) for word in words], np.ones(width), "valid")
     stretches = {tuple(filter(weight.get, words[at : at + width])) for at in np.flatnonzero(gathered >= needed)}
     weighty = [stretch for stretch in stretches if sum(map(weight.get, set(stretch))) >= needed]
-    share = max(common_subsequences(item.tolist(), weighty), default=0) / len(item)
-    has_answer = answer.tobytes() in nearby.tobytes()
-    is_leak = share >= (rules.min_lcs_share_with_answer if has_answer else rules.min_lcs_share)
-    return (share, has_answer) if is_leak else None
+    return max(common_subsequences(item.tolist(), weighty), default=0) / len(item)
 
 
 def common_subsequences(pattern: list, others: list) -> list[int]:

@@ -74,6 +74,27 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     assert leaks[1] == []
 
 
+def test_an_excerpt_of_a_long_item_is_a_leak(spark):
+    item = prose("long item", 300).split()
+    quotes = [
+        item[:100],
+        item[131:171],
+        item[-30:],
+        ["other" if place % 5 == 0 else word for place, word in enumerate(item[100:200])],
+        [*item[:100], prose(3, 1000), *item],
+        # Neither a short phrase nor the same words in another order are evidence.
+        item[48:63],
+        random.Random(3).sample(item[:100], 100),
+    ]
+    docs = documents(spark, [f"{prose(1)} {' '.join(quote)} {prose(2)}" for quote in quotes])
+    items = benchmark(spark, [(6, prose("unseen", 70), None), (7, " ".join(item), None), (8, prose(8, 70), None)])
+    leaks = by_id(find_leaks(docs, items), "leaks")
+    found = [[(leak.item_id, leak.lcs_share, leak.answer_found) for leak in leaks[number]] for number in range(7)]
+    evidence = [(100, False), (40, False), (30, True), (80, False), (300, True)]
+    assert found == [*[[(7, words / 300, has_answer)] for words, has_answer in evidence], [], []]
+    assert set(by_id(drop_leaks(docs, items), "text")) == {5, 6}
+
+
 def test_the_randomised_space_captures_nearly_as_much_as_the_exact_svd(spark, tiny_dir):
     docs = read_table(spark, tiny_dir, "documents")
     space = fit_latent_space(docs, docs.limit(0), SpaceSettings(dimensions=20, corpus_terms=300, power_iterations=1))
