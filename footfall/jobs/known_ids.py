@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from footfall.workspace import checkpointed
 _ID = ["id_kind", "id_value"]
 # Rows of this kind record which messages are counted: one bit for each of 64 neighbouring ids.
 _MERGED = "merged"
+# Those rows take so few bytes in a shuffle that Spark, going by bytes, would give millions of them to one task.
+_MESSAGES_PER_TASK = 250_000
 
 
 def _ids(rows: DataFrame, *columns: str) -> DataFrame:
@@ -46,8 +50,10 @@ def merge_into_registry(messages: DataFrame, registry: FolderTable) -> None:
         .fillna({"merged_bits": 0})
         .where("bit & merged_bits = 0")
     )
-    now_merged = fresh.groupBy(F.lit(_MERGED).alias("id_kind"), F.col("word").alias("id_value")).agg(
-        F.bit_or(F.expr("bit | merged_bits")).alias("merged_bits")
+    now_merged = (
+        fresh.repartition(max(1, math.ceil(fresh.count() / _MESSAGES_PER_TASK)), "word")
+        .groupBy(F.lit(_MERGED).alias("id_kind"), F.col("word").alias("id_value"))
+        .agg(F.bit_or(F.expr("bit | merged_bits")).alias("merged_bits"))
     )
     sighted = (
         _ids(fresh, "received_at")

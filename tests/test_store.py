@@ -148,3 +148,14 @@ def test_the_registry_counts_overlapping_merges_once(spark, tmp_path, parts):
         known_ids.merge_into_registry(frame(spark, "hit_messages", queue[start:end]), registry)
     visitors = known_ids.registered_ids(registry).where("id_kind = 'uvid'").drop("id_kind")
     assert_rows(visitors, [(visitor(1), at(1), at(5), 2, 0), (visitor(2), at(7), at(8), 2, 1)])
+
+
+def test_the_record_of_merged_messages_is_built_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(known_ids, "_MESSAGES_PER_TASK", 100, raising=False)
+    registry = FolderTable(spark, str(tmp_path), layouts.REGISTRY)
+    queue = frame(spark, "hit_messages", [message(1000 * n, line(at(0))) for n in range(1000)])
+    for _ in range(2):
+        known_ids.merge_into_registry(queue, registry)
+    rows_per_task = [pq.read_metadata(file).num_rows for file in tmp_path.glob("*/changes/*/*.parquet")]
+    assert sum(rows_per_task) == 1002 and max(rows_per_task) < 200
+    assert_rows(known_ids.registered_ids(registry).select("id_kind", "hits"), [("uvid", 1000), ("cip", 1000)])
