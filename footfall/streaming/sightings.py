@@ -22,6 +22,7 @@ from footfall.streaming.job import Batch, LiveJob, bundle, delivered_hits, unbun
 from footfall.streaming.memory import Memory, first_appearances
 
 _ID = ["id_value", "id_kind"]
+_MESSAGE = "message"
 
 _LAST_ARRIVALS = Layout(
     "id_value string, id_kind string, arrived_us bigint, batch_no bigint, era bigint", tuple(_ID), partition_by=("era",)
@@ -53,8 +54,9 @@ class NewIdsWithExpiry(LiveJob):
 
     Time is ``received_at``, divided into eras as long as span and ``clock_slack`` together. An id's last arrival
     is remembered per era, and old eras leave the state. All arrivals are also filed by era beside the checkpoint.
-    Those files are read only for arrival times that stray by more than the slack, so flags are exact for any clock.
-    A message's own id is remembered in the same way, to tell redeliveries.
+    Ids are looked up there only for arrival times that stray by more than the slack, so flags are exact for any clock.
+    A message's own id is only filed, so the state grows with the visitors and not with their hits. To tell
+    redeliveries, a batch reads the filed ids within the range of its own, of which a queue in order has none.
     """
 
     table: Table
@@ -87,44 +89,71 @@ class NewIdsWithExpiry(LiveJob):
         return bundle(hits, self._memory.aggregate(observations, expiry=(self._horizon, F.col("era"))))
 
     def summary(self) -> Sequence[Column]:
-        return usual_arrival(), self._era(F.min(F.unix_micros("received_at")) - self._span_us)
+        first_era = self._era(F.min(F.unix_micros("received_at")) - self._span_us)
+        return usual_arrival(), first_era, F.min(_message_id()), F.max(_message_id())
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         hits, touched = unbundle(rows)
-        arrived_ms, first_era = batch.summary
-        arrivals, earlier = _arrivals(hits.distinct()), touched.selectExpr(*_ID, "last_before AS arrived_us").dropna()
+        arrived_ms, first_era, *_ = batch.summary
+        arrivals, earlier = _arrivals(hits), touched.selectExpr(*_ID, "last_before AS arrived_us").dropna()
         if eras := self._eras_beyond_the_state(first_era):
             filed = narrowed(self._filed.read(era=eras).where(F.col("batch_no") < batch.number), arrivals.select(_ID))
             earlier = earlier.union(filed.groupBy(_ID).agg(F.max("arrived_us")))
 
         is_new = F.coalesce(F.col("last_us") < F.col("arrived_us") - self._span_us, F.lit(True))
-        kinds = {"is_first_delivery": "message", **{flag: ID_COLUMNS[flag] for flag in FOR_EVER}}
+        # Of a message's copies within the batch, only the one that is taken first can find an id new.
+        any_new = [F.bool_or(is_new & (F.col("id_kind") == ID_COLUMNS[flag])).alias(flag) for flag in FOR_EVER]
         flags = (
             in_order(arrivals.unionByName(earlier, allowMissingColumns=True), _ID, self._order, batch.messages)
             .with_earlier("max", last_us="arrived_us")
             .rows.where(F.col("msg_id").isNotNull())
             .groupBy("msg_id")
-            .agg(*[F.bool_or(is_new & (F.col("id_kind") == kind)).alias(flag) for flag, kind in kinds.items()])
-            .where("is_first_delivery")
+            .agg(*any_new, F.max("arrived_us").alias("arrived_us"))
         )
-        renewed = touched.where("NOT last <=> last_before").selectExpr("*", "last AS arrived_us")
+        recorded = touched.where("last IS NOT NULL")
+        renewed = recorded.where("NOT last <=> last_before").selectExpr(*_ID, "last AS arrived_us")
+        delivered = _arrivals(hits, [_MESSAGE]).select(*_ID, "arrived_us").dropna()
+        filing = {"batch_no": F.lit(batch.number), "era": self._era(F.col("arrived_us"))}
+        # The files are listed before this batch's own are added, which may set off a merge.
+        before = self._delivered_before(batch)
         batch.run(
-            lambda: self.table.append(flags, batch.name),
-            lambda: self._filed.append(renewed.withColumn("batch_no", F.lit(batch.number)), batch.name),
-            lambda: self._memory.save(touched, batch),
+            lambda: self.table.append(self._without_redeliveries(flags, before), batch.name),
+            lambda: self._filed.append(renewed.union(delivered).withColumns(filing), batch.name),
+            lambda: self._memory.save(recorded, batch),
         )
         self._horizon.witness(arrived_ms)
 
+    def _delivered_before(self, batch: Batch) -> DataFrame:
+        """The messages of earlier batches that this one may hold again."""
+        _, first_era, first_id, last_id = batch.summary
+        return (
+            self._filed.read(era=self._filed_eras(first_era))
+            .where((F.col("id_kind") == _MESSAGE) & F.col("id_value").between(first_id, last_id))
+            .where(F.col("batch_no") < batch.number)
+            .selectExpr("try_cast(id_value AS bigint) AS delivered_id", "arrived_us AS delivered_us")
+        )
+
+    def _without_redeliveries(self, flags: DataFrame, before: DataFrame) -> DataFrame:
+        if before.isEmpty():
+            return flags
+        is_recent = F.col("delivered_us") >= F.col("arrived_us") - self._span_us
+        return flags.join(before, (F.col("msg_id") == F.col("delivered_id")) & is_recent, "left_anti")
+
     def _era(self, micros: Column) -> Column:
         return F.call_function("div", floor_to(micros, 1000 * self._era_ms), F.lit(1000))
 
+    def _filed_eras(self, first_era: int) -> list[int]:
+        return [era for era in map(int, self._filed.partition_values()) if era >= first_era]
+
     def _eras_beyond_the_state(self, first_era: int) -> list[int]:
         """The filed eras from ``first_era`` on that are forgotten, or that not every hit has asked about."""
-        eras = [era for era in map(int, self._filed.partition_values()) if era >= first_era]
-        return [era for era in eras if era < self._horizon.ms or era > first_era + self._era_ms]
+        return [era for era in self._filed_eras(first_era) if era < self._horizon.ms or era > first_era + self._era_ms]
+
+
+def _message_id() -> Column:
+    return F.col("msg_id").cast("string")
 
 
-def _arrivals(hits: DataFrame) -> DataFrame:
-    ids = each_id([*LASTING_IDS, "message"])
-    timed = hits.withColumns({"message": F.col("msg_id").cast("string"), "arrived_us": F.unix_micros("received_at")})
-    return timed.select("msg_id", "received_at", ids, "arrived_us")
+def _arrivals(hits: DataFrame, kinds: Sequence[str] = LASTING_IDS) -> DataFrame:
+    timed = hits.withColumns({_MESSAGE: _message_id(), "arrived_us": F.unix_micros("received_at")})
+    return timed.select("msg_id", "received_at", each_id(kinds), "arrived_us")

@@ -281,6 +281,16 @@ def test_expiring_ids_are_renewed_by_each_hit_and_leave_the_state(stage):
     assert_rows(table.read().where("msg_id >= 0"), [(n, int(n in new), int(n in new)) for n in range(11)])
 
 
+def test_the_expiring_state_does_not_grow_with_the_hits_of_one_visitor(stage):
+    table, sent = stage.table(NewIdsWithExpiry.layout), [message(2 * n, line(at(0)), at(n)) for n in range(200)]
+    late, stamped_anew = message(1, line(at(0)), at(0)), message(2, line(at(0)), at(300))
+    batches = [sent[0], *sent[:100]], sent[90:], [sent[0], late, stamped_anew]
+    with settings(stage.spark, COUNTED_STATE):
+        query = stage.run(NewIdsWithExpiry(table), *batches)
+    assert max(part.numRowsTotal for progress in query.recentProgress for part in progress.stateOperators) < 10
+    assert_rows(table.read(), [(0, 1, 1), (1, 0, 0), *[(2 * n, 0, 0) for n in range(1, 200)]])
+
+
 def test_one_batch_from_the_future_costs_no_later_hit_its_flags(stage):
     table, days_ahead = stage.table(NewIdsWithExpiry.layout), {1: 60}
     batches = [
