@@ -86,15 +86,9 @@ def stored_sightings(
     return stored.withColumn("sstime", time_or_null("sstime")).select(*beside, sightings(flags, rules))
 
 
-def message_facts(
-    hits: DataFrame,
-    memory: DataFrame | None,
-    rules: CountingRules,
-    order: Sequence[str] = ("msg_id",),
-    at_most: int | None = None,
-) -> DataFrame:
+def message_facts(hits: DataFrame, memory: DataFrame | None, rules: CountingRules) -> DataFrame:
     """The facts of parsed messages, under the keys that their hits get in the store."""
-    return traffic_facts(hits.withColumn("row_key", row_key("msg_id")), [*order, "row_key"], memory, rules, at_most)
+    return traffic_facts(hits.withColumn("row_key", row_key("msg_id")), ["msg_id", "row_key"], memory, rules)
 
 
 def stored_facts(history: DataFrame, rules: CountingRules = HALF_DAYS) -> DataFrame:

@@ -113,7 +113,7 @@ def measure_parts(
     for_ever = (
         seen(hits, FOR_EVER)
         .groupBy("id_value", "metric")
-        .agg(F.min(F.struct(*arrival, "sstime")).alias("first"))
+        .agg(_first_hit(arrival).alias("first"))
         .selectExpr("first.*", "metric", "true AS counts")
     )
     # Every hit has exactly one "uv" row, which also carries its page view.
@@ -129,6 +129,15 @@ def measure_parts(
     )
 
 
+def _first_hit(arrival: Sequence[str]) -> Column:
+    """An aggregate: the ``arrival`` and ``sstime`` of an id's first hit. The time is null for a remembered id."""
+    if list(arrival) != ["msg_id"]:
+        return F.min(F.struct(*arrival, "sstime"))
+    # Plain numbers are aggregated by hashing, whereas the minimum of a struct has all rows sorted first.
+    time = F.when(F.every(F.col("sstime").isNotNull()), F.min_by("sstime", "msg_id"))
+    return F.struct(F.min("msg_id").alias("msg_id"), time.alias("sstime"))
+
+
 def traffic_facts(
     hits: DataFrame,
     arrival: Sequence[str],

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.folders import Folder, OwnFolder
-from footfall.session import defaults
+from footfall.session import defaults, side_by_side
 from footfall.sinks.layouts import Layout
 
 _MERGED = "load=merged-"
@@ -25,6 +25,11 @@ _REPLACES = "_replaces"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Spark would start a job to list more than 32 folders, which pays only for far more.
 _LIST_WITHOUT_A_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
+# Unless told otherwise, that job has a task for every folder.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Wrong clocks scatter a large load over thousands of dates, whose folders are moved several at a time.
+_FOLDERS_PER_MOVER = 50
+_MAX_MOVERS = 8
 
 # The load folders that this run wrote. No others are ever removed.
 _own_paths: set[str] = set()
@@ -102,7 +107,8 @@ class Loads:
         if not paths:
             return self.layout.no_rows(self.folder.spark)
         reader = self.folder.spark.read.schema(self.layout.schema).option("basePath", f"{self.folder.path}/rows")
-        with defaults(self.folder.spark, _LIST_WITHOUT_A_JOB):
+        cores = self.folder.spark.sparkContext.defaultParallelism
+        with defaults(self.folder.spark, {**_LIST_WITHOUT_A_JOB, _LISTING_TASKS: str(cores)}):
             return reader.parquet(*[f"{self.folder.path}/{path}" for path in paths]).select(self.layout.columns)
 
     def add(self, rows: DataFrame, name: str) -> list[str]:
@@ -110,18 +116,17 @@ class Loads:
         pending, pattern = f"pending/{name}", f"rows/{self._pattern({})}load=*"
         is_own = not self.folder.exists(pending)
         if is_own:
-            rows, order = self.layout.filed(rows), self.layout.file_order
+            rows = self.layout.filed(rows)
             if self.layout.partition_by:
-                # Ranges give few files per partition and spread a hot one; sorted keys let scans skip files and pages.
-                rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+                # Sorted keys let scans skip files and pages.
+                rows = self._in_ranges(rows).sortWithinPartitions(*self.layout.file_order)
             with self.folder.temporary() as staging:
                 self._write(rows, name, staging)
                 if not staging.count(pattern):
                     return []
                 self.folder.rename(staging.name, pending)
         paths = (self.folder / pending).names(pattern)
-        for path in paths:
-            self.folder.rename(f"{pending}/{path}", path)
+        self._move_into_place(pending, paths)
         self.folder.rename(pending, f"done/{name}")
         claim(self.folder, [*paths, f"done/{name}"] if is_own else [])
         return paths
@@ -178,6 +183,24 @@ class Loads:
 
         return "".join(f"{column}={choices(column)}/" for column in self.layout.partition_by)
 
+    def _move_into_place(self, pending: str, paths: Sequence[str]) -> None:
+        def move(share: Sequence[str]) -> None:
+            for path in share:
+                self.folder.rename(f"{pending}/{path}", path)
+
+        movers = min(len(paths) // _FOLDERS_PER_MOVER, _MAX_MOVERS)
+        if movers > 1:
+            side_by_side(self.folder.spark, *[lambda n=n: move(paths[n::movers]) for n in range(movers)])
+        else:
+            move(paths)
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Ranges give few files per partition and spread a hot one.
+
+        Partitions are lined up by their hash, so that a long run of nearly empty ones does not fall to one task.
+        """
+        return rows.repartitionByRange(F.xxhash64(*self.layout.partition_by), *self.layout.file_order)
+
     def _in_large_files(self, rows: DataFrame, rows_per_file: int) -> DataFrame:
         """Deal each partition's rows out to as many tasks as they fill files. One row per partition is broadcast."""
         rows = rows.withColumn("_partition", F.struct(F.lit(0), *self.layout.partition_by))

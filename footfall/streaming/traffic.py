@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from footfall.folders import Folder
 from footfall.functions.clock import DAY_MS, HOUR_MS, date_of, floor_to
-from footfall.functions.ids import row_key
-from footfall.jobs.traffic import TrafficTables, message_facts, stored_sightings
+from footfall.functions.ids import row_key, row_key_number
+from footfall.jobs.traffic import TrafficTables, stored_sightings
 from footfall.operators.bloom import narrowed
 from footfall.operators.flags import (
     FLAGS,
@@ -24,10 +24,12 @@ from footfall.operators.flags import (
     measure_parts,
     memory_of,
     sightings,
+    traffic_facts,
 )
 from footfall.operators.history import history_rows
 from footfall.operators.parsing import accepted, rejected, split_lines, without_hit_lines
 from footfall.operators.traffic import hourly_totals
+from footfall.session import defaults
 from footfall.sinks import Table, layouts
 from footfall.sinks.follower import Follower
 from footfall.sources.queue import Queue
@@ -36,6 +38,8 @@ from footfall.streaming.job import Batch, LiveJob, bundle, delivered_hits, unbun
 from footfall.streaming.memory import Memory
 
 _NEVER_MS = 1 << 50
+# Spark reckons 4 MB for each tiny file of a stray date, and so would leave the full dates to a few of its tasks.
+_EVEN_SCAN = {"spark.sql.files.openCostInBytes": "32k"}
 
 
 def _kept_until() -> Column:
@@ -43,6 +47,15 @@ def _kept_until() -> Column:
     return F.when(F.col("metric").isin(*FOR_EVER), _NEVER_MS).otherwise(F.col("since_ms"))
 
 
+def _is_settled() -> Column:
+    """Whether the state already knows a visitor or address for good, so that a note would add nothing."""
+    return F.col("metric").isin(*FOR_EVER) & F.least("oldest_before", "oldest_stored").isNotNull()
+
+
+def _last_stored_ms() -> Column:
+    return F.unix_millis(F.max("stored_at"))
+
+
 def _seen_earlier(touched: DataFrame, oldest: Column) -> DataFrame:
     return touched.select(*MEMORY_KEY, oldest.alias("seen_ms")).where("seen_ms IS NOT NULL")
 
@@ -68,9 +81,10 @@ class TrafficFacts(LiveJob):
         self._order = queue.order
         if self._memory.is_blank:
             writes, stored = self._store.news(), self.tables.history.read()
-            if writes and (newest := stored.agg(F.unix_millis(F.max("stored_at"))).first()[0]) is not None:
+            if writes and (newest := stored.agg(_last_stored_ms()).first()[0]) is not None:
                 self._horizon.follow(newest)
-            self._memory.seed(self._state_of(stored).withColumnRenamed("seen_ms", "oldest_stored"))
+            with defaults(spark, _EVEN_SCAN):
+                self._memory.seed(self._state_of(stored).withColumnRenamed("seen_ms", "oldest_stored"))
             self._store.take(writes)
         split = split_lines(queue.deliveries(spark))
         # A redelivery is a copy of a message that was kept, so it cannot change a minimum.
@@ -79,29 +93,30 @@ class TrafficFacts(LiveJob):
         return bundle(queue.once(without_hit_lines(split)), touched)
 
     def summary(self) -> Sequence[Column]:
-        is_old_hit = F.col("reason").isNull() & self._is_old()
-        return usual_arrival(), F.collect_set(F.when(is_old_hit, date_of("sstime")))
+        return usual_arrival(), self._old_days(), F.min("msg_id"), F.max("msg_id")
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         messages, touched = unbundle(rows)
         hits, tables = accepted(messages), self.tables
         earlier = _seen_earlier(touched, F.least("oldest_before", "oldest_stored"))
-        arrived_ms, old_days = batch.summary
-        old_rows = tables.rows_near(old_days, self.rules) if old_days else None
+        arrived_ms, old_days, *_ = batch.summary
         if news := [name for name in self._store.news() if batch.job_name not in name]:
-            learned = batch.saved(self._state_of(_without(tables.history.read_written(news), hits)))
-            self._memory.seed(learned.withColumnRenamed("seen_ms", "oldest_stored"), batch)
-            earlier = earlier.unionByName(learned)
+            earlier = earlier.unionByName(self._learn(tables.history.read_written(news), hits, batch))
+            # The load may have moved the horizon.
+            old_days = messages.agg(self._old_days()).first()[0]
+        old_rows = tables.rows_near(old_days, self.rules) if old_days else None
 
         def write_facts() -> None:
-            memory = earlier.unionByName(self._looked_up(hits.where(self._is_old()), old_rows)) if old_days else earlier
-            tables.facts.append(message_facts(hits, memory, self.rules, self._order, batch.messages), batch.name)
+            memory = earlier
+            if old_days:
+                memory = memory.unionByName(batch.saved(self._looked_up(hits.where(self._is_old()), old_rows)))
+            tables.facts.append(self._facts(hits, memory, batch), batch.name)
 
         batch.run(
             write_facts,
             lambda: tables.history.append(history_rows(hits), batch.name),
             lambda: tables.quarantine.append(rejected(messages), batch.name),
-            lambda: self._memory.save(touched, batch),
+            lambda: self._memory.save(touched.where(~_is_settled()), batch),
         )
         self._store.take(news)
         self._horizon.witness(arrived_ms)
@@ -109,6 +124,35 @@ class TrafficFacts(LiveJob):
     def _is_old(self) -> Column:
         return self.rules.period_start("sstime") < self._horizon.ms
 
+    def _old_days(self) -> Column:
+        """An aggregate over messages: the dates of the hits from behind the horizon."""
+        return F.collect_set(F.when(F.col("reason").isNull() & self._is_old(), date_of("sstime")))
+
+    def _facts(self, hits: DataFrame, memory: DataFrame, batch: Batch) -> DataFrame:
+        """The queue's order tells a batch's hits apart, so their long row keys are added last, if at all."""
+        facts = traffic_facts(hits, self._order, memory, self.rules, batch.messages)
+        if "row_key" not in self.tables.facts.layout.columns:
+            return facts
+        # Joining on the date as well lets the facts stay where their grouping has put them.
+        keys = hits.select("msg_id", F.timestamp_millis("sstime").alias("date"), row_key("msg_id").alias("row_key"))
+        return facts.join(keys, ["msg_id", "date"])
+
+    def _learn(self, loaded: DataFrame, hits: DataFrame, batch: Batch) -> DataFrame:
+        """Take another job's rows into the state, and return their memory for the batch at hand.
+
+        As at a first start, their old periods stay in the store. The horizon goes by the time that both the load
+        and the batch have reached.
+        """
+        arrived_ms, _, first_id, last_id = batch.summary
+        may_be_own = row_key_number("row_key").between(F.lit(first_id), F.lit(last_id))
+        newest, may_overlap = loaded.agg(_last_stored_ms(), F.bool_or(may_be_own)).first()
+        if None not in (newest, arrived_ms):
+            self._horizon.follow(min(newest, arrived_ms))
+        with defaults(batch.spark, _EVEN_SCAN):
+            learned = batch.saved(self._state_of(_without(loaded, hits) if may_overlap else loaded))
+        self._memory.seed(learned.withColumnRenamed("seen_ms", "oldest_stored"), batch)
+        return learned
+
     def _state_of(self, stored: DataFrame) -> DataFrame:
         """The memory of stored rows and expired ids, as far as it belongs in the state."""
         seen = stored_sightings(stored, rules=self.rules).unionByName(self.tables.expired_sightings())

@@ -365,6 +365,30 @@ def test_a_visitor_loaded_in_batch_is_not_new_to_the_running_job(spark, stage):
     assert_rows(later.select("msg_id", "uv", "newcust"), [(12, 0, 0), (13, 0, 0), (14, 1, 1)])
 
 
+def test_old_half_days_of_another_jobs_load_stay_out_of_the_state_and_still_count(spark, stage):
+    def sent(msg_id, minute, number):
+        return message(msg_id, line(at(minute), ssid=session(number)), at(month))
+
+    tables, month = TrafficTables.under(spark, str(stage.folder)), 30 * 1440
+    stage.run(TrafficFacts(tables), [sent(1, month, 0)])
+    loaded = [stored(at(month), ssid=session(200)), *[stored(at(5), ssid=session(number)) for number in range(200)]]
+    store.import_rows(frame(spark, "hit_history", loaded), tables.history)
+    batches = [sent(2, 6, 2), sent(3, 4, 3)], [sent(4, 6, 4), sent(5, 4.5, 3), sent(6, month + 1, 200)]
+    with settings(spark, COUNTED_STATE):
+        query = stage.run(TrafficFacts(tables), *batches)
+    assert max(part.numRowsTotal for progress in query.recentProgress for part in progress.stateOperators) < 20
+    assert_rows(tables.facts.read().select("msg_id", "vv"), [(n, int(n in (1, 3))) for n in range(1, 7)])
+
+
+def test_a_hit_that_another_job_has_stored_is_not_judged_against_itself(spark, stage):
+    tables, cells = TrafficTables.under(spark, str(stage.folder)), {"uvid": visitor(2)}
+    stage.run(TrafficFacts(tables), messages(line(at(1))))
+    own = stored(at(2), row_key=f"{at(2)}_{visitor(2)}_{session(1)}_2", **cells)
+    store.import_rows(frame(spark, "hit_history", [own]), tables.history)
+    stage.run(TrafficFacts(tables), [message(2, line(at(2), **cells))])
+    assert_rows(tables.facts.read().where("msg_id = 2").select("row_key", "newcust"), [(own["row_key"], 1)])
+
+
 def test_the_live_job_takes_over_a_six_column_sql_table(spark, stage):
     history, quarantine = stage.table(layouts.HISTORY, "history"), stage.table(layouts.QUARANTINE, "quarantine")
     tables = TrafficTables(six_column_table(spark), history, quarantine)

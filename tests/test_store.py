@@ -1,5 +1,7 @@
 """The hit store and the tables kept beside it. The malformed bytes here are made up for the test."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,6 +13,7 @@ from footfall.plans.store import history_decode_puts, history_merge_puts
 from footfall.sinks import FolderTable, layouts
 from footfall.sources.tables import CELLS
 from tests.compare import assert_rows, rows_of
+from tests.conftest import settings
 from tests.made_up import MIDNIGHT, at, frame, line, message, messages, stored, visitor
 
 
@@ -159,3 +162,13 @@ def test_the_record_of_merged_messages_is_built_in_tasks_of_bounded_size(spark,
     rows_per_task = [pq.read_metadata(file).num_rows for file in tmp_path.glob("*/changes/*/*.parquet")]
     assert sum(rows_per_task) == 1002 and max(rows_per_task) < 200
     assert_rows(known_ids.registered_ids(registry).select("id_kind", "hits"), [("uvid", 1000), ("cip", 1000)])
+
+
+def test_the_stray_dates_of_a_load_are_shared_among_tasks(spark, history, tmp_path):
+    rows = [stored(at(1440 * day + n)) for day in range(8) for n in range(200)]
+    strays = [stored(at(-1440 * day)) for day in range(10, 130)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store.import_rows(frame(spark, "hit_history", rows + strays), history)
+    tasks = Counter(file.name.split("-")[1] for file in tmp_path.glob("history/*/rows/hit_date=2023-*/**/*.parquet"))
+    assert tasks.total() == len(strays) and max(tasks.values()) < len(strays) / 2
+    assert_rows(history.read().select("row_key"), [(row["row_key"],) for row in rows + strays])
