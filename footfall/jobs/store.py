@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import Instant, epoch_ms
+from footfall.operators.bloom import narrowed
 from footfall.operators.cells import apply_puts, encode_cells
 from footfall.operators.history import (
     ids_last_stored_before,
@@ -28,7 +29,12 @@ EXPORT_FILE_BYTES = 512 << 20
 
 def import_rows(export: DataFrame, history: FolderTable) -> None:
     """Bring an export of the store, unusable rows included, into a history table divided by date."""
-    history.append_missing(with_hit_date(export))
+    rows, keys = with_hit_date(export), history.read().select("row_key")
+    # The keys alone usually show that all rows are new, which spares a join of the whole rows.
+    if keys.isEmpty() or narrowed(export.select("row_key"), keys).join(keys, "row_key", "left_semi").isEmpty():
+        history.append(rows, is_scan=bool(export.inputFiles()))
+    else:
+        history.append_missing(rows)
 
 
 def import_hits(export: DataFrame, history: FolderTable, set_aside: FolderTable) -> None:

@@ -42,6 +42,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The session's choice, or else Zstandard: hits are mostly digits, which Spark's default hardly compresses."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``settings`` that the session has not set itself, until the block ends."""

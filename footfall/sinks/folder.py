@@ -98,12 +98,15 @@ class FolderTable:
                 rows = rows.union(self._changes(loads.folder, upserts).where("NOT deleted").select(self.layout.columns))
         return rows
 
-    def append(self, rows: DataFrame, load: str | None = None) -> None:
-        """Add rows whose keys the table does not hold."""
+    def append(self, rows: DataFrame, load: str | None = None, is_scan: bool = False) -> None:
+        """Add rows whose keys the table does not hold.
+
+        ``is_scan`` says that they come straight from files. They are then read once more to spare most of a shuffle.
+        """
         if self._has_load(load):
             return
         load, loads = load or uuid.uuid4().hex, self._loads(to_write=True)
-        if paths := loads.add(rows, load):
+        if paths := loads.add(rows, load, is_scan):
             log.info("wrote load %s of %s", load, self.root.path)
             self._appended.append(load)
             self._touched.update(map(partition_of, paths))

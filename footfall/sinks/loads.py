@@ -11,15 +11,20 @@ place of others, which its file ``_replaces`` names. It appears by one rename, s
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.folders import Folder, OwnFolder
-from footfall.session import defaults, side_by_side
+from footfall.session import defaults, parquet_codec, side_by_side
 from footfall.sinks.layouts import Layout
 
+# So many rows of one partition in one task are worth a file of their own.
+MIN_FILE_ROWS = 10_000
+_GATHERED_ROWS_PER_TASK = 1_000_000
+
 _MERGED = "load=merged-"
 _REPLACES = "_replaces"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -111,15 +116,16 @@ class Loads:
         with defaults(self.folder.spark, {**_LIST_WITHOUT_A_JOB, _LISTING_TASKS: str(cores)}):
             return reader.parquet(*[f"{self.folder.path}/{path}" for path in paths]).select(self.layout.columns)
 
-    def add(self, rows: DataFrame, name: str) -> list[str]:
+    def add(self, rows: DataFrame, name: str, is_scan: bool = False) -> list[str]:
         """Write a load and return its folders. One that an earlier try left pending is finished instead."""
         pending, pattern = f"pending/{name}", f"rows/{self._pattern({})}load=*"
         is_own = not self.folder.exists(pending)
         if is_own:
             rows = self.layout.filed(rows)
             if self.layout.partition_by:
+                rows = self._gathered(rows) if is_scan else self._in_ranges(rows)
                 # Sorted keys let scans skip files and pages.
-                rows = self._in_ranges(rows).sortWithinPartitions(*self.layout.file_order)
+                rows = rows.sortWithinPartitions(*self.layout.file_order)
             with self.folder.temporary() as staging:
                 self._write(rows, name, staging)
                 if not staging.count(pattern):
@@ -201,6 +207,24 @@ class Loads:
         """
         return rows.repartitionByRange(F.xxhash64(*self.layout.partition_by), *self.layout.file_order)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Leave in their tasks the partitions that fill files there, and shuffle only those that are thinly spread.
+
+        One row per partition is collected. If little could stay, or a large partition could not, all go by ranges.
+        """
+        partition = F.xxhash64(*self.layout.partition_by)
+        shares = rows.select(partition.alias("part"), F.spark_partition_id().alias("task")).groupBy("part", "task")
+        sizes = shares.count().groupBy("part").agg(F.sum("count"), F.avg("count") >= MIN_FILE_ROWS).collect()
+        staying = {part: size for part, size, fills_files in sizes if fills_files}
+        thin = [size for _, size, fills_files in sizes if not fills_files]
+        if not thin:
+            return rows
+        if sum(thin) > sum(staying.values()) or max(thin) > _GATHERED_ROWS_PER_TASK:
+            return self._in_ranges(rows)
+        tasks = max(self.folder.spark.sparkContext.defaultParallelism, math.ceil(sum(thin) / _GATHERED_ROWS_PER_TASK))
+        stays = partition.isin(*staying)
+        return rows.where(stays).union(rows.where(~stays).repartition(tasks, *self.layout.partition_by))
+
     def _in_large_files(self, rows: DataFrame, rows_per_file: int) -> DataFrame:
         """Deal each partition's rows out to as many tasks as they fill files. One row per partition is broadcast."""
         rows = rows.withColumn("_partition", F.struct(F.lit(0), *self.layout.partition_by))
@@ -213,5 +237,5 @@ class Loads:
         )
 
     def _write(self, rows: DataFrame, name: str, staging: Folder) -> None:
-        writer = rows.withColumn("load", F.lit(name)).write
+        writer = rows.withColumn("load", F.lit(name)).write.option("compression", parquet_codec(self.folder.spark))
         writer.partitionBy(*self.layout.partition_by, "load").parquet(f"{staging.path}/rows")

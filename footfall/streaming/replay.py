@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.folders import Folder
+from footfall.session import parquet_codec
 from footfall.sources.queue import FolderQueue, Queue
 from footfall.streaming.job import Batch, LiveJob
 from footfall.workspace import new_folder
@@ -32,7 +33,7 @@ def queue_of(archive: DataFrame, min_batches: int = 3, after: FolderQueue | None
     folder = Folder(spark, after.path if after else new_folder(spark, "queue"))
     earlier_files = set(folder.names("part-*"))
     ranges = archive.repartitionByRange(batches * files_per_batch, "msg_id")
-    ranges.write.option("maxRecordsPerFile", 0).parquet(folder.path, mode="append")
+    ranges.write.option("maxRecordsPerFile", 0).parquet(folder.path, mode="append", compression=parquet_codec(spark))
 
     # Files are numbered in the order of their ranges, but the stream takes them by modification time.
     files = sorted(set(folder.names("part-*")) - earlier_files, key=lambda name: int(name.split("-")[1]))

@@ -32,6 +32,7 @@ from footfall.operators.traffic import hourly_totals
 from footfall.session import defaults
 from footfall.sinks import Table, layouts
 from footfall.sinks.follower import Follower
+from footfall.sinks.loads import MIN_FILE_ROWS
 from footfall.sources.queue import Queue
 from footfall.streaming.horizon import Horizon, usual_arrival
 from footfall.streaming.job import Batch, LiveJob, bundle, delivered_hits, unbundle
@@ -114,7 +115,7 @@ class TrafficFacts(LiveJob):
 
         batch.run(
             write_facts,
-            lambda: tables.history.append(history_rows(hits), batch.name),
+            lambda: tables.history.append(history_rows(hits), batch.name, is_scan=batch.messages >= MIN_FILE_ROWS),
             lambda: tables.quarantine.append(rejected(messages), batch.name),
             lambda: self._memory.save(touched.where(~_is_settled()), batch),
         )

@@ -14,7 +14,7 @@ from footfall.sinks import FolderTable, layouts
 from footfall.sources.tables import CELLS
 from tests.compare import assert_rows, rows_of
 from tests.conftest import settings
-from tests.made_up import MIDNIGHT, at, frame, line, message, messages, stored, visitor
+from tests.made_up import MIDNIGHT, arrow, at, frame, line, message, messages, stored, visitor
 
 
 @pytest.fixture
@@ -172,3 +172,16 @@ def test_the_stray_dates_of_a_load_are_shared_among_tasks(spark, history, tmp_pa
     tasks = Counter(file.name.split("-")[1] for file in tmp_path.glob("history/*/rows/hit_date=2023-*/**/*.parquet"))
     assert tasks.total() == len(strays) and max(tasks.values()) < len(strays) / 2
     assert_rows(history.read().select("row_key"), [(row["row_key"],) for row in rows + strays])
+
+
+def test_an_import_shuffles_only_thinly_spread_dates_and_compresses_its_files(spark, history, tmp_path):
+    halves = [[stored(MIDNIGHT + 2 * n + half) for n in range(10_000)] + [stored(at(-1 - half))] for half in range(2)]
+    for number, rows in enumerate(halves):
+        pq.write_table(arrow("hit_history", rows), tmp_path / f"export-{number}.parquet")
+    with settings(spark, {"spark.sql.files.minPartitionNum": "2"}):
+        store.import_rows(spark.read.parquet(*map(str, tmp_path.glob("export-*"))), history)
+    full, thin = (list(tmp_path.glob(f"history/*/rows/hit_date=2024-01-0{day}/**/*.parquet")) for day in (2, 1))
+    keys = [[row["row_key"] for row in rows] for rows in halves]
+    assert sorted(pq.ParquetFile(file).read()["row_key"].to_pylist() for file in full) == [keys[0][:-1], keys[1][:-1]]
+    assert [pq.ParquetFile(file).read()["row_key"].to_pylist() for file in thin] == [[keys[1][-1], keys[0][-1]]]
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in full} == {"ZSTD"}
